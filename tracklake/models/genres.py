@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.analytics import entities
-from tracklake.models.features import Scaler, fit_clusters
+from tracklake.models.features import Scaler, with_clusters
 from tracklake.operators.joins import lookup_join
 from tracklake.operators.picking import first_per_key
 from tracklake.sources.scratch import materialize
@@ -35,11 +35,8 @@ def suggest_genres(artists: DataFrame, tracks: DataFrame, audio: DataFrame) -> D
     sounds = materialize(sounds.join(genres.groupBy("artist_id").count(), "artist_id", "left").withColumn("split", split))
     training = sounds.where("split = 'train'")
     scaler = Scaler.fit(training, entities.MEASURES)
-    if not scaler.rows:
-        return sounds.selectExpr("artist_id", "split", "string(NULL) AS suggested_genre")
+    placed = with_clusters(sounds, training, scaler, min(_MAX_PROTOTYPES, math.isqrt(scaler.rows) + 1), steps=10)
 
-    model = fit_clusters(training, scaler, min(_MAX_PROTOTYPES, math.isqrt(scaler.rows) + 1), steps=10)
-    placed = model.transform(sounds.select("artist_id", "split", scaler.features()))
     votes = materialize(placed.where("split = 'train'").join(genres, "artist_id").groupBy("cluster", "genre").count())
     winners = first_per_key(votes, ["cluster"], [-F.col("count"), "genre"], ["genre"])
     # A prototype may end up without any training artist.

@@ -6,6 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklake.sources.folders import hadoop_path
+
 # The day that queries over a folder of tables take as today unless they are given another.
 REPORT_DATE = date(2025, 6, 30)
 
@@ -40,18 +42,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at ``path``, by the declared schema of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The same as a stream of files as they appear, so that a backlog is worked off in bounded batches."""
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
+    file_system, jvm_path = hadoop_path(spark, path)
+    source = f"{path[:-1]}[{path[-1]}]" if file_system.isFile(jvm_path) else path
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table."""
+    return read_files(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """An input table as a stream of its files, so that a backlog is worked off in bounded batches."""
-    # A file stream takes a folder or a pattern, and a table may be a single file.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -31,15 +31,12 @@ class StreamJob:
         writer = rows.writeStream.outputMode("update").foreachBatch(store)
         return cls(writer.option("checkpointLocation", f"{folder}/checkpoint"), read)
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has landed, stop and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Process all that has landed and return the table, or keep looking for files ``every`` so often."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        self.writer.trigger(**trigger).start().awaitTermination()
         return self.read()
 
-    def follow(self, interval: str) -> StreamingQuery:
-        """Keep running, and look for new files every ``interval``, such as ``"1 minute"``."""
-        return self.writer.trigger(processingTime=interval).start()
-
 
 def first_deliveries(responses: DataFrame, max_delay: str | None) -> DataFrame:
     """Each response once, however often it is delivered.
