@@ -70,6 +70,10 @@ def test_keyed_table_follows_a_dictionary_through_replays_and_compaction(spark,
     assert rows(table.read(only=frame(spark, "key int", [(9,), (9,), (8,)]))) == bag((9, None))
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert table.next_version() == 7
+    needed = {Path(file).parent.name for file in table.read().inputFiles() + table.read(before=6).inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    assert len(superseded) == 7
+    assert not superseded & needed
 
 
 def test_keyed_table_ignores_a_write_that_died(spark, tmp_path):

@@ -77,8 +77,8 @@ def test_failed_top_tracks_are_quarantined_once(spark, tmp_path):
     failed, good = track_list("a", {"t": 1}, status=500), track_list("a", {"t": 2})
     crawl.land(failed, good, profile("a", "A", status=500))
     assert rows(crawl.land(failed, good), "popularity") == bag(("2",))
-    quarantine = spark.read.parquet(str(crawl.output / "quarantine"))
-    assert rows(quarantine, "body", "reason") == bag((failed["body"], "http_error"))
+    quarantine = spark.read.parquet(str(crawl.output / "table")).where("quarantined = 'true'")
+    assert rows(quarantine, "rejection.*") == bag((500, failed["body"], "http_error"))
 
 
 def test_a_page_fills_a_gap_and_a_replaced_page_takes_its_artists_along(spark, tmp_path):

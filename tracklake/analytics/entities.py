@@ -5,7 +5,7 @@ Ids are trimmed, rows without an id are left out, and repeated rows change nothi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.parsing import finite, parse_long, parse_popularity, parse_release_year
@@ -27,12 +27,17 @@ MEASURES = (
 )
 
 
+def best_popularity() -> Column:
+    """The aggregate ``popularity``: the greatest valid value in that text column."""
+    return F.max(parse_popularity("popularity")).alias("popularity")
+
+
 def artist_facts(artists: DataFrame) -> DataFrame:
     """Per ``artist_id``: its greatest valid ``popularity`` and ``followers``."""
     return (
         keep_identified(artists, "id")
         .groupBy(F.expr("id AS artist_id"))
-        .agg(F.max(parse_popularity("popularity")).alias("popularity"), F.max(parse_long("followers")).alias("followers"))
+        .agg(best_popularity(), F.max(parse_long("followers")).alias("followers"))
     )
 
 
@@ -42,27 +47,34 @@ def artist_genres(artists: DataFrame) -> DataFrame:
     return tagged.toDF("artist_id", "genre").distinct()
 
 
+def track_listings(tracks: DataFrame) -> DataFrame:
+    """The rows that have both an ``artist_id`` and a ``track_id``, repeats included."""
+    return keep_identified(tracks, "artist_id", "track_id")
+
+
 def track_credits(tracks: DataFrame) -> DataFrame:
     """Each distinct ``artist_id`` and ``track_id``."""
-    return keep_identified(tracks.select("artist_id", "track_id"), "artist_id", "track_id").distinct()
+    return track_listings(tracks).select("artist_id", "track_id").distinct()
 
 
 def track_facts(tracks: DataFrame) -> DataFrame:
-    """Per ``track_id``: its first ``track_name``, greatest valid ``popularity`` and earliest ``release_year``."""
+    """Per ``track_id``: its greatest valid ``popularity`` and its earliest ``release_year``."""
     return (
-        keep_identified(tracks, "artist_id", "track_id")
+        track_listings(tracks)
         .groupBy("track_id")
-        .agg(
-            F.expr("min(nullif(trim(track_name), '')) AS track_name"),
-            F.max(parse_popularity("popularity")).alias("popularity"),
-            F.min(parse_release_year("release_date")).alias("release_year"),
-        )
+        .agg(best_popularity(), F.min(parse_release_year("release_date")).alias("release_year"))
     )
 
 
-def track_genres(tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Each distinct ``track_id`` and ``genre``: a track has all genres of all its artists."""
-    return lookup_join(track_credits(tracks), artist_genres(artists), "artist_id").select("track_id", "genre").distinct()
+def rated_credits(tracks: DataFrame) -> DataFrame:
+    """Each distinct ``artist_id`` and ``track_id``, with the greatest valid ``popularity`` among their rows."""
+    return track_listings(tracks).groupBy("artist_id", "track_id").agg(best_popularity())
+
+
+def track_genres(tracks: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each distinct ``track_id`` and ``genre``: a track has all ``genres`` of all its artists."""
+    credits = track_listings(tracks).select("artist_id", "track_id")
+    return lookup_join(credits, genres, "artist_id").select("track_id", "genre").distinct()
 
 
 def track_measures(audio: DataFrame) -> DataFrame:
@@ -82,13 +94,13 @@ def snapshot_members(snapshots: DataFrame) -> DataFrame:
     return places.agg(F.max("popularity").alias("popularity"))
 
 
-def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
-    """Each playlist's export dates with their ``snapshot_no``, ``previous_date`` and ``next_date``.
+def dated_members(snapshots: DataFrame) -> DataFrame:
+    """The snapshot members with their export's ``snapshot_no``, ``previous_date`` and ``next_date``.
 
     An export counts even if none of its rows has an artist id. A playlist's window holds one row per day.
     """
     by_date = Window.partitionBy("playlist_id").orderBy("snapshot_date")
-    return (
+    calendar = (
         snapshots.select("playlist_id", "snapshot_date")
         .distinct()
         .select(
@@ -98,3 +110,4 @@ def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
             F.lead("snapshot_date").over(by_date).alias("next_date"),
         )
     )
+    return lookup_join(snapshot_members(snapshots), calendar, ["playlist_id", "snapshot_date"])

@@ -13,11 +13,17 @@ from tracklake.sources.scratch import materialize
 
 
 def top_tracks(tracks: DataFrame, artists: DataFrame, size: int = 10) -> DataFrame:
-    """Each genre's ``size`` most popular tracks, ties by track id."""
+    """Each genre's ``size`` most popular tracks, ties by track id. Names are looked up for those alone."""
     rated = entities.track_facts(tracks).where("popularity IS NOT NULL")
-    entries = lookup_join(entities.track_genres(tracks, artists), rated, "track_id")
-    chart = top_per_key(entries, ["genre"], [F.desc("popularity"), "track_id"], size, "chart_rank")
-    return chart.select("genre", "chart_rank", "track_id", "track_name", "popularity")
+    entries = lookup_join(entities.track_genres(tracks, entities.artist_genres(artists)), rated, "track_id")
+    best = top_per_key(entries, ["genre"], [F.desc("popularity"), "track_id"], size, "chart_rank")
+    chart = materialize(best.select("genre", "chart_rank", "track_id", "popularity"))
+    names = (
+        lookup_join(entities.track_listings(tracks), chart, "track_id", "left_semi")
+        .groupBy("track_id")
+        .agg(F.expr("min(nullif(trim(track_name), '')) AS track_name"))
+    )
+    return chart.join(names, "track_id").select("genre", "chart_rank", "track_id", "track_name", "popularity")
 
 
 def cooccurrence(artists: DataFrame) -> DataFrame:
@@ -50,10 +56,9 @@ def release_year_totals(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     one year, so years can simply be added up.
     """
     genres = entities.artist_genres(artists).selectExpr("artist_id", "explode(array(genre, NULL)) AS genre").distinct()
-    memberships = lookup_join(entities.track_credits(tracks), genres, "artist_id").select("track_id", "genre").distinct()
     dated = entities.track_facts(tracks).where("release_year IS NOT NULL")
     totals = (
-        lookup_join(memberships, dated, "track_id")
+        lookup_join(entities.track_genres(tracks, genres), dated, "track_id")
         .groupingSets([["genre", "release_year"], ["genre"]], "genre", "release_year")
         .agg(F.count("*").alias("tracks"), F.avg("popularity").alias("mean_popularity"))
     )

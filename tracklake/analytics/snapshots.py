@@ -9,19 +9,6 @@ from tracklake.analytics import entities
 from tracklake.functions.dates import trailing_window_ends
 from tracklake.functions.text import genre_tags
 from tracklake.operators.cleaning import keep_identified
-from tracklake.operators.joins import lookup_join
-
-
-def members_by_stay(snapshots: DataFrame) -> DataFrame:
-    """Snapshot members with their playlist's calendar and ``stay``, which is constant over an unbroken run.
-
-    A playlist and artist have one row per day at most, which bounds the window.
-    """
-    members = lookup_join(
-        entities.snapshot_members(snapshots), entities.snapshot_calendar(snapshots), ["playlist_id", "snapshot_date"]
-    )
-    appearances = F.row_number().over(Window.partitionBy("playlist_id", "artist_id").orderBy("snapshot_date"))
-    return members.withColumn("stay", F.col("snapshot_no") - appearances)
 
 
 def stays(snapshots: DataFrame) -> DataFrame:
@@ -52,8 +39,11 @@ def genre_shares(snapshots: DataFrame) -> DataFrame:
 
 
 def _stays(snapshots: DataFrame) -> DataFrame:
+    """Within an unbroken run, exports and appearances advance together. The window has a row per day at most."""
+    appearances = F.row_number().over(Window.partitionBy("playlist_id", "artist_id").orderBy("snapshot_date"))
     return (
-        members_by_stay(snapshots)
+        entities.dated_members(snapshots)
+        .withColumn("stay", F.col("snapshot_no") - appearances)
         .groupBy("playlist_id", "artist_id", "stay")
         .agg(
             F.min("snapshot_date").alias("first_date"),

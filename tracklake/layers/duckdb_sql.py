@@ -91,9 +91,16 @@ ok_profiles AS (
            doc.popularity AS popularity, doc.followers.total AS followers, doc.external_urls.spotify AS url
     FROM (SELECT *, json_transform(body, '{_PROFILE}') AS doc FROM ok_calls WHERE endpoint = 'artist')
 ),
+outcomes AS (
+    SELECT *, CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_error'
+                   WHEN NOT ok THEN 'malformed_body'
+                   WHEN endpoint = 'search' AND coalesce(json_array_length(body, '$.artists.items'), 0) = 0
+                   THEN 'no_search_hit' END AS reason
+    FROM calls
+),
 profiles AS (FROM ok_profiles WHERE is_current),
 searches AS (SELECT request_key AS name, hit_id FROM ok_searches WHERE is_current),
-current_pages AS (SELECT request_key AS playlist_id, page_offset, doc FROM ok_pages WHERE is_current),
+current_pages AS (SELECT request_key AS playlist_id, * FROM ok_pages WHERE is_current),
 read_pages AS (
     FROM current_pages WHERE page_offset >= 0 AND page_offset % 100 = 0 AND len(doc.items) > 0
     WINDOW in_order AS (PARTITION BY playlist_id ORDER BY page_offset)
@@ -184,6 +191,21 @@ by_playlist(playlist_id, genero, total_musicas_por_genero_em_playlists, media_po
 
 LAYERS = with_layers("raw_playlist_artists", "raw_artists", "raw_tracks")
 
+USABLE_PAGES_SQL = f"""{LAYERS}
+SELECT playlist_id, page_offset, response_id, fetched_at, len(doc.items)::INTEGER AS items FROM read_pages
+"""
+
+FIRST_SEEN_SQL = f"""{LAYERS}
+SELECT * REPLACE (item_place::INTEGER AS item_place, credit_place::INTEGER AS credit_place) FROM members
+"""
+
+EXPLODE_GENRES_SQL = f"{LAYERS} SELECT * EXCLUDE (followers) FROM genre_listings"
+
+RECENT_FILTER_SQL = f"""{LAYERS}
+SELECT *, (DATE '2025-06-30' - data_lancamento)::INTEGER AS days_since_release
+FROM details WHERE days_since_release <= 90
+"""
+
 PLAYLIST_ITEMS_SQL = f"""{LAYERS}
 SELECT playlist_id, page_offset, (page_offset + item_place)::INTEGER AS item_position, item.track.name AS track_name,
        coalesce(len(item.track.artists), 0)::INTEGER AS credit_count, item.track.artists[1].id AS first_artist_id

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.layers import bronze, gold, playlists, silver
-from tracklake.sources.tables import read_table, read_tables
+from tracklake.sources.tables import REPORT_DATE, read_table, read_tables
+
+
+def usable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that playlists are put together from, each with the response it came in."""
+    pages = playlists.usable_pages(playlists.current_pages(read_table(spark, data_dir, "api_responses")))
+    return pages.selectExpr("playlist_id", "page_offset", "response_id", "fetched_at", "size(payload.items) AS items")
+
+
+def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each playlist first credits each artist and how often it does, whether or not a profile has landed."""
+    members = bronze.playlist_members(read_table(spark, data_dir, "api_responses"))
+    return members.select("playlist_id", "artist_id", "position.*", "track_name", "credits")
 
 
 def playlist_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +59,17 @@ def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_tracks(read_table(spark, data_dir, "raw_tracks"))
 
 
+def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind the genre view: the artist dimension once per listed genre."""
+    return silver.explode_genres(silver.dim_artist(read_table(spark, data_dir, "raw_artists")))
+
+
+def recent_filter(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The rows behind the recent-releases view: the details of recent tracks, with their age in days."""
+    tracks, artists = read_tables(spark, data_dir, "raw_tracks", "raw_artists")
+    return gold.recent_tracks(gold.TRACK_DETAILS.over(silver.dim_track(tracks), silver.dim_artist(artists)), as_of)
+
+
 def cleaned_track_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track details from cleaned bronze, where repeats count once and padded ids and dates are usable."""
     tracks, artists = read_tables(spark, data_dir, "raw_tracks", "raw_artists")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.display import format_duration, format_followers
 from tracklake.functions.parsing import parse_date, parse_int
+from tracklake.functions.text import split_genres
 from tracklake.layers import bronze
 from tracklake.operators.cleaning import clean_rows
 
@@ -91,6 +92,11 @@ def dim_track(tracks: DataFrame) -> DataFrame:
     return tracks.select(columns)
 
 
+def explode_genres(dimension: DataFrame) -> DataFrame:
+    """A dimension's rows once per piece of their ``genero``; empty and repeated pieces count."""
+    return dimension.withColumn("genero", F.explode(split_genres("genero")))
+
+
 def _defaulted(**sources: Column | str) -> list[Column]:
     return [F.coalesce(source, F.lit(DEFAULTS[name])).alias(name) for name, source in sources.items()]
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tracklake.analytics import entities
 from tracklake.models.features import linear_score
-from tracklake.operators.joins import lookup_join
 from tracklake.sources.scratch import materialize
 
 _FEATURES = ["last_popularity", "novelty"]
@@ -23,15 +22,12 @@ def predict_exits(snapshots: DataFrame, cutoff: date) -> DataFrame:
     and an export is learned from only if the next one, which gives its outcome, also precedes the cutoff.
     ``dropped`` is the outcome where it is known.
     """
-    members = lookup_join(
-        entities.snapshot_members(snapshots), entities.snapshot_calendar(snapshots), ["playlist_id", "snapshot_date"]
-    )
     appearances = Window.partitionBy("playlist_id", "artist_id").orderBy("snapshot_date")
     stays = F.lead("snapshot_date").over(appearances).eqNullSafe(F.col("next_date"))
     # An artist that was in a playlist's first export may have been there for years.
     added_later = F.min("snapshot_no").over(appearances) > 1
     examples = materialize(
-        members.select(
+        entities.dated_members(snapshots).select(
             "playlist_id",
             "snapshot_date",
             "artist_id",

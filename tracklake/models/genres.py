@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.analytics import entities
-from tracklake.models.features import Scaler, with_clusters
+from tracklake.models.clustering import with_rough_clusters
+from tracklake.models.features import Scaler, is_held_out
 from tracklake.operators.joins import lookup_join
 from tracklake.operators.picking import first_per_key
 from tracklake.sources.scratch import materialize
@@ -29,13 +30,13 @@ def suggest_genres(artists: DataFrame, tracks: DataFrame, audio: DataFrame) -> D
         .groupBy("artist_id")
         .agg(*(F.avg(measure).alias(measure) for measure in entities.MEASURES))
     )
-    split = F.expr(
-        "CASE WHEN count IS NULL THEN 'untagged' WHEN right(artist_id, 1) BETWEEN '0' AND '9' THEN 'test' ELSE 'train' END"
-    )
-    sounds = materialize(sounds.join(genres.groupBy("artist_id").count(), "artist_id", "left").withColumn("split", split))
+    split = F.when(F.isnull("count"), "untagged").when(is_held_out("artist_id"), "test").otherwise("train")
+    tags = genres.groupBy("artist_id").count()
+    sounds = materialize(sounds.join(tags, "artist_id", "left").withColumn("split", split))
     training = sounds.where("split = 'train'")
     scaler = Scaler.fit(training, entities.MEASURES)
-    placed = with_clusters(sounds, training, scaler, min(_MAX_PROTOTYPES, math.isqrt(scaler.rows) + 1), steps=10)
+    prototypes = min(_MAX_PROTOTYPES, math.isqrt(scaler.rows) + 1)
+    placed = with_rough_clusters(sounds, training, scaler, prototypes, steps=10)
 
     votes = materialize(placed.where("split = 'train'").join(genres, "artist_id").groupBy("cluster", "genre").count())
     winners = first_per_key(votes, ["cluster"], [-F.col("count"), "genre"], ["genre"])

@@ -32,7 +32,7 @@ def hide_one_artist(memberships: DataFrame, min_artists: int = 5) -> DataFrame:
     )
 
 
-def recommend_artists(memberships: DataFrame, size: int = 10, hashes: int = 8) -> DataFrame:
+def recommend_artists(memberships: DataFrame, size: int = 10, hashes: int = 6) -> DataFrame:
     """For each playlist, the ``size`` best artists that it does not carry, with their ``suggestion_rank``.
 
     An artist scores the share of a neighbourhood's playlists that carry it, added up over the neighbourhoods
@@ -40,21 +40,21 @@ def recommend_artists(memberships: DataFrame, size: int = 10, hashes: int = 8) -
     """
     memberships = materialize(memberships.select("playlist_id", "artist_id"))
     min_hashes = ", ".join(f"min(xxhash64({seed}, artist_id))" for seed in range(hashes))
-    homes = materialize(
+    homes = (
         memberships.groupBy("playlist_id")
         .agg(F.count("*").alias("artists"), F.expr(f"array(0L, {min_hashes}) AS neighbourhoods"))
         .selectExpr("playlist_id", "artists", "explode(neighbourhoods) AS neighbourhood")
     )
+    shared = homes.groupBy("neighbourhood").agg(F.count("*").alias("playlists")).where("playlists > 1")
+    homes = materialize(lookup_join(homes, shared, "neighbourhood"))
     carriers = lookup_join(memberships, homes, "playlist_id").groupBy("neighbourhood", "artist_id").count()
-    rankings = SortedSlices.of(carriers, ["neighbourhood"], [F.desc("count"), "artist_id"]).with_row_number("place").frame
+    slices = SortedSlices.of(carriers, ["neighbourhood"], [F.desc("count"), "artist_id"])
+    rankings = slices.with_row_number("place").frame.selectExpr("*", f"place DIV {_PAGE} AS page")
 
     # The first ``artists + size`` places hold ``size`` new artists even if the playlist's own all come first.
-    sizes = homes.groupBy("neighbourhood").agg(F.count("*").alias("playlists"))
-    requests = lookup_join(homes, sizes, "neighbourhood").selectExpr(
-        "*", f"explode(sequence(0, (artists + {size}) DIV {_PAGE})) AS page"
-    )
+    requests = homes.selectExpr("*", f"explode(sequence(0, (artists + {size}) DIV {_PAGE})) AS page")
     scores = (
-        lookup_join(requests, rankings.selectExpr("*", f"place DIV {_PAGE} AS page"), ["neighbourhood", "page"])
+        lookup_join(requests, rankings, ["neighbourhood", "page"])
         .where(f"place <= artists + {size}")
         .groupBy("playlist_id", "artist_id")
         .agg(F.expr("sum(bigint(1e12 * count / (playlists + 1))) AS score"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.analytics.entities import MEASURES, track_measures
-from tracklake.models.features import Scaler, with_clusters
+from tracklake.models.clustering import settle_clusters
+from tracklake.models.features import Scaler
 from tracklake.operators.neighbours import nearest_neighbours
 from tracklake.sources.scratch import materialize
 
@@ -19,11 +20,8 @@ _AXES = range(len(MEASURES))
 def mood_clusters(audio: DataFrame, clusters: int = 8) -> DataFrame:
     """Each track's ``cluster`` of similar sound and its ``distance`` from that cluster's mean."""
     tracks, scaler = _complete_tracks(audio)
-    assigned = with_clusters(tracks, tracks, scaler, clusters, steps=40).withColumn("vector", scaler.array())
-    # The model's centres lag one step behind its assignments, so the means are taken again: one row each.
-    means = assigned.groupBy("cluster").agg(F.array(*(F.expr(f"avg(vector[{axis}])") for axis in _AXES)).alias("mean"))
-    squares = " + ".join(f"pow(vector[{axis}] - mean[{axis}], 2)" for axis in _AXES)
-    return assigned.join(F.broadcast(means), "cluster").selectExpr("track_id", "cluster", f"sqrt({squares}) AS distance")
+    moods = settle_clusters(tracks, scaler, clusters)
+    return tracks.select("track_id", moods.cluster.alias("cluster"), moods.distance.alias("distance"))
 
 
 def sound_map(audio: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str],
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     route = F.xxhash64(*keys)
-    joined = facts.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
+    joined = facts.withColumn("_route", route).join(lookup.withColumn("_route", route), ["_route", *keys], how)
     return joined.drop("_route")
 
 

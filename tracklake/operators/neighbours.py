@@ -23,11 +23,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A curve runs through nine axes of seven bits each, which fills a signed 64-bit position.
 _AXES, _BITS = 9, 7
-_MIN_STRETCHES_PER_TASK = 16
+_MIN_STRETCHES_PER_TASK = 8
+# Distances are worked out for this many points at a time, which keeps them in the processor's cache.
+_POINTS_AT_ONCE = 64
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, k: int, spread: float = 1.0, curves: int = 8, stretch: int = 1024
+    points: DataFrame, count: int, k: int, spread: float = 1.0, curves: int = 6, stretch: int = 2048
 ) -> DataFrame:
     """``id``, ``rank`` from 1, ``neighbour`` and their true Euclidean ``distance``, ``k`` rows per point.
 
@@ -81,15 +83,30 @@ def _search_stretches(batches: Iterator[pa.RecordBatch], k: int, stretch: int) -
         wanted = min(k, len(vectors) - 1)
         if wanted == 0:
             continue
-        scores = np.square(vectors).sum(axis=1) - 2 * vectors @ vectors.T
-        np.fill_diagonal(scores, np.inf)
-        nearest = np.argpartition(scores, wanted - 1, axis=1)[:, :wanted]
+        nearest = _nearest_rows(vectors, wanted)
         distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
         pairs = pa.StructArray.from_arrays([distances.ravel(), rows["id"].take(nearest.ravel())], ["distance", "neighbour"])
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * wanted
         yield pa.record_batch([rows["id"], pa.ListArray.from_arrays(offsets, pairs)], names=["id", "found"])
 
 
+def _nearest_rows(vectors: np.ndarray, k: int) -> np.ndarray:
+    """For each row, the numbers of the ``k`` closest other rows."""
+    # Centring keeps single precision enough. A product of these two is a squared distance, less a row's constant.
+    centred = (vectors - vectors.mean(axis=0)).astype(np.float32)
+    left = np.column_stack([centred, np.ones(len(centred), np.float32)])
+    right = np.vstack([-2 * centred.T, np.square(centred).sum(axis=1)])
+    nearest = np.empty((len(vectors), k), np.int64)
+    for start in range(0, len(vectors), _POINTS_AT_ONCE):
+        scores = left[start : start + _POINTS_AT_ONCE] @ right
+        rows = np.arange(len(scores))
+        taken = start + rows
+        for rank in range(k):
+            scores[rows, taken] = np.inf
+            taken = nearest[start + rows, rank] = scores.argmin(axis=1)
+    return nearest
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], stretch: int) -> Iterator[pa.RecordBatch]:
     """Cut sorted rows into runs from one curve; a short remainder is added to the run before it."""
     pending = None

@@ -40,11 +40,7 @@ BRONZE_ARTIST_DETAILS_SQL = f"{LAYERS} FROM df_artist_details"
 BRONZE_TOP_TRACKS_SQL = f"{LAYERS} FROM df_top_tracks"
 
 REJECTED_RESPONSES_SQL = f"""{LAYERS}
-SELECT response_id, endpoint, request_key, page_offset, market, status, fetched_at,
-       CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_error'
-            WHEN NOT ok THEN 'malformed_body' ELSE 'no_search_hit' END AS reason
-FROM calls
-WHERE NOT ok OR response_id IN (SELECT response_id FROM ok_searches WHERE coalesce(len(doc.artists.items), 0) = 0)
+SELECT * EXCLUDE (body, landed_at, ok) FROM outcomes WHERE reason IS NOT NULL
 """
 
 AUDIO_FEATURES_EXTRACT_SQL = f"""{LAYERS}

@@ -26,6 +26,10 @@ completeness AS (
 )
 """
 
+PARSE_RESPONSES_SQL = f"""{LAYERS}
+SELECT endpoint, status, coalesce(reason, 'usable') AS outcome, count(*) AS responses FROM outcomes GROUP BY ALL
+"""
+
 PLAYLIST_COMPLETENESS_SQL = f"{LAYERS}, {COMPLETENESS} FROM completeness"
 
 NAME_RESOLUTION_AUDIT_SQL = f"""{LAYERS}

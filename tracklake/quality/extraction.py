@@ -1,4 +1,4 @@
-"""Where the extraction silently loses data: playlists that break off and names that lead elsewhere."""
+"""Where the extraction loses data: calls that fail, playlists that break off and names that lead elsewhere."""
 
 from __future__ import annotations
 
@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from tracklake.layers import bronze, playlists
 from tracklake.operators.joins import lookup_join
+from tracklake.sources.responses import with_rejection_reason
+
+
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Per endpoint, status and ``outcome`` (``usable`` or a reason for rejection): the number of responses."""
+    outcomes = with_rejection_reason(responses).withColumn("outcome", F.expr("coalesce(reason, 'usable')"))
+    return outcomes.groupBy("endpoint", "status", "outcome").agg(F.count_distinct("response_id").alias("responses"))
 
 
 def playlist_completeness(responses: DataFrame) -> DataFrame:

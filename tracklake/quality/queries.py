@@ -10,6 +10,11 @@ from tracklake.sources.catalog import Catalog
 from tracklake.sources.tables import read_table, read_tables
 
 
+def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every landed body and count, per endpoint and status, the responses that are usable or why not."""
+    return extraction.response_outcomes(read_table(spark, data_dir, "api_responses"))
+
+
 def playlist_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each playlist could be read and why the reading stopped."""
     return extraction.playlist_completeness(read_table(spark, data_dir, "api_responses"))

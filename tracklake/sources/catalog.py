@@ -5,15 +5,25 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tracklake.sources.folders import finished_folders, marking_writer
+from tracklake.sources.folders import finished_writes, write_once
 from tracklake.sources.scratch import new_folder
 
 BRONZE, SILVER, GOLD, QUARANTINE = "bronze", "silver", "gold", "quarantine"
 
+_IDENTIFIER = r"[A-Za-z_]\w*"
+_RUN_ID = r"[\w-]*"
+
+
+class _Write(NamedTuple):
+    number: int
+    run_id: str
+    folder: str
+
 
 def _checked(text: str, pattern: str, what: str) -> str:
     if not re.fullmatch(pattern, text, re.ASCII):
@@ -23,7 +33,7 @@ def _checked(text: str, pattern: str, what: str) -> str:
 
 @dataclass(frozen=True)
 class Catalog:
-    """One database per layer, called ``<name>_<layer>``, with the files under ``location``.
+    """One database per layer, called ``<name>_<layer>``, with files of one format under ``location``.
 
     A table is replaced by writing a new folder and then pointing the table at it. Readers therefore see
     the old rows or the new ones, and a write that dies leaves the table as it was. Earlier folders stay
@@ -42,24 +52,20 @@ class Catalog:
 
     def qualified(self, layer: str, table: str) -> str:
         """The name by which SQL finds a table or view."""
-        return f"{self._database(layer)}.{_checked(table, r'[A-Za-z_][A-Za-z0-9_]*', 'table name')}"
-
-    def folder(self, layer: str, table: str) -> str:
-        """The folder that holds all of a table's writes."""
-        return f"{self.location}/{layer}/{table}"
+        return f"{self._database(layer)}.{_checked(table, _IDENTIFIER, 'table name')}"
 
     def read(self, layer: str, table: str) -> DataFrame:
         """A table or view. A stored table that the session's metastore does not know is registered first."""
-        if not self.spark.catalog.tableExists(self.qualified(layer, table)):
-            for latest in self._writes(layer, table)[-1:]:
-                self.attach(layer, table, latest, self.spark.read.load(latest, self.file_format).schema)
-        return self.spark.table(self.qualified(layer, table))
+        name = self.qualified(layer, table)
+        if not self.spark.catalog.tableExists(name) and (writes := self._writes(layer, table)):
+            self._attach_write(layer, table, writes[-1])
+        return self.spark.table(name)
 
     def replace_table(self, layer: str, table: str, rows: DataFrame, run_id: str = "") -> DataFrame:
         """Create or replace a table and return it as stored. ``run_id`` is for ``resume_table``."""
-        _checked(run_id, r"[\w-]*", "run id")
-        folder = f"{self.folder(layer, table)}/{self._next_write(layer, table):08d}.{run_id}.{uuid.uuid4().hex[:8]}"
-        marking_writer(rows).save(folder, self.file_format)
+        number = max((write.number for write in self._writes(layer, table)), default=0) + 1
+        name = f"{number:08d}_{_checked(run_id, _RUN_ID, 'run id')}"
+        folder = write_once(rows, self._folder(layer, table), name, self.file_format)
         return self.attach(layer, table, folder, rows.schema)
 
     def attach(self, layer: str, table: str, path: str, schema: StructType) -> DataFrame:
@@ -75,11 +81,11 @@ class Catalog:
 
     def resume_table(self, layer: str, table: str, run_id: str) -> bool:
         """Whether the table's latest finished write came from ``run_id``; if so, the table now shows it."""
-        for latest in self._writes(layer, table)[-1:]:
-            if run_id and latest.split(".")[-2] == run_id:
-                self.attach(layer, table, latest, self.spark.read.load(latest, self.file_format).schema)
-                return True
-        return False
+        writes = self._writes(layer, table)
+        if not (run_id and writes and writes[-1].run_id == run_id):
+            return False
+        self._attach_write(layer, table, writes[-1])
+        return True
 
     def publish_view(self, layer: str, view: str, query: str) -> DataFrame:
         """Create or replace a persistent view and return it."""
@@ -89,18 +95,21 @@ class Catalog:
 
     def superseded_folders(self, layer: str, table: str) -> list[str]:
         """The folders of a table's earlier writes, oldest first."""
-        return self._writes(layer, table)[:-1]
+        return [write.folder for write in self._writes(layer, table)[:-1]]
+
+    def _folder(self, layer: str, table: str) -> str:
+        return f"{self.location}/{layer}/{table}"
 
-    def _writes(self, layer: str, table: str) -> list[str]:
-        parent = self.folder(layer, table)
-        return [f"{parent}/{name}" for name in finished_folders(self.spark, parent)]
+    def _writes(self, layer: str, table: str) -> list[_Write]:
+        finished = finished_writes(self.spark, self._folder(layer, table))
+        named = ((name.split("_", 1), folder) for name, folder in finished.items())
+        return [_Write(int(number), run_id, folder) for (number, run_id), folder in named]
 
-    def _next_write(self, layer: str, table: str) -> int:
-        numbers = [int(name.split(".")[0]) for name in finished_folders(self.spark, self.folder(layer, table))]
-        return max(numbers, default=0) + 1
+    def _attach_write(self, layer: str, table: str, write: _Write) -> None:
+        self.attach(layer, table, write.folder, self.spark.read.load(write.folder, self.file_format).schema)
 
     def _database(self, layer: str) -> str:
-        return _checked(f"{self.name}_{layer}", r"[A-Za-z_]\w*", "catalog name")
+        return _checked(f"{self.name}_{layer}", _IDENTIFIER, "catalog name")
 
     def _create_database(self, layer: str) -> None:
         statement = f"CREATE DATABASE IF NOT EXISTS {self._database(layer)} LOCATION {{path}}"

@@ -1,22 +1,32 @@
-"""Output folders on any Hadoop file system, and whether the write that made them finished."""
+"""Write-once output folders on any Hadoop file system.
+
+Every attempt at a write gets a folder of its own, and readers see only those that were written to the end.
+Nothing is overwritten, so neither a crash nor a retry can disturb a reader.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The JVM's file system and path objects for ``path``."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), jvm_path
 
 
-def marking_writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer that marks its folder as finished, even where the cluster has turned such marks off."""
-    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def write_once(rows: DataFrame, parent: str, name: str, file_format: str = "parquet") -> str:
+    """Write rows to a new folder in ``parent`` and return its path."""
+    folder = f"{parent}/{name}.{uuid.uuid4().hex[:12]}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder, file_format)
+    return folder
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that a ``marking_writer`` wrote to the end."""
+def finished_writes(spark: SparkSession, parent: str) -> dict[str, str]:
+    """Each name that ``write_once`` finished in ``parent``, in sorted order, with the folder of one attempt."""
     file_system, pattern = hadoop_path(spark, f"{parent}/*/_SUCCESS")
-    return sorted(mark.getPath().getParent().getName() for mark in file_system.globStatus(pattern) or [])
+    folders = sorted(mark.getPath().getParent().getName() for mark in file_system.globStatus(pattern) or [])
+    return {folder.rpartition(".")[0]: f"{parent}/{folder}" for folder in folders}

@@ -28,27 +28,29 @@ def read_landed_lines(spark: SparkSession, landing_folder: str) -> DataFrame:
     )
 
 
-def ingest_landed_files(spark: SparkSession, landing_folder: str, table_folder: str, quarantine_folder: str) -> DataFrame:
-    """Append the responses that the table lacks, set unreadable lines aside and return the table.
+def ingest_landed_files(spark: SparkSession, landing_folder: str, table_folder: str, quarantine: str) -> DataFrame:
+    """Append the responses that the table lacks, put unreadable lines in ``quarantine`` and return the table.
 
     Loading a file again adds nothing to either folder, so a load that died is simply repeated. The table is
     partitioned by endpoint, which every extraction filters on.
     """
-    landed = ScratchTable(read_landed_lines(spark, landing_folder), unreadable=F.count("line"))
+    landed = ScratchTable(
+        read_landed_lines(spark, landing_folder),
+        unreadable=F.count("line"),
+        ids=F.array(F.min("response_id"), F.max("response_id")),
+    )
     if landed.aggregates["unreadable"]:
-        unreadable = landed.frame.where("line IS NOT NULL").select("file", "line")
-        _unseen(unreadable, ["file", "line"], quarantine_folder, _UNREADABLE).write.parquet(quarantine_folder, "append")
-    readable = landed.frame.where("line IS NULL").drop("file", "line")
-    _unseen(readable, ["response_id"], table_folder, _RESPONSES).write.parquet(table_folder, "append", "endpoint")
+        unreadable = landed.frame.where("line IS NOT NULL").select("file", "line").distinct()
+        unreadable.exceptAll(_stored(spark, quarantine, _UNREADABLE)).write.parquet(quarantine, "append")
+    readable = landed.frame.where("line IS NULL").drop("file", "line").dropDuplicates(["response_id"])
+    # Ids rise over time, so the range lets the scan skip nearly all of a large table.
+    known = _stored(spark, table_folder, _RESPONSES).where(F.col("response_id").between(*landed.aggregates["ids"]))
+    readable.join(known, "response_id", "left_anti").write.parquet(table_folder, "append", "endpoint")
     landed.discard()
-    return spark.read.schema(_RESPONSES).parquet(table_folder).select(readable.columns)
+    return _stored(spark, table_folder, _RESPONSES).select(readable.columns)
 
 
-def _unseen(rows: DataFrame, keys: list[str], folder: str, schema: str) -> DataFrame:
-    """One row for each key that is not yet stored in ``folder``."""
-    spark = rows.sparkSession
-    unique = rows.dropDuplicates(keys)
+def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows in a folder; none if it does not exist yet."""
     file_system, path = hadoop_path(spark, folder)
-    if not file_system.exists(path):
-        return unique
-    return unique.join(spark.read.schema(schema).parquet(folder), keys, "left_anti")
+    return spark.read.schema(schema).parquet(*([folder] if file_system.exists(path) else []))

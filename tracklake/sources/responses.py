@@ -80,22 +80,24 @@ def current_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     return last_per_key(ok_responses(responses, endpoint), request, RECENCY, [*RECENCY, "payload"])
 
 
+def failure_reason(undecoded: str = "payload IS NULL") -> Column:
+    """Why a response is not ok, or null if it is; ``undecoded`` is the SQL test for a body that did not decode."""
+    return F.expr(
+        f"""CASE WHEN status IS NULL THEN 'no_response'
+                 WHEN status <> 200 THEN 'http_error'
+                 WHEN {undecoded} THEN 'malformed_body' END"""
+    )
+
+
 def with_rejection_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: why a response of any endpoint yields no data, or null if it does. One pass, no shuffle."""
     parsed = responses
     for endpoint in PAYLOADS:
         parsed = _with_payload(parsed, endpoint, f"_{endpoint}")
-    known = ", ".join(f"'{endpoint}'" for endpoint in PAYLOADS)
-    undecoded = " AND ".join(f"_{endpoint} IS NULL" for endpoint in PAYLOADS)
-    reason = F.expr(
-        f"""CASE
-            WHEN status IS NULL THEN 'no_response'
-            WHEN status <> 200 THEN 'http_error'
-            WHEN IF(endpoint IN ({known}), {undecoded}, json_object_keys(body) IS NULL) THEN 'malformed_body'
-            WHEN endpoint = '{SEARCH}' AND coalesce(array_size(_{SEARCH}.artists.items), 0) = 0 THEN 'no_search_hit'
-        END"""
-    )
-    return parsed.select(*responses.columns, reason.alias("reason"))
+    known = " ".join(f"WHEN '{endpoint}' THEN _{endpoint} IS NULL" for endpoint in PAYLOADS)
+    failure = failure_reason(f"CASE endpoint {known} ELSE json_object_keys(body) IS NULL END")
+    no_hit = F.expr(f"endpoint = '{SEARCH}' AND coalesce(array_size(_{SEARCH}.artists.items), 0) = 0")
+    return parsed.select(*responses.columns, F.coalesce(failure, F.when(no_hit, "no_search_hit")).alias("reason"))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:

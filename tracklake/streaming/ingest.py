@@ -6,35 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.layers.bronze import track_fields
-from tracklake.sources.folders import finished_folders, marking_writer
-from tracklake.sources.responses import PLAYLIST_TRACKS, TOP_TRACKS, ok_responses, parse_responses, with_rejection_reason
+from tracklake.sources.responses import PLAYLIST_TRACKS, TOP_TRACKS, failure_reason, ok_responses, parse_responses
 from tracklake.streaming.jobs import StreamJob, first_deliveries
 
 
 def top_tracks_log(responses: DataFrame, folder: str, max_delay: str | None = None) -> StreamJob:
-    """Append the tracks of every ok top-tracks response once; the others go to ``<folder>/quarantine``."""
-    spark, log = responses.sparkSession, f"{folder}/table"
+    """Append the tracks of every ok top-tracks response once, and quarantine the other responses.
+
+    The quarantine is the partition ``quarantined=true`` of the same table, with the status, body and reason in
+    ``rejection``. Each body is thus parsed once, and one commit covers both outcomes.
+    """
     calls = parse_responses(first_deliveries(responses.where(f"endpoint = '{TOP_TRACKS}'"), max_delay), TOP_TRACKS)
-    calls = calls.withColumn("body", F.expr("IF(payload IS NULL, body, NULL)"))
-
-    def tracks(parsed: DataFrame) -> DataFrame:
-        entries = parsed.selectExpr("*", "posexplode(payload.tracks) AS (track_position, track)").where("track IS NOT NULL")
-        artist_id = F.expr("request_key AS artist_id")
-        return entries.select("response_id", "track_position", "market", "fetched_at", artist_id, *track_fields())
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rejected = with_rejection_reason(batch.where("payload IS NULL").drop("payload"))
-            rejected.write.parquet(f"{folder}/quarantine/batch={batch_id}", mode="overwrite")
-            marking_writer(tracks(batch)).parquet(f"{log}/batch={batch_id}", mode="overwrite")
-        finally:
-            batch.unpersist()
-
-    def read() -> DataFrame:
-        return spark.read.schema(tracks(calls).schema).parquet(*(f"{log}/{name}" for name in finished_folders(spark, log)))
-
-    return StreamJob.per_batch(calls, folder, store, read)
+    entries = (
+        calls.withColumn("reason", failure_reason())
+        .withColumn("rejection", F.expr("IF(reason IS NULL, NULL, struct(status, body, reason))"))
+        .selectExpr("*", "request_key AS artist_id", "posexplode_outer(payload.tracks) AS (track_position, track)")
+        .where("track IS NOT NULL OR rejection IS NOT NULL")
+        .select("response_id", "track_position", "market", "fetched_at", "artist_id", *track_fields(), "rejection")
+    )
+    stored = StreamJob.appending(entries.withColumn("quarantined", F.isnotnull("rejection")), folder, ["quarantined"])
+    return StreamJob(stored.writer, lambda: stored.read().where("NOT quarantined").drop("rejection", "quarantined"))
 
 
 def new_artist_queue(responses: DataFrame, folder: str) -> StreamJob:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,11 +17,11 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     @classmethod
-    def appending(cls, rows: DataFrame, folder: str) -> StreamJob:
+    def appending(cls, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
         """Append a stream's rows to a Parquet table, each exactly once."""
         table = f"{folder}/table"
         writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
-        return cls(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
+        return cls(writer.partitionBy(*partition_by), lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
 
     @classmethod
     def per_batch(
