@@ -43,7 +43,7 @@ CASES = {
     text.split_genres: {"pop, rock ,,pop": ["pop", "rock", "", "pop"], "": [""], "\tpop, ": ["\tpop", ""], None: None},
     text.genre_tags: {"pop, rock ,,pop,Pop": ["pop", "rock", "Pop"], " ": []},
     text.title_key: {" ÁGUA \t Viva ": "água viva", "\t": ""},
-    text.name_key: {" Éra ": "éra", "ÉRA": "éra", None: None},
+    text.name_key: {" E\u0301ra ": "éra", "ÉRA": "éra", None: None},
 }
 
 

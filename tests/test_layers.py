@@ -127,7 +127,9 @@ def test_only_null_text_takes_a_default(spark):
         ("", "", "", 0, "", date(1900, 1, 1), "0:00", ""),
     )
     artists = frame(spark, "raw_artists", [(None,) * 6])
-    assert rows(silver.dim_artist(artists)) == bag(("unknown_id", "unknown_name", "unknown_genre", 0, "0", "unknown_url"))
+    assert rows(silver.dim_artist(artists)) == bag(
+        ("unknown_id", "unknown_name", "unknown_genre", 0, "0", "unknown_url")
+    )
 
 
 def test_cleaning_drops_repeats_before_it_trims(spark):

@@ -79,7 +79,8 @@ def test_popularity_beats_the_mean_without_seeing_held_out_labels(spark, medium_
     assert result.predicted.between(0, 100).all()
     held_out = result[result.held_out].dropna()
     baseline = result[~result.held_out].popularity.mean()
-    assert np.linalg.norm(held_out.popularity - held_out.predicted) < 0.7 * np.linalg.norm(held_out.popularity - baseline)
+    errors = [np.linalg.norm(held_out.popularity - guess) for guess in (held_out.predicted, baseline)]
+    assert errors[0] < 0.7 * errors[1]
 
     tracks, audio, artists = read_tables(spark, medium_dir, "raw_tracks", "track_audio", "raw_artists")
     blinded = tracks.withColumn("popularity", F.expr("IF(trim(track_id) RLIKE '[0-9]$', '0', popularity)"))
@@ -98,7 +99,8 @@ def test_popularity_with_one_or_no_label(spark, label, expected):
 def test_genre_suggestions_beat_the_most_common_genre(spark, medium_dir):
     tags = sets_by_key(medium_dir, "FROM artist_genres")
     result = rows(queries.artist_genre_suggestion(spark, medium_dir))
-    assert all(split == ("untagged" if not tags[a] else "test" if a[-1].isdigit() else "train") for a, split, _ in result)
+    for artist, split, _ in result:
+        assert split == ("untagged" if not tags[artist] else "test" if artist[-1].isdigit() else "train")
     learned = Counter(genre for artist, split, _ in result if split == "train" for genre in tags[artist])
     assert {genre for *_, genre in result} <= learned.keys()
     tested = [(tags[artist], genre) for artist, split, genre in result if split == "test"]
@@ -120,7 +122,8 @@ def test_exit_probabilities_rank_dropped_artists_higher_and_ignore_the_future(sp
     outcomes = fetch(
         medium_dir,
         f"""SELECT playlist_id, snapshot_date, artist_id, CASE WHEN next_date IS NOT NULL THEN NOT EXISTS (
-                FROM places n WHERE (n.playlist_id, n.snapshot_date, n.artist_id) = (p.playlist_id, next_date, p.artist_id)
+                FROM places n
+                WHERE (n.playlist_id, n.snapshot_date, n.artist_id) = (p.playlist_id, next_date, p.artist_id)
             ) END AS dropped
             FROM places p JOIN exports USING (playlist_id, snapshot_date) WHERE snapshot_date >= '{CUTOFF}'""",
     )
@@ -166,7 +169,8 @@ def test_recommendations_end_when_candidates_run_out(spark):
 
 def test_related_artists_share_genres_that_the_embeddings_never_saw(spark, medium_dir):
     embedded = queries.artist_embeddings(spark, medium_dir).toPandas().set_index("artist_id")
-    assert embedded.credits.to_dict() == dict(fetch(medium_dir, "SELECT artist_id, count(*) FROM credits GROUP BY ALL").values)
+    credits = fetch(medium_dir, "SELECT artist_id, count(*) FROM credits GROUP BY ALL")
+    assert embedded.credits.to_dict() == dict(credits.values)
     assert np.linalg.norm(np.stack(embedded.embedding), axis=1) == pytest.approx(1)
 
     tags = sets_by_key(medium_dir, "SELECT artist_id, unnest(genre_list) FROM profiles")

@@ -31,7 +31,8 @@ def test_lookup_join_splits_a_hot_key_between_two_aggregations(spark, as_if_larg
         }
     )
     facts = spark.range(100_000, numPartitions=8).selectExpr("IF(id % 10 > 0, 0, id) AS key", "id")
-    totals = joins.lookup_join(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.sum("id"), F.max("count"))
+    joined = joins.lookup_join(facts, facts.groupBy("key").count(), "key")
+    totals = joined.groupBy("key").agg(F.sum("id"), F.max("count"))
     assert len(totals.collect()) == 10_000
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 

@@ -66,7 +66,7 @@ def test_views_follow_silver_and_the_day_of_reading(spark, catalog, landed):
     assert {table.tableType for table in spark.catalog.listTables(f"{catalog.name}_gold")} == {"VIEW"}
     today = spark.sql("SELECT current_date()").first()[0]
     ages = {"60": 5, "10": 200}
-    tracks = [{"artist_id": "a1", "popularity": p, "release_date": str(today - timedelta(age))} for p, age in ages.items()]
+    tracks = [{"artist_id": "a1", "popularity": p, "release_date": str(today - timedelta(ages[p]))} for p in ages]
     catalog.replace_table("silver", "dim_faixa", silver.dim_track(frame(spark, "raw_tracks", tracks)))
     assert rows(catalog.read("gold", RECENT)) == bag(("a1", "Ana", 60.0, 1))
 
@@ -87,7 +87,7 @@ def test_the_worklist_names_each_missing_link_of_the_chain(landed):
 
 def test_merging_artists_twice_changes_nothing(spark, tmp_path):
     table = merges.artist_table(spark, str(tmp_path))
-    stored = [(" a1", "Ana", "pop", "50", "10", None), ("a1", "Old", "pop", "99", "9", None), ("a2", "Bia", *[None] * 4)]
+    stored = [(" a1", "Ana", "pop", "50", "10", None), ("a1", "Old", "pop", "99", "9", None), {"id": "a2", "name": "B"}]
     merges.load_artists(table, frame(spark, "raw_artists", [*stored, ("a3", "Caio", *[None] * 4), ("", *[None] * 5)]))
     fetched = responses(spark, profile("a1", "Ana"), profile("a2", None), profile("a4", "Duda"))
     assert rows(merges.merge_artists(table, fetched), "id", "name", "action") == bag(

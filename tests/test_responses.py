@@ -63,7 +63,8 @@ def test_the_latest_ok_response_is_current(spark, order):
         profile("a", "Failed", minute=6, status=500),
         call("artist", "a", "{", minute=7),
     ]
-    assert rows(current_responses(responses(spark, *calls[::order]), "artist"), "payload.name") == bag(("Tied, later id",))
+    current = current_responses(responses(spark, *calls[::order]), "artist")
+    assert rows(current, "payload.name") == bag(("Tied, later id",))
 
 
 def test_markets_are_separate_requests(spark):

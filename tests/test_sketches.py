@@ -27,7 +27,7 @@ def test_genre_reach(spark, awkward_dir):
 
 
 def test_genre_reach_of_a_large_genre(spark):
-    listed = spark.range(600_000).selectExpr("string(id % 200000) AS playlist_id", "string(id) AS id", "'pop' AS genres")
+    listed = spark.range(600_000).selectExpr("string(id % 200000) AS playlist_id", "string(id)", "'pop' AS genres")
     assert_close(sketches.genre_reach(listed), {"pop": [200_000, 600_000]})
 
 
@@ -73,7 +73,8 @@ def assert_heavy_hitters(reported, counts):
 
 def test_most_credited_artists(spark, awkward_dir, as_if_large):
     sql = """SELECT id, count(*)
-             FROM (SELECT unnest(item.track.artists).id AS id FROM (SELECT unnest(doc.items) AS item FROM current_pages))
+             FROM (SELECT unnest(item.track.artists).id AS id
+                   FROM (SELECT unnest(doc.items) AS item FROM current_pages))
              WHERE id <> '' GROUP BY ALL"""
     counts = {artist: count for artist, (count,) in exact(awkward_dir, sql).items()}
     assert_heavy_hitters(rows(queries.approx_most_credited_artists(spark, awkward_dir)), counts)
@@ -94,4 +95,5 @@ def test_most_credited_artists_among_very_many(spark):
         "timestamp_seconds(0) AS fetched_at",
     )
     counts = {f"{page}-{n + 1}": 1 for page in range(pages) for n in range(rare)}
-    assert_heavy_hitters(rows(sketches.most_credited_artists(landed)), {**counts, "star": 3000, "known": 1000, "minor": 500})
+    counts.update(star=3000, known=1000, minor=500)
+    assert_heavy_hitters(rows(sketches.most_credited_artists(landed)), counts)

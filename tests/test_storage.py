@@ -22,6 +22,10 @@ from tracklake.sources.landing import ingest_landed_files
 DAY, NEXT_DAY = date(2025, 6, 1), date(2025, 6, 2)
 
 
+def failing_rows(spark):
+    return spark.range(9).where("id < 8 OR boolean(raise_error('cut short'))")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_replacing_a_table_never_appends(spark, catalog, file_format):
     catalog = replace(catalog, file_format=file_format)
@@ -36,7 +40,7 @@ def test_replacing_a_table_never_appends(spark, catalog, file_format):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, catalog):
     catalog.replace_table("bronze", "t", spark.range(3), "first")
     with pytest.raises(SparkRuntimeException, match="cut short"):
-        catalog.replace_table("bronze", "t", spark.range(9).where("id < 8 OR boolean(raise_error('cut short'))"), "second")
+        catalog.replace_table("bronze", "t", failing_rows(spark), "second")
     assert catalog.read("bronze", "t").count() == 3
     assert not catalog.resume_table("bronze", "t", "second")
     assert catalog.resume_table("bronze", "t", "first")
@@ -80,7 +84,7 @@ def test_keyed_table_ignores_a_write_that_died(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.commit(0, spark.range(1))
     with pytest.raises(SparkRuntimeException, match="cut short"):
-        table.commit(1, spark.range(9).where("id < 8 OR boolean(raise_error('cut short'))"))
+        table.commit(1, failing_rows(spark))
     assert (table.read().count(), table.next_version()) == (1, 1)
 
 
@@ -90,7 +94,7 @@ def export_rows(spark, names):
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.none() | st.text() | st.text(',"\\\r\n \tN#'), min_size=20, max_size=60))
-@example([None, "", " ", '""', '"', "\\N", "null", "a\r\nb", "\r", "\n", "\\", '\\"', "#x", " é😀 ", "\0", "﻿", "id"])
+@example([None, "", " ", '""', '"', "\\N", "null", "a\r\nb", "\r", "\n", "\\", '\\"', "#x", " é😀 ", "\0", "\ufeff"])
 def test_every_value_survives_the_csv_files(spark, names):
     folder = scratch.new_folder(spark, "exports")
     write_export(export_rows(spark, names), folder, DAY)

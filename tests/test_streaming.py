@@ -29,7 +29,11 @@ class Crawl:
     def __init__(self, spark, folder, job, **options):
         self.landed, self.output = folder / "landed", folder / "output"
         self.landed.mkdir()
-        self.run = lambda: job(stream_files(spark, str(self.landed), "api_responses"), str(self.output), **options).run()
+        self.spark, self.job, self.options = spark, job, options
+
+    def run(self):
+        responses = stream_files(self.spark, str(self.landed), "api_responses")
+        return self.job(responses, str(self.output), **self.options).run()
 
     def land_table(self, table):
         pq.write_table(table, self.landed / f"{len(list(self.landed.iterdir()))}.parquet")

@@ -17,7 +17,8 @@ artist_rows AS (
 ),
 artist_genres AS (SELECT DISTINCT * FROM (SELECT artist_id, {_GENRE} FROM artist_rows) WHERE genre <> ''),
 track_rows AS (
-    SELECT trim(artist_id, ' ') AS artist_id, trim(track_id, ' ') AS track_id, track_name, release_date, {_SCORE} AS score
+    SELECT trim(artist_id, ' ') AS artist_id, trim(track_id, ' ') AS track_id, track_name, release_date,
+           {_SCORE} AS score
     FROM raw_tracks WHERE trim(artist_id, ' ') <> '' AND trim(track_id, ' ') <> ''
 ),
 track_credits AS (SELECT DISTINCT artist_id, track_id FROM track_rows),
@@ -60,7 +61,7 @@ GROUP BY a.genre, b.genre, a.artists, b.artists
 GENRE_RELEASE_YEAR_TOTALS_SQL = f"""{ENTITIES},
 years AS (
     SELECT track_id, min(year) AS release_year
-    FROM (SELECT track_id, try_cast(regexp_extract(release_date, '^ *([0-9]{{4}})', 1) AS INTEGER) AS year FROM track_rows)
+    FROM (SELECT *, try_cast(regexp_extract(release_date, '^ *([0-9]{{4}})', 1) AS INTEGER) AS year FROM track_rows)
     WHERE year >= 1900 GROUP BY ALL
 ),
 entries AS (
@@ -92,7 +93,8 @@ titles AS (
     FROM track_rows
 )
 SELECT artist_id, title, count(*) AS versions,
-       first(track_id ORDER BY popularity DESC NULLS LAST, track_id) AS best_track_id, max(popularity) AS best_popularity
+       first(track_id ORDER BY popularity DESC NULLS LAST, track_id) AS best_track_id,
+       max(popularity) AS best_popularity
 FROM titles JOIN track_scores USING (track_id) WHERE title <> '' GROUP BY ALL HAVING count(*) > 1
 """
 
@@ -102,7 +104,8 @@ lists AS (
     FROM ok_lists WHERE is_current
 )
 SELECT artist_id, other.market, list_unique(home.ids)::INTEGER AS home_tracks,
-       list_unique(other.ids)::INTEGER AS market_tracks, len(list_intersect(home.ids, other.ids))::INTEGER AS shared_tracks,
+       list_unique(other.ids)::INTEGER AS market_tracks,
+       len(list_intersect(home.ids, other.ids))::INTEGER AS shared_tracks,
        shared_tracks / nullif(list_unique(home.ids || other.ids), 0) AS jaccard,
        (home.ids[1] = other.ids[1]) IS TRUE AS same_leader
 FROM lists home JOIN lists other USING (artist_id) WHERE home.market = 'BR' AND other.market <> 'BR'
@@ -144,7 +147,7 @@ mixes AS (
     FROM (SELECT playlist_id, genre, count(*) AS weight FROM tags GROUP BY ALL) GROUP BY ALL
 )
 SELECT playlist_id, artists,
-       artists - (SELECT count(DISTINCT artist_id) FROM tags WHERE tags.playlist_id = p.playlist_id) AS untagged_artists,
+       artists - (SELECT count(DISTINCT artist_id) FROM tags WHERE playlist_id = p.playlist_id) AS untagged_artists,
        coalesce(genres, 0) AS genre_count, top_genre, effective_genres
 FROM (SELECT DISTINCT playlist_id, artists FROM memberships) p LEFT JOIN mixes USING (playlist_id)
 """
@@ -198,15 +201,19 @@ daily AS (
            last(followers ORDER BY fetched_at, response_id) AS followers
     FROM ok_profiles WHERE followers IS NOT NULL GROUP BY ALL
 )
-SELECT d.artist_id, d.fetch_date, p.fetch_date AS previous_date, d.followers, d.followers - p.followers AS follower_change,
+SELECT d.artist_id, d.fetch_date, p.fetch_date AS previous_date, d.followers,
+       d.followers - p.followers AS follower_change,
        follower_change / nullif(p.followers, 0) / (d.fetch_date - p.fetch_date) AS daily_growth
 FROM daily d ASOF JOIN daily p ON d.artist_id = p.artist_id AND d.fetch_date > p.fetch_date
 """
 
 SNAPSHOT_FOLLOWERS_AS_OF_SQL = f"""{ENTITIES}
 SELECT playlist_id, snapshot_date, s.artist_id, fetched_at AS profile_fetched_at, followers
-FROM places s LEFT JOIN ok_profiles p ON p.artist_id = s.artist_id AND timezone('UTC', fetched_at)::DATE <= snapshot_date
-QUALIFY 1 = row_number() OVER (PARTITION BY playlist_id, snapshot_date, s.artist_id ORDER BY fetched_at DESC, response_id DESC)
+FROM places s
+LEFT JOIN ok_profiles p ON p.artist_id = s.artist_id AND timezone('UTC', fetched_at)::DATE <= snapshot_date
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY playlist_id, snapshot_date, s.artist_id ORDER BY fetched_at DESC, response_id DESC
+)
 """
 
 GENRE_AUDIO_PROFILE_SQL = f"""{ENTITIES}
@@ -217,7 +224,8 @@ FROM track_genres JOIN track_measures USING (track_id) GROUP BY ALL
 AUDIO_POPULARITY_CORRELATION_SQL = f"""{ENTITIES},
 ranked AS (
     SELECT *, rank() OVER (PARTITION BY measure ORDER BY value) + count(*) OVER (PARTITION BY measure, value) / 2 AS x,
-           rank() OVER (PARTITION BY measure ORDER BY popularity) + count(*) OVER (PARTITION BY measure, popularity) / 2 AS y
+           rank() OVER (PARTITION BY measure ORDER BY popularity)
+               + count(*) OVER (PARTITION BY measure, popularity) / 2 AS y
     FROM track_measures JOIN track_scores USING (track_id) WHERE popularity IS NOT NULL
 )
 SELECT measure, count(track_id) AS tracks, nullif(corr(value, popularity), 'NaN') AS pearson,

@@ -75,13 +75,13 @@ def most_credited_artists(responses: DataFrame, min_share: float = 0.0025) -> Da
     """The artists with an estimated ``min_share`` or more of the credits on all current playlist pages."""
     summaries = (
         playlist_credits(current_pages(responses))
-        .groupBy(F.pmod(F.xxhash64("playlist_id", "position.page_offset"), F.lit(_MERGE_GROUPS)))
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(artist_id, {_TRACKED_ITEMS}) AS sketch"), F.count("*").alias("credits"))
         # Without a key, a task that has no rows would emit an empty sketch, which Spark cannot serialise.
         .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"), F.sum("credits").alias("total_credits"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"), F.sum("credits").alias("total"))
     )
-    leaders = summaries.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "total_credits")
+    leaders = summaries.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "total")
     return leaders.toDF("artist_id", "credits", "total_credits").where(f"credits >= {min_share} * total_credits")
 
 

@@ -14,7 +14,13 @@ from tracklake.operators.cleaning import keep_identified
 def stays(snapshots: DataFrame) -> DataFrame:
     """Each artist's unbroken runs in a playlist; a day without an export breaks nothing."""
     return _stays(snapshots).selectExpr(
-        "playlist_id", "artist_id", "first_date", "last_date", "snapshots", "peak_popularity", "left_on IS NULL AS ongoing"
+        "playlist_id",
+        "artist_id",
+        "first_date",
+        "last_date",
+        "snapshots",
+        "peak_popularity",
+        "left_on IS NULL AS ongoing",
     )
 
 
@@ -23,7 +29,8 @@ def changes(snapshots: DataFrame) -> DataFrame:
     ends = _stays(snapshots).selectExpr(
         "playlist_id",
         "artist_id",
-        "stack(2, first_date, absent_on, 'entered', left_on, last_date, 'left') AS (snapshot_date, previous_date, change)",
+        """stack(2, first_date, absent_on, 'entered', left_on, last_date, 'left')
+           AS (snapshot_date, previous_date, change)""",
     )
     return ends.dropna().select("playlist_id", "snapshot_date", "artist_id", "previous_date", "change")
 
@@ -57,7 +64,8 @@ def _stays(snapshots: DataFrame) -> DataFrame:
 
 
 def _places(rows: DataFrame, *keys: str) -> DataFrame:
-    daily = rows.groupBy(F.expr("snapshot_date AS day"), *keys).agg(F.count_distinct("playlist_id", "id").alias("places"))
+    days = rows.groupBy(F.expr("snapshot_date AS day"), *keys)
+    daily = days.agg(F.count_distinct("playlist_id", "id").alias("places"))
     return (
         daily.withColumn("snapshot_date", F.explode(trailing_window_ends("day", 7)))
         .groupBy("snapshot_date", *keys)

@@ -16,7 +16,8 @@ _CONNECTED = """(
         SELECT artist_id, artist_id FROM nodes
         UNION ALL
         SELECT target, min(changed.label)
-        FROM labels changed JOIN links ON source = changed.artist_id JOIN recurring.labels held ON held.artist_id = target
+        FROM labels changed JOIN links ON source = changed.artist_id
+        JOIN recurring.labels held ON held.artist_id = target
         WHERE changed.label < held.label GROUP BY target
     )
     SELECT artist_id, label, count(*) OVER (PARTITION BY label) FROM labels
@@ -42,7 +43,8 @@ FROM nodes ANTI JOIN artist_genres USING (artist_id) LEFT JOIN (
         SELECT artist_id, genre, 0 FROM artist_genres
         UNION ALL
         SELECT target, first(genre ORDER BY votes DESC, genre), (SELECT max(round_no) + 1 FROM tagged)
-        FROM (SELECT target, genre, count(*) AS votes FROM recurring.tagged JOIN links ON source = artist_id GROUP BY ALL)
+        FROM (SELECT target, genre, count(*) AS votes
+              FROM recurring.tagged JOIN links ON source = artist_id GROUP BY ALL)
         WHERE target NOT IN (SELECT artist_id FROM recurring.tagged) GROUP BY target
     )
     FROM tagged

@@ -18,7 +18,8 @@ def components(tracks: DataFrame) -> DataFrame:
     """Each artist with the smallest id and the number of all artists that chains of shared tracks lead to."""
     credits = track_credits(tracks)
     labels = graphs.connected_components(_stars(credits, "track_id"))
-    return _with_loners(credits.select("artist_id").distinct(), labels).toDF("artist_id", "component_id", "component_size")
+    grouped = _with_loners(credits.select("artist_id").distinct(), labels)
+    return grouped.toDF("artist_id", "component_id", "component_size")
 
 
 def communities(network: Network) -> DataFrame:

@@ -30,7 +30,7 @@ def number(column: str) -> str:
 def full_date(column: str) -> str:
     """SQL for a text column read as a ``yyyy-MM-dd`` date."""
     shape = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    return f"CASE WHEN regexp_full_match({column}, '{shape}') AND {column} >= '0001' THEN try_cast({column} AS DATE) END"
+    return f"if(regexp_full_match({column}, '{shape}') AND {column} >= '0001', try_cast({column} AS DATE), NULL)"
 
 
 def _dim_artist(source: str) -> str:
@@ -219,9 +219,13 @@ SELECT playlist_id, artist_id, name, popularity, row_number() OVER (
 FROM members JOIN profiles USING (artist_id)
 """
 
-ARTIST_PROFILES_SQL = f"{LAYERS} SELECT artist_id, id AS profile_id, name, genres, popularity, followers, url FROM profiles"
+ARTIST_PROFILES_SQL = f"""{LAYERS}
+SELECT artist_id, id AS profile_id, name, genres, popularity, followers, url FROM profiles
+"""
 
-SEARCH_ARTIST_IDS_SQL = f"{LAYERS} SELECT name AS artist_name, hit_id AS artist_id FROM searches WHERE hit_id IS NOT NULL"
+SEARCH_ARTIST_IDS_SQL = f"""{LAYERS}
+SELECT name AS artist_name, hit_id AS artist_id FROM searches WHERE hit_id IS NOT NULL
+"""
 
 CLEAN_PLAYLIST_ARTISTS_SQL = f"{LAYERS} FROM tidy_playlists"
 

@@ -65,7 +65,8 @@ def usable_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     reached = (
         playlist_extents(placed, page_size)
         .where("pages_read > 0")
-        .selectExpr("playlist_id", f"explode(sequence(0, int(pages_read - 1) * {page_size}, {page_size})) AS page_offset")
+        .selectExpr("playlist_id", "explode(sequence(0, pages_read - 1)) AS page_no")
+        .selectExpr("playlist_id", f"int(page_no * {page_size}) AS page_offset")
     )
     return placed.join(reached, ["playlist_id", "page_offset"], "left_semi")
 

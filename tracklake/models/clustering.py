@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tracklake.models.features import Scaler
 
 _RANDOM_SEED = 7
-# ``settle_clusters`` starts from this many small clusters for each that it is asked for.
-_SEEDS_PER_CLUSTER = 6
+# ``with_settled_clusters`` starts from this many small clusters for each that it is asked for.
+_SEEDS_PER_CLUSTER = 4
 
 
 def with_rough_clusters(frame: DataFrame, training: DataFrame, scaler: Scaler, clusters: int, steps: int) -> DataFrame:
@@ -26,37 +26,30 @@ def with_rough_clusters(frame: DataFrame, training: DataFrame, scaler: Scaler, c
     return model.transform(frame.select("*", scaler.features())).drop("features")
 
 
-@dataclass(frozen=True)
-class Clusters:
-    """Expressions for a row's ``cluster`` and for its ``distance`` from the mean of that cluster's rows."""
-
-    cluster: Column
-    distance: Column
-
-
-def settle_clusters(frame: DataFrame, scaler: Scaler, clusters: int, tolerance: float = 0.02) -> Clusters:
-    """K-means until no centre moves by more than ``tolerance``.
+def with_settled_clusters(frame: DataFrame, scaler: Scaler, clusters: int, tolerance: float = 0.02) -> DataFrame:
+    """Add each row's ``cluster`` and its ``distance`` from that cluster's mean, once no centre moves by ``tolerance``.
 
     From a random start, k-means often leaves two real groups in one cluster. This starts with many small
     clusters instead and merges the closest, which also saves most of the passes.
     """
     if scaler.is_constant:
-        return Clusters(F.lit(0), F.lit(0.0))
-    seeds = with_rough_clusters(frame, frame, scaler, clusters * _SEEDS_PER_CLUSTER, steps=2)
-    centres = _merge_closest(*_means(seeds, scaler), clusters)
+        return frame.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    axes = [f"_axis{axis}" for axis in range(len(scaler.terms))]
+    points = frame.withColumns({axis: F.expr(term) for axis, term in zip(axes, scaler.terms, strict=True)})
+    seeds = with_rough_clusters(points, frame, scaler, clusters * _SEEDS_PER_CLUSTER, steps=2)
+    centres = _merge_closest(*_means(seeds, axes), clusters)
     while True:
-        distances = _distances(scaler, centres)
-        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        means, _ = _means(frame.withColumn("cluster", nearest), scaler)
-        if means.shape == centres.shape and np.linalg.norm(means - centres, axis=1).max() <= tolerance:
-            return Clusters(nearest, F.sqrt(F.get(_distances(scaler, means), nearest)))
+        assigned = points.withColumn("cluster", _nearest(centres, axes))
+        means, _ = _means(assigned, axes)
+        if means.shape == centres.shape and np.linalg.norm(means - centres, axis=1).max() < tolerance:
+            return assigned.withColumn("distance", _distance(means, axes)).drop(*axes)
         centres = means
 
 
-def _means(assigned: DataFrame, scaler: Scaler) -> tuple[np.ndarray, np.ndarray]:
+def _means(assigned: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the size of every cluster that has rows, in the order of their numbers."""
-    means = F.array(*(F.expr(f"avg({term})") for term in scaler.terms))
-    _, centres, sizes = zip(*sorted(assigned.groupBy("cluster").agg(means, F.count("*")).collect()), strict=True)
+    clusters = assigned.groupBy("cluster").agg(F.array(*map(F.avg, axes)), F.count("*"))
+    _, centres, sizes = zip(*sorted(clusters.collect()), strict=True)
     return np.array(centres), np.array(sizes, float)
 
 
@@ -71,7 +64,17 @@ def _merge_closest(centres: np.ndarray, sizes: np.ndarray, clusters: int) -> np.
     return centres
 
 
-def _distances(scaler: Scaler, centres: np.ndarray) -> Column:
-    """An array of a row's squared distances from the centres."""
-    squares = (" + ".join(f"pow({term} - {x}d, 2)" for term, x in zip(scaler.terms, c, strict=True)) for c in centres)
-    return F.expr(f"array({', '.join(squares)})")
+def _nearest(centres: np.ndarray, axes: Sequence[str]) -> Column:
+    """The number of the centre closest to a row. The row's own length is the same for all, and is left out."""
+    choices = []
+    for number, centre in enumerate(centres):
+        product = " + ".join(f"{weight}d * {axis}" for weight, axis in zip(centre, axes, strict=True))
+        choices.append(f"struct({centre @ centre / 2}d - ({product}) AS score, {number} AS number)")
+    return F.expr(f"array_min(array({', '.join(choices)})).number")
+
+
+def _distance(means: np.ndarray, axes: Sequence[str]) -> Column:
+    """A row's distance from the mean of its ``cluster``."""
+    by_axis = (", ".join(f"{value}d" for value in values) for values in means.T)
+    squares = (f"pow({axis} - array({values})[cluster], 2)" for axis, values in zip(axes, by_axis, strict=True))
+    return F.expr(f"sqrt({' + '.join(squares)})")

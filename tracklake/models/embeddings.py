@@ -17,13 +17,11 @@ from tracklake.operators.joins import lookup_join
 from tracklake.operators.neighbours import nearest_neighbours
 from tracklake.sources.scratch import ScratchTable, materialize
 
-DIMENSIONS = 32
-
 # The part of its own vector that an artist keeps in a pass; its neighbours' parts add up to one.
 _INERTIA = 0.25
 
 
-def artist_embeddings(responses: DataFrame, window: int = 3, passes: int = 4, dimensions: int = DIMENSIONS) -> DataFrame:
+def artist_embeddings(responses: DataFrame, window: int = 3, passes: int = 4, dimensions: int = 32) -> DataFrame:
     """Per credited ``artist_id``: its ``credits`` and an ``embedding`` of length one.
 
     Two artists are heard near each other if their items are at most ``window`` places apart.
@@ -49,10 +47,11 @@ def artist_embeddings(responses: DataFrame, window: int = 3, passes: int = 4, di
 
 def related_artists(embeddings: DataFrame, k: int = 5) -> DataFrame:
     """For each artist, ``k`` others whose embeddings are about the closest, with their cosine ``similarity``."""
-    points = ScratchTable(embeddings.selectExpr("artist_id AS id", "embedding AS vector"), dimensions=F.max(F.size("vector")))
+    vectors = embeddings.selectExpr("artist_id AS id", "embedding AS vector")
+    points = ScratchTable(vectors, dimensions=F.max(F.size("vector")))
     spread = 1 / math.sqrt(points.aggregates["dimensions"] or 1)
     return nearest_neighbours(points.frame, points.rows, k, spread).selectExpr(
-        "id AS artist_id", "rank AS related_rank", "neighbour AS related_id", "1 - distance * distance / 2 AS similarity"
+        "id AS artist_id", "rank AS related_rank", "neighbour AS related_id", "1 - pow(distance, 2) / 2 AS similarity"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.analytics.entities import MEASURES, track_measures
-from tracklake.models.clustering import settle_clusters
+from tracklake.models.clustering import with_settled_clusters
 from tracklake.models.features import Scaler
 from tracklake.operators.neighbours import nearest_neighbours
 from tracklake.sources.scratch import materialize
@@ -20,8 +20,7 @@ _AXES = range(len(MEASURES))
 def mood_clusters(audio: DataFrame, clusters: int = 8) -> DataFrame:
     """Each track's ``cluster`` of similar sound and its ``distance`` from that cluster's mean."""
     tracks, scaler = _complete_tracks(audio)
-    moods = settle_clusters(tracks, scaler, clusters)
-    return tracks.select("track_id", moods.cluster.alias("cluster"), moods.distance.alias("distance"))
+    return with_settled_clusters(tracks, scaler, clusters).select("track_id", "cluster", "distance")
 
 
 def sound_map(audio: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ Edges are ``source``, ``target`` and ``weight``, listed in both directions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +18,17 @@ from tracklake.sources.scratch import ScratchTable, materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and a ``label`` shared by all that it is connected with, for two columns of linked nodes.
 
-    Each node moves to the member of its neighbourhood with the smallest hash. A fresh hash in every step
-    removes a constant share of the nodes whatever the graph's shape, so even a long chain takes few steps
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each node moves twice to the member of its neighbourhood with the smallest hash. Hashes put the nodes in a
+    random order, so even a long chain of ascending ids loses a good share of its nodes in every step (compare
+    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    both_ways = links.toDF("one", "other").selectExpr("stack(2, one, other, other, one) AS (source, target)", "1 AS weight")
+    both_ways = links.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (source, target)", "1 AS weight")
     edges = ScratchTable(both_ways.where("source <> target"))
+    own, other = (f"struct(xxhash64({end}) AS hash, {end} AS id)" for end in ("source", "target"))
     steps = []
-    for step in count():
-        own, other = (f"struct(xxhash64({step}, {end}) AS hash, {end} AS id)" for end in ("source", "target"))
-        moves = edges.frame.groupBy("source").agg(F.expr(f"min(least({own}, {other})).id"))
-        steps.append(materialize(moves.toDF("node", "label")))
+    while True:
+        moves = edges.frame.groupBy("source").agg(F.expr(f"min(least({own}, {other})).id")).toDF("node", "label")
+        steps.append(materialize(follow_moves([moves, moves])))
         previous, edges = edges, ScratchTable(merge_nodes(edges.frame, steps[-1]).where("source <> target"))
         previous.discard()
         if not edges.rows:

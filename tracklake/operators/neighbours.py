@@ -51,8 +51,10 @@ def nearest_neighbours(
             "id string, found array<struct<distance double, neighbour string>>",
         )
     )
-    best = found.groupBy("id").agg(F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(found)))), 1, {k}) AS best"))
-    return best.selectExpr("id", "posexplode(best)").selectExpr("id", "pos + 1 AS rank", "col.neighbour", "col.distance")
+    # A point has one list of ``k`` from each curve.
+    closest = F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(found)))), 1, {k}) AS closest")
+    ranked = found.groupBy("id").agg(closest).selectExpr("id", "posexplode(closest) AS (place, match)")
+    return ranked.selectExpr("id", "place + 1 AS rank", "match.neighbour", "match.distance")
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
@@ -85,7 +87,8 @@ def _search_stretches(batches: Iterator[pa.RecordBatch], k: int, stretch: int) -
             continue
         nearest = _nearest_rows(vectors, wanted)
         distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
-        pairs = pa.StructArray.from_arrays([distances.ravel(), rows["id"].take(nearest.ravel())], ["distance", "neighbour"])
+        neighbours = rows["id"].take(nearest.ravel())
+        pairs = pa.StructArray.from_arrays([distances.ravel(), neighbours], ["distance", "neighbour"])
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * wanted
         yield pa.record_batch([rows["id"], pa.ListArray.from_arrays(offsets, pairs)], names=["id", "found"])
 

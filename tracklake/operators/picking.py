@@ -22,7 +22,9 @@ def last_per_key(
     return _pick(F.max_by, frame, keys, order, values)
 
 
-def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, rank: str) -> DataFrame:
+def top_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, rank: str
+) -> DataFrame:
     """Each key's first ``size`` rows, numbered from 1 in the column ``rank``."""
     numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= size)

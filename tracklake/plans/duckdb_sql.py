@@ -52,7 +52,8 @@ WHERE id IS NOT NULL OR coalesce({", ".join(MEASURES)}, key, mode, duration_ms,
 SILVER_LAYER_REFRESH_SQL = LAYERS + " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, column_name, count(*) AS row_count, count(*) FILTER (cell = CASE
-        WHEN column_name LIKE 'id%' THEN 'unknown_id' WHEN column_name IN ('nome_musica', 'nome_faixa') THEN 'unknown_track'
+        WHEN column_name LIKE 'id%' THEN 'unknown_id'
+        WHEN column_name IN ('nome_musica', 'nome_faixa') THEN 'unknown_track'
         WHEN column_name = 'nome_artista' THEN 'unknown_name' WHEN column_name = 'nome_album' THEN 'unknown_album'
         WHEN column_name = 'genero' THEN 'unknown_genre' WHEN column_name = 'url_spotify' THEN 'unknown_url'
         WHEN column_name = 'data_lancamento' THEN '1900-01-01' WHEN column_name = 'duracao_minutos' THEN '0:00'

@@ -34,6 +34,7 @@ def unanswered_requests(responses: DataFrame, market: str = bronze.HOME_MARKET)
     searches = materialize(names.join(bronze.search_results(responses).withColumn("ok", F.lit(True)), "name", "left"))
     hits = searches.selectExpr("hit_id AS artist_id").dropna()
     resolved = lookup_join(hits, profiles, "artist_id").selectExpr("id AS artist_id").dropna()
+    track_lists = bronze.track_lists(responses, market)
 
     gaps = playlists.playlist_extents(playlists.with_attempted_pages(pages, responses))
     missing = {
@@ -42,7 +43,7 @@ def unanswered_requests(responses: DataFrame, market: str = bronze.HOME_MARKET)
         ),
         ARTIST: _without_answer(credited.select("artist_id").union(hits), profiles),
         SEARCH: searches.where("ok IS NULL").selectExpr("name AS request_key"),
-        TOP_TRACKS: _without_answer(resolved, bronze.track_lists(responses, market)).withColumn("market", F.lit(market)),
+        TOP_TRACKS: _without_answer(resolved, track_lists).withColumn("market", F.lit(market)),
     }
     requests = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),

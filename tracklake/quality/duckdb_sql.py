@@ -21,7 +21,8 @@ completeness AS (
            END AS stop_reason,
            if(stop_reason = 'complete', NULL, next_offset) AS stop_offset
     FROM progress
-    LEFT JOIN (SELECT playlist_id, doc.total AS declared_total FROM current_pages WHERE page_offset = 0) USING (playlist_id)
+    LEFT JOIN (SELECT playlist_id, doc.total AS declared_total FROM current_pages WHERE page_offset = 0)
+        USING (playlist_id)
     LEFT JOIN page_calls USING (playlist_id, next_offset)
 )
 """
@@ -58,7 +59,8 @@ SELECT id_artista, coalesce(t.n, 0) AS track_rows, coalesce(a.n, 0) AS artist_ro
        END AS finding
 FROM (SELECT id_artista, count(*) AS n FROM dim_faixa GROUP BY ALL) t
 FULL JOIN (SELECT id_artista, count(*) AS n FROM dim_artista GROUP BY ALL) a USING (id_artista)
-LEFT JOIN (SELECT id_artista_principal_faixa AS id_artista, count(*) AS n FROM details GROUP BY ALL) d USING (id_artista)
+LEFT JOIN (SELECT id_artista_principal_faixa AS id_artista, count(*) AS n FROM details GROUP BY ALL) d
+    USING (id_artista)
 WHERE finding IS NOT NULL
 """
 

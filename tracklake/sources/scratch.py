@@ -33,28 +33,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tracklake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage."""
+    return _store(frame, new_folder(frame.sparkSession, "table"))
+
+
 class ScratchTable:
-    """A frame computed once and stored, with its row count and any other aggregates taken on the way."""
+    """A materialized frame with its row count and any other aggregates, taken while it is written."""
 
     def __init__(self, frame: DataFrame, **aggregates: Column) -> None:
-        self._spark = frame.sparkSession
-        self._folder = new_folder(self._spark, "table")
         observation = Observation()
         named = [column.alias(name) for name, column in aggregates.items()]
-        frame.observe(observation, F.count("*").alias("rows"), *named).write.parquet(self._folder)
-        self.frame = self._spark.read.schema(frame.schema).parquet(self._folder)
+        self._folder = new_folder(frame.sparkSession, "table")
+        self.frame = _store(frame.observe(observation, F.count("*").alias("rows"), *named), self._folder)
         self.aggregates: dict[str, Any] = observation.get
         self.rows: int = self.aggregates["rows"]
 
     def discard(self) -> None:
         """Delete the files that this object wrote, once nothing will read ``frame`` again."""
-        file_system, folder = hadoop_path(self._spark, self._folder)
+        file_system, folder = hadoop_path(self.frame.sparkSession, self._folder)
         file_system.delete(folder, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage."""
+def _store(frame: DataFrame, fresh_folder: str) -> DataFrame:
+    """Write to a folder that must not exist yet and read it back. It is removed when the application ends."""
     spark = frame.sparkSession
-    folder = new_folder(spark, "table")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    frame.write.parquet(fresh_folder, mode="errorifexists")
+    file_system, written = hadoop_path(spark, fresh_folder)
+    file_system.deleteOnExit(written)
+    return spark.read.schema(frame.schema).parquet(fresh_folder)

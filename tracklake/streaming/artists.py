@@ -33,7 +33,8 @@ def genre_popularity(responses: DataFrame, folder: str) -> StreamJob:
     spark = responses.sparkSession
     profile_schema = f"{_VERSIONED_ARTIST}, genres array<string>, popularity bigint, followers bigint"
     profiles = KeyedTable(spark, f"{folder}/profiles", profile_schema, ["artist_id"], RECENCY)
-    totals = KeyedTable(spark, f"{folder}/table", "genre string, artists bigint, points bigint, followers bigint", ["genre"])
+    totals_schema = "genre string, artists bigint, points bigint, followers bigint"
+    totals = KeyedTable(spark, f"{folder}/table", totals_schema, ["genre"])
 
     def contributions(artists: DataFrame, sign: int) -> DataFrame:
         return artists.selectExpr("explode(genres)", f"{sign}L", f"{sign} * popularity", f"{sign} * followers")
@@ -59,7 +60,9 @@ def genre_popularity(responses: DataFrame, folder: str) -> StreamJob:
     return StreamJob.per_batch(responses.where(f"endpoint = '{ARTIST}'"), folder, store, read)
 
 
-def search_profile_matches(responses: DataFrame, folder: str, minutes: int = 10, max_delay: str | None = None) -> StreamJob:
+def search_profile_matches(
+    responses: DataFrame, folder: str, minutes: int = 10, max_delay: str | None = None
+) -> StreamJob:
     """Pair each search with the fetches of its first hit's profile in the ``minutes`` after it.
 
     The join key includes a time slot of that length. A much-fetched artist is thereby spread over many keys,
@@ -81,4 +84,5 @@ def search_profile_matches(responses: DataFrame, folder: str, minutes: int = 10,
     matches = searches.join(profiles, ["artist_id", "slot"]).where(
         f"fetched_at >= searched_at AND fetched_at <= searched_at + INTERVAL {minutes} MINUTES"
     )
-    return StreamJob.appending(matches.select("search_id", "profile_id", "searched_name", "artist_id", "profile_name"), folder)
+    pairs = matches.select("search_id", "profile_id", "searched_name", "artist_id", "profile_name")
+    return StreamJob.appending(pairs, folder)

@@ -41,6 +41,7 @@ throttled AS (
     FROM calls WHERE status = 429
 )
 SELECT endpoint, started_at, max(fetched_at) AS ended_at, count(*) AS calls
-FROM (SELECT *, max(fetched_at) FILTER (opens) OVER (PARTITION BY endpoint ORDER BY fetched_at) AS started_at FROM throttled)
+FROM (SELECT *, max(fetched_at) FILTER (opens) OVER (PARTITION BY endpoint ORDER BY fetched_at) AS started_at
+      FROM throttled)
 GROUP BY ALL
 """

@@ -31,7 +31,9 @@ def endpoint_health(responses: DataFrame, folder: str, max_delay: str | None = N
     return StreamJob.per_batch(hours, folder, store, table.read)
 
 
-def throttle_episodes(responses: DataFrame, folder: str, gap_minutes: int = 5, max_delay: str | None = None) -> StreamJob:
+def throttle_episodes(
+    responses: DataFrame, folder: str, gap_minutes: int = 5, max_delay: str | None = None
+) -> StreamJob:
     """Group each endpoint's rate-limited calls into episodes that pause for at most ``gap_minutes``.
 
     The stream keeps one summary per time slot of that length, since calls in one slot always belong together.
@@ -42,7 +44,9 @@ def throttle_episodes(responses: DataFrame, folder: str, gap_minutes: int = 5, m
     slots = (
         first_deliveries(throttled, max_delay)
         .groupBy("endpoint", F.window("fetched_at", f"{gap_minutes} minutes"))
-        .agg(F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("calls"))
+        .agg(
+            F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("calls")
+        )
     )
     table = KeyedTable(responses.sparkSession, f"{folder}/slots", slots.schema.toDDL(), ["endpoint", "window"])
 
@@ -60,6 +64,8 @@ def _episodes(slots: DataFrame, gap_minutes: int) -> DataFrame:
         slots.withColumn("starts", pause > gap_minutes * 60_000_000)
         .withColumn("episode", F.count_if("starts").over(in_order))
         .groupBy("endpoint", "episode")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("calls").alias("calls"))
+        .agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("calls").alias("calls")
+        )
         .drop("episode")
     )

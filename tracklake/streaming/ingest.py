@@ -40,4 +40,5 @@ def new_artist_queue(responses: DataFrame, folder: str) -> StreamJob:
 
 def snapshot_archive(exports: DataFrame, folder: str) -> StreamJob:
     """Append the rows of each export file, from ``csv_exports.stream_exports``, to one typed history table."""
-    return StreamJob.appending(exports.select("playlist_id", "snapshot_date", "genres", "id", "name", "popularity"), folder)
+    history = exports.select("playlist_id", "snapshot_date", "genres", "id", "name", "popularity")
+    return StreamJob.appending(history, folder)
