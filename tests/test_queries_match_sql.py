@@ -11,6 +11,8 @@ from tracklake.plans import duckdb_sql as plans
 from tracklake.quality import duckdb_sql as quality
 from tracklake.streaming import duckdb_sql as streaming
 
+pytestmark = pytest.mark.sweep
+
 STATED = {
     constant.removesuffix("_SQL").lower(): sql
     for module in (layers, plans, quality, analytics, graph, streaming)

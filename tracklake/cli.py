@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,7 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "folder that the job keeps its tables in"},
     "--start-from": {"help": "bronze table that fills the merged table if that is new"},
     "--every": {"help": 'keep running and look for files at this interval, such as "1 minute"'},
+    "--max-delay": {"help": 'bound the job\'s state by dropping rows later than this, such as "4 days"'},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "new folder to write the result to as Parquet (default: show its first rows)"},
     "table": {"choices": _MERGES},
@@ -146,7 +148,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current as responses land."""
-    _STREAMS[options.job](stream_files(spark, options.responses, "api_responses"), options.folder).run(options.every)
+    job = _STREAMS[options.job]
+    if options.max_delay:
+        if "max_delay" not in inspect.signature(job).parameters:
+            raise SystemExit(f"--max-delay does not apply to {options.job}, which keeps no state per response")
+        job = partial(job, max_delay=options.max_delay)
+    job(stream_files(spark, options.responses, "api_responses"), options.folder).run(options.every)
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -173,7 +180,7 @@ _COMMANDS = {
     "history": (_history, f"--responses {_TARGET}"),
     "export": (_export, "--responses --exports --date --single-file"),
     "merge": (_merge, "table --responses --folder --start-from"),
-    "stream": (_stream, "job --responses --folder --every"),
+    "stream": (_stream, "job --responses --folder --every --max-delay"),
     "archive": (_archive, "--exports --folder --every"),
     "query": (_query, "name --data --output"),
 }

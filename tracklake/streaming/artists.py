@@ -36,9 +36,6 @@ def genre_popularity(responses: DataFrame, folder: str) -> StreamJob:
     totals_schema = "genre string, artists bigint, points bigint, followers bigint"
     totals = KeyedTable(spark, f"{folder}/table", totals_schema, ["genre"])
 
-    def contributions(artists: DataFrame, sign: int) -> DataFrame:
-        return artists.selectExpr("explode(genres)", f"{sign}L", f"{sign} * popularity", f"{sign} * followers")
-
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = current_profiles(batch).selectExpr(
             "artist_id",
@@ -47,10 +44,9 @@ def genre_popularity(responses: DataFrame, folder: str) -> StreamJob:
             "coalesce(payload.popularity, 0) AS popularity",
             "coalesce(payload.followers.total, 0) AS followers",
         )
-        touched = profiles.commit(batch_id, arrived).select("artist_id")
-        former = contributions(profiles.read(before=batch_id, only=touched), -1)
-        latest = contributions(profiles.read(before=batch_id + 1, only=touched), 1)
-        sums = totals.read(before=batch_id).union(former).union(latest).groupBy("genre")
+        arrived = profiles.commit(batch_id, arrived)
+        former = profiles.read(before=batch_id, only=arrived.select("artist_id"))
+        sums = totals.read(before=batch_id).union(_genre_changes(arrived, former)).groupBy("genre")
         updated = sums.agg(*(F.sum(column).alias(column) for column in ("artists", "points", "followers")))
         totals.replace(batch_id, updated.where("artists > 0"))
 
@@ -60,6 +56,17 @@ def genre_popularity(responses: DataFrame, folder: str) -> StreamJob:
     return StreamJob.per_batch(responses.where(f"endpoint = '{ARTIST}'"), folder, store, read)
 
 
+def _genre_changes(arrived: DataFrame, former: DataFrame) -> DataFrame:
+    """What to add to each genre's totals: plus every profile that is newer than the former, and minus that one."""
+    new, old = (profiles.selectExpr("artist_id", "struct(*) AS profile") for profiles in (arrived, former))
+    replacements = new.toDF("artist_id", "new").join(old.toDF("artist_id", "old"), "artist_id", "left")
+    return (
+        replacements.where("old IS NULL OR (new.fetched_at, new.response_id) > (old.fetched_at, old.response_id)")
+        .selectExpr("stack(2, 1L, new, -1L, old) AS (sign, profile)")
+        .selectExpr("explode(profile.genres)", "sign", "sign * profile.popularity", "sign * profile.followers")
+    )
+
+
 def search_profile_matches(
     responses: DataFrame, folder: str, minutes: int = 10, max_delay: str | None = None
 ) -> StreamJob:

@@ -15,6 +15,7 @@ _PAGES = (
     f"payload struct<{PAYLOADS[PLAYLIST_TRACKS]}>"
 )
 _MEMBERS = "playlist_id string, artist_id string, credits bigint, track_name string"
+_MEMBER_KEY = ["playlist_id", "artist_id"]
 
 
 def playlist_assembly(responses: DataFrame, folder: str) -> StreamJob:
@@ -26,14 +27,16 @@ def playlist_assembly(responses: DataFrame, folder: str) -> StreamJob:
     """
     spark = responses.sparkSession
     pages = KeyedTable(spark, f"{folder}/pages", _PAGES, ["playlist_id", "page_offset"], RECENCY)
-    members = KeyedTable(spark, f"{folder}/table", _MEMBERS, ["playlist_id", "artist_id"])
+    members = KeyedTable(spark, f"{folder}/table", _MEMBERS, _MEMBER_KEY)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         touched = pages.commit(batch_id, current_pages(batch)).select("playlist_id").distinct()
-        assembled = ScratchTable(credited_artists(usable_pages(pages.read(batch_id + 1, touched))).drop("position"))
-        former = members.read(batch_id, touched)
-        gone = former.join(assembled.frame, list(members.keys), "left_anti")
-        members.commit(batch_id, assembled.frame.subtract(former), deletes=gone)
-        assembled.discard()
+        assembled = credited_artists(usable_pages(pages.read(before=batch_id + 1, only=touched))).drop("position")
+        former = members.read(before=batch_id, only=touched).selectExpr(*_MEMBER_KEY, "(credits, track_name) AS former")
+        compared = assembled.join(former, _MEMBER_KEY, "full")
+        changes = ScratchTable(compared.where("NOT former <=> (credits, track_name)"))
+        upserts, gone = changes.frame.where("credits > 0"), changes.frame.where("credits IS NULL")
+        members.commit(batch_id, upserts.drop("former"), deletes=gone)
+        changes.discard()
 
     return StreamJob.per_batch(responses.where(f"endpoint = '{PLAYLIST_TRACKS}'"), folder, store, members.read)
