@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import random
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -31,6 +33,9 @@ def write_awkward_tables(source_dir: str, target_dir: str) -> None:
         rows = table.to_pylist()
         if name == "api_responses":
             rows = list({row["response_id"]: row for row in rows}.values())
+            for row in rows:
+                with suppress(TypeError, ValueError):
+                    row["body"] = json.dumps(_with_holes(json.loads(row["body"]), chance))
         first = dict(rows[0])
         for row in rows:
             for column, share in _HOT.get(name, {}).items():
@@ -42,6 +47,17 @@ def write_awkward_tables(source_dir: str, target_dir: str) -> None:
         pq.write_table(pa.Table.from_pylist(rows, table.schema), table_path(target_dir, name))
 
 
+def _with_holes(document, chance: random.Random):
+    """A JSON value in which some fields and list entries, at any depth, are absent, null or empty."""
+
+    def part(value):
+        return chance.choice([None, type(value)()]) if chance.random() < 0.04 else _with_holes(value, chance)
+
+    if isinstance(document, dict):
+        return {name: part(value) for name, value in document.items() if chance.random() > 0.02}
+    return [part(entry) for entry in document] if isinstance(document, list) else document
+
+
 def _damaged(value, chance: random.Random):
     roll = chance.random()
     if roll < 0.01:

@@ -26,7 +26,7 @@ def current_pages(responses: DataFrame) -> DataFrame:
 def with_attempted_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Add a row without payload for every call, so that ``playlist_extents`` tells failed pages from missing ones."""
     calls = responses.where(f"endpoint = '{PLAYLIST_TRACKS}'").selectExpr("request_key AS playlist_id", "page_offset")
-    return pages.unionByName(calls, allowMissingColumns=True)
+    return _placed(pages).unionByName(calls, allowMissingColumns=True)
 
 
 def playlist_extents(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -61,7 +61,7 @@ def playlist_extents(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def usable_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The pages that the reading reaches. They are matched page by page, so payloads stay where they are."""
-    placed = pages.where("page_offset IS NOT NULL")
+    placed = _placed(pages)
     reached = (
         playlist_extents(placed, page_size)
         .where("pages_read > 0")
@@ -104,5 +104,10 @@ def credited_artists(pages: DataFrame) -> DataFrame:
     )
 
 
+def _placed(pages: DataFrame) -> DataFrame:
+    """A join would add this filter to its own side only. With it on all, they share one parse of the pages."""
+    return pages.where("page_offset IS NOT NULL")
+
+
 def _items(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("playlist_id", "page_offset", "posexplode(payload.items.track) AS (item_place, track)")

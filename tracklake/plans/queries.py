@@ -17,7 +17,7 @@ from tracklake.plans import export, history, merges, refresh, worklists
 from tracklake.sources import responses as api
 from tracklake.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, Catalog
 from tracklake.sources.csv_exports import read_exports
-from tracklake.sources.scratch import new_folder
+from tracklake.sources.scratch import materialize, new_folder
 from tracklake.sources.tables import REPORT_DATE, read_table, read_tables, table_path
 
 # The input table that holds an earlier load of each bronze table.
@@ -163,7 +163,7 @@ def audio_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _artist_details(responses: DataFrame) -> DataFrame:
-    profiles = bronze.current_profiles(responses)
+    profiles = materialize(bronze.current_profiles(responses))
     listed = bronze.playlist_artists(bronze.playlist_members(responses), profiles)
     return bronze.artist_details(listed, bronze.search_artist_ids(responses), profiles)
 

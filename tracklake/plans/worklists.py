@@ -25,43 +25,59 @@ def audio_batches(tracks: DataFrame, audio: DataFrame, size: int = AUDIO_BATCH_S
 
 
 def unanswered_requests(responses: DataFrame, market: str = bronze.HOME_MARKET) -> DataFrame:
-    """The requests that the bronze extraction needs and that have no ok response, with the ``attempts`` so far."""
-    pages = playlists.current_pages(responses)
+    """The requests that the bronze extraction needs and that have no ok response, with the ``attempts`` so far.
+
+    This follows the extraction's chain on keys alone, and parses each endpoint's bodies once.
+    """
+    from_pages = materialize(_requests_from_pages(responses))
     profiles = materialize(bronze.current_profiles(responses).select("artist_id", "payload.id", "payload.name"))
-    credited = playlists.playlist_credits(playlists.usable_pages(pages)).select("artist_id").distinct()
-    credited = materialize(credited.join(profiles.selectExpr("artist_id", "name"), "artist_id", "left"))
-    names = credited.select("name").dropna().distinct()
+    credited = from_pages.where(f"endpoint = '{ARTIST}'").selectExpr("request_key AS artist_id")
+    names = credited.join(profiles, "artist_id").select("name").dropna().distinct()
     searches = materialize(names.join(bronze.search_results(responses).withColumn("ok", F.lit(True)), "name", "left"))
     hits = searches.selectExpr("hit_id AS artist_id").dropna()
     resolved = lookup_join(hits, profiles, "artist_id").selectExpr("id AS artist_id").dropna()
-    track_lists = bronze.track_lists(responses, market)
-
-    gaps = playlists.playlist_extents(playlists.with_attempted_pages(pages, responses))
-    missing = {
-        PLAYLIST_TRACKS: gaps.where("stop_reason IN ('missing_page', 'failed_page')").selectExpr(
-            "playlist_id AS request_key", "stop_offset AS page_offset"
-        ),
-        ARTIST: _without_answer(credited.select("artist_id").union(hits), profiles),
-        SEARCH: searches.where("ok IS NULL").selectExpr("name AS request_key"),
-        TOP_TRACKS: _without_answer(resolved, track_lists).withColumn("market", F.lit(market)),
-    }
-    requests = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (keys.withColumn("endpoint", F.lit(endpoint)) for endpoint, keys in missing.items()),
+
+    missing = [
+        from_pages.where(f"endpoint = '{PLAYLIST_TRACKS}'"),
+        _requests(ARTIST, _without_answer(credited.union(hits), profiles), "artist_id"),
+        _requests(SEARCH, searches.where("ok IS NULL"), "name"),
+        _requests(TOP_TRACKS, _without_answer(resolved, bronze.track_lists(responses, market)), "artist_id", market),
+    ]
+    return _with_attempts(reduce(DataFrame.union, missing), responses)
+
+
+def _requests_from_pages(responses: DataFrame) -> DataFrame:
+    """A request for each page at which a playlist breaks off, and for each artist on the pages before."""
+    pages = playlists.current_pages(responses)
+    extents = playlists.playlist_extents(playlists.with_attempted_pages(pages, responses))
+    gaps = extents.where("stop_reason IN ('missing_page', 'failed_page')")
+    credits = playlists.playlist_credits(playlists.usable_pages(pages))
+    next_pages = _requests(PLAYLIST_TRACKS, gaps, "playlist_id", page_offset="stop_offset")
+    return next_pages.union(_requests(ARTIST, credits, "artist_id").distinct())
+
+
+def _requests(
+    endpoint: str, rows: DataFrame, key: str, market: str | None = None, page_offset: str = "NULL"
+) -> DataFrame:
+    return rows.select(
+        F.lit(endpoint).alias("endpoint"),
+        F.col(key).alias("request_key"),
+        F.expr(f"int({page_offset}) AS page_offset"),
+        F.lit(market).cast("string").alias("market"),
     )
-    return _with_attempts(requests, responses)
 
 
 def _without_answer(artist_ids: DataFrame, answered: DataFrame) -> DataFrame:
-    return lookup_join(artist_ids, answered, "artist_id", "left_anti").distinct().toDF("request_key")
+    return lookup_join(artist_ids, answered, "artist_id", "left_anti").distinct()
 
 
 def _with_attempts(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests are compared as structs, in which null equals null."""
     calls = responses.selectExpr(
         f"""struct(endpoint, request_key, IF(endpoint = '{PLAYLIST_TRACKS}', page_offset, NULL) AS page_offset,
                    IF(endpoint = '{TOP_TRACKS}', market, NULL) AS market) AS request""",
         "response_id",
     )
-    wanted = requests.selectExpr("struct(endpoint, request_key, page_offset, market) AS request")
     attempts = calls.groupBy("request").agg(F.count_distinct("response_id").alias("attempts"))
-    return wanted.join(attempts, "request", "left").selectExpr("request.*", "coalesce(attempts, 0) AS attempts")
+    counted = requests.selectExpr("struct(*) AS request").join(attempts, "request", "left")
+    return counted.selectExpr("request.*", "coalesce(attempts, 0) AS attempts")
