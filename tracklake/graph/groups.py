@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.analytics.entities import track_credits
+from tracklake.analytics.entities import track_listings
 from tracklake.functions.text import name_key
 from tracklake.graph.network import Circles, Network
 from tracklake.layers import bronze
@@ -16,7 +16,7 @@ from tracklake.sources.scratch import materialize
 
 def components(tracks: DataFrame) -> DataFrame:
     """Each artist with the smallest id and the number of all artists that chains of shared tracks lead to."""
-    credits = track_credits(tracks)
+    credits = track_listings(tracks)
     labels = graphs.connected_components(_stars(credits, "track_id"))
     grouped = _with_loners(credits.select("artist_id").distinct(), labels)
     return grouped.toDF("artist_id", "component_id", "component_size")
@@ -48,8 +48,8 @@ def confusable_artists(responses: DataFrame) -> DataFrame:
 
 def _stars(members: DataFrame, key: str) -> DataFrame:
     """Link each artist to the smallest with the same key, which connects them as well as all pairs would."""
-    centres = members.groupBy(key).agg(F.min("artist_id").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    return lookup_join(members, centres, key).select("artist_id", "centre")
+    groups = members.groupBy(key).agg(F.min("artist_id").alias("centre"), F.max("artist_id").alias("last"))
+    return lookup_join(members, groups.where("centre < last"), key).select("artist_id", "centre")
 
 
 def _with_loners(artists: DataFrame, labels: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def with_settled_clusters(frame: DataFrame, scaler: Scaler, clusters: int, toler
     seeds = with_rough_clusters(points, frame, scaler, clusters * _SEEDS_PER_CLUSTER, steps=2)
     centres = _merge_closest(*_means(seeds, axes), clusters)
     while True:
-        assigned = points.withColumn("cluster", _nearest(centres, axes))
+        assigned = _with_nearest(points, centres, axes)
         means, _ = _means(assigned, axes)
         if means.shape == centres.shape and np.linalg.norm(means - centres, axis=1).max() < tolerance:
             return assigned.withColumn("distance", _distance(means, axes)).drop(*axes)
@@ -64,13 +64,14 @@ def _merge_closest(centres: np.ndarray, sizes: np.ndarray, clusters: int) -> np.
     return centres
 
 
-def _nearest(centres: np.ndarray, axes: Sequence[str]) -> Column:
-    """The number of the centre closest to a row. The row's own length is the same for all, and is left out."""
-    choices = []
+def _with_nearest(points: DataFrame, centres: np.ndarray, axes: Sequence[str]) -> DataFrame:
+    """Add ``cluster``, the number of the closest centre. A row's own length is the same for all, and is left out."""
+    scores = {}
     for number, centre in enumerate(centres):
         product = " + ".join(f"{weight}d * {axis}" for weight, axis in zip(centre, axes, strict=True))
-        choices.append(f"struct({centre @ centre / 2}d - ({product}) AS score, {number} AS number)")
-    return F.expr(f"array_min(array({', '.join(choices)})).number")
+        scores[f"_score{number}"] = F.expr(f"{centre @ centre / 2}d - ({product})")
+    place = F.array_position(F.array(*scores), F.array_min(F.array(*scores)))
+    return points.withColumns(scores).withColumn("cluster", (place - 1).cast("int")).drop(*scores)
 
 
 def _distance(means: np.ndarray, axes: Sequence[str]) -> Column:

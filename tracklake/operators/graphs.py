@@ -39,19 +39,19 @@ def modularity_communities(weighted: DataFrame, min_gain: float = 0.02) -> DataF
     """``node`` and the ``label`` of its community, for every node that has an edge.
 
     Every community picks the neighbour whose merger raises modularity most. Two that pick each other merge,
-    together with those that picked either. This ends when a step gains less than ``min_gain``, and a step
-    that loses is undone.
+    together with those that picked either. This ends when a step adds less than the share ``min_gain`` to the
+    modularity, and a step that lowers it is undone.
     """
     edges = ScratchTable(weighted, total=F.sum("weight"))
     total = float(edges.aggregates["total"] or 1)
     steps: list[DataFrame] = []
-    best = float("-inf")
+    best = -1.0
     while True:
         picks = ScratchTable(_best_mergers(edges.frame, total), modularity=F.sum("modularity"))
         modularity = picks.aggregates["modularity"] or 0.0
         if modularity < best:
             steps[-1] = steps[-1].limit(0)
-        if modularity < best + min_gain:
+        if modularity <= best + min_gain * abs(best):
             edges.discard()
             return follow_moves(steps)
         best = modularity

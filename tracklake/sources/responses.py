@@ -40,33 +40,30 @@ _REQUEST_PARAMETERS = {PLAYLIST_TRACKS: ["page_offset"], TOP_TRACKS: ["market"]}
 # Of two responses to one request, the one that is greater in these columns is the newer.
 RECENCY = ("fetched_at", "response_id")
 
-_STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = (
+    "map('columnNameOfCorruptRecord', 'corrupt', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+)
 
+# The payload in ``parsed``, or null unless the whole body was read without a fault.
+_SOUND_PAYLOAD = "IF(parsed.complete AND parsed.corrupt IS NULL, parsed.payload, NULL)"
 
-def _parse(endpoint: str) -> Column:
-    """The parser's verdict on a successful call to ``endpoint``; null for every other row.
-
-    The parser stops after the first value, so the body is wrapped in an object whose last field is reached
-    only if nothing follows that value.
-    """
-    wrapped = F.expr(
-        f"""CASE WHEN endpoint = '{endpoint}' AND status = 200
-            THEN concat('{{"payload":', body, ',"complete":true}}') END"""
-    )
-    return F.from_json(wrapped, f"payload struct<{PAYLOADS[endpoint]}>, complete boolean, corrupt string", _STRICT_JSON)
 
+def _parse(fields: str) -> str:
+    """SQL for an array whose only entry is the parsed body.
 
-def _with_payload(responses: DataFrame, endpoint: str, name: str) -> DataFrame:
-    # Filters cannot move below a generator, so each body is parsed once however often it is used.
-    parsed = responses.withColumn("_parsed", F.explode(F.array(_parse(endpoint))))
-    payload = F.expr("CASE WHEN _parsed.complete AND _parsed.corrupt IS NULL THEN _parsed.payload END")
-    return parsed.withColumn(name, payload).drop("_parsed")
+    Spark would parse the body again for every field that a filter uses, but it evaluates an array's entry
+    once. The parser stops after the first value, so the body is wrapped in an object whose last field is
+    reached only if nothing follows that value.
+    """
+    wrapped = """IF(status = 200, concat('{"payload":', body, ',"complete":true}'), NULL)"""
+    return f"array(from_json({wrapped}, 'payload struct<{fields}>, complete boolean, corrupt string', {_STRICT_JSON}))"
 
 
 def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """All responses of one endpoint, with the decoded body as ``payload``; it is null unless they are ok."""
     calls = responses.where(f"endpoint = '{endpoint}' AND request_key IS NOT NULL")
-    return _with_payload(calls, endpoint, "payload")
+    parsed = calls.selectExpr("*", f"explode({_parse(PAYLOADS[endpoint])}) AS parsed")
+    return parsed.selectExpr(*responses.columns, f"{_SOUND_PAYLOAD} AS payload")
 
 
 def ok_responses(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -80,24 +77,24 @@ def current_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     return last_per_key(ok_responses(responses, endpoint), request, RECENCY, [*RECENCY, "payload"])
 
 
-def failure_reason(undecoded: str = "payload IS NULL") -> Column:
-    """Why a response is not ok, or null if it is; ``undecoded`` is the SQL test for a body that did not decode."""
+def failure_reason(body_fault: str = "IF(payload IS NULL, 'malformed_body', NULL)") -> Column:
+    """Why a response is not ok, or null if it is; ``body_fault`` is SQL that judges the body of a successful call."""
     return F.expr(
-        f"""CASE WHEN status IS NULL THEN 'no_response'
-                 WHEN status <> 200 THEN 'http_error'
-                 WHEN {undecoded} THEN 'malformed_body' END"""
+        f"CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_error' ELSE {body_fault} END"
     )
 
 
 def with_rejection_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: why a response of any endpoint yields no data, or null if it does. One pass, no shuffle."""
-    parsed = responses
-    for endpoint in PAYLOADS:
-        parsed = _with_payload(parsed, endpoint, f"_{endpoint}")
-    known = " ".join(f"WHEN '{endpoint}' THEN _{endpoint} IS NULL" for endpoint in PAYLOADS)
-    failure = failure_reason(f"CASE endpoint {known} ELSE json_object_keys(body) IS NULL END")
-    no_hit = F.expr(f"endpoint = '{SEARCH}' AND coalesce(array_size(_{SEARCH}.artists.items), 0) = 0")
-    return parsed.select(*responses.columns, F.coalesce(failure, F.when(no_hit, "no_search_hit")).alias("reason"))
+
+    def fault(fields: str, if_sound: str = "NULL") -> str:
+        return f"transform({_parse(fields)}, parsed -> IF({_SOUND_PAYLOAD} IS NULL, 'malformed_body', {if_sound}))[0]"
+
+    faults = {endpoint: fault(fields) for endpoint, fields in PAYLOADS.items()}
+    faults[SEARCH] = fault(PAYLOADS[SEARCH], "IF(size(parsed.payload.artists.items) > 0, NULL, 'no_search_hit')")
+    by_endpoint = " ".join(f"WHEN '{endpoint}' THEN {sql}" for endpoint, sql in faults.items())
+    any_object = fault("")
+    return responses.withColumn("reason", failure_reason(f"CASE endpoint {by_endpoint} ELSE {any_object} END"))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
