@@ -1,6 +1,7 @@
 """The catalog, keyed tables, CSV exports, landed files and scratch space."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -55,6 +56,11 @@ def test_stored_tables_are_found_by_a_new_metastore(spark, tmp_path):
         Catalog(spark, "after", location).read("silver", "absent")
 
 
+def test_a_catalog_may_have_a_relative_location(spark, tmp_path):
+    catalog = Catalog(spark, "relative", os.path.relpath(tmp_path / "a lake"))
+    assert [catalog.replace_table("bronze", "t", spark.range(size)).count() for size in (2, 3)] == [2, 3]
+
+
 def test_names_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="catalog name"):
         Catalog(spark, "x; DROP", str(tmp_path)).qualified("gold", "t")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tracklake.sources.folders import finished_writes, write_once
+from tracklake.sources.folders import absolute, finished_writes, write_once
 from tracklake.sources.scratch import new_folder
 
 BRONZE, SILVER, GOLD, QUARANTINE = "bronze", "silver", "gold", "quarantine"
@@ -70,7 +70,8 @@ class Catalog:
 
     def attach(self, layer: str, table: str, path: str, schema: StructType) -> DataFrame:
         """Point a table at files that exist already, without copying them."""
-        name = self.qualified(layer, table)
+        # A metastore would take a relative path as relative to its warehouse.
+        name, path = self.qualified(layer, table), absolute(self.spark, path)
         if self.spark.catalog.tableExists(name):
             if self.spark.table(name).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
@@ -113,4 +114,4 @@ class Catalog:
 
     def _create_database(self, layer: str) -> None:
         statement = f"CREATE DATABASE IF NOT EXISTS {self._database(layer)} LOCATION {{path}}"
-        self.spark.sql(statement, path=f"{self.location}/{layer}")
+        self.spark.sql(statement, path=absolute(self.spark, f"{self.location}/{layer}"))

@@ -18,6 +18,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), jvm_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, as Spark's readers and writers understand it."""
+    file_system, jvm_path = hadoop_path(spark, path)
+    return file_system.makeQualified(jvm_path).toString()
+
+
 def write_once(rows: DataFrame, parent: str, name: str, file_format: str = "parquet") -> str:
     """Write rows to a new folder in ``parent`` and return its path."""
     folder = f"{parent}/{name}.{uuid.uuid4().hex[:12]}"
