@@ -1,7 +1,10 @@
 """Streams give the batch result whatever the batching, the order of arrival and the restarts in between."""
 
+import os
 import random
+import time
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +12,7 @@ import pytest
 from tests.helpers import arrow_table, assert_same_table, at, bag, duck, frame, page, profile, rows, search, track_list
 from tracklake.layers.duckdb_sql import LAYERS
 from tracklake.sources.csv_exports import stream_exports, write_export
-from tracklake.sources.tables import SCHEMAS, stream_files, table_path
+from tracklake.sources.tables import SCHEMAS, stream_responses, table_path
 from tracklake.streaming import artists, duckdb_sql, health, ingest, playlists
 
 JOBS = {
@@ -32,7 +35,7 @@ class Crawl:
         self.spark, self.job, self.options = spark, job, options
 
     def run(self):
-        responses = stream_files(self.spark, str(self.landed), "api_responses")
+        responses = stream_responses(self.spark, str(self.landed))
         return self.job(responses, str(self.output), **self.options).run()
 
     def land_table(self, table):
@@ -123,11 +126,40 @@ def test_only_a_limit_on_delay_drops_late_rows(spark, tmp_path, max_delay, calls
     assert sum(row.calls for row in crawl.land(search("x", "a", minute=0)).collect()) == calls
 
 
-def test_the_archive_loads_each_export_once(spark, tmp_path):
+def test_the_archive_loads_each_export_once_however_old(spark, tmp_path):
     exports, expected = str(tmp_path / "exports"), []
-    for day, name in [(date(2025, 6, 2), 'a,"b"\r\n'), (date(2025, 6, 1), "")]:
+    for day, name in [(date(2025, 6, 30), 'a,"b"\r\n'), (date(2025, 6, 1), "")]:
         exported = [("p", day, None, " id ", name, 5)] * 2
         expected += exported
         write_export(frame(spark, "playlist_snapshots", exported), exports, day)
+        for file in Path(exports).glob(f"*{day}/*.csv"):
+            os.utime(file, (0, time.mktime(day.timetuple())))
         archive = ingest.snapshot_archive(stream_exports(spark, exports), str(tmp_path / "archive")).run()
         assert rows(archive) == bag(*expected)
+
+
+def run_while(job, land):
+    """Start a job before anything has landed, then land files and let the running job pick them up."""
+    query = job.writer.start()
+    try:
+        query.processAllAvailable()
+        land()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return job.read()
+
+
+def test_the_archive_can_start_before_the_first_export(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    exports, row = str(tmp_path / "exports"), ("p", date(2025, 6, 1), "pop", "a", "Ana", 5)
+    job = ingest.snapshot_archive(stream_exports(spark, exports), str(tmp_path / "archive"))
+    archive = run_while(job, lambda: write_export(frame(spark, "playlist_snapshots", [row]), exports, row[1]))
+    assert rows(archive) == bag(row)
+
+
+def test_a_stream_can_start_before_the_partitioned_table_has_files(spark, tmp_path):
+    (tmp_path / "responses").mkdir()
+    table, landed = str(tmp_path / "responses"), frame(spark, "api_responses", [profile("a", "Ana")])
+    job = artists.latest_profiles(stream_responses(spark, table), str(tmp_path / "profiles"))
+    assert rows(run_while(job, lambda: landed.write.parquet(table, "append", "endpoint")), "name") == bag(("Ana",))

@@ -23,7 +23,7 @@ from tracklake.session import build_session
 from tracklake.sources.catalog import Catalog
 from tracklake.sources.csv_exports import stream_exports
 from tracklake.sources.landing import ingest_landed_files
-from tracklake.sources.tables import read_files, stream_files
+from tracklake.sources.tables import read_files, stream_responses
 from tracklake.streaming import artists, health, ingest, playlists
 from tracklake.streaming import queries as stream_queries
 
@@ -153,7 +153,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         if "max_delay" not in inspect.signature(job).parameters:
             raise SystemExit(f"--max-delay does not apply to {options.job}, which keeps no state per response")
         job = partial(job, max_delay=options.max_delay)
-    job(stream_files(spark, options.responses, "api_responses"), options.folder).run(options.every)
+    job(stream_responses(spark, options.responses), options.folder).run(options.every)
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:

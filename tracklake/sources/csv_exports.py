@@ -10,10 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.sources.tables import SCHEMAS
+from tracklake.sources.tables import ANY_FILE_AGE
 
 EXPORT_COLUMNS = ("playlist_id", "genres", "id", "name", "popularity")
 
+# The date comes last, where Spark puts a column taken from the path; a stream matches its batches by position.
+_SCHEMA = "playlist_id string, genres string, id string, name string, popularity bigint, snapshot_date date"
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -37,11 +40,11 @@ def write_export(artists: DataFrame, folder: str, snapshot_date: date, single_fi
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """All exports, with ``snapshot_date`` taken from each file's path."""
-    exports = spark.read.schema(SCHEMAS["playlist_snapshots"]).options(**_READ_OPTIONS).csv(folder)
+    exports = spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).csv(folder)
     return exports.select("snapshot_date", *EXPORT_COLUMNS)
 
 
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of export files as they appear, with ``snapshot_date`` taken from each file's path."""
-    reader = spark.readStream.schema(SCHEMAS["playlist_snapshots"]).options(**_READ_OPTIONS)
+    reader = spark.readStream.schema(_SCHEMA).options(**_READ_OPTIONS, maxFileAge=ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).csv(folder).select("snapshot_date", *EXPORT_COLUMNS)

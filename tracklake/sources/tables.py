@@ -5,12 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tracklake.sources.folders import hadoop_path
 
 # The day that queries over a folder of tables take as today unless they are given another.
 REPORT_DATE = date(2025, 6, 30)
 
+# By default a file stream skips a file that is a week older than the newest, as a restored or copied one may be.
+ANY_FILE_AGE = "36500d"
+
 AUDIO_FIELDS = (
     "danceability double, energy double, key int, loudness double, mode int, speechiness double, "
     "acousticness double, instrumentalness double, liveness double, valence double, tempo double, "
@@ -47,12 +51,16 @@ def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The same as a stream of files as they appear, so that a backlog is worked off in bounded batches."""
+def stream_responses(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """The responses table as a stream of its files, so that a backlog is worked off in bounded batches."""
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     file_system, jvm_path = hadoop_path(spark, path)
     source = f"{path[:-1]}[{path[-1]}]" if file_system.isFile(jvm_path) else path
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    # The table may be partitioned by endpoint. Spark puts such a column last and matches batches by position.
+    declared = StructType.fromDDL(SCHEMAS["api_responses"])
+    stored = StructType(sorted(declared, key=lambda field: field.name == "endpoint"))
+    reader = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(source).select(declared.names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

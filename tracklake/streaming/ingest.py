@@ -39,6 +39,9 @@ def new_artist_queue(responses: DataFrame, folder: str) -> StreamJob:
 
 
 def snapshot_archive(exports: DataFrame, folder: str) -> StreamJob:
-    """Append the rows of each export file, from ``csv_exports.stream_exports``, to one typed history table."""
+    """Append the rows of each export file, from ``csv_exports.stream_exports``, to one typed history table.
+
+    A date that is exported again has new files, so the history then holds both of its exports.
+    """
     history = exports.select("playlist_id", "snapshot_date", "genres", "id", "name", "popularity")
     return StreamJob.appending(history, folder)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.sources.scratch import new_folder
-from tracklake.sources.tables import stream_files, table_path
+from tracklake.sources.tables import stream_responses, table_path
 from tracklake.streaming import artists, health, ingest, playlists
 from tracklake.streaming.jobs import StreamJob
 
@@ -56,5 +56,5 @@ def stream_throttle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catch_up(job: Callable[[DataFrame, str], StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = stream_files(spark, table_path(data_dir, "api_responses"), "api_responses")
+    responses = stream_responses(spark, table_path(data_dir, "api_responses"))
     return job(responses, new_folder(spark, "stream")).run()
