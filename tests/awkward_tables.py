@@ -22,6 +22,7 @@ _HOT = {
     "playlist_snapshots": {"playlist_id": 0.3},
 }
 
+# These values are made up for the tests.
 _ODD_TEXT = ["", " ", "None", "\\N", 'a,"b"\r\nc\\', " é😀 ", "-7", "+5\t", "1e3", "2.5"]
 _ODD_NUMBERS = [float("nan"), float("inf"), float("-inf"), 0.0]
 

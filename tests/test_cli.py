@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -42,6 +43,7 @@ def test_a_query_is_written_where_asked(spark, small_dir, tmp_path):
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
-    assert all(query.__doc__ for query in QUERIES.values())
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert all(query.__doc__ and f"`{name}`" in readme for name, query in QUERIES.items())
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--data", "anywhere"])

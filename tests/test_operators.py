@@ -22,6 +22,12 @@ def test_picking_orders_null_first_and_keeps_null_values(spark):
     assert rows(picking.last_per_key(data, ["key"], ["rank"], ["value"])) == bag(("a", None), (None, "y"))
 
 
+def test_lookup_join_matches_integers_of_different_widths_and_never_nulls(spark):
+    facts = frame(spark, "key int", [(1,), (None,)])
+    lookup = frame(spark, "key bigint, value string", [(1, "x"), (None, "y")])
+    assert rows(joins.lookup_join(facts, lookup, "key", "left")) == bag((1, "x"), (None, None))
+
+
 def test_lookup_join_splits_a_hot_key_between_two_aggregations(spark, as_if_large, configure):
     configure(
         {

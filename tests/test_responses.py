@@ -3,7 +3,7 @@ import pytest
 from tests.helpers import bag, call, profile, responses, rows, search, track_list
 from tracklake.sources.responses import current_responses, ok_responses, rejected_responses
 
-# These bodies are broken on purpose for the test.
+# These bodies are made up for the test, and broken on purpose.
 MALFORMED = [
     None,
     "",

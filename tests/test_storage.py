@@ -118,7 +118,7 @@ def test_an_export_replaces_only_its_own_date(spark, tmp_path):
 
 def test_landed_files_load_once_and_unreadable_lines_are_set_aside(spark, tmp_path):
     first, second, third = profile("a", 'A\n"é"', minute=1 / 60e6), search("A", status=None), profile("b", "B")
-    # These lines are broken on purpose for the test.
+    # These lines are made up for the test, and broken on purpose.
     unreadable = ['{"response_id": 1, "endpo', "{}", '{"response_id": "one"}']
     (tmp_path / "landed").mkdir()
 

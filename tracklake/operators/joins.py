@@ -18,7 +18,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str],
     hash as well gives the join a partitioning of its own. A side that turns out small is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    route = F.xxhash64(*keys)
+    # Equal integers of different widths hash alike only as text.
+    route = F.xxhash64(*(F.expr(f"string(`{key}`)") for key in keys))
     joined = facts.withColumn("_route", route).join(lookup.withColumn("_route", route), ["_route", *keys], how)
     return joined.drop("_route")
 

@@ -20,8 +20,9 @@ AUDIO_BATCH_SIZE = 100
 
 def audio_batches(tracks: DataFrame, audio: DataFrame, size: int = AUDIO_BATCH_SIZE) -> DataFrame:
     """The ids of all tracks without audio measures, in ascending order, cut into requests."""
-    wanted, analysed = (keep_identified(table.select("track_id"), "track_id").distinct() for table in (tracks, audio))
-    return id_batches(wanted.exceptAll(analysed), "track_id", size)
+    ids = tracks.selectExpr("track_id", "false AS analysed").union(audio.selectExpr("track_id", "true"))
+    known = keep_identified(ids, "track_id").groupBy("track_id").agg(F.bool_or("analysed").alias("analysed"))
+    return id_batches(known.where("NOT analysed"), "track_id", size)
 
 
 def unanswered_requests(responses: DataFrame, market: str = bronze.HOME_MARKET) -> DataFrame:
