@@ -77,6 +77,15 @@ def test_subtotals_count_a_track_with_two_genres_once(spark):
     )
 
 
+def test_a_catch_all_artist_charts_in_each_of_its_many_genres(spark, as_if_large):
+    names = [f"genre {number}" for number in range(700)]
+    listed = top_tracks(spark, *(("various", f"t{score}", str(score)) for score in range(30)), ("solo", "own", "28"))
+    chart = genres.top_tracks(listed, tagged(spark, various=",".join(names), solo=names[0]), size=2)
+    assert rows(chart, "genre", "track_id") == bag(
+        *((name, "t29") for name in names), (names[0], "own"), *((name, "t28") for name in names[1:])
+    )
+
+
 def test_lift_counts_only_artists_that_have_a_genre(spark):
     artists = tagged(spark, a="rock, pop", b="pop,rock,pop", c="pop", d="jazz", e=None)
     assert rows(genres.cooccurrence(artists)) == bag(("pop", "rock", 2, 3, 2, 4 / 3))

@@ -92,7 +92,7 @@ def test_conform_names_failures_and_keeps_the_original(spark):
 
 @pytest.fixture(scope="module")
 def family():
-    """Sets with copies, near copies, an element that all share and one set that holds everything."""
+    """Sets with copies and near copies, one that holds everything, an element in all, and inseparable elements."""
     chance = random.Random(3)
     members = {"all": set(range(60))}
     for number in range(120):
@@ -101,7 +101,10 @@ def family():
             members[f"s{number}"] = original ^ set(chance.sample(range(1, 60), chance.randrange(5)))
         else:
             members[f"s{number}"] = {0, *chance.sample(range(60), chance.randint(1, 30))}
-    return members
+    return {
+        name: {element + 100 * twin for element in elements for twin in range(4 if element % 7 == 3 else 1)}
+        for name, elements in members.items()
+    }
 
 
 def memberships(spark, family):

@@ -71,12 +71,6 @@ def rated_credits(tracks: DataFrame) -> DataFrame:
     return track_listings(tracks).groupBy("artist_id", "track_id").agg(best_popularity())
 
 
-def track_genres(tracks: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each distinct ``track_id`` and ``genre``: a track has all ``genres`` of all its artists."""
-    credits = track_listings(tracks).select("artist_id", "track_id")
-    return lookup_join(credits, genres, "artist_id").select("track_id", "genre").distinct()
-
-
 def track_measures(audio: DataFrame) -> DataFrame:
     """Per analysed ``track_id``: the greatest finite value of each of ``MEASURES``, or null."""
     greatest = [F.max(finite(F.col(measure))).alias(measure) for measure in MEASURES]

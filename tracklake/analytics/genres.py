@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.analytics import entities
+from tracklake.analytics.genre_sets import GenreSets
 from tracklake.operators.joins import lookup_join
 from tracklake.operators.picking import top_per_key
 from tracklake.operators.sets import fingerprint, pairs_within
@@ -15,8 +16,10 @@ from tracklake.sources.scratch import materialize
 def top_tracks(tracks: DataFrame, artists: DataFrame, size: int = 10) -> DataFrame:
     """Each genre's ``size`` most popular tracks, ties by track id. Names are looked up for those alone."""
     rated = entities.track_facts(tracks).where("popularity IS NOT NULL")
-    entries = lookup_join(entities.track_genres(tracks, entities.artist_genres(artists)), rated, "track_id")
-    best = top_per_key(entries, ["genre"], [F.desc("popularity"), "track_id"], size, "chart_rank")
+    sets, order = GenreSets.of(tracks, artists), [F.desc("popularity"), "track_id"]
+    # A track outside the best of those with the very same genres cannot be among the best of any one of them.
+    contenders = top_per_key(sets.tracks.join(rated, "track_id"), ["genre_set"], order, size, "set_rank")
+    best = top_per_key(sets.per_genre(contenders), ["genre"], order, size, "chart_rank")
     chart = materialize(best.select("genre", "chart_rank", "track_id", "popularity"))
     names = (
         lookup_join(entities.track_listings(tracks), chart, "track_id", "left_semi")
@@ -52,15 +55,19 @@ def cooccurrence(artists: DataFrame) -> DataFrame:
 def release_year_totals(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Tracks and their mean popularity by genre and year, with subtotals that count no track twice.
 
-    A track has several genres, so it also enters once under a null genre that stands for all of them. It has
-    one year, so years can simply be added up.
+    A track has one genre set and one year, so sums per set and year add up to any genre and to all of them.
     """
-    genres = entities.artist_genres(artists).selectExpr("artist_id", "explode(array(genre, NULL)) AS genre").distinct()
-    dated = entities.track_facts(tracks).where("release_year IS NOT NULL")
+    sets = GenreSets.of(tracks, artists)
+    sums = materialize(
+        sets.tracks.join(entities.track_facts(tracks).where("release_year IS NOT NULL"), "track_id")
+        .groupBy("genre_set", "release_year")
+        .agg(F.count("*").alias("tracks"), F.sum("popularity").alias("points"), F.count("popularity").alias("rated"))
+    )
     totals = (
-        lookup_join(entities.track_genres(tracks, genres), dated, "track_id")
+        sets.per_genre(sums)
+        .unionByName(sums.drop("genre_set"), allowMissingColumns=True)
         .groupingSets([["genre", "release_year"], ["genre"]], "genre", "release_year")
-        .agg(F.count("*").alias("tracks"), F.avg("popularity").alias("mean_popularity"))
+        .agg(F.expr("sum(tracks) AS tracks"), F.expr("try_divide(sum(points), sum(rated)) AS mean_popularity"))
     )
     return totals.selectExpr(
         """CASE WHEN genre IS NULL THEN IF(release_year IS NULL, 'total', 'year')
