@@ -14,6 +14,7 @@ from tracklake.layers.duckdb_sql import LAYERS
 from tracklake.sources.csv_exports import stream_exports, write_export
 from tracklake.sources.tables import SCHEMAS, stream_responses, table_path
 from tracklake.streaming import artists, duckdb_sql, health, ingest, playlists
+from tracklake.streaming.jobs import thin_repeats
 
 JOBS = {
     ingest.top_tracks_log: duckdb_sql.STREAM_TOP_TRACKS_INGEST_SQL,
@@ -79,6 +80,13 @@ def test_each_artist_is_queued_once_with_a_page_that_credits_it(spark, awkward_d
     assert sorted(row[0] for row in queue.elements()) == sorted({credit[0] for credit in credits} - {None, ""})
 
 
+def test_a_hot_key_is_thinned_out_before_the_shuffle(spark):
+    keys = spark.range(90_000, numPartitions=3).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    thinned = rows(thin_repeats(keys, "key"))
+    assert thinned.keys() == rows(keys).keys()
+    assert thinned[(0,)] < 20
+
+
 def test_failed_top_tracks_are_quarantined_once(spark, tmp_path):
     crawl = Crawl(spark, tmp_path, ingest.top_tracks_log)
     failed, good = track_list("a", {"t": 1}, status=500), track_list("a", {"t": 2})

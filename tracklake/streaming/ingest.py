@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklake.layers.bronze import track_fields
 from tracklake.sources.responses import PLAYLIST_TRACKS, TOP_TRACKS, failure_reason, ok_responses, parse_responses
-from tracklake.streaming.jobs import StreamJob, first_deliveries
+from tracklake.streaming.jobs import StreamJob, first_deliveries, thin_repeats
 
 
 def top_tracks_log(responses: DataFrame, folder: str, max_delay: str | None = None) -> StreamJob:
@@ -30,12 +30,12 @@ def top_tracks_log(responses: DataFrame, folder: str, max_delay: str | None = No
 
 def new_artist_queue(responses: DataFrame, folder: str) -> StreamJob:
     """Append each artist id once, with a playlist page that credits it. The state holds one entry per artist."""
-    # A page names each artist once before the shuffle, however many of its items credit that artist.
-    credited = "array_distinct(flatten(array_compact(payload.items.track.artists)).id)"
+    credited = "flatten(array_compact(payload.items.track.artists)).id"
     credits = ok_responses(responses, PLAYLIST_TRACKS).selectExpr(
         f"explode({credited}) AS artist_id", "request_key AS playlist_id", "response_id"
     )
-    return StreamJob.appending(credits.where("artist_id <> ''").dropDuplicates(["artist_id"]), folder)
+    newcomers = thin_repeats(credits.where("artist_id <> ''"), "artist_id").dropDuplicates(["artist_id"])
+    return StreamJob.appending(newcomers, folder)
 
 
 def snapshot_archive(exports: DataFrame, folder: str) -> StreamJob:

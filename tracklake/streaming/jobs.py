@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -38,12 +40,26 @@ class StreamJob:
         return self.read()
 
 
+def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so all rows of a hot key would reach one task.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_rows, rows.schema)
+
+
 def first_deliveries(responses: DataFrame, max_delay: str | None) -> DataFrame:
     """Each response once, however often it is delivered.
 
     Without ``max_delay`` every late row counts, and the state keeps one small entry per response. With one,
     such as ``"4 days"``, older entries are forgotten and rows that land later than that are dropped.
     """
+    responses = thin_repeats(responses, "response_id")
     if max_delay:
         responses = responses.withWatermark("fetched_at", max_delay)
     return responses.dropDuplicates(["response_id", "fetched_at"])
