@@ -21,6 +21,7 @@ def test_from_landed_files_to_views_exports_and_streams(spark, tmp_path, capsys)
         f"refresh {source} {target} --as-of 2025-06-30 --run-id nightly-1",
         f"audio {source} {target}",
         f"history {source} {target}",
+        f"conform {target}",
         f"export {source} --exports {tmp_path}/exports --date 2025-06-30 --single-file",
         f"archive --exports {tmp_path}/exports --folder {tmp_path}/archive",
         f"stream artist-queue {source} --folder {tmp_path}/queue",
@@ -29,6 +30,7 @@ def test_from_landed_files_to_views_exports_and_streams(spark, tmp_path, capsys)
         main(command.split())
     assert rows(spark.table("cli_gold.agg_artistas_lancamentos_recentes")) == bag(("a", "Ana", 80.0, 1))
     assert rows(spark.table("cli_silver.artist_history"), "artist_id", "version") == bag(("a", 1))
+    assert rows(spark.table("cli_silver.typed_tracks"), "popularity") == bag((80,))
     assert rows(read_exports(spark, f"{tmp_path}/exports"), "name") == bag(("Ana",))
     assert rows(spark.read.parquet(f"{tmp_path}/archive/table"), "name") == bag(("Ana",))
     assert rows(spark.read.parquet(f"{tmp_path}/queue/table"), "artist_id") == bag(("a",))

@@ -29,7 +29,9 @@ class GenreSets:
     def of(cls, tracks: DataFrame, artists: DataFrame) -> GenreSets:
         """The genre sets in the bronze tracks and artists. Genres are numbered once and stored, to keep their bits."""
         tags = entities.artist_genres(artists)
-        numbered = tags.select("genre").distinct().withColumn("number", F.monotonically_increasing_id())
+        # Numbers are consecutive within a partition, so rebalancing into few partitions fills few words.
+        genres = tags.select("genre").distinct().hint("rebalance")
+        numbered = genres.withColumn("number", F.monotonically_increasing_id())
         vocabulary = materialize(numbered.selectExpr("genre", "number DIV 64 AS word", "1L << int(number % 64) AS bit"))
         words = lookup_join(tags, vocabulary, "genre").groupBy("artist_id", "word").agg(F.bit_or("bit").alias("bits"))
         sets = (

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.analytics import queries as analytics_queries
 from tracklake.graph import queries as graph_queries
 from tracklake.layers import queries as layer_queries
-from tracklake.layers.bronze import HOME_MARKET
+from tracklake.layers.bronze import HOME_MARKET, TOP_TRACKS_TABLE
 from tracklake.models import queries as model_queries
 from tracklake.plans import export, history, merges, refresh
 from tracklake.plans import queries as plan_queries
 from tracklake.quality import queries as quality_queries
+from tracklake.quality.tables import conform_tracks
 from tracklake.session import build_session
-from tracklake.sources.catalog import Catalog
+from tracklake.sources.catalog import BRONZE, Catalog
 from tracklake.sources.csv_exports import stream_exports
 from tracklake.sources.landing import ingest_landed_files
 from tracklake.sources.tables import read_files, stream_responses
@@ -131,6 +132,12 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     history.refresh_history(_responses(spark, options), _catalog(spark, options))
 
 
+def _conform(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Split the stored bronze tracks into a typed table and a quarantine."""
+    catalog = _catalog(spark, options)
+    conform_tracks(catalog.read(BRONZE, TOP_TRACKS_TABLE), catalog).groupBy("bad_columns").count().show(truncate=False)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export every playlist's artists as CSV under a date."""
     run_date = options.date or datetime.now(UTC).date()
@@ -178,6 +185,7 @@ _COMMANDS = {
     "gold": (_gold, f"{_TARGET} --as-of"),
     "audio": (_audio, f"--responses {_TARGET}"),
     "history": (_history, f"--responses {_TARGET}"),
+    "conform": (_conform, _TARGET),
     "export": (_export, "--responses --exports --date --single-file"),
     "merge": (_merge, "table --responses --folder --start-from"),
     "stream": (_stream, "job --responses --folder --every --max-delay"),
@@ -207,4 +215,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tracklake").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(f"tracklake {options.command}"), options)
+    # A named query's scratch databases do not belong in the shared metastore.
+    overrides = {"spark.sql.catalogImplementation": "in-memory"} if options.command == "query" else {}
+    options.run(SparkSession.getActiveSession() or build_session(f"tracklake {options.command}", overrides), options)
