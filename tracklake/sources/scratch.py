@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tracklake-"))
     return context.getCheckpointDir()
@@ -49,16 +51,36 @@ class ScratchTable:
         self.aggregates: dict[str, Any] = observation.get
         self.rows: int = self.aggregates["rows"]
 
+    def __enter__(self) -> ScratchTable:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Delete the files that this object wrote, once nothing will read ``frame`` again."""
         file_system, folder = hadoop_path(self.frame.sparkSession, self._folder)
         file_system.delete(folder, True)
+        file_system.cancelDeleteOnExit(folder)
 
 
 def _store(frame: DataFrame, fresh_folder: str) -> DataFrame:
     """Write to a folder that must not exist yet and read it back. It is removed when the application ends."""
     spark = frame.sparkSession
-    frame.write.parquet(fresh_folder, mode="errorifexists")
+    with _releasing_shuffles(spark):
+        frame.write.parquet(fresh_folder, mode="errorifexists")
     file_system, written = hadoop_path(spark, fresh_folder)
     file_system.deleteOnExit(written)
     return spark.read.schema(frame.schema).parquet(fresh_folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A stored table never needs its shuffles again, so they go at once and not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
