@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the command line runs its jobs in, and settings that hold for one step only."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept late rows by default, so their state belongs on disk and not on the heap.
+    # The queue of new artists keeps an entry per artist, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,3 +31,14 @@ SETTINGS = {
 def build_session(name: str = "tracklake", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; master, memory, metastore and shared folder come from the cluster's settings."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting, and put it back afterwards."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)

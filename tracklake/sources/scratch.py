@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.session import setting
 from tracklake.sources.folders import hadoop_path
 
 
@@ -35,9 +34,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tracklake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage."""
-    return _store(frame, new_folder(frame.sparkSession, "table"))
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute a frame once and cut its lineage. ``compression`` replaces the session's Parquet codec."""
+    return _store(frame, new_folder(frame.sparkSession, "table"), compression)
 
 
 class ScratchTable:
@@ -64,23 +63,12 @@ class ScratchTable:
         file_system.cancelDeleteOnExit(folder)
 
 
-def _store(frame: DataFrame, fresh_folder: str) -> DataFrame:
+def _store(frame: DataFrame, fresh_folder: str, compression: str | None = None) -> DataFrame:
     """Write to a folder that must not exist yet and read it back. It is removed when the application ends."""
     spark = frame.sparkSession
-    with _releasing_shuffles(spark):
-        frame.write.parquet(fresh_folder, mode="errorifexists")
+    # A stored table never needs its shuffles again, so they go at once and not at some later garbage collection.
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(fresh_folder, mode="errorifexists", compression=compression)
     file_system, written = hadoop_path(spark, fresh_folder)
     file_system.deleteOnExit(written)
     return spark.read.schema(frame.schema).parquet(fresh_folder)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """A stored table never needs its shuffles again, so they go at once and not at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, previous)
