@@ -8,12 +8,12 @@ them with each other and with a new batch bucket by bucket, and only the batch i
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.session import setting
 from tracklake.sources.folders import absolute, finished_writes
 
 
@@ -36,10 +36,13 @@ class LineRuns:
     session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fanout: int = 3, buckets: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, fanout: int = 3, buckets: int | None = None, id_type: str = "bigint"
+    ) -> None:
         if fanout < 2:
             raise ValueError("Compaction merges at least two runs.")
         self._spark, self._folder, self._fanout = spark, absolute(spark, folder), fanout
+        self._columns = f"hash binary, documents bigint, owner {id_type}, run string"
         wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._buckets = next((run.buckets for run in self.live_runs()), wanted)
 
@@ -88,29 +91,31 @@ class LineRuns:
             self._write(self._merged(merged), merged[0].first, merged[-1].end, merged[-1].level + 1)
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._scan, runs))
-        return entries.groupBy("hash").agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
+        by_hash = self._scan(runs).groupBy("hash")
+        return by_hash.agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
 
     def _all_runs(self) -> list[Run]:
         written = finished_writes(self._spark, self._folder)
-        return [Run(*map(int, name.split("-")), folder) for name, folder in written.items()]
+        return [Run(*map(int, name.removeprefix("run=").split("-")), folder) for name, folder in written.items()]
 
     def _write(self, entries: DataFrame, first: int, end: int, level: int) -> None:
         """Spark writes buckets only for a named table. It is external, so dropping the name leaves the files."""
         table = _unused_name()
-        folder = f"{self._folder}/{first:09d}-{end:09d}-{level}-{self._buckets}.{table}"
+        folder = f"{self._folder}/run={first:09d}-{end:09d}-{level}-{self._buckets}.{table}"
         writer = entries.write.bucketBy(self._buckets, "hash").sortBy("hash")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.saveAsTable(table, "parquet", path=folder)
         self._spark.sql(f"DROP TABLE {table}")
 
-    def _scan(self, run: Run) -> DataFrame:
-        """The run with its buckets declared. The frame keeps the layout after the name is dropped."""
-        table = _unused_name()
-        columns = self._spark.read.parquet(run.folder).schema.toDDL()
-        layout = f"CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS"
-        self._spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {{at}}", at=run.folder)
-        entries = self._spark.table(table).select("hash", "documents", "owner")
+    def _scan(self, runs: list[Run]) -> DataFrame:
+        """The runs as partitions of one bucketed table. The frame keeps that layout after the name is dropped."""
+        table, names = _unused_name(), [run.folder.rpartition("run=")[2] for run in runs]
+        layout = f"PARTITIONED BY (run) CLUSTERED BY (hash) SORTED BY (hash) INTO {self._buckets} BUCKETS"
+        # Partitions are then found in the folder itself, and the frame does not come back to the metastore for them.
+        with setting(self._spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            statement = f"CREATE TABLE {table} ({self._columns}) USING parquet {layout} LOCATION {{folder}}"
+            self._spark.sql(statement, folder=self._folder)
+            entries = self._spark.table(table).where(F.col("run").isin(names))
         self._spark.sql(f"DROP TABLE {table}")
         return entries
 
