@@ -64,7 +64,7 @@ def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     A secret has a ``kind``, a ``start`` and exclusive ``end`` in code points, and a ``score``; the span is the
     value without its name or quotes. The fixed patterns score 1. A ``literal`` is assigned to a sensitive name
     directly and a ``propagated`` one through other names; these are listed from ``min_score`` on, unless a
-    pattern found the same span. A null or empty text has no secrets. Null and repeated ids are passed on.
+    pattern found as much of it. A null or empty text has no secrets. Null and repeated ids are passed on.
     """
     fields = "secrets array<struct<kind: string, start: int, end: int, score: double>>"
     return documents.select("doc_id", describe_texts(partial(_scan, min_score), fields)["secrets"].alias("secrets"))
@@ -82,7 +82,7 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[tuple[str, int, int,
     for kind, (pattern, shortest) in PATTERNS.items():
         spans = (match.span(pattern.groups) for match in pattern.finditer(text))
         found += [(kind, start, end, 1.0) for start, end in spans if end - start >= shortest]
-    known = {(start, end) for _, start, end, _ in found}
+    reach = dict(sorted((start, end) for _, start, end, _ in found))
     # A name refers only to earlier assignments, so one pass from the end carries each weight to all its sources.
     for assignment in reversed(list(_assignments(text))):
         weight = max(assignment.own_weight, assignment.reached_weight)
@@ -91,8 +91,8 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[tuple[str, int, int,
             source.reached_weight = max(source.reached_weight, weight)
         for start, end in assignment.literals if weight else ():
             score = weight * _plausibility(text[start:end])
-            if score >= min_score and (start, end) not in known:
-                known.add((start, end))
+            if score >= min_score and end > reach.get(start, 0):
+                reach[start] = end
                 found.append((kind, start, end, score))
     return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0]), secret[2]))
 
