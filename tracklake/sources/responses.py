@@ -6,8 +6,11 @@ schema. A request's *current* response is its latest ok one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
 from tracklake.operators.picking import last_per_key
 from tracklake.sources.tables import AUDIO_FIELDS
@@ -39,31 +42,58 @@ _REQUEST_PARAMETERS = {PLAYLIST_TRACKS: ["page_offset"], TOP_TRACKS: ["market"]}
 
 # Of two responses to one request, the one that is greater in these columns is the newer.
 RECENCY = ("fetched_at", "response_id")
+RECENCY_FIELDS = "fetched_at timestamp, response_id bigint"
 
 _STRICT_JSON = (
     "map('columnNameOfCorruptRecord', 'corrupt', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 )
 
-# The payload in ``parsed``, or null unless the whole body was read without a fault.
-_SOUND_PAYLOAD = "IF(parsed.complete AND parsed.corrupt IS NULL, parsed.payload, NULL)"
+# A name that no body can know, and so cannot forge.
+END_MARK = f"end_{uuid.uuid4().hex}"
 
 
-def _parse(fields: str) -> str:
-    """SQL for an array whose only entry is the parsed body.
+def _decoded(fields: str) -> str:
+    """SQL for an array whose only entry is the body's payload, which is null unless the response is ok.
 
     Spark would parse the body again for every field that a filter uses, but it evaluates an array's entry
-    once. The parser stops after the first value, so the body is wrapped in an object whose last field is
-    reached only if nothing follows that value.
+    once. The parser stops after the first value, so the body goes into a list in which the end mark comes
+    second only if the body is exactly one value. It also takes any value for a string, so text is read as a
+    variant, which remembers its type.
     """
-    wrapped = """IF(status = 200, concat('{"payload":', body, ',"complete":true}'), NULL)"""
-    return f"array(from_json({wrapped}, 'payload struct<{fields}>, complete boolean, corrupt string', {_STRICT_JSON}))"
+    payload = StructType.fromDDL(fields)
+    entry = StructType([*_with_variants(payload), StructField(END_MARK, BooleanType())]).simpleString()
+    wrapped = f"""IF(status = 200, concat('{{"{END_MARK}":[', body, ',{{"{END_MARK}":true}}]}}'), NULL)"""
+    parsed = f"from_json({wrapped}, '{END_MARK} array<{entry}>, corrupt string', {_STRICT_JSON})"
+    body, end = (f"get(parsed.{END_MARK}, {place})" for place in (0, 1))
+    sound = " AND ".join(["parsed.corrupt IS NULL", f"{end}.{END_MARK}", f"{body} IS NOT NULL", *_is_text(body, payload)])
+    values = ", ".join(f"{body}.{name}" for name in payload.names)
+    return f"transform(array({parsed}), parsed -> IF({sound}, CAST(struct({values}) AS struct<{fields}>), NULL))"
+
+
+def _with_variants(declared: DataType) -> DataType:
+    if isinstance(declared, StructType):
+        return StructType([StructField(field.name, _with_variants(field.dataType)) for field in declared])
+    if isinstance(declared, ArrayType):
+        return ArrayType(_with_variants(declared.elementType))
+    return VariantType() if isinstance(declared, StringType) else declared
+
+
+def _is_text(value: str, declared: DataType) -> list[str]:
+    """SQL conditions that hold if everything in ``value`` that is declared as a string is one, or is null."""
+    if isinstance(declared, StructType):
+        return [test for field in declared for test in _is_text(f"{value}.{field.name}", field.dataType)]
+    if isinstance(declared, ArrayType):
+        tests = " AND ".join(_is_text("entry", declared.elementType))
+        return [f"forall({value}, entry -> {tests}) IS NOT FALSE"] if tests else []
+    if isinstance(declared, StringType):
+        return [f"(schema_of_variant({value}) IN ('STRING', 'VOID')) IS NOT FALSE"]
+    return []
 
 
 def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """All responses of one endpoint, with the decoded body as ``payload``; it is null unless they are ok."""
     calls = responses.where(f"endpoint = '{endpoint}' AND request_key IS NOT NULL")
-    parsed = calls.selectExpr("*", f"explode({_parse(PAYLOADS[endpoint])}) AS parsed")
-    return parsed.selectExpr(*responses.columns, f"{_SOUND_PAYLOAD} AS payload")
+    return calls.selectExpr("*", f"explode({_decoded(PAYLOADS[endpoint])}) AS payload")
 
 
 def ok_responses(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -77,6 +107,16 @@ def current_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     return last_per_key(ok_responses(responses, endpoint), request, RECENCY, [*RECENCY, "payload"])
 
 
+def request_of() -> Column:
+    """What a response of any endpoint was asked for, as one value in which nulls are equal."""
+    parameters = [
+        F.when(F.col("endpoint") == endpoint, F.col(name)).alias(name)
+        for endpoint, names in _REQUEST_PARAMETERS.items()
+        for name in names
+    ]
+    return F.struct("endpoint", "request_key", *parameters)
+
+
 def failure_reason(body_fault: str = "IF(payload IS NULL, 'malformed_body', NULL)") -> Column:
     """Why a response is not ok, or null if it is; ``body_fault`` is SQL that judges the body of a successful call."""
     return F.expr(
@@ -88,15 +128,15 @@ def with_rejection_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: why a response of any endpoint yields no data, or null if it does. One pass, no shuffle."""
 
     def fault(fields: str, if_sound: str = "NULL") -> str:
-        return f"transform({_parse(fields)}, parsed -> IF({_SOUND_PAYLOAD} IS NULL, 'malformed_body', {if_sound}))[0]"
+        return f"transform({_decoded(fields)}, payload -> IF(payload IS NULL, 'malformed_body', {if_sound}))[0]"
 
     faults = {endpoint: fault(fields) for endpoint, fields in PAYLOADS.items()}
-    faults[SEARCH] = fault(PAYLOADS[SEARCH], "IF(size(parsed.payload.artists.items) > 0, NULL, 'no_search_hit')")
+    faults[SEARCH] = fault(PAYLOADS[SEARCH], "IF(size(payload.artists.items) > 0, NULL, 'no_search_hit')")
     by_endpoint = " ".join(f"WHEN '{endpoint}' THEN {sql}" for endpoint, sql in faults.items())
-    any_object = fault("")
+    any_object = fault(f"not_{END_MARK} boolean")
     return responses.withColumn("reason", failure_reason(f"CASE endpoint {by_endpoint} ELSE {any_object} END"))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Failed calls, broken bodies and empty searches, each once, with their body and a ``reason``."""
-    return with_rejection_reason(responses).where("reason IS NOT NULL").distinct()
+    return with_rejection_reason(responses).where("reason IS NOT NULL").dropDuplicates(["response_id"])
