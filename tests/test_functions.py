@@ -29,7 +29,9 @@ CASES = {
         "999": "999",
         "-1000": "-1.000",
         "9007199254740993": "9.007.199.254.740.993",
+        "12345678901234567890": "12.345.678.901.234.567.890",
         "2.5": "2",
+        "2.500000000000000001": "3",
         "999.5": "1.000",
         **dict.fromkeys(["-0.4", "None", "Infinity", None], "0"),
     },
@@ -37,6 +39,7 @@ CASES = {
         "185000": "3:05",
         "3725000": "62:05",
         "59999.9": "0:59",
+        "59999.99999999999999": "0:59",
         " 6e4 ": "1:00",
         **dict.fromkeys(["-1", "None", "NaN", None], "0:00"),
     },

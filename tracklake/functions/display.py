@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracklake.functions.parsing import parse_long, parse_number
+from tracklake.functions.parsing import parse_decimal, parse_long, parse_number
 
 # What bronze stores for a track's popularity or duration when the API gave none.
 MISSING_NUMBER = "None"
@@ -20,12 +20,15 @@ def format_followers(text: Column | str) -> Column:
     """A count with dots between thousands: ``1234567`` gives ``1.234.567`` and unreadable text ``0``."""
     # Adding zero turns the negative zero of a rounded -0.4 into a plain one.
     rounded = F.rint(parse_number(text)) + 0.0
-    grouped = F.coalesce(F.format_number(parse_long(text), 0), F.format_number(rounded, 0), F.lit("0"))
+    readings = parse_long(text), F.bround(parse_decimal(text)), rounded
+    grouped = F.coalesce(*(F.format_number(reading, 0) for reading in readings), F.lit("0"))
     return F.replace(grouped, F.lit(","), F.lit("."))
 
 
 def format_duration(milliseconds: Column | str) -> Column:
     """Whole minutes and seconds: ``3725000`` gives ``62:05``, negative or unreadable text ``0:00``."""
-    seconds = F.floor(F.greatest(parse_number(milliseconds), F.lit(0.0)) / 1000)
+    exact = F.coalesce(parse_long(milliseconds), parse_decimal(milliseconds).try_cast("bigint"))
+    seconds = F.coalesce(F.call_function("div", exact, F.lit(1000)), F.floor(parse_number(milliseconds) / 1000))
+    seconds = F.greatest(seconds, F.lit(0))
     minutes = F.call_function("div", seconds, F.lit(60))
     return F.concat(minutes.cast("string"), F.lit(":"), F.lpad((seconds % 60).cast("string"), 2, "0"))

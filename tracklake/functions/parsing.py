@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Spark's casts also take text such as "1d" or "2011-4-5", so the shape is checked first.
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _DECIMAL = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_PLAIN_DECIMAL = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,2})?\s*\z"
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 EARLIEST_RELEASE_YEAR = 1900
@@ -33,6 +34,11 @@ def parse_number(text: Column | str) -> Column:
     return finite(_cast_if(text, _DECIMAL, "double"))
 
 
+def parse_decimal(text: Column | str) -> Column:
+    """A decimal number with up to 20 digits before the point, exact to 18 after it; outer white space is ignored."""
+    return _cast_if(text, _PLAIN_DECIMAL, "decimal(38, 18)")
+
+
 def parse_date(text: Column | str) -> Column:
     """Exactly a real ``yyyy-MM-dd`` date; partial and padded dates do not convert."""
     return _cast_if(text, _DATE, "date")
