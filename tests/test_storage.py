@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -14,15 +15,19 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, profile, responses, rows, search
-from tracklake.sources import scratch
+from tracklake.sources import folders, scratch
 from tracklake.sources.catalog import Catalog
-from tracklake.sources.csv_exports import read_exports, write_export
+from tracklake.sources.csv_exports import EXPORT_COLUMNS, read_exports, write_export
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.landing import ingest_landed_files
 
 DAY, NEXT_DAY = date(2025, 6, 1), date(2025, 6, 2)
 
 
+def folders_read(result):
+    return {Path(file).parent for file in result.inputFiles()}
+
+
 def failing_rows(spark):
     return spark.range(9).where("id < 8 OR boolean(raise_error('cut short'))")
 
@@ -68,7 +73,7 @@ def test_names_cannot_carry_sql(spark, tmp_path):
 
 def test_keyed_table_follows_a_dictionary_through_replays_and_compaction(spark, tmp_path):
     schema = "key int, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=3, buckets=1)
     states = [{}]
     for version in range(7):
         upserts, gone = {version % 4: version, 9: None}, (version + 2) % 4
@@ -78,12 +83,33 @@ def test_keyed_table_follows_a_dictionary_through_replays_and_compaction(spark,
     for version, state in enumerate(states):
         assert rows(table.read(before=version)) == bag(*state.items())
     assert rows(table.read(only=frame(spark, "key int", [(9,), (9,), (8,)]))) == bag((9, None))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert [len(folders_read(table.read(before=version))) for version in range(8)] == [0, 1, 2, 1, 2, 1, 2, 1]
     assert table.next_version() == 7
-    needed = {Path(file).parent.name for file in table.read().inputFiles() + table.read(before=6).inputFiles()}
+    needed = {folder.parent.name for folder in folders_read(table.read()) | folders_read(table.read(before=6))}
     superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert len(superseded) == 7
-    assert not superseded & needed
+    assert superseded == {folder.name for folder in tmp_path.glob("0*")} - needed
+
+
+def test_a_batch_of_one_key_reads_and_compacts_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_every=2, buckets=8)
+    table.replace(0, spark.range(200))
+    before = folders_read(table.read())
+    table.commit(1, spark.range(1))
+    assert len(before) == 8
+    assert len(folders_read(table.read(only=spark.range(1)))) == len(folders_read(table.read()) - before) == 1
+    assert table.read().count() == 200
+
+
+def test_a_read_does_not_list_the_history(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.commit(0, spark.range(1))
+    for version in range(1, 1000):
+        shutil.copytree(tmp_path / "versions" / f"{0:012d}", tmp_path / "versions" / f"{version:012d}")
+    names_in, listed = folders.names_in, []
+    monkeypatch.setattr(folders, "names_in", lambda *where: listed.append(names_in(*where)) or listed[-1])
+    assert table.next_version() == 1000
+    assert table.read(before=1000).count() == 1
+    assert sum(map(len, listed)) < 25
 
 
 def test_keyed_table_ignores_a_write_that_died(spark, tmp_path):
@@ -116,6 +142,14 @@ def test_an_export_replaces_only_its_own_date(spark, tmp_path):
     assert file.read_text().splitlines()[0] == "playlist_id,genres,id,name,popularity"
 
 
+def test_a_failed_export_leaves_the_old_one(spark, tmp_path):
+    write_export(export_rows(spark, ["old"]), str(tmp_path), DAY)
+    broken = failing_rows(spark).selectExpr(*(f"string(id) AS {column}" for column in EXPORT_COLUMNS))
+    with pytest.raises(SparkRuntimeException, match="cut short"):
+        write_export(broken, str(tmp_path), DAY)
+    assert rows(read_exports(spark, str(tmp_path)), "id") == bag(("old",))
+
+
 def test_landed_files_load_once_and_unreadable_lines_are_set_aside(spark, tmp_path):
     first, second, third = profile("a", 'A\n"é"', minute=1 / 60e6), search("A", status=None), profile("b", "B")
     # These lines are made up for the test, and broken on purpose.
@@ -127,6 +161,7 @@ def test_landed_files_load_once_and_unreadable_lines_are_set_aside(spark, tmp_pa
         return rows(ingest_landed_files(spark, *(str(tmp_path / part) for part in ("landed", "table", "quarantine"))))
 
     assert load("1.jsonl", [first, second, first], unreadable) == rows(responses(spark, first, second))
+    (tmp_path / "landed" / "1.jsonl").write_text("A loaded file is never opened again.")
     assert load("2.jsonl", [second, third]) == rows(responses(spark, first, second, third))
     assert load("3.jsonl", []) == rows(responses(spark, first, second, third))
     assert rows(spark.read.parquet(str(tmp_path / "quarantine")), "line") == bag(*((line,) for line in unreadable))

@@ -12,10 +12,13 @@ import pytest
 from tests.helpers import arrow_table, assert_same_table, at, bag, duck, frame, page, profile, rows, search, track_list
 from tracklake.layers.duckdb_sql import LAYERS
 from tracklake.sources.csv_exports import stream_exports, write_export
+from tracklake.sources.keyed_table import FetchLog
 from tracklake.sources.tables import SCHEMAS, stream_responses, table_path
 from tracklake.streaming import artists, duckdb_sql, health, ingest, playlists
 from tracklake.streaming.jobs import thin_repeats
 
+DAY = 24 * 60
+
 JOBS = {
     ingest.top_tracks_log: duckdb_sql.STREAM_TOP_TRACKS_INGEST_SQL,
     artists.latest_profiles: duckdb_sql.STREAM_ARTIST_UPSERT_SQL,
@@ -30,14 +33,14 @@ JOBS = {
 class Crawl:
     """Lands one file at a time and starts a job afresh after each."""
 
-    def __init__(self, spark, folder, job, **options):
+    def __init__(self, spark, folder, job):
         self.landed, self.output = folder / "landed", folder / "output"
         self.landed.mkdir()
-        self.spark, self.job, self.options = spark, job, options
+        self.spark, self.job = spark, job
 
     def run(self):
         responses = stream_responses(self.spark, str(self.landed))
-        return self.job(responses, str(self.output), **self.options).run()
+        return self.job(responses, str(self.output)).run()
 
     def land_table(self, table):
         pq.write_table(table, self.landed / f"{len(list(self.landed.iterdir()))}.parquet")
@@ -65,9 +68,10 @@ class Crawl:
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_any_batching_gives_the_batch_result(spark, medium_dir, tmp_path, job):
+def test_any_batching_gives_the_batch_result_without_state(spark, medium_dir, tmp_path, job):
     result = Crawl(spark, tmp_path, job).land_shuffled(medium_dir)
     assert_same_table(result.toArrow(), duck(medium_dir, JOBS[job]))
+    assert not (tmp_path / "output" / "checkpoint" / "state").exists()
 
 
 def test_each_artist_is_queued_once_with_a_page_that_credits_it(spark, awkward_dir, tmp_path):
@@ -92,8 +96,8 @@ def test_failed_top_tracks_are_quarantined_once(spark, tmp_path):
     failed, good = track_list("a", {"t": 1}, status=500), track_list("a", {"t": 2})
     crawl.land(failed, good, profile("a", "A", status=500))
     assert rows(crawl.land(failed, good), "popularity") == bag(("2",))
-    quarantine = spark.read.parquet(str(crawl.output / "table")).where("quarantined = 'true'")
-    assert rows(quarantine, "rejection.*") == bag((500, failed["body"], "http_error"))
+    quarantine = ingest.quarantined_top_tracks(spark, str(crawl.output))
+    assert rows(quarantine, "status", "body", "reason") == bag((500, failed["body"], "http_error"))
 
 
 def test_a_page_fills_a_gap_and_a_replaced_page_takes_its_artists_along(spark, tmp_path):
@@ -110,28 +114,49 @@ def test_an_artist_leaves_its_former_genres(spark, tmp_path):
     assert rows(latest) == rows(crawl.land(profile("a", "A", 99, ["jazz"], 1, minute=0))) == bag(("pop", 2, 11, 7))
 
 
-@pytest.mark.parametrize("max_delay", [None, "1 hour"])
-def test_a_late_call_merges_two_episodes(spark, tmp_path, max_delay):
-    crawl = Crawl(spark, tmp_path, health.throttle_episodes, max_delay=max_delay)
+def test_a_late_call_merges_two_episodes(spark, tmp_path):
+    crawl = Crawl(spark, tmp_path, health.throttle_episodes)
     assert crawl.land(*(search("x", status=429, minute=minute) for minute in (0, 10, 15.001))).count() == 3
     assert rows(crawl.land(search("x", status=429, minute=5))) == bag(
         ("search", at(0), at(10), 3), ("search", at(15.001), at(15.001), 1)
     )
 
 
-@pytest.mark.parametrize("max_delay", [None, "1 hour"])
-def test_a_search_matches_profiles_up_to_ten_minutes_later(spark, tmp_path, max_delay):
-    crawl = Crawl(spark, tmp_path, artists.search_profile_matches, max_delay=max_delay)
+def test_a_search_matches_profiles_up_to_ten_minutes_later(spark, tmp_path):
+    crawl = Crawl(spark, tmp_path, artists.search_profile_matches)
     crawl.land(*(profile("a", str(minute), minute=minute) for minute in (6.999, 7, 17, 17.001)))
     assert rows(crawl.land(search("A", "a", minute=7)), "profile_name") == bag(("7",), ("17",))
 
 
-@pytest.mark.parametrize(("max_delay", "calls"), [(None, 3), ("1 hour", 2)])
-def test_only_a_limit_on_delay_drops_late_rows(spark, tmp_path, max_delay, calls):
-    crawl = Crawl(spark, tmp_path, health.endpoint_health, max_delay=max_delay)
-    crawl.land(search("x", "a", minute=600))
-    crawl.land(search("x", "a", minute=601))
-    assert sum(row.calls for row in crawl.land(search("x", "a", minute=0)).collect()) == calls
+def test_a_search_matches_a_profile_of_the_next_day(spark, tmp_path):
+    crawl = Crawl(spark, tmp_path, artists.search_profile_matches)
+    crawl.land(search("A", "a", minute=DAY - 1), profile("b", "B", minute=3 * DAY + 1))
+    matches = crawl.land(profile("a", "A", minute=DAY + 1), search("B", "b", minute=3 * DAY - 1))
+    assert rows(matches, "searched_name", "profile_name") == bag(("A", "A"), ("B", "B"))
+
+
+def test_a_row_a_month_late_counts_once(spark, tmp_path):
+    crawl = Crawl(spark, tmp_path, health.endpoint_health)
+    early, late = search("x", "a"), search("x", "a", minute=1)
+    crawl.land(early, search("x", "a", minute=31 * DAY))
+    assert rows(crawl.land(early, late, late), "hour_start", "calls") == bag((at(0), 2), (at(31 * DAY), 1))
+
+
+def test_a_batch_is_checked_against_its_own_days_only(spark, tmp_path):
+    schema = "response_id bigint, fetched_at timestamp"
+    log = FetchLog(spark, str(tmp_path), schema, ["response_id"])
+    log.commit(0, frame(spark, schema, [(day, at(day * DAY)) for day in range(30)]))
+    unseen = log.unseen(1, frame(spark, schema, [(3, at(3 * DAY)), (99, at(3 * DAY))]))
+    assert (rows(unseen, "response_id"), len(unseen.inputFiles())) == (bag((99,)), 1)
+
+
+def test_a_date_that_is_exported_again_is_in_the_archive_once(spark, tmp_path):
+    exports, day = str(tmp_path / "exports"), date(2025, 6, 30)
+    for name in ("First", "Second"):
+        exported = [("p", day, "pop", "a", name, 5)] * 2
+        write_export(frame(spark, "playlist_snapshots", exported), exports, day)
+        archive = ingest.snapshot_archive(stream_exports(spark, exports), str(tmp_path / "archive")).run()
+        assert rows(archive) == bag(*exported)
 
 
 def test_the_archive_loads_each_export_once_however_old(spark, tmp_path):

@@ -8,7 +8,8 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.sources.tables import ANY_FILE_AGE
 
@@ -31,11 +32,18 @@ _READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": uuid.uuid4()
 
 
 def write_export(artists: DataFrame, folder: str, snapshot_date: date, single_file: bool = False) -> None:
-    """Replace the export of one date. ``single_file`` writes through one task and suits small exports only."""
-    rows = artists.select(*EXPORT_COLUMNS)
-    if single_file:
-        rows = rows.repartition(1)
-    rows.write.options(**WRITE_OPTIONS).csv(f"{folder}/snapshot_date={snapshot_date.isoformat()}", mode="overwrite")
+    """Replace the export of one date, once the new one is complete; a run that fails leaves the old one.
+
+    ``single_file`` writes through one task and suits small exports only.
+    """
+    rows, written = artists.select(*EXPORT_COLUMNS), Observation()
+    dated = (rows.repartition(1) if single_file else rows).withColumn("snapshot_date", F.lit(snapshot_date))
+    writer = dated.observe(written, F.count("*").alias("rows")).write.partitionBy("snapshot_date")
+    writer.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic").csv(folder, mode="overwrite")
+    if not written.get["rows"]:
+        # A dynamic overwrite replaces only the dates that it has rows for.
+        own_date = f"{folder}/snapshot_date={snapshot_date.isoformat()}"
+        rows.limit(0).write.options(**WRITE_OPTIONS).csv(own_date, mode="overwrite")
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +53,13 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of export files as they appear, with ``snapshot_date`` taken from each file's path."""
+    """The rows of export files as they appear, with ``snapshot_date`` taken from each file's path.
+
+    ``attempt`` is the id that Spark puts into the names of all files of one write, and is empty for other
+    names. ``exported_at`` is the time of the file.
+    """
     reader = spark.readStream.schema(_SCHEMA).options(**_READ_OPTIONS, maxFileAge=ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch).csv(folder).select("snapshot_date", *EXPORT_COLUMNS)
+    attempt = F.regexp_extract("_metadata.file_name", r"^part-\d+-([0-9a-f-]{36})", 1).alias("attempt")
+    exported_at = F.col("_metadata.file_modification_time").alias("exported_at")
+    files = reader.option("maxFilesPerTrigger", files_per_batch).csv(folder)
+    return files.select("snapshot_date", *EXPORT_COLUMNS, attempt, exported_at)

@@ -6,7 +6,10 @@ Nothing is overwritten, so neither a crash nor a retry can disturb a reader.
 
 from __future__ import annotations
 
+import json
 import uuid
+from contextlib import closing
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +27,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(jvm_path).toString()
 
 
-def write_once(rows: DataFrame, parent: str, name: str, file_format: str = "parquet") -> str:
+def write_once(
+    rows: DataFrame, parent: str, name: str, file_format: str = "parquet", partition_by: str | None = None
+) -> str:
     """Write rows to a new folder in ``parent`` and return its path."""
     folder = f"{parent}/{name}.{uuid.uuid4().hex[:12]}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder, file_format)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(folder, file_format, partitionBy=partition_by)
     return folder
 
 
@@ -36,3 +42,33 @@ def finished_writes(spark: SparkSession, parent: str) -> dict[str, str]:
     file_system, pattern = hadoop_path(spark, f"{parent}/*/_SUCCESS")
     folders = sorted(mark.getPath().getParent().getName() for mark in file_system.globStatus(pattern) or [])
     return {folder.rpartition(".")[0]: f"{parent}/{folder}" for folder in folders}
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it does not exist."""
+    file_system, path = hadoop_path(spark, folder)
+    listed = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in listed)
+
+
+def write_note(spark: SparkSession, folder: str, content: Any) -> None:
+    """Add a small JSON file to a folder of numbered ones. It gets its number only once it is complete."""
+    file_system, draft = hadoop_path(spark, f"{folder}/draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(json.dumps(content).encode())
+    _, numbered = hadoop_path(spark, f"{folder}/{int(_latest_note(spark, folder) or 0) + 1:08d}")
+    if not file_system.rename(draft, numbered):
+        raise OSError(f"Could not write {numbered.toString()}")
+
+
+def read_note(spark: SparkSession, folder: str) -> Any:
+    """The content of the latest ``write_note`` to a folder, or None."""
+    if not (name := _latest_note(spark, folder)):
+        return None
+    file_system, path = hadoop_path(spark, f"{folder}/{name}")
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def _latest_note(spark: SparkSession, folder: str) -> str | None:
+    return max(filter(str.isdigit, names_in(spark, folder)), default=None)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tracklake.sources.folders import hadoop_path
+from tracklake.sources.folders import absolute, hadoop_path
 from tracklake.sources.scratch import ScratchTable
-from tracklake.sources.tables import SCHEMAS
+from tracklake.sources.tables import ANY_FILE_AGE, SCHEMAS
 
 _RESPONSES = SCHEMAS["api_responses"]
 _UNREADABLE = "file string, line string"
@@ -16,13 +19,15 @@ _UNREADABLE = "file string, line string"
 _REQUIRED = ("response_id", "endpoint", "request_key", "fetched_at", "landed_at")
 
 
-def read_landed_lines(spark: SparkSession, landing_folder: str) -> DataFrame:
+def stream_landed_lines(spark: SparkSession, landing_folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Every non-blank line as a response. ``file`` and ``line`` are filled only where it is unreadable."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(landing_folder).where("trim(value) <> ''")
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    lines = reader.text(landing_folder, recursiveFileLookup=True).select("value", "_metadata.file_path")
     record = F.from_json("value", f"{_RESPONSES}, corrupt string", {"columnNameOfCorruptRecord": "corrupt"})
     unreadable = F.expr(" OR ".join(["corrupt IS NOT NULL", *(f"{field} IS NULL" for field in _REQUIRED)]))
     return (
-        lines.select("value", "_metadata.file_path", F.inline(F.array(record)))
+        lines.where("trim(value) <> ''")
+        .select("*", F.inline(F.array(record)))
         .withColumns({"file": F.when(unreadable, F.col("file_path")), "line": F.when(unreadable, F.col("value"))})
         .drop("value", "file_path", "corrupt")
     )
@@ -31,23 +36,28 @@ def read_landed_lines(spark: SparkSession, landing_folder: str) -> DataFrame:
 def ingest_landed_files(spark: SparkSession, landing_folder: str, table_folder: str, quarantine: str) -> DataFrame:
     """Append the responses that the table lacks, put unreadable lines in ``quarantine`` and return the table.
 
-    Loading a file again adds nothing to either folder, so a load that died is simply repeated. The table is
-    partitioned by endpoint, which every extraction filters on.
+    A checkpoint beside the table's files remembers what was loaded, so only new files are opened; a file must
+    therefore be complete when it lands. Lines that come again add nothing to either folder, so a load that died
+    is simply repeated. The table is partitioned by endpoint, which every extraction filters on.
     """
-    landed = ScratchTable(
-        read_landed_lines(spark, landing_folder),
-        unreadable=F.count("line"),
-        ids=F.array(F.min("response_id"), F.max("response_id")),
-    )
-    if landed.aggregates["unreadable"]:
-        unreadable = landed.frame.where("line IS NOT NULL").select("file", "line").distinct()
-        unreadable.exceptAll(_stored(spark, quarantine, _UNREADABLE)).write.parquet(quarantine, "append")
-    readable = landed.frame.where("line IS NULL").drop("file", "line").dropDuplicates(["response_id"])
-    # Ids rise over time, so the range lets the scan skip nearly all of a large table.
-    known = _stored(spark, table_folder, _RESPONSES).where(F.col("response_id").between(*landed.aggregates["ids"]))
-    readable.join(known, "response_id", "left_anti").write.parquet(table_folder, "append", "endpoint")
-    landed.discard()
-    return _stored(spark, table_folder, _RESPONSES).select(readable.columns)
+    source = hashlib.sha256(absolute(spark, landing_folder).encode()).hexdigest()[:16]
+    writer = stream_landed_lines(spark, landing_folder).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda lines, _: _append(lines, table_folder, quarantine))
+    writer.start(checkpointLocation=f"{table_folder}/_loaded/{source}").awaitTermination()
+    return _stored(spark, table_folder, _RESPONSES).select(StructType.fromDDL(_RESPONSES).names)
+
+
+def _append(lines: DataFrame, table_folder: str, quarantine: str) -> None:
+    spark = lines.sparkSession
+    ids = F.array(F.min("response_id"), F.max("response_id"))
+    with ScratchTable(lines, unreadable=F.count("line"), ids=ids) as landed:
+        if landed.aggregates["unreadable"]:
+            unreadable = landed.frame.where("line IS NOT NULL").select("file", "line").distinct()
+            unreadable.exceptAll(_stored(spark, quarantine, _UNREADABLE)).write.parquet(quarantine, "append")
+        readable = landed.frame.where("line IS NULL").drop("file", "line").dropDuplicates(["response_id"])
+        # Ids rise over time, so the range lets the scan skip nearly all of a large table.
+        known = _stored(spark, table_folder, _RESPONSES).where(F.col("response_id").between(*landed.aggregates["ids"]))
+        readable.join(known, "response_id", "left_anti").write.parquet(table_folder, "append", "endpoint")
 
 
 def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.layers.bronze import current_profiles, first_hit, profile_fields
-from tracklake.sources.keyed_table import KeyedTable
+from tracklake.sources.keyed_table import FetchLog, KeyedTable
 from tracklake.sources.responses import ARTIST, RECENCY, SEARCH, ok_responses
-from tracklake.streaming.jobs import StreamJob, first_deliveries
+from tracklake.streaming.jobs import StreamJob
 
 _VERSIONED_ARTIST = "artist_id string, response_id bigint, fetched_at timestamp"
 
@@ -34,7 +34,7 @@ def genre_popularity(responses: DataFrame, folder: str) -> StreamJob:
     profile_schema = f"{_VERSIONED_ARTIST}, genres array<string>, popularity bigint, followers bigint"
     profiles = KeyedTable(spark, f"{folder}/profiles", profile_schema, ["artist_id"], RECENCY)
     totals_schema = "genre string, artists bigint, points bigint, followers bigint"
-    totals = KeyedTable(spark, f"{folder}/table", totals_schema, ["genre"])
+    totals = KeyedTable(spark, f"{folder}/table", totals_schema, ["genre"], buckets=1)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = current_profiles(batch).selectExpr(
@@ -67,29 +67,49 @@ def _genre_changes(arrived: DataFrame, former: DataFrame) -> DataFrame:
     )
 
 
-def search_profile_matches(
-    responses: DataFrame, folder: str, minutes: int = 10, max_delay: str | None = None
-) -> StreamJob:
+def search_profile_matches(responses: DataFrame, folder: str, minutes: int = 10) -> StreamJob:
     """Pair each search with the fetches of its first hit's profile in the ``minutes`` after it.
 
-    The join key includes a time slot of that length. A much-fetched artist is thereby spread over many keys,
+    Searches and fetches are logged by day, and a batch meets only the days within its reach. So nothing is kept
+    in Spark's state, and either side may be any amount late.
+    """
+    spark = responses.sparkSession
+    calls = FetchLog(spark, f"{folder}/seen", f"{_VERSIONED_ARTIST}, name string, endpoint string", ["response_id"])
+    pair = "search_id bigint, profile_id bigint, searched_name string, artist_id string, profile_name string"
+    pairs = FetchLog(spark, f"{folder}/table", f"{pair}, fetched_at timestamp", ["search_id", "profile_id"])
+    reach = [*range(-60 * minutes, 60 * minutes, 86400), 60 * minutes]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        call = ("endpoint", *RECENCY)
+        fetches = ok_responses(batch, ARTIST).selectExpr(*call, "request_key AS artist_id", "payload.name")
+        searches = ok_responses(batch, SEARCH).select(*call, first_hit(), "request_key")
+        new = calls.commit(batch_id, calls.unseen(batch_id, fetches.union(searches).where("artist_id IS NOT NULL")))
+        times = F.array(*(F.timestamp_seconds(F.unix_seconds("fetched_at") + seconds) for seconds in reach))
+        old = calls.on_days_of(new.select(F.explode(times).alias("fetched_at")), before=batch_id)
+        pairs.commit(batch_id, _matches(new, new.union(old), minutes).union(_matches(old, new, minutes)))
+
+    relevant = responses.where(F.col("endpoint").isin(SEARCH, ARTIST))
+    return StreamJob.per_batch(relevant, folder, store, lambda: pairs.read().drop("fetched_at"))
+
+
+def _matches(earlier: DataFrame, later: DataFrame, minutes: int) -> DataFrame:
+    """The searches in ``earlier`` with their fetches in ``later``.
+
+    The join key includes a time slot of ``minutes``. A much-fetched artist is thereby spread over many keys,
     and a search meets only the fetches of two slots.
     """
     slot = f"floor(unix_seconds(fetched_at) / {60 * minutes})"
-    found = ok_responses(responses, SEARCH).select(*RECENCY, "request_key", first_hit().alias("artist_id"))
-    fetched = ok_responses(responses, ARTIST).select(*RECENCY, "request_key", "payload.name")
-    searches = first_deliveries(found.where("artist_id IS NOT NULL"), max_delay).selectExpr(
+    searches = earlier.where(f"endpoint = '{SEARCH}'").selectExpr(
         "response_id AS search_id",
-        "request_key AS searched_name",
+        "name AS searched_name",
         "artist_id",
         "fetched_at AS searched_at",
         f"explode(array({slot}, {slot} + 1)) AS slot",
     )
-    profiles = first_deliveries(fetched, max_delay).selectExpr(
-        "response_id AS profile_id", "name AS profile_name", "request_key AS artist_id", "fetched_at", f"{slot} AS slot"
+    profiles = later.where(f"endpoint = '{ARTIST}'").selectExpr(
+        "response_id AS profile_id", "name AS profile_name", "artist_id", "fetched_at", f"{slot} AS slot"
     )
     matches = searches.join(profiles, ["artist_id", "slot"]).where(
         f"fetched_at >= searched_at AND fetched_at <= searched_at + INTERVAL {minutes} MINUTES"
     )
-    pairs = matches.select("search_id", "profile_id", "searched_name", "artist_id", "profile_name")
-    return StreamJob.appending(pairs, folder)
+    return matches.select("search_id", "profile_id", "searched_name", "artist_id", "profile_name", "fetched_at")

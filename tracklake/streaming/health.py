@@ -1,71 +1,80 @@
-"""Watching the extraction while it runs: failures per hour and episodes of throttling."""
+"""Watching the extraction while it runs: failures per hour and episodes of throttling.
+
+Neither job keeps state in Spark. A log of the responses seen drops repeated deliveries, and each batch is
+folded into the stored summaries of just its own hours or slots, so a row counts however late it is.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.sources.keyed_table import KeyedTable
+from tracklake.sources.keyed_table import FetchLog, KeyedTable
 from tracklake.sources.responses import with_rejection_reason
-from tracklake.streaming.jobs import StreamJob, first_deliveries
+from tracklake.streaming.jobs import StreamJob
 
 TOO_MANY_REQUESTS = 429
 
+_CALL = "response_id bigint, endpoint string, fetched_at timestamp"
+_COUNTED = {
+    "calls": "true",
+    "failed_calls": "reason IN ('no_response', 'http_error')",
+    "throttled_calls": f"status = {TOO_MANY_REQUESTS}",
+    "malformed_calls": "reason = 'malformed_body'",
+    "late_calls": "unix_micros(landed_at) - unix_micros(fetched_at) > 3600000000",
+}
+
 
-def endpoint_health(responses: DataFrame, folder: str, max_delay: str | None = None) -> StreamJob:
+def endpoint_health(responses: DataFrame, folder: str) -> StreamJob:
     """Count calls per endpoint and UTC hour, and how many failed, were throttled, malformed or landed late."""
-    calls = first_deliveries(with_rejection_reason(responses).drop("body", "request_key"), max_delay)
-    hours = calls.groupBy("endpoint", F.window("fetched_at", "1 hour")).agg(
-        F.expr("count(*) AS calls"),
-        F.expr("count_if(reason IN ('no_response', 'http_error')) AS failed_calls"),
-        F.expr(f"count_if(status = {TOO_MANY_REQUESTS}) AS throttled_calls"),
-        F.expr("count_if(reason = 'malformed_body') AS malformed_calls"),
-        F.expr("count_if(unix_micros(landed_at) - unix_micros(fetched_at) > 3600000000) AS late_calls"),
-    )
-    hours = hours.withColumn("window", F.col("window.start")).withColumnRenamed("window", "hour_start")
-    table = KeyedTable(responses.sparkSession, f"{folder}/table", hours.schema.toDDL(), ["endpoint", "hour_start"])
+    spark, keys = responses.sparkSession, ["hour_start", "endpoint"]
+    seen = FetchLog(spark, f"{folder}/seen", f"{_CALL}, landed_at timestamp, status int, reason string", ["response_id"])
+    counts = ", ".join(f"{name} bigint" for name in _COUNTED)
+    hours = KeyedTable(spark, f"{folder}/table", f"endpoint string, hour_start timestamp, {counts}", keys)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, changed)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        calls = with_rejection_reason(batch).drop("request_key", "page_offset", "market", "body")
+        new = seen.commit(batch_id, seen.unseen(batch_id, calls))
+        hour = F.expr("timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start")
+        added = new.groupBy("endpoint", hour).agg(*(F.count_if(F.expr(test)).alias(n) for n, test in _COUNTED.items()))
+        sums = hours.read(before=batch_id, only=added.select(keys)).unionByName(added).groupBy(keys)
+        hours.commit(batch_id, sums.agg(*(F.sum(name).alias(name) for name in _COUNTED)))
 
-    return StreamJob.per_batch(hours, folder, store, table.read)
+    return StreamJob.per_batch(responses, folder, store, hours.read)
 
 
-def throttle_episodes(
-    responses: DataFrame, folder: str, gap_minutes: int = 5, max_delay: str | None = None
-) -> StreamJob:
+def throttle_episodes(responses: DataFrame, folder: str, gap_minutes: int = 5) -> StreamJob:
     """Group each endpoint's rate-limited calls into episodes that pause for at most ``gap_minutes``.
 
-    The stream keeps one summary per time slot of that length, since calls in one slot always belong together.
+    The job keeps one summary per time slot of that length, since calls in one slot always belong together.
     Episodes are joined up from the summaries when they are read, so a late call can merge two. A session
     window would instead send all of an endpoint's calls through one task.
     """
+    spark, keys = responses.sparkSession, ["slot", "endpoint"]
+    seen = FetchLog(spark, f"{folder}/seen", _CALL, ["response_id"])
+    schema = "slot bigint, endpoint string, started_at timestamp, ended_at timestamp, calls bigint"
+    slots = KeyedTable(spark, f"{folder}/slots", schema, keys)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        slot = f"floor(unix_seconds(fetched_at) / {60 * gap_minutes}) AS slot"
+        new = seen.commit(batch_id, seen.unseen(batch_id, batch))
+        added = new.selectExpr(slot, "endpoint", "fetched_at AS started_at", "fetched_at AS ended_at", "1L AS calls")
+        slots.commit(batch_id, _merged(slots.read(before=batch_id, only=added.select(keys)).union(added), keys))
+
     throttled = responses.where(f"status = {TOO_MANY_REQUESTS}").select("response_id", "endpoint", "fetched_at")
-    slots = (
-        first_deliveries(throttled, max_delay)
-        .groupBy("endpoint", F.window("fetched_at", f"{gap_minutes} minutes"))
-        .agg(
-            F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("calls")
-        )
-    )
-    table = KeyedTable(responses.sparkSession, f"{folder}/slots", slots.schema.toDDL(), ["endpoint", "window"])
+    return StreamJob.per_batch(throttled, folder, store, lambda: _episodes(slots.read(), gap_minutes))
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, changed)
 
-    return StreamJob.per_batch(slots, folder, store, lambda: _episodes(table.read(), gap_minutes))
+def _merged(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    return summaries.groupBy(keys).agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("calls").alias("calls")
+    )
 
 
 def _episodes(slots: DataFrame, gap_minutes: int) -> DataFrame:
     """An endpoint has at most one row per slot, so the clock bounds this window and the traffic does not."""
     in_order = Window.partitionBy("endpoint").orderBy("started_at")
     pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
-    return (
-        slots.withColumn("starts", pause > gap_minutes * 60_000_000)
-        .withColumn("episode", F.count_if("starts").over(in_order))
-        .groupBy("endpoint", "episode")
-        .agg(
-            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("calls").alias("calls")
-        )
-        .drop("episode")
-    )
+    marked = slots.withColumn("starts", pause > gap_minutes * 60_000_000)
+    numbered = marked.withColumn("episode", F.count_if("starts").over(in_order))
+    return _merged(numbered, ["endpoint", "episode"]).drop("episode")

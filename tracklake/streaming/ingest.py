@@ -2,30 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.layers.bronze import track_fields
+from tracklake.operators.joins import lookup_join
+from tracklake.operators.picking import last_per_key
+from tracklake.sources.keyed_table import FetchLog
 from tracklake.sources.responses import PLAYLIST_TRACKS, TOP_TRACKS, failure_reason, ok_responses, parse_responses
-from tracklake.streaming.jobs import StreamJob, first_deliveries, thin_repeats
+from tracklake.streaming.jobs import StreamJob, thin_repeats
 
+_LOGGED_TRACKS = (
+    "response_id bigint, track_position int, market string, fetched_at timestamp, artist_id string, track_id string, "
+    "track_name string, popularity string, album_name string, release_date string, preview_url string, "
+    "duration_ms string, external_url string, reason string, status int, body string"
+)
+_REJECTION = ("status", "body", "reason")
 
-def top_tracks_log(responses: DataFrame, folder: str, max_delay: str | None = None) -> StreamJob:
+
+def top_tracks_log(responses: DataFrame, folder: str) -> StreamJob:
     """Append the tracks of every ok top-tracks response once, and quarantine the other responses.
 
-    The quarantine is the partition ``quarantined=true`` of the same table, with the status, body and reason in
-    ``rejection``. Each body is thus parsed once, and one commit covers both outcomes.
+    Both go into one log, so each body is parsed once and one commit covers either outcome. The quarantine is
+    read with ``quarantined_top_tracks``.
     """
-    calls = parse_responses(first_deliveries(responses.where(f"endpoint = '{TOP_TRACKS}'"), max_delay), TOP_TRACKS)
-    entries = (
-        calls.withColumn("reason", failure_reason())
-        .withColumn("rejection", F.expr("IF(reason IS NULL, NULL, struct(status, body, reason))"))
-        .selectExpr("*", "request_key AS artist_id", "posexplode_outer(payload.tracks) AS (track_position, track)")
-        .where("track IS NOT NULL OR rejection IS NOT NULL")
-        .select("response_id", "track_position", "market", "fetched_at", "artist_id", *track_fields(), "rejection")
-    )
-    stored = StreamJob.appending(entries.withColumn("quarantined", F.isnotnull("rejection")), folder, ["quarantined"])
-    return StreamJob(stored.writer, lambda: stored.read().where("NOT quarantined").drop("rejection", "quarantined"))
+    log = _track_log(responses.sparkSession, folder)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        calls = parse_responses(log.unseen(batch_id, batch), TOP_TRACKS).withColumn("reason", failure_reason())
+        entries = (
+            calls.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+            .selectExpr("*", "request_key AS artist_id", "posexplode_outer(payload.tracks) AS (track_position, track)")
+            .where("track IS NOT NULL OR reason IS NOT NULL")
+            .select("response_id", "track_position", "market", "fetched_at", "artist_id", *track_fields(), *_REJECTION)
+        )
+        log.commit(batch_id, entries)
+
+    def read() -> DataFrame:
+        return log.read().where("reason IS NULL").drop(*_REJECTION)
+
+    return StreamJob.per_batch(responses.where(f"endpoint = '{TOP_TRACKS}'"), folder, store, read)
+
+
+def quarantined_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses that ``top_tracks_log`` set aside in a folder, with their status, body and reason."""
+    rejected = _track_log(spark, folder).read().where("reason IS NOT NULL")
+    return rejected.select("response_id", "artist_id", "market", "fetched_at", *_REJECTION)
+
+
+def _track_log(spark: SparkSession, folder: str) -> FetchLog:
+    return FetchLog(spark, f"{folder}/table", _LOGGED_TRACKS, ["response_id"])
 
 
 def new_artist_queue(responses: DataFrame, folder: str) -> StreamJob:
@@ -41,7 +67,15 @@ def new_artist_queue(responses: DataFrame, folder: str) -> StreamJob:
 def snapshot_archive(exports: DataFrame, folder: str) -> StreamJob:
     """Append the rows of each export file, from ``csv_exports.stream_exports``, to one typed history table.
 
-    A date that is exported again has new files, so the history then holds both of its exports.
+    A date that is exported again has new files. Each row keeps its attempt, and the history shows the latest
+    attempt that has rows.
     """
-    history = exports.select("playlist_id", "snapshot_date", "genres", "id", "name", "popularity")
-    return StreamJob.appending(history, folder)
+    stored = StreamJob.appending(exports, folder)
+
+    def read() -> DataFrame:
+        rows = stored.read()
+        latest = last_per_key(rows, ["snapshot_date"], ["exported_at", "attempt"], ["attempt"])
+        history = lookup_join(rows, latest, ["snapshot_date", "attempt"], "left_semi")
+        return history.select("playlist_id", "snapshot_date", "genres", "id", "name", "popularity")
+
+    return StreamJob(stored.writer, read)

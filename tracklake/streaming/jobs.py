@@ -1,8 +1,8 @@
-"""What all stream jobs share: how they run, where they write and how repeated deliveries are dropped."""
+"""What all stream jobs share: how they run and where they write."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,18 +19,18 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     @classmethod
-    def appending(cls, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
+    def appending(cls, rows: DataFrame, folder: str) -> StreamJob:
         """Append a stream's rows to a Parquet table, each exactly once."""
         table = f"{folder}/table"
         writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
-        return cls(writer.partitionBy(*partition_by), lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
+        return cls(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
 
     @classmethod
     def per_batch(
         cls, rows: DataFrame, folder: str, store: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
     ) -> StreamJob:
-        """Hand each batch's new or changed rows to ``store``, which may get a batch again after a failure."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(store)
+        """Hand each batch to ``store``, which may get a batch again after a failure."""
+        writer = rows.writeStream.foreachBatch(store)
         return cls(writer.option("checkpointLocation", f"{folder}/checkpoint"), read)
 
     def run(self, every: str | None = None) -> DataFrame:
@@ -51,15 +51,3 @@ def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
     return rows.mapInArrow(first_rows, rows.schema)
-
-
-def first_deliveries(responses: DataFrame, max_delay: str | None) -> DataFrame:
-    """Each response once, however often it is delivered.
-
-    Without ``max_delay`` every late row counts, and the state keeps one small entry per response. With one,
-    such as ``"4 days"``, older entries are forgotten and rows that land later than that are dropped.
-    """
-    responses = thin_repeats(responses, "response_id")
-    if max_delay:
-        responses = responses.withWatermark("fetched_at", max_delay)
-    return responses.dropDuplicates(["response_id", "fetched_at"])

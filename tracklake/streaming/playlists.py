@@ -34,9 +34,8 @@ def playlist_assembly(responses: DataFrame, folder: str) -> StreamJob:
         assembled = credited_artists(usable_pages(pages.read(before=batch_id + 1, only=touched))).drop("position")
         former = members.read(before=batch_id, only=touched).selectExpr(*_MEMBER_KEY, "(credits, track_name) AS former")
         compared = assembled.join(former, _MEMBER_KEY, "full")
-        changes = ScratchTable(compared.where("NOT former <=> (credits, track_name)"))
-        upserts, gone = changes.frame.where("credits > 0"), changes.frame.where("credits IS NULL")
-        members.commit(batch_id, upserts.drop("former"), deletes=gone)
-        changes.discard()
+        with ScratchTable(compared.where("NOT former <=> (credits, track_name)")) as changes:
+            upserts, gone = changes.frame.where("credits > 0"), changes.frame.where("credits IS NULL")
+            members.commit(batch_id, upserts.drop("former"), deletes=gone)
 
     return StreamJob.per_batch(responses.where(f"endpoint = '{PLAYLIST_TRACKS}'"), folder, store, members.read)
