@@ -169,3 +169,13 @@ def test_playlist_genres_are_not_split(spark):
         ("p", "rock,pop", 1, 73.0),
         ("p", "", 1, 0.0),
     ]
+
+
+def test_an_id_that_is_hot_in_both_dimensions_is_spread_over_tasks(spark, as_if_large):
+    tracks = frame(spark, "raw_tracks", [{"track_name": "Song"}] * 5000 + [{"artist_id": "orphan"}])
+    artists = frame(spark, "raw_artists", [{"name": "Same"}] * 990 + [{"name": str(number)} for number in range(10)])
+    details = gold.TRACK_DETAILS.over(silver.dim_track(tracks), silver.dim_artist(artists))
+    per_task = details.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    total, largest = per_task.selectExpr("sum(count)", "max(count)").first()
+    assert total == 5_000_001
+    assert largest < total / 3
