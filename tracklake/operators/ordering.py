@@ -45,11 +45,18 @@ class SortedSlices:
 
     def with_running_sum(self, name: str, value: Column | str) -> SortedSlices:
         """Add the sum of a non-null ``value`` over the group's rows up to and including this one."""
-        local = F.sum(value).over(self._inside_slice().rowsBetween(Window.unboundedPreceding, 0))
-        totals = self._rows.groupBy(*self._groups, "_slice").agg(F.sum(value).alias("_edge"))
-        carry = F.sum("_edge").over(self._across_slices().rowsBetween(Window.unboundedPreceding, -1))
-        carried = self._with_carry(self._rows.withColumn(name, local), totals, carry)
-        return replace(self, _rows=carried.withColumn(name, F.expr(f"{name} + coalesce(_carry, 0)")).drop("_carry"))
+        return self.with_running_sums(**{name: value})
+
+    def with_running_sums(self, **values: Column | str) -> SortedSlices:
+        """Add several running sums with one window and one carry."""
+        so_far = self._inside_slice().rowsBetween(Window.unboundedPreceding, 0)
+        before = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        local = self._rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+        totals = self._rows.groupBy(*self._groups, "_slice").agg(F.array(*map(F.sum, values.values())).alias("_edge"))
+        carry = F.array(*(F.sum(F.col("_edge")[place]).over(before) for place in range(len(values))))
+        carried = self._with_carry(local, totals, F.when(F.count("*").over(before) > 0, carry))
+        sums = {name: F.expr(f"{name} + coalesce(_carry[{place}], 0)") for place, name in enumerate(values)}
+        return replace(self, _rows=carried.withColumns(sums).drop("_carry"))
 
     def with_previous(self, name: str, value: Column | str) -> SortedSlices:
         """Add ``value`` of the row before; null in a group's first row."""
