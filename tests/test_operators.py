@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, rows
-from tracklake.operators import cleaning, graphs, joins, picking, sets
+from tracklake.operators import cleaning, communities, graphs, joins, picking, sets
 from tracklake.operators.neighbours import nearest_neighbours
 from tracklake.operators.ordering import SortedSlices, id_batches
 
@@ -132,6 +132,32 @@ def test_contained_sets_equal_brute_force(spark, as_if_large, family, share, min
     assert rows(sets.contained_sets(memberships(spark, family), "name", "element", share, min_shared)) == bag(*expected)
 
 
+def test_common_elements_lose_no_pair(spark, family, monkeypatch):
+    table = memberships(spark, family)
+
+    def both():
+        return [rows(compare(table, "name", "element", 0.5, 5)) for compare in (sets.similar_sets, sets.contained_sets)]
+
+    expected = both()
+    monkeypatch.setattr(sets, "_COMMON", 25)
+    assert both() == expected
+
+
+@pytest.mark.parametrize("compare", [sets.similar_sets, sets.contained_sets])
+def test_elements_that_are_in_every_set_do_not_pair_them_all(spark, monkeypatch, compare):
+    joined = []
+    monkeypatch.setattr(sets, "tiled_join", lambda *sides: joined.append(joins.tiled_join(*sides)) or joined[-1])
+
+    def meetings(count):
+        chance = random.Random(count)
+        family = {str(name): {-1, -2, -3, -4, *chance.sample(range(count), 3)} for name in range(count)}
+        joined.clear()
+        compare(memberships(spark, family), "name", "element", 0.5, 5)
+        return joined[0].count()
+
+    assert meetings(2000) < 2.3 * meetings(1000) < 50_000
+
+
 def test_components_follow_a_long_chain_and_a_hub(spark):
     chain = [(n, n + 1) for n in range(1000)]
     star = [(n, 3000) for n in range(2000, 2500)]
@@ -146,7 +172,7 @@ def test_communities_find_cliques_in_a_ring(spark):
     links = [pair for group in (*cliques, *bridges) for pair in permutations(group, 2)]
     edges = frame(spark, "source int, target int", links).withColumn("weight", F.lit(1.0))
     found = defaultdict(set)
-    for node, label in rows(graphs.modularity_communities(edges)):
+    for node, label in rows(communities.modularity_communities(edges)):
         found[label].add(node)
     assert sorted(map(sorted, found.values())) == [list(clique) for clique in cliques]
 

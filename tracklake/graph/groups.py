@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.analytics.entities import track_listings
+from tracklake.analytics.entities import track_credits
 from tracklake.functions.text import name_key
-from tracklake.graph.network import Circles, Network
+from tracklake.graph.network import Network
 from tracklake.layers import bronze
 from tracklake.operators import graphs
+from tracklake.operators.communities import Bundles, modularity_communities
 from tracklake.operators.joins import lookup_join
 from tracklake.sources.scratch import materialize
 
 
 def components(tracks: DataFrame) -> DataFrame:
     """Each artist with the smallest id and the number of all artists that chains of shared tracks lead to."""
-    credits = track_listings(tracks)
+    credits = materialize(track_credits(tracks))
     labels = graphs.connected_components(_stars(credits, "track_id"))
     grouped = _with_loners(credits.select("artist_id").distinct(), labels)
     return grouped.toDF("artist_id", "component_id", "component_size")
@@ -24,14 +25,13 @@ def components(tracks: DataFrame) -> DataFrame:
 
 def communities(network: Network) -> DataFrame:
     """Each artist with the smallest id and the size of its scene: artists who mostly record with each other."""
-    edges = network.links.withColumn("weight", F.lit(1.0))
+    edges, bundles = network.links.withColumn("weight", F.lit(1.0)), None
     if network.circles:
-        # A circle is linked throughout, so it starts out as one node.
-        merged = _circle_nodes(network.artists, network.circles)
-        edges = graphs.merge_nodes(edges.union(_circle_edges(network.circles)), merged)
-        labels = graphs.follow_moves([merged, graphs.modularity_communities(edges)])
-    else:
-        labels = graphs.modularity_communities(edges)
+        members = network.circles.members.toDF("node", "bundle")
+        bundles = Bundles(members.withColumn("times", F.lit(1.0)), network.circles.links)
+        # Every member hears itself once in its circles, which is no link.
+        edges = edges.union(network.circles.artists.selectExpr("artist_id", "artist_id", "-1d"))
+    labels = modularity_communities(edges, bundles)
     return _with_loners(network.artists, labels).toDF("artist_id", "community_id", "community_size")
 
 
@@ -55,16 +55,3 @@ def _stars(members: DataFrame, key: str) -> DataFrame:
 def _with_loners(artists: DataFrame, labels: DataFrame) -> DataFrame:
     named = artists.toDF("node").join(graphs.name_groups(labels), "node", "left")
     return named.selectExpr("node", "coalesce(group_id, node)", "coalesce(group_size, 1)")
-
-
-def _circle_nodes(artists: DataFrame, circles: Circles) -> DataFrame:
-    placed = artists.join(circles.members, "artist_id", "left")
-    return materialize(placed.selectExpr("artist_id AS node", "coalesce(circle, artist_id) AS label"))
-
-
-def _circle_edges(circles: Circles) -> DataFrame:
-    """The links between and inside circles, each weighted by the pairs of artists that it stands for."""
-    sizes, edges = circles.members.groupBy("circle").count(), circles.links
-    for end in ("source", "target"):
-        edges = lookup_join(edges, sizes.toDF(end, f"{end}_size"), end)
-    return edges.selectExpr("source", "target", "double(source_size) * (target_size - int(source = target)) AS weight")

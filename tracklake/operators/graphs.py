@@ -35,31 +35,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             return follow_moves(steps)
 
 
-def modularity_communities(weighted: DataFrame, min_gain: float = 0.02) -> DataFrame:
-    """``node`` and the ``label`` of its community, for every node that has an edge.
-
-    Every community picks the neighbour whose merger raises modularity most. Two that pick each other merge,
-    together with those that picked either. This ends when a step adds less than the share ``min_gain`` to the
-    modularity, and a step that lowers it is undone.
-    """
-    edges = ScratchTable(weighted, total=F.sum("weight"))
-    total = float(edges.aggregates["total"] or 1)
-    steps: list[DataFrame] = []
-    best = -1.0
-    while True:
-        picks = ScratchTable(_best_mergers(edges.frame, total), modularity=F.sum("modularity"))
-        modularity = picks.aggregates["modularity"] or 0.0
-        if modularity < best:
-            steps[-1] = steps[-1].limit(0)
-        if modularity <= best + min_gain * abs(best):
-            edges.discard()
-            return follow_moves(steps)
-        best = modularity
-        steps.append(materialize(_mutual_merges(picks.frame)))
-        previous, edges = edges, ScratchTable(merge_nodes(edges.frame, steps[-1]))
-        previous.discard()
-
-
 def merge_nodes(edges: DataFrame, moves: DataFrame) -> DataFrame:
     """The edges after each ``node`` has moved to its ``label``; edges that coincide add up their weights."""
     moved = _relabel(_relabel(edges, "source", moves), "target", moves)
@@ -84,26 +59,3 @@ def name_groups(labels: DataFrame) -> DataFrame:
 def _relabel(frame: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     moved = lookup_join(frame, moves.select("node", "label").toDF(column, "_moved"), column, "left")
     return moved.withColumn(column, F.coalesce("_moved", column)).select(frame.columns)
-
-
-def _best_mergers(edges: DataFrame, total: float) -> DataFrame:
-    """Per node: its part of the ``modularity`` and its ``pick``, which is itself if no merger gains."""
-    degrees = edges.groupBy("source").agg(F.sum("weight") / total)
-    scored = edges
-    for end in ("source", "target"):
-        scored = lookup_join(scored, degrees.toDF(end, f"{end}_share"), end)
-    gain = f"weight / {total}d - source_share * target_share"
-    # Both ends must rank an edge alike, or there might be no two nodes that pick each other.
-    tie_break = "xxhash64(least(source, target), greatest(source, target))"
-    pick = f"max_by(target, struct({gain}, {tie_break})) FILTER (WHERE source <> target AND {gain} > 0)"
-    return scored.groupBy("source").agg(
-        F.expr(f"coalesce({pick}, source) AS pick"),
-        F.expr(f"sum(IF(source = target, weight, 0)) / {total}d - pow(max(source_share), 2) AS modularity"),
-    )
-
-
-def _mutual_merges(picks: DataFrame) -> DataFrame:
-    picks = picks.select("source", "pick")
-    pairs = lookup_join(picks, picks.toDF("pick", "source"), ["source", "pick"], "left_semi")
-    cores = pairs.selectExpr("pick", "least(source, pick) AS core")
-    return lookup_join(picks, cores, "pick", "left").selectExpr("source AS node", "coalesce(core, source) AS label")
