@@ -116,6 +116,14 @@ def test_genre_suggestions_from_one_or_no_training_artist(spark, genre):
     assert rows(result, "suggested_genre") == {(genre,): 3}
 
 
+def test_every_learned_genre_can_be_suggested(spark):
+    sounds = [{measure: float(number >> bit & 1) for bit, measure in enumerate(MEASURES)} for number in range(400)]
+    artists = frame(spark, "raw_artists", [{"id": f"{number}x", "genres": f"{number}x"} for number in range(400)])
+    tracks = frame(spark, "raw_tracks", [{"artist_id": f"{number}x", "track_id": str(number)} for number in range(400)])
+    audio = frame(spark, "track_audio", [{"track_id": str(number), **sounds[number]} for number in range(400)])
+    assert genres.suggest_genres(artists, tracks, audio).where("artist_id = suggested_genre").count() == 400
+
+
 def test_exit_probabilities_rank_dropped_artists_higher_and_ignore_the_future(spark, medium_dir):
     key = ["playlist_id", "snapshot_date", "artist_id"]
     result = queries.playlist_exit_model(spark, medium_dir).toPandas().set_index(key).sort_index()
@@ -161,6 +169,24 @@ def test_recommendations_find_more_hidden_artists_than_popularity(spark, awkward
     assert sum(artist in suggested[playlist] for playlist, artist in hidden.items()) > 1.5 * baseline
 
 
+def test_recommendations_equal_the_full_sum_over_neighbourhoods(spark, medium_dir):
+    carried = sets_by_key(medium_dir, "SELECT playlist_id, artist_id FROM memberships")
+    memberships = frame(spark, "playlist_id string, artist_id string", [(p, a) for p in carried for a in carried[p]])
+    homes, scores = defaultdict(list), defaultdict(Counter)
+    for neighbourhood, playlist in rows(recommendations.neighbourhoods(memberships, 6), "neighbourhood", "playlist_id"):
+        homes[neighbourhood].append(playlist)
+    for playlists in homes.values():
+        counts = Counter(artist for playlist in playlists for artist in carried[playlist])
+        shares = {artist: n * recommendations.SCORE_UNIT // (len(playlists) + 1) for artist, n in counts.items()}
+        for playlist in playlists:
+            scores[playlist].update(shares)
+    expected = bag()
+    for playlist, own in carried.items():
+        ranked = sorted((-score, artist) for artist, score in scores[playlist].items() if artist not in own)
+        expected.update((playlist, rank, artist) for rank, (_, artist) in enumerate(ranked[:10], 1))
+    assert rows(recommendations.recommend_artists(memberships)) == expected
+
+
 def test_recommendations_end_when_candidates_run_out(spark):
     memberships = frame(spark, "playlist_id string, artist_id string", [("", "a"), ("q", "b"), ("q", "c"), ("r", "c")])
     result = recommendations.recommend_artists(recommendations.hide_one_artist(memberships).where("NOT hidden"))

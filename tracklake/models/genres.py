@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.analytics import entities
-from tracklake.models.clustering import with_rough_clusters
 from tracklake.models.features import Scaler, is_held_out
 from tracklake.operators.joins import lookup_join
-from tracklake.operators.picking import first_per_key
-from tracklake.sources.scratch import materialize
+from tracklake.sources.scratch import ScratchTable, materialize
 
-_MAX_PROTOTYPES = 256
+# A genre's variances start from those of all artists, as if it had so many artists that vary as much.
+_PRIOR_ARTISTS = 1
+# An artist is scored against so many genres in one row, and against all genres in as many rows as that takes.
+_GENRES_PER_BLOCK = 256
 
 
 def suggest_genres(artists: DataFrame, tracks: DataFrame, audio: DataFrame) -> DataFrame:
     """A ``suggested_genre`` for every artist with an analysed track.
 
-    The training artists are clustered into prototype sounds, and each prototype suggests the genre that most
-    of its artists have. The model's size is thus independent of the number of genres. Tagged artists whose id
-    ends in a digit form the ``test`` split and are not learned from.
+    This is Gaussian naive Bayes: each genre is described by its number of training artists and the means and
+    variances of their measures, and the most probable genre is suggested. Every genre that was learned can be.
+    Tagged artists whose id ends in a digit form the ``test`` split and are not learned from.
     """
     genres = entities.artist_genres(artists)
     sounds = (
@@ -33,15 +32,25 @@ def suggest_genres(artists: DataFrame, tracks: DataFrame, audio: DataFrame) -> D
     split = F.when(F.isnull("count"), "untagged").when(is_held_out("artist_id"), "test").otherwise("train")
     tags = genres.groupBy("artist_id").count()
     sounds = materialize(sounds.join(tags, "artist_id", "left").withColumn("split", split))
-    training = sounds.where("split = 'train'")
-    scaler = Scaler.fit(training, entities.MEASURES)
-    prototypes = min(_MAX_PROTOTYPES, math.isqrt(scaler.rows) + 1)
-    placed = with_rough_clusters(sounds, training, scaler, prototypes, steps=10)
-
-    votes = materialize(placed.where("split = 'train'").join(genres, "artist_id").groupBy("cluster", "genre").count())
-    winners = first_per_key(votes, ["cluster"], [-F.col("count"), "genre"], ["genre"])
-    # A prototype may end up without any training artist.
-    fallback = votes.agg(F.expr("min_by(genre, struct(-count, genre))")).scalar()
-    return placed.join(F.broadcast(winners), "cluster", "left").select(
-        "artist_id", "split", F.coalesce("genre", fallback).alias("suggested_genre")
+    scaler = Scaler.fit(sounds.where("split = 'train'"), entities.MEASURES)
+    points = sounds.select("artist_id", "split", scaler.array().alias("sound"))
+
+    axes = range(len(entities.MEASURES))
+    variance = f"(count(*) * var_pop(sound[{{}}]) + {_PRIOR_ARTISTS}) / (count(*) + {_PRIOR_ARTISTS})"
+    learned = ScratchTable(
+        lookup_join(genres, points.where("split = 'train'"), "artist_id")
+        .groupBy("genre")
+        .agg(
+            F.count("*").alias("artists"),
+            F.array(*(F.avg(F.col("sound")[axis]) for axis in axes)).alias("means"),
+            F.array(*(F.expr(variance.format(axis)) for axis in axes)).alias("variances"),
+        )
+        .withColumn("rarity", F.expr("aggregate(variances, -2 * ln(artists), (sum, variance) -> sum + ln(variance))"))
     )
+    blocks = learned.rows // _GENRES_PER_BLOCK + 1
+    by_block = learned.frame.groupBy(F.expr(f"pmod(hash(genre), {blocks}) AS block"))
+    model = by_block.agg(F.collect_list(F.struct("genre", "rarity", "means", "variances")).alias("genres"))
+    distance = " + ".join(f"pow(sound[{axis}] - g.means[{axis}], 2) / g.variances[{axis}]" for axis in axes)
+    best = F.expr(f"min(array_min(transform(genres, g -> struct(g.rarity + {distance} AS cost, g.genre AS g)))).g")
+    scored = lookup_join(points.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block"), model, "block", "left")
+    return scored.groupBy("artist_id", "split").agg(best.alias("suggested_genre"))

@@ -7,16 +7,20 @@ recommends the most common to all its playlists (Das et al., "Google News person
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup_join
 from tracklake.operators.ordering import SortedSlices
 from tracklake.operators.picking import top_per_key
-from tracklake.sources.scratch import materialize
+from tracklake.sources.scratch import ScratchTable, materialize
 
 # A neighbourhood's ranking is joined in pages of this many artists, so a playlist reads only those it needs.
 _PAGE = 16
+# Shares are whole multiples of one over this, so their sums are exact in any order.
+SCORE_UNIT = 10**9
 
 
 def hide_one_artist(memberships: DataFrame, min_artists: int = 5) -> DataFrame:
@@ -35,10 +39,34 @@ def hide_one_artist(memberships: DataFrame, min_artists: int = 5) -> DataFrame:
 def recommend_artists(memberships: DataFrame, size: int = 10, hashes: int = 6) -> DataFrame:
     """For each playlist, the ``size`` best artists that it does not carry, with their ``suggestion_rank``.
 
-    An artist scores the share of a neighbourhood's playlists that carry it, added up over the neighbourhoods
-    that recommend it. One more neighbourhood holds all playlists, so nobody runs out of suggestions early.
+    An artist scores the share of a neighbourhood's playlists that carry it, added up over all of the playlist's
+    neighbourhoods; ties go to the smaller id. Each ranking is read only until no unread artist can be among the
+    best (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2003).
     """
     memberships = materialize(memberships.select("playlist_id", "artist_id"))
+    homes = materialize(neighbourhoods(memberships, hashes))
+    carriers = lookup_join(memberships, homes, "playlist_id").groupBy("neighbourhood", "artist_id")
+    scores = carriers.agg(F.expr(f"count(*) * {SCORE_UNIT} DIV (max(playlists) + 1) AS score"))
+    ranked = SortedSlices.of(scores, ["neighbourhood"], [F.desc("score"), "artist_id"]).with_row_number("place").frame
+    rankings = materialize(ranked.selectExpr("*", f"(place - 1) DIV {_PAGE} AS page"))
+
+    # The first ``artists + size`` places hold ``size`` new artists even if the playlist's own all come first.
+    reading = homes.selectExpr("playlist_id", "neighbourhood", f"(artists + {size}) DIV {_PAGE} + 1 AS pages")
+    settled = []
+    while True:
+        best = materialize(_best_so_far(reading, rankings, memberships, size))
+        unsettled = ScratchTable(_unsettled(reading, rankings, best.where(F.col("suggestion_rank") == size)))
+        settled.append(best.join(unsettled.frame, "playlist_id", "left_anti"))
+        if not unsettled.rows:
+            return reduce(DataFrame.union, settled).select("playlist_id", "suggestion_rank", "artist_id")
+        reading = unsettled.frame.withColumn("pages", F.col("pages") * 4)
+
+
+def neighbourhoods(memberships: DataFrame, hashes: int) -> DataFrame:
+    """Each ``playlist_id`` with its number of ``artists``, and each ``neighbourhood`` with its ``playlists``.
+
+    One more neighbourhood holds all playlists, so nobody runs out of suggestions early.
+    """
     min_hashes = ", ".join(f"min(xxhash64({seed}, artist_id))" for seed in range(hashes))
     homes = (
         memberships.groupBy("playlist_id")
@@ -46,19 +74,26 @@ def recommend_artists(memberships: DataFrame, size: int = 10, hashes: int = 6) -
         .selectExpr("playlist_id", "artists", "explode(neighbourhoods) AS neighbourhood")
     )
     shared = homes.groupBy("neighbourhood").agg(F.count("*").alias("playlists")).where("playlists > 1")
-    homes = materialize(lookup_join(homes, shared, "neighbourhood"))
-    carriers = lookup_join(memberships, homes, "playlist_id").groupBy("neighbourhood", "artist_id").count()
-    slices = SortedSlices.of(carriers, ["neighbourhood"], [F.desc("count"), "artist_id"])
-    rankings = slices.with_row_number("place").frame.selectExpr("*", f"place DIV {_PAGE} AS page")
+    return lookup_join(homes, shared, "neighbourhood")
 
-    # The first ``artists + size`` places hold ``size`` new artists even if the playlist's own all come first.
-    requests = homes.selectExpr("*", f"explode(sequence(0, (artists + {size}) DIV {_PAGE})) AS page")
-    scores = (
-        lookup_join(requests, rankings, ["neighbourhood", "page"])
-        .where(f"place <= artists + {size}")
-        .groupBy("playlist_id", "artist_id")
-        .agg(F.expr("sum(bigint(1e12 * count / (playlists + 1))) AS score"))
-        .join(memberships, ["playlist_id", "artist_id"], "left_anti")
-    )
-    best = top_per_key(scores, ["playlist_id"], [F.desc("score"), "artist_id"], size, "suggestion_rank")
-    return best.select("playlist_id", "suggestion_rank", "artist_id")
+
+def _best_so_far(reading: DataFrame, rankings: DataFrame, memberships: DataFrame, size: int) -> DataFrame:
+    """The best new artists on the pages read, each scored in all of the playlist's neighbourhoods."""
+    requests = reading.selectExpr("playlist_id", "neighbourhood", "explode(sequence(0, pages - 1)) AS page")
+    read = lookup_join(requests, rankings, ["neighbourhood", "page"]).select("playlist_id", "artist_id").distinct()
+    new = lookup_join(read.join(memberships, ["playlist_id", "artist_id"], "left_anti"), reading, "playlist_id")
+    parts = lookup_join(new, rankings, ["neighbourhood", "artist_id"])
+    totals = parts.groupBy("playlist_id", "artist_id").agg(F.sum("score").alias("score"))
+    return top_per_key(totals, ["playlist_id"], [F.desc("score"), "artist_id"], size, "suggestion_rank")
+
+
+def _unsettled(reading: DataFrame, rankings: DataFrame, last: DataFrame) -> DataFrame:
+    """The rows of ``reading`` for the playlists whose ``last`` suggestion an unread artist could still beat.
+
+    At best such an artist has the score of the first unread entry in every ranking, and then no smaller id.
+    """
+    page_tops = rankings.where(f"(place - 1) % {_PAGE} = 0").withColumnRenamed("page", "pages")
+    unread = lookup_join(reading, page_tops, ["neighbourhood", "pages"]).groupBy("playlist_id")
+    rivals = unread.agg(F.sum("score").alias("rival_score"), F.max("artist_id").alias("rival_id"))
+    beaten = rivals.join(last, "playlist_id").where("(-rival_score, rival_id) < (-score, artist_id)")
+    return reading.join(beaten, "playlist_id", "left_semi")
