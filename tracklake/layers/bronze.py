@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.display import number_to_text
 from tracklake.functions.text import join_genres
-from tracklake.layers.playlists import credited_artists, current_pages, usable_pages
+from tracklake.layers.playlists import Crawl, credited_artists
 from tracklake.operators.cleaning import stringify_columns
 from tracklake.operators.joins import lookup_join
 from tracklake.operators.ordering import SortedSlices
-from tracklake.sources.responses import ARTIST, AUDIO_FEATURES, SEARCH, TOP_TRACKS, current_responses
+from tracklake.sources.responses import ARTIST, AUDIO_FEATURES, RECENCY, SEARCH, TOP_TRACKS, current_responses
 
 PLAYLIST_ARTISTS_TABLE = "df_lista"
 ARTIST_DETAILS_TABLE = "df_artist_details"
@@ -76,26 +76,25 @@ def search_artist_ids(responses: DataFrame) -> DataFrame:
 
 
 def track_lists(responses: DataFrame, market: str) -> DataFrame:
-    """``artist_id`` and the current list of ``tracks`` in one market."""
+    """``artist_id`` and the current list of ``tracks`` in one market, with its ``RECENCY``."""
     current = current_responses(responses.where(F.col("market") == market), TOP_TRACKS)
-    return current.selectExpr("request_key AS artist_id", "payload.tracks")
+    return current.selectExpr("request_key AS artist_id", *RECENCY, "payload.tracks")
 
 
-def playlist_members(responses: DataFrame) -> DataFrame:
-    """The artists credited on the usable pages of every playlist, each with its first credit."""
-    return credited_artists(usable_pages(current_pages(responses)))
+def playlist_members(responses: DataFrame, crawl: Crawl = Crawl()) -> DataFrame:
+    """The artists credited on the usable pages of the crawl's playlists, each with its first credit."""
+    return credited_artists(crawl.pages(responses))
 
 
 def playlist_artists(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """The rows of ``df_lista``: each playlist's artists that have a profile, with their first track."""
-    rows = lookup_join(members, profiles, "artist_id").select(
-        "playlist_id",
-        join_genres("payload.genres", ",").alias("genres"),
-        "payload.id",
-        "payload.name",
-        "payload.popularity",
-        "track_name",
-    )
+    return playlist_artist_rows(lookup_join(members, profiles, "artist_id"))
+
+
+def playlist_artist_rows(members: DataFrame) -> DataFrame:
+    """The columns of ``df_lista`` for members that carry their profile as ``payload``."""
+    genres = join_genres("payload.genres", ",").alias("genres")
+    rows = members.select("playlist_id", genres, "payload.id", "payload.name", "payload.popularity", "track_name")
     return stringify_columns(rows)
 
 
@@ -105,13 +104,21 @@ def artist_details(listed: DataFrame, resolved: DataFrame, profiles: DataFrame)
     The search may lead to a namesake, and names that lead to one artist give equal rows.
     """
     names = listed.selectExpr("name AS artist_name").distinct()
-    found = lookup_join(resolved.join(names, "artist_name", "left_semi"), profiles, "artist_id")
+    return artist_detail_rows(lookup_join(resolved.join(names, "artist_name", "left_semi"), profiles, "artist_id"))
+
+
+def artist_detail_rows(found: DataFrame) -> DataFrame:
+    """The columns of ``df_artist_details`` for the profiles in ``payload``."""
     return stringify_columns(found.select("payload.id", *profile_fields()))
 
 
 def top_tracks(details: DataFrame, lists: DataFrame) -> DataFrame:
     """The rows of ``df_top_tracks``: the tracks of every row of ``details``, so a repeated id repeats them."""
-    listed = lookup_join(details.selectExpr("id AS artist_id"), lists, "artist_id")
+    return top_track_rows(lookup_join(details.selectExpr("id AS artist_id"), lists, "artist_id"))
+
+
+def top_track_rows(listed: DataFrame) -> DataFrame:
+    """The columns of ``df_top_tracks`` for each ``artist_id`` and entry of its ``tracks``."""
     tracks = listed.selectExpr("artist_id", "explode(tracks) AS track").where("track IS NOT NULL")
     return tracks.select("artist_id", *track_fields())
 

@@ -6,6 +6,9 @@ or a page is absent or has no items. Pages behind such a gap do not count, and t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,23 @@ _PAGE_STATES = ("missing_page", "failed_page", "empty_page", "filled")
 _MISSING, _FAILED, _EMPTY, _FILLED = range(len(_PAGE_STATES))
 
 
+@dataclass(frozen=True)
+class Crawl:
+    """Which playlists to read, by default all that have landed, and the page size they were fetched with."""
+
+    playlist_ids: Sequence[str] = ()
+    page_size: int = PAGE_SIZE
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.page_size <= PAGE_SIZE:
+            raise ValueError(f"A page holds 1 to {PAGE_SIZE} items.")
+
+    def pages(self, responses: DataFrame) -> DataFrame:
+        """The usable pages of the chosen playlists. The bodies of other playlists are not decoded."""
+        chosen = responses.where(F.col("request_key").isin(*self.playlist_ids)) if self.playlist_ids else responses
+        return usable_pages(current_pages(chosen), self.page_size)
+
+
 def current_pages(responses: DataFrame) -> DataFrame:
     """``playlist_id``, ``page_offset`` and ``payload`` of every page with an ok response."""
     return current_responses(responses, PLAYLIST_TRACKS).withColumnRenamed("request_key", "playlist_id")

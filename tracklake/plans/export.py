@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.layers import bronze
+from tracklake.layers.playlists import Crawl
 from tracklake.sources.csv_exports import write_export
 
 
-def export_playlists(responses: DataFrame, folder: str, run_date: date, single_file: bool = False) -> None:
-    """Export every playlist's artists as they were known at the end of ``run_date`` (UTC).
+def export_playlists(
+    responses: DataFrame, folder: str, run_date: date, single_file: bool = False, crawl: Crawl = Crawl()
+) -> None:
+    """Export the artists of the crawl's playlists as they were known at the end of ``run_date`` (UTC).
 
     Later responses are left out, so a past date can be exported again with the same result.
     """
     known = responses.where(F.col("fetched_at") <= datetime.combine(run_date, time.max, UTC))
-    artists = bronze.playlist_artists(bronze.playlist_members(known), bronze.current_profiles(known))
+    artists = bronze.playlist_artists(bronze.playlist_members(known, crawl), bronze.current_profiles(known))
     write_export(artists, folder, run_date, single_file)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import cache, partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tracklake.layers import bronze, gold, silver
+from tracklake.layers.playlists import Crawl
 from tracklake.plans import load_reports
 from tracklake.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, Catalog
 from tracklake.sources.responses import AUDIO_FEATURES, rejected_responses
@@ -25,14 +28,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableWrite:
-    """A table to replace. ``rows`` is called only when its turn comes, since it reads earlier tables."""
+    """A table to replace. ``rows`` is called only once the table that it reads, ``source``, is written."""
 
     layer: str
     table: str
     rows: Callable[[], DataFrame]
+    source: str | None = None
 
 
-def bronze_writes(responses: DataFrame, catalog: Catalog, market: str = bronze.HOME_MARKET) -> list[TableWrite]:
+def bronze_writes(
+    responses: DataFrame, catalog: Catalog, market: str = bronze.HOME_MARKET, crawl: Crawl = Crawl()
+) -> list[TableWrite]:
     """The quarantine of failed responses, then the three bronze tables, each built from the one before."""
 
     @cache
@@ -40,7 +46,7 @@ def bronze_writes(responses: DataFrame, catalog: Catalog, market: str = bronze.H
         return materialize(bronze.current_profiles(responses))
 
     def playlist_artists() -> DataFrame:
-        return bronze.playlist_artists(bronze.playlist_members(responses), profiles())
+        return bronze.playlist_artists(bronze.playlist_members(responses, crawl), profiles())
 
     def artist_details() -> DataFrame:
         listed = catalog.read(BRONZE, bronze.PLAYLIST_ARTISTS_TABLE)
@@ -53,8 +59,8 @@ def bronze_writes(responses: DataFrame, catalog: Catalog, market: str = bronze.H
     return [
         TableWrite(QUARANTINE, REJECTED_TABLE, partial(rejected_responses, responses)),
         TableWrite(BRONZE, bronze.PLAYLIST_ARTISTS_TABLE, playlist_artists),
-        TableWrite(BRONZE, bronze.ARTIST_DETAILS_TABLE, artist_details),
-        TableWrite(BRONZE, bronze.TOP_TRACKS_TABLE, top_tracks),
+        TableWrite(BRONZE, bronze.ARTIST_DETAILS_TABLE, artist_details, bronze.PLAYLIST_ARTISTS_TABLE),
+        TableWrite(BRONZE, bronze.TOP_TRACKS_TABLE, top_tracks, bronze.ARTIST_DETAILS_TABLE),
     ]
 
 
@@ -64,30 +70,42 @@ def silver_writes(catalog: Catalog, clean: bool = False) -> list[TableWrite]:
     def rows(dimension: silver.Dimension) -> DataFrame:
         return dimension.build(catalog.read(BRONZE, dimension.source), clean)
 
-    return [TableWrite(SILVER, dimension.table, partial(rows, dimension)) for dimension in silver.DIMENSIONS]
+    return [TableWrite(SILVER, each.table, partial(rows, each), each.source) for each in silver.DIMENSIONS]
 
 
 def write_tables(catalog: Catalog, writes: Sequence[TableWrite], run_id: str = "") -> None:
-    """Replace tables in order, starting at the first that the run ``run_id`` has not finished."""
-    resuming = bool(run_id)
-    for write in writes:
-        resuming = resuming and catalog.resume_table(write.layer, write.table, run_id)
-        if not resuming:
+    """Replace tables side by side, each as soon as its source is ready; a source is listed before its readers.
+
+    A table that the run ``run_id`` has finished is kept, unless its source had to be written again.
+    """
+    outcomes: dict[str | None, Future[bool]] = {}
+
+    @inheritable_thread_target(catalog.spark)
+    def keep_or_replace(write: TableWrite) -> bool:
+        source_kept = write.source not in outcomes or outcomes[write.source].result()
+        kept = bool(run_id) and source_kept and catalog.resume_table(write.layer, write.table, run_id)
+        if not kept:
             catalog.replace_table(write.layer, write.table, write.rows(), run_id)
-        logger.info("%s %s", "Kept" if resuming else "Replaced", catalog.qualified(write.layer, write.table))
+        logger.info("%s %s", "Kept" if kept else "Replaced", catalog.qualified(write.layer, write.table))
+        return kept
+
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for write in writes:
+            outcomes[write.table] = pool.submit(keep_or_replace, write)
+    for outcome in outcomes.values():
+        outcome.result()
 
 
 def publish_view(catalog: Catalog, view: gold.View) -> DataFrame:
     """Publish one gold view over the stored dimensions and return it."""
-    for table in view.reads:
-        catalog.read(SILVER, table)
-    tables = {table: catalog.qualified(SILVER, table) for table in view.reads}
-    return catalog.publish_view(GOLD, view.name, view.query.format(**tables))
+    return catalog.publish_view(GOLD, view.name, view.query, dict.fromkeys(view.reads, SILVER))
 
 
-def refresh_bronze(responses: DataFrame, catalog: Catalog, market: str = bronze.HOME_MARKET) -> DataFrame:
+def refresh_bronze(
+    responses: DataFrame, catalog: Catalog, market: str = bronze.HOME_MARKET, crawl: Crawl = Crawl()
+) -> DataFrame:
     """Replace the bronze tables, quarantine the responses that gave no data and report what was stored."""
-    write_tables(catalog, bronze_writes(responses, catalog, market))
+    write_tables(catalog, bronze_writes(responses, catalog, market, crawl))
     return load_reports.bronze_report(catalog)
 
 
@@ -118,12 +136,13 @@ def refresh_all(
     as_of: date | None = None,
     clean: bool = False,
     run_id: str = "",
+    crawl: Crawl = Crawl(),
 ) -> DataFrame:
     """Rebuild all three layers and return the row count of each table and view.
 
     A run that is given a ``run_id`` can be finished by repeating the call: tables that it completed are kept.
     """
-    write_tables(catalog, [*bronze_writes(responses, catalog, market), *silver_writes(catalog, clean)], run_id)
+    write_tables(catalog, [*bronze_writes(responses, catalog, market, crawl), *silver_writes(catalog, clean)], run_id)
     for view in gold.views(as_of):
         publish_view(catalog, view)
     return load_reports.row_counts(catalog)

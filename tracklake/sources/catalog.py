@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tracklake.sources.folders import absolute, finished_writes, write_once
+from tracklake.sources.folders import absolute, finished_writes, read_note, write_note, write_once
 from tracklake.sources.scratch import new_folder
 
 BRONZE, SILVER, GOLD, QUARANTINE = "bronze", "silver", "gold", "quarantine"
@@ -37,30 +38,44 @@ class Catalog:
 
     A table is replaced by writing a new folder and then pointing the table at it. Readers therefore see
     the old rows or the new ones, and a write that dies leaves the table as it was. Earlier folders stay
-    for queries that are still reading them; ``superseded_folders`` lists them for a retention job.
+    for queries that are still reading them; ``superseded_folders`` lists them for a retention job. Views
+    are stored there too, so the location alone is enough to read everything, with or without a metastore.
     """
 
     spark: SparkSession
     name: str
     location: str
     file_format: str = "parquet"
+    _attached: dict[str, object] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Catalog:
         """A new, empty catalog in the shared folder, for a run that must not touch published tables."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", new_folder(spark, "catalog"))
+        return cls.at(spark, new_folder(spark, "catalog"))
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, file_format: str = "parquet") -> Catalog:
+        """Whatever is stored at a location, under a name that no other job uses."""
+        return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", location, file_format)
 
     def qualified(self, layer: str, table: str) -> str:
         """The name by which SQL finds a table or view."""
         return f"{self._database(layer)}.{_checked(table, _IDENTIFIER, 'table name')}"
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """A table or view. A stored table that the session's metastore does not know is registered first."""
+        """A table or view as it was last stored by any job. It is registered in the session, so SQL finds it too."""
         name = self.qualified(layer, table)
-        if not self.spark.catalog.tableExists(name) and (writes := self._writes(layer, table)):
-            self._attach_write(layer, table, writes[-1])
+        if writes := self._writes(layer, table):
+            if self._attached.get(name) != writes[-1].folder:
+                self._attach_write(layer, table, writes[-1])
+        elif definition := read_note(self.spark, self._folder(layer, table)):
+            self._attach_view(layer, table, **definition)
         return self.spark.table(name)
 
+    def has_table(self, layer: str, table: str) -> bool:
+        """Whether any write of the table was finished."""
+        return bool(self._writes(layer, table))
+
     def replace_table(self, layer: str, table: str, rows: DataFrame, run_id: str = "") -> DataFrame:
         """Create or replace a table and return it as stored. ``run_id`` is for ``resume_table``."""
         number = max((write.number for write in self._writes(layer, table)), default=0) + 1
@@ -71,14 +86,17 @@ class Catalog:
     def attach(self, layer: str, table: str, path: str, schema: StructType) -> DataFrame:
         """Point a table at files that exist already, without copying them."""
         # A metastore would take a relative path as relative to its warehouse.
-        name, path = self.qualified(layer, table), absolute(self.spark, path)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.table(name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
-                return self.spark.table(name)
-            self.spark.sql(f"DROP TABLE {name}")
-        self._create_database(layer)
-        return self.spark.catalog.createTable(name, path, self.file_format, schema)
+        name, location = self.qualified(layer, table), absolute(self.spark, path)
+        exists = self.spark.catalog.tableExists(name)
+        if exists and self.spark.table(name).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=location)
+        else:
+            if exists:
+                self.spark.sql(f"DROP TABLE {name}")
+            self._create_database(layer)
+            self.spark.catalog.createTable(name, location, self.file_format, schema)
+        self._attached[name] = path
+        return self.spark.table(name)
 
     def resume_table(self, layer: str, table: str, run_id: str) -> bool:
         """Whether the table's latest finished write came from ``run_id``; if so, the table now shows it."""
@@ -88,10 +106,13 @@ class Catalog:
         self._attach_write(layer, table, writes[-1])
         return True
 
-    def publish_view(self, layer: str, view: str, query: str) -> DataFrame:
-        """Create or replace a persistent view and return it."""
-        self._create_database(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, view)} AS {query}")
+    def publish_view(self, layer: str, view: str, query: str, reads: Mapping[str, str]) -> DataFrame:
+        """Create or replace a persistent view and return it.
+
+        ``reads`` gives the layer of each table that ``query`` has as a ``{placeholder}``.
+        """
+        self._attach_view(layer, view, query, reads)
+        write_note(self.spark, self._folder(layer, view), {"query": query, "reads": dict(reads)})
         return self.spark.table(self.qualified(layer, view))
 
     def superseded_folders(self, layer: str, table: str) -> list[str]:
@@ -109,6 +130,16 @@ class Catalog:
     def _attach_write(self, layer: str, table: str, write: _Write) -> None:
         self.attach(layer, table, write.folder, self.spark.read.load(write.folder, self.file_format).schema)
 
+    def _attach_view(self, layer: str, view: str, query: str, reads: Mapping[str, str]) -> None:
+        for table, its_layer in reads.items():
+            self.read(its_layer, table)
+        name = self.qualified(layer, view)
+        if self._attached.get(name) != query:
+            tables = {table: self.qualified(its_layer, table) for table, its_layer in reads.items()}
+            self._create_database(layer)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query.format(**tables)}")
+            self._attached[name] = query
+
     def _database(self, layer: str) -> str:
         return _checked(f"{self.name}_{layer}", _IDENTIFIER, "catalog name")
 
