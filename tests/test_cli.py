@@ -15,11 +15,15 @@ def test_from_landed_files_to_views_exports_and_streams(spark, tmp_path, capsys)
     source, target = f"--responses {tmp_path}/responses", f"--catalog cli --location {tmp_path}/lake"
     for command in [
         f"ingest --landed {tmp_path}/landed {source} --quarantine {tmp_path}/unreadable",
-        f"bronze {source} {target}",
+        f"compact {source} {target}",
+        f"increment {source} {target}",
+        f"bronze {source} {target} --playlist p --playlist q --page-size 50",
         f"silver {target}",
         f"gold {target} --as-of 2030-01-01",
         f"refresh {source} {target} --as-of 2025-06-30 --run-id nightly-1",
         f"audio {source} {target}",
+        f"merge-audio {source} --folder {tmp_path}/audio",
+        f"read curated_faixa_detalhes --location {tmp_path}/lake --output {tmp_path}/details",
         f"history {source} {target}",
         f"conform {target}",
         f"export {source} --exports {tmp_path}/exports --date 2025-06-30 --single-file",
@@ -31,6 +35,7 @@ def test_from_landed_files_to_views_exports_and_streams(spark, tmp_path, capsys)
     assert rows(spark.table("cli_gold.agg_artistas_lancamentos_recentes")) == bag(("a", "Ana", 80.0, 1))
     assert rows(spark.table("cli_silver.artist_history"), "artist_id", "version") == bag(("a", 1))
     assert rows(spark.table("cli_silver.typed_tracks"), "popularity") == bag((80,))
+    assert rows(spark.read.parquet(f"{tmp_path}/details"), "id_faixa") == bag(("t",))
     assert rows(read_exports(spark, f"{tmp_path}/exports"), "name") == bag(("Ana",))
     assert rows(spark.read.parquet(f"{tmp_path}/archive/table"), "name") == bag(("Ana",))
     assert rows(spark.read.parquet(f"{tmp_path}/queue/table"), "artist_id") == bag(("a",))

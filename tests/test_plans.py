@@ -4,9 +4,10 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.helpers import at, bag, frame, page, profile, responses, rows, search, track_list
-from tracklake.layers import gold, silver
-from tracklake.plans import export, history, merges, refresh, worklists
+from tests.helpers import at, bag, call, frame, page, profile, responses, rows, search, track_list
+from tracklake.layers import bronze, gold, silver
+from tracklake.layers.playlists import Crawl
+from tracklake.plans import audio, compaction, export, history, increments, merges, refresh, worklists
 from tracklake.quality import tables
 from tracklake.sources.catalog import Catalog
 from tracklake.sources.csv_exports import read_exports
@@ -71,6 +72,83 @@ def test_views_follow_silver_and_the_day_of_reading(spark, catalog, landed):
     assert rows(catalog.read("gold", RECENT)) == bag(("a1", "Ana", 60.0, 1))
 
 
+def test_a_later_job_reads_the_views_from_the_location_alone(spark, catalog, landed):
+    refresh.refresh_all(landed, catalog, as_of=AS_OF)
+    reader = Catalog.at(spark, catalog.location)
+    assert all(rows(reader.read("gold", view.name)) == rows(catalog.read("gold", view.name)) for view in gold.views())
+    assert rows(reader.read("gold", RECENT)) == bag(("a1", "Ana", 83.0, 2))
+    catalog.replace_table("silver", "dim_artista", silver.dim_artist(frame(spark, "raw_artists", [])))
+    assert rows(reader.read("gold", RECENT)) == bag(("a1", None, 83.0, 2))
+
+
+def test_chosen_playlists_are_read_at_their_page_size(spark, catalog, landed, tmp_path):
+    small_pages = responses(spark, *(page("q", offset, 3, {"Song": [f"a{offset + 2}"]}) for offset in range(3)))
+    everything, crawl = landed.union(small_pages), Crawl(["q"], page_size=1)
+    refresh.refresh_bronze(everything, catalog, crawl=crawl)
+    assert rows(catalog.read("bronze", "df_lista"), "playlist_id", "id") == bag(("q", "a2"), ("q", "a4"))
+    assert rows(catalog.read("bronze", "df_artist_details"), "id") == bag(("a4",))
+    export.export_playlists(everything, str(tmp_path), AS_OF, crawl=crawl)
+    assert rows(read_exports(spark, str(tmp_path)), "id") == bag(("a2",), ("a4",))
+
+
+def test_every_load_leaves_the_rows_of_a_full_refresh(spark, catalog):
+    known = [profile("a", "Ana"), profile("b", "Bia"), search("Ana", "a"), search("Bia", "b"), search("Bea", "c")]
+    lists = [track_list(artist, {f"{artist}-song": 1}) for artist in "abc"]
+    gap_filled = [page("p", 0, 200, {"One": ["a", "c"]}), profile("a", "Failed", status=500)]
+    stale = profile("a", "Older", minute=-1)
+    loads = [
+        [page("p", 100, 200, {"Late": ["b"]}), page("q", 0, 1, {"Other": ["a"]}), *known, *lists],
+        gap_filled,
+        [profile("b", "Bea", minute=1), profile("c", "Caio"), search("Ana", "c", minute=1), stale],
+        [page("p", 0, 1, {"Short": ["c"]}, minute=2), track_list("c", {"new": 2}, minute=2), *gap_filled],
+    ]
+    delivered = []
+    for load in loads:
+        rejected = increments.apply_load(responses(spark, *load), catalog)
+        assert rejected.count() == sum(response["status"] != 200 for response in load)
+        delivered += load
+        whole = Catalog.scratch(spark)
+        refresh.refresh_bronze(responses(spark, *delivered), whole)
+        assert all(rows(catalog.read("bronze", table)) == rows(whole.read("bronze", table)) for table in bronze.TABLES)
+    assert rows(catalog.read("bronze", "df_top_tracks"), "artist_id", "track_id") == bag(("c", "new"))
+
+
+def test_compaction_keeps_what_is_needed_and_can_be_repeated(spark, catalog, landed):
+    outdated = [profile("a1", "Old", minute=-1), profile("a1", "Failed", status=500)]
+    compaction.compact_responses(landed.union(responses(spark, *outdated, *outdated)), catalog)
+    for _ in range(2):
+        live = catalog.read("bronze", compaction.LIVE_TABLE)
+        assert rows(live) == rows(landed)
+        assert rows(compaction.response_archive(catalog).read()) == rows(responses(spark, *outdated))
+        compaction.compact_responses(live, catalog)
+
+
+def test_fetched_audio_replaces_stored_and_older_audio(spark, tmp_path):
+    def batch(key, minute, *tempos):
+        entries = [{"id": " t1", "tempo": tempo} for tempo in tempos]
+        return call("audio_features", key, {"audio_features": [*entries, None]}, minute)
+
+    table = audio.audio_table(spark, str(tmp_path))
+    stored = [{"track_id": "t1", "tempo": 1.0}, {"track_id": "t2", "tempo": 2.0}, {"track_id": "t2 ", "tempo": 3.0}]
+    audio.load_audio(table, frame(spark, "track_audio", stored))
+    fetched = responses(spark, batch("t1, t3", 5, 90, 80), call("audio_features", "t3,t4", None, status=403))
+    assert [audio.merge_audio(table, load).count() for load in (fetched, fetched)] == [1, 1]
+    audio.merge_audio(table, responses(spark, batch("t1", 0, 70)))
+    tracks = frame(spark, "track_id string", [(f"t{number}",) for number in range(1, 6)])
+    assert rows(audio.track_coverage(tracks, table.read(), fetched), "audio_status", "tempo") == bag(
+        ("fetched", 80.0), ("stored", 3.0), ("unavailable", None), ("failed", None), ("not_requested", None)
+    )
+
+
+def test_an_older_response_that_lands_late_is_not_merged(spark, tmp_path):
+    artists, tracks = merges.artist_table(spark, f"{tmp_path}/a"), merges.top_tracks_table(spark, f"{tmp_path}/t")
+    for minute, name, listed in [(1, "New", {"t": 1}), (3, "New", {}), (2, "Old", {"old": 1})]:
+        merged = merges.merge_artists(artists, responses(spark, profile("a", name, minute=minute)))
+        merges.merge_top_tracks(tracks, responses(spark, track_list("a", listed, minute=minute)))
+    assert rows(merged, "name", "action") == bag(("New", "kept"))
+    assert rows(tracks.read()) == bag()
+
+
 def test_an_export_sees_only_what_was_fetched_by_its_date(spark, landed, tmp_path):
     export.export_playlists(landed, str(tmp_path), date(2025, 6, 1))
     assert rows(read_exports(spark, str(tmp_path)), "id", "popularity") == bag(("a1", 50), ("a4", 50))

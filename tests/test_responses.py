@@ -1,6 +1,7 @@
 import pytest
 
 from tests.helpers import bag, call, profile, responses, rows, search, track_list
+from tracklake.quality.fields import field_audit
 from tracklake.sources.responses import current_responses, ok_responses, rejected_responses
 
 # These bodies are made up for the test, and broken on purpose.
@@ -21,8 +22,22 @@ MALFORMED = [
     '{"popularity": 7.5}',
     '{"genres": "pop"}',
     '{"followers": {"total": "many"}}',
+    '{"name":"A"},"x":1',
+    '{"name":"A"},"complete":true} <html>',
+    '{"name":"A"},"payload":{"name":"B"}',
+    '{"name":"A"},{"name":"B"}',
+    '{"name":"A"}],"x":[{}',
+    '{"name":{"x":1}}',
+    '{"name":7}',
+    '{"genres":[{"a":1},3]}',
+    '{"external_urls":{"spotify":true}}',
+]
+WELL_FORMED = [
+    "{}",
+    ' {"id": null}\n',
+    '{"extra": [1, {"corrupt": "x"}], "complete": false}',
+    '{"name": "{}", "id": "7", "genres": [null, ""]}',
 ]
-WELL_FORMED = ["{}", ' {"id": null}\n', '{"extra": [1, {"corrupt": "x"}], "complete": false}']
 
 
 def test_only_whole_objects_that_fit_the_schema_are_ok(spark, any_ansi_mode):
@@ -61,7 +76,7 @@ def test_the_latest_ok_response_is_current(spark, order):
         profile("a", "Tied, later id", minute=5, market="US"),
         profile("a", "Older", minute=4),
         profile("a", "Failed", minute=6, status=500),
-        call("artist", "a", "{", minute=7),
+        *(call("artist", "a", body, minute=7) for body in MALFORMED),
     ]
     current = current_responses(responses(spark, *calls[::order]), "artist")
     assert rows(current, "payload.name") == bag(("Tied, later id",))
@@ -70,3 +85,17 @@ def test_the_latest_ok_response_is_current(spark, order):
 def test_markets_are_separate_requests(spark):
     landed = responses(spark, track_list("a", {}), track_list("a", {}, market="US"), track_list("a", {}))
     assert rows(current_responses(landed, "top_tracks"), "market") == bag(("BR",), ("US",))
+
+
+def test_the_field_audit_lists_every_value_of_whole_objects(spark, any_ansi_mode):
+    objects = ['{"a": 1, "a": [[null, 2.5, {}], "1"], "\\u0062.c": true}', '{"b": {"c": false}}', "{}"]
+    calls = [call("artist", "key", body) for body in [*objects, "{} x", "{},1", "[]", None]]
+    audit = field_audit(responses(spark, *calls, calls[0], call("artist", "key", {"lost": 1}, status=500)))
+    assert rows(audit, "path", "json_type", "occurrences", "response_share") == bag(
+        ("$.a", "array", 1, 1 / 3),
+        ("$.a[]", "array", 1, 1 / 3),
+        ("$.a[]", "string", 1, 1 / 3),
+        *(("$.a[][]", kind, 1, 1 / 3) for kind in ("null", "number", "object")),
+        ("$.b", "object", 1, 1 / 3),
+        ("$.b.c", "boolean", 2, 2 / 3),
+    )

@@ -7,7 +7,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +14,14 @@ from tracklake.analytics import queries as analytics_queries
 from tracklake.graph import queries as graph_queries
 from tracklake.layers import queries as layer_queries
 from tracklake.layers.bronze import HOME_MARKET, TOP_TRACKS_TABLE
+from tracklake.layers.playlists import PAGE_SIZE, Crawl
 from tracklake.models import queries as model_queries
-from tracklake.plans import export, history, merges, refresh
+from tracklake.plans import audio, compaction, export, history, increments, merges, refresh
 from tracklake.plans import queries as plan_queries
 from tracklake.quality import queries as quality_queries
 from tracklake.quality.tables import conform_tracks
 from tracklake.session import build_session
-from tracklake.sources.catalog import BRONZE, Catalog
+from tracklake.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, Catalog
 from tracklake.sources.csv_exports import stream_exports
 from tracklake.sources.landing import ingest_landed_files
 from tracklake.sources.tables import read_files, stream_responses
@@ -66,6 +66,8 @@ _OPTIONS = {
     "--location": {"required": True, "help": "folder of the catalog's files"},
     "--format": {"default": "parquet", "choices": ["parquet", "orc"], "help": "file format of the catalog"},
     "--market": {"default": HOME_MARKET, "help": "market of the top tracks (default: %(default)s)"},
+    "--playlist": {"action": "append", "default": [], "help": "playlist to read; may be repeated (default: all)"},
+    "--page-size": {"type": int, "default": PAGE_SIZE, "help": "items per fetched page (default: %(default)s)"},
     "--as-of": {"type": date.fromisoformat, "help": "date that recency counts from (default: the day of reading)"},
     "--clean": {"action": "store_true", "help": "clean bronze before building the dimensions"},
     "--run-id": {"default": "", "help": "name of this run; give it again to finish a run that stopped"},
@@ -75,16 +77,18 @@ _OPTIONS = {
     "--date": {"type": date.fromisoformat, "help": "date of the export (default: today in UTC)"},
     "--single-file": {"action": "store_true", "help": "write one file; for small exports only"},
     "--folder": {"required": True, "help": "folder that the job keeps its tables in"},
-    "--start-from": {"help": "bronze table that fills the merged table if that is new"},
+    "--start-from": {"help": "table that fills the merged table if that is new"},
     "--every": {"help": 'keep running and look for files at this interval, such as "1 minute"'},
-    "--max-delay": {"help": 'bound the job\'s state by dropping rows later than this, such as "4 days"'},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "new folder to write the result to as Parquet (default: show its first rows)"},
+    "--layer": {"default": GOLD, "choices": [BRONZE, SILVER, GOLD, QUARANTINE], "help": "(default: %(default)s)"},
+    "object": {"help": "name of a table or view"},
     "table": {"choices": _MERGES},
     "job": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "a name from the list command"},
 }
 _TARGET = "--catalog --location --format"
+_CRAWL = "--playlist --page-size"
 
 
 def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -95,6 +99,17 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
     return Catalog(spark, options.catalog, options.location, options.format)
 
 
+def _crawl(options: argparse.Namespace) -> Crawl:
+    return Crawl(options.playlist, options.page_size)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load landed JSON Lines files into the responses table."""
     ingest_landed_files(spark, options.landed, options.responses, options.quarantine).groupBy("endpoint").count().show()
@@ -103,13 +118,25 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the bronze, silver and gold layers."""
     responses, catalog = _responses(spark, options), _catalog(spark, options)
-    report = refresh.refresh_all(responses, catalog, options.market, options.as_of, options.clean, options.run_id)
-    report.show(truncate=False)
+    settings = options.market, options.as_of, options.clean, options.run_id, _crawl(options)
+    refresh.refresh_all(responses, catalog, *settings).show(truncate=False)
 
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the bronze tables."""
-    refresh.refresh_bronze(_responses(spark, options), _catalog(spark, options), options.market).show(truncate=False)
+    responses, catalog = _responses(spark, options), _catalog(spark, options)
+    refresh.refresh_bronze(responses, catalog, options.market, _crawl(options)).show(truncate=False)
+
+
+def _increment(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Update the bronze tables from one load of newly landed responses."""
+    rejected = increments.apply_load(_responses(spark, options), _catalog(spark, options), options.market)
+    rejected.groupBy("endpoint", "reason").count().show()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add responses to the live table and archive those that are no longer needed."""
+    compaction.compact_responses(_responses(spark, options), _catalog(spark, options)).groupBy("state").count().show()
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,6 +154,19 @@ def _audio(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.refresh_audio_features(_responses(spark, options), _catalog(spark, options))
 
 
+def _merge_audio(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge fetched audio measures into a table with one row per track."""
+    table = audio.audio_table(spark, options.folder)
+    if options.start_from and table.next_version() == 0:
+        audio.load_audio(table, spark.table(options.start_from))
+    audio.merge_audio(table, _responses(spark, options)).groupBy("reason").count().show()
+
+
+def _read(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read a stored table or view by name."""
+    _deliver(Catalog.at(spark, options.location, options.format).read(options.layer, options.object), options)
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the history of artists' profiles."""
     history.refresh_history(_responses(spark, options), _catalog(spark, options))
@@ -139,9 +179,9 @@ def _conform(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Export every playlist's artists as CSV under a date."""
+    """Export playlists' artists as CSV under a date."""
     run_date = options.date or datetime.now(UTC).date()
-    export.export_playlists(_responses(spark, options), options.exports, run_date, options.single_file)
+    export.export_playlists(_responses(spark, options), options.exports, run_date, options.single_file, _crawl(options))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,12 +195,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current as responses land."""
-    job = _STREAMS[options.job]
-    if options.max_delay:
-        if "max_delay" not in inspect.signature(job).parameters:
-            raise SystemExit(f"--max-delay does not apply to {options.job}, which keeps no state per response")
-        job = partial(job, max_delay=options.max_delay)
-    job(stream_responses(spark, options.responses), options.folder).run(options.every)
+    _STREAMS[options.job](stream_responses(spark, options.responses), options.folder).run(options.every)
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -170,25 +205,25 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = QUERIES[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(QUERIES[options.name](spark, options.data), options)
 
 
 _COMMANDS = {
     "ingest": (_ingest, "--landed --responses --quarantine"),
-    "refresh": (_refresh, f"--responses {_TARGET} --market --as-of --clean --run-id"),
-    "bronze": (_bronze, f"--responses {_TARGET} --market"),
+    "refresh": (_refresh, f"--responses {_TARGET} {_CRAWL} --market --as-of --clean --run-id"),
+    "bronze": (_bronze, f"--responses {_TARGET} {_CRAWL} --market"),
+    "increment": (_increment, f"--responses {_TARGET} --market"),
+    "compact": (_compact, f"--responses {_TARGET}"),
     "silver": (_silver, f"{_TARGET} --clean"),
     "gold": (_gold, f"{_TARGET} --as-of"),
     "audio": (_audio, f"--responses {_TARGET}"),
+    "merge-audio": (_merge_audio, "--responses --folder --start-from"),
+    "read": (_read, "object --layer --location --format --output"),
     "history": (_history, f"--responses {_TARGET}"),
     "conform": (_conform, _TARGET),
-    "export": (_export, "--responses --exports --date --single-file"),
+    "export": (_export, f"--responses {_CRAWL} --exports --date --single-file"),
     "merge": (_merge, "table --responses --folder --start-from"),
-    "stream": (_stream, "job --responses --folder --every --max-delay"),
+    "stream": (_stream, "job --responses --folder --every"),
     "archive": (_archive, "--exports --folder --every"),
     "query": (_query, "name --data --output"),
 }
@@ -215,6 +250,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tracklake").setLevel(logging.INFO)
-    # A named query's scratch databases do not belong in the shared metastore.
-    overrides = {"spark.sql.catalogImplementation": "in-memory"} if options.command == "query" else {}
+    # Scratch databases do not belong in the shared metastore.
+    overrides = {"spark.sql.catalogImplementation": "in-memory"} if options.command in ("query", "read") else {}
     options.run(SparkSession.getActiveSession() or build_session(f"tracklake {options.command}", overrides), options)

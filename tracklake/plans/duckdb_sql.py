@@ -4,6 +4,7 @@ from tracklake.analytics.duckdb_sql import ENTITIES
 from tracklake.analytics.entities import MEASURES
 from tracklake.layers.duckdb_sql import LAYERS, integer, with_layers
 from tracklake.quality.duckdb_sql import COMPLETENESS
+from tracklake.sources.tables import AUDIO_FIELDS
 
 _BRONZE = ("df_lista", "df_artist_details", "df_top_tracks")
 _SILVER = ("dim_playlist", "dim_artista", "dim_faixa")
@@ -160,3 +161,53 @@ WITH lacking AS (
 SELECT batch_no, count(*)::INTEGER AS id_count, string_agg(id, ',' ORDER BY id) AS ids
 FROM (SELECT id, (row_number() OVER (ORDER BY id) - 1) // 100 AS batch_no FROM lacking WHERE id <> '') GROUP BY ALL
 """
+
+CHOSEN_PLAYLIST_REFRESH_SQL = f"""
+WITH landed AS (FROM api_responses),
+longest AS ({LAYERS} SELECT playlist_id FROM items GROUP BY ALL ORDER BY count(*) DESC, playlist_id LIMIT 1)
+FROM (
+    WITH api_responses AS (FROM landed WHERE endpoint <> 'playlist_tracks' OR request_key IN (FROM longest))
+    FROM ({_FROM_RESPONSES} FROM details)
+)
+"""
+
+GOLD_CATALOG_READ_SQL = LAYERS + " UNION ALL BY NAME ".join(
+    f"SELECT '{view}' AS view_name, * FROM {rows}" for view, rows in _GOLD.items()
+)
+
+_AUDIO = [declaration.split()[0] for declaration in AUDIO_FIELDS.split(",")]
+
+AUDIO_LAYER_REFRESH_SQL = f"""{LAYERS},
+candidates AS (
+    SELECT trim(entry.id, ' ') AS track_id, 'fetched' AS origin, fetched_at, response_id, place, entry.* EXCLUDE (id)
+    FROM (SELECT *, unnest(doc.audio_features) AS entry, generate_subscripts(doc.audio_features, 1) AS place
+          FROM ok_batches WHERE is_current)
+    UNION ALL BY NAME
+    SELECT * REPLACE (trim(track_id, ' ') AS track_id), 'stored' AS origin FROM track_audio
+),
+audio AS (
+    SELECT DISTINCT ON (track_id) * FROM candidates
+    ORDER BY {", ".join(f"{column} DESC NULLS LAST" for column in ("fetched_at", "response_id", "place", *_AUDIO))}
+),
+requested AS (SELECT trim(unnest(string_split(request_key, ',')), ' ') AS id, ok FROM calls
+              WHERE endpoint = 'audio_features')
+SELECT track_id,
+       coalesce(origin, CASE WHEN track_id IN (SELECT id FROM requested WHERE ok) THEN 'unavailable'
+                             WHEN track_id IN (SELECT id FROM requested) THEN 'failed'
+                             ELSE 'not_requested' END) AS audio_status,
+       {", ".join(_AUDIO)}
+FROM (SELECT DISTINCT trim(track_id, ' ') AS track_id FROM df_top_tracks) LEFT JOIN audio USING (track_id)
+WHERE track_id <> ''
+"""
+
+RESPONSE_LOG_COMPACTION_SQL = f"""{LAYERS}
+SELECT c.response_id, c.endpoint, c.request_key,
+       CASE WHEN n.response_id IS NULL THEN 'unanswered' WHEN n.response_id = c.response_id THEN 'current'
+            WHEN c.ok THEN 'superseded' ELSE 'failed' END AS state,
+       if(state IN ('unanswered', 'current'), 'live', 'archive') AS stored_in,
+       n.response_id AS current_response_id, strlen(c.body)::BIGINT AS body_bytes
+FROM calls c LEFT JOIN (FROM ok_calls WHERE is_current) n
+    ON n.endpoint = c.endpoint AND n.request_key = c.request_key
+    AND (c.endpoint <> 'playlist_tracks' OR n.page_offset IS NOT DISTINCT FROM c.page_offset)
+    AND (c.endpoint <> 'top_tracks' OR n.market IS NOT DISTINCT FROM c.market)
+"""

@@ -9,11 +9,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.layers import bronze, gold, silver
-from tracklake.plans import export, history, merges, refresh, worklists
+from tracklake.layers.playlists import Crawl, playlist_items
+from tracklake.plans import audio, compaction, export, history, merges, refresh, worklists
 from tracklake.sources import responses as api
 from tracklake.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, Catalog
 from tracklake.sources.csv_exports import read_exports
@@ -44,6 +47,15 @@ def refresh_restart(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
     return catalog.read(GOLD, gold.recent_releases().name)
 
 
+def chosen_playlist_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Rebuild all three layers for the longest playlist alone, and read its artists' top tracks."""
+    responses, catalog = read_table(spark, data_dir, "api_responses"), Catalog.scratch(spark)
+    lengths = playlist_items(Crawl().pages(responses)).groupBy("playlist_id").count()
+    longest = [row.playlist_id for row in lengths.orderBy(F.desc("count"), "playlist_id").take(1)]
+    refresh.refresh_all(responses, catalog, as_of=as_of, crawl=Crawl(longest))
+    return catalog.read(GOLD, gold.TRACK_DETAILS.name)
+
+
 def bronze_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the three bronze tables; their rows, distinct rows and rows with nulls."""
     return refresh.refresh_bronze(read_table(spark, data_dir, "api_responses"), Catalog.scratch(spark))
@@ -80,6 +92,26 @@ def audio_features_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_audio_features(read_table(spark, data_dir, "api_responses"), Catalog.scratch(spark))
 
 
+def audio_layer_refresh(spark: SparkSession, data_dir: str, market: str = bronze.HOME_MARKET) -> DataFrame:
+    """Merge fetched audio measures into the stored ones; every top track with its measures or why it has none."""
+    responses, earlier = read_tables(spark, data_dir, "api_responses", "track_audio")
+    table = audio.audio_table(spark, new_folder(spark, "audio"))
+    audio.load_audio(table, earlier)
+    Catalog.scratch(spark).replace_table(QUARANTINE, refresh.REJECTED_AUDIO_TABLE, audio.merge_audio(table, responses))
+    tracks = bronze.top_tracks(_artist_details(responses), bronze.track_lists(responses, market))
+    return audio.track_coverage(tracks, table.read(), responses)
+
+
+def response_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the responses into those that are still needed and an archive; where each went and why."""
+    catalog = Catalog.scratch(spark)
+    states = compaction.compact_responses(read_table(spark, data_dir, "api_responses"), catalog)
+    live, archive = catalog.read(BRONZE, compaction.LIVE_TABLE), compaction.response_archive(catalog).read()
+    stored = _stacked({"live": live, "archive": archive}, "stored_in").join(states, "response_id")
+    size = F.octet_length("body").cast("bigint").alias("body_bytes")
+    return stored.select("response_id", "endpoint", "request_key", "state", "stored_in", "current_response_id", size)
+
+
 def silver_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the three dimensions from stored bronze; how many rows of each column hold its default."""
     return refresh.refresh_silver(_with_bronze(spark, data_dir, bronze.TABLES))
@@ -105,6 +137,19 @@ def gold_layer_publish(spark: SparkSession, data_dir: str, as_of: date = REPORT_
     return refresh.publish_gold(_with_silver(spark, data_dir, silver.DIMENSIONS), as_of)
 
 
+def gold_catalog_read(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Publish the views, fill the dimensions and read every view, as three jobs that share only a location."""
+    location = new_folder(spark, "catalog")
+    publisher, loader, reader = (Catalog.at(spark, location) for _ in range(3))
+    dimensions = {each.table: _dimension_rows(spark, data_dir, each) for each in silver.DIMENSIONS}
+    for table, rows in dimensions.items():
+        publisher.replace_table(SILVER, table, rows.where("false"))
+    refresh.publish_gold(publisher, as_of)
+    for table, rows in dimensions.items():
+        loader.replace_table(SILVER, table, rows)
+    return _stacked({view.name: reader.read(GOLD, view.name) for view in gold.views()}, "view_name")
+
+
 def gold_track_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read every track with its artist's name, genres, popularity and followers."""
     return _published(spark, data_dir, gold.TRACK_DETAILS)
@@ -179,11 +224,20 @@ def _with_bronze(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> C
 def _with_silver(spark: SparkSession, data_dir: str, dimensions: Sequence[silver.Dimension]) -> Catalog:
     catalog = Catalog.scratch(spark)
     for dimension in dimensions:
-        rows = dimension.build(read_table(spark, data_dir, _BRONZE_INPUTS[dimension.source]))
-        catalog.replace_table(SILVER, dimension.table, rows)
+        catalog.replace_table(SILVER, dimension.table, _dimension_rows(spark, data_dir, dimension))
     return catalog
 
 
+def _dimension_rows(spark: SparkSession, data_dir: str, dimension: silver.Dimension) -> DataFrame:
+    return dimension.build(read_table(spark, data_dir, _BRONZE_INPUTS[dimension.source]))
+
+
 def _published(spark: SparkSession, data_dir: str, view: gold.View) -> DataFrame:
     dimensions = [dimension for dimension in silver.DIMENSIONS if dimension.table in view.reads]
     return refresh.publish_view(_with_silver(spark, data_dir, dimensions), view)
+
+
+def _stacked(tables: dict[str, DataFrame], origin: str) -> DataFrame:
+    """The rows of several tables under all their columns, after one that names the table."""
+    named = (rows.select(F.lit(name).alias(origin), "*") for name, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -80,3 +80,17 @@ SELECT artist_id, track_id, track_name, score AS popularity, album_name, release
 FROM (SELECT *, {integer("popularity")} AS score, {full_date("release_date")} AS released,
              {integer("duration_ms", "BIGINT")} AS length FROM raw_tracks) t
 """
+
+RESPONSE_FIELD_AUDIT_SQL = rf"""{LAYERS},
+found AS (
+    SELECT response_id, endpoint, fetched_at, regexp_replace(node.fullkey, '\[[0-9]+\]', '[]', 'g') AS path,
+           CASE WHEN node.type = 'VARCHAR' THEN 'string' WHEN node.type IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL')
+                THEN lower(node.type) ELSE 'number' END AS json_type
+    FROM ok_calls, json_tree(body) node
+)
+SELECT endpoint, path, json_type, count(*) AS occurrences, count(DISTINCT response_id) AS responses,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       responses / any_value(read) AS response_share
+FROM found JOIN (SELECT endpoint, count(*) AS read FROM ok_calls GROUP BY ALL) USING (endpoint)
+WHERE path <> '$' GROUP BY endpoint, path, json_type
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.layers import silver
-from tracklake.quality import extraction, tables
+from tracklake.quality import extraction, fields, tables
 from tracklake.sources.catalog import Catalog
 from tracklake.sources.tables import read_table, read_tables
 
@@ -15,6 +15,11 @@ def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.response_outcomes(read_table(spark, data_dir, "api_responses"))
 
 
+def response_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and types each endpoint really sends, how often and since when."""
+    return fields.field_audit(read_table(spark, data_dir, "api_responses"))
+
+
 def playlist_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each playlist could be read and why the reading stopped."""
     return extraction.playlist_completeness(read_table(spark, data_dir, "api_responses"))
