@@ -16,7 +16,8 @@ _MEASURES = [declaration.split()[0] for declaration in AUDIO_FIELDS.split(",")]
 
 def audio_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored measures. Rows of an earlier load have no fetch time, so any fetched row replaces them."""
-    return KeyedTable(spark, folder, f"track_id string, {AUDIO_FIELDS}, {api.RECENCY_FIELDS}", ["track_id"], api.RECENCY)
+    schema = f"track_id string, {AUDIO_FIELDS}, {api.RECENCY_FIELDS}"
+    return KeyedTable(spark, folder, schema, ["track_id"], api.RECENCY)
 
 
 def load_audio(table: KeyedTable, earlier: DataFrame) -> None:

@@ -64,7 +64,8 @@ class _Chain:
         self.searches = responses("searches", "name string, artist_id string", "name")
         self.lists = responses("lists", f"id string, {api.PAYLOADS[api.TOP_TRACKS]}", "id")
         # Credits and search hits are kept without a profile too, so that one that lands later finds them.
-        self.members = table("members", f"playlist_id string, artist_id string, track_name string, {_PROFILE}", *_MEMBER)
+        credit = "playlist_id string, artist_id string, track_name string"
+        self.members = table("members", f"{credit}, {_PROFILE}", *_MEMBER)
         self.found = table("found", f"name string, artist_id string, {_PROFILE}, {self.lists.schema}", "name")
         self._market, self._version = market, self.found.next_version()
 

@@ -65,7 +65,8 @@ def _decoded(fields: str) -> str:
     wrapped = f"""IF(status = 200, concat('{{"{END_MARK}":[', body, ',{{"{END_MARK}":true}}]}}'), NULL)"""
     parsed = f"from_json({wrapped}, '{END_MARK} array<{entry}>, corrupt string', {_STRICT_JSON})"
     body, end = (f"get(parsed.{END_MARK}, {place})" for place in (0, 1))
-    sound = " AND ".join(["parsed.corrupt IS NULL", f"{end}.{END_MARK}", f"{body} IS NOT NULL", *_is_text(body, payload)])
+    is_whole = f"parsed.corrupt IS NULL AND {end}.{END_MARK} AND {body} IS NOT NULL"
+    sound = " AND ".join([is_whole, *_is_text(body, payload)])
     values = ", ".join(f"{body}.{name}" for name in payload.names)
     return f"transform(array({parsed}), parsed -> IF({sound}, CAST(struct({values}) AS struct<{fields}>), NULL))"
 

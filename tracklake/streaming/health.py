@@ -28,7 +28,8 @@ _COUNTED = {
 def endpoint_health(responses: DataFrame, folder: str) -> StreamJob:
     """Count calls per endpoint and UTC hour, and how many failed, were throttled, malformed or landed late."""
     spark, keys = responses.sparkSession, ["hour_start", "endpoint"]
-    seen = FetchLog(spark, f"{folder}/seen", f"{_CALL}, landed_at timestamp, status int, reason string", ["response_id"])
+    outcome = "landed_at timestamp, status int, reason string"
+    seen = FetchLog(spark, f"{folder}/seen", f"{_CALL}, {outcome}", ["response_id"])
     counts = ", ".join(f"{name} bigint" for name in _COUNTED)
     hours = KeyedTable(spark, f"{folder}/table", f"endpoint string, hour_start timestamp, {counts}", keys)
 
