@@ -36,13 +36,15 @@ def drifting_copies(count, seed):
     return [" ".join(copy) for copy in family]
 
 
-@pytest.mark.parametrize(("similarity", "block"), [(Similarity(3, 85), 250), (Similarity(3, 85), 8), (Similarity(), 20)])
+@pytest.mark.parametrize(
+    ("similarity", "block"), [(Similarity(3, 85), 250), (Similarity(3, 85), 8), (Similarity(), 20)]
+)
 def test_no_link_is_lost_whatever_the_block_size(spark, similarity, block):
-    texts = [*drifting_copies(200, 1), *drifting_copies(30, 2), "a b", "A\tB", "a", "b a", "É a", "é a", "a b c", "", ""]
+    short = ["a b", "A\tB", "a", "b a", "É a", "é a", "a b c", "", ""]
+    texts = [*drifting_copies(200, 1), *drifting_copies(30, 2), *short]
     random.Random(3).shuffle(texts)
-    assert rows(near_duplicate_groups(documents(spark, enumerate(texts)), similarity, block)) == brute_force(
-        texts, similarity
-    )
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), similarity, block)
+    assert rows(groups) == brute_force(texts, similarity)
 
 
 def test_pairs_right_at_the_threshold_are_linked_and_those_below_are_not(spark):

@@ -66,5 +66,5 @@ def test_odd_tables(spark, records):
 def test_the_report(spark, small_dir):
     expected = brute_force([(row["doc_id"], row["text"]) for row in stored_rows(small_dir)], 200)
     assert rows(repeated_substrings(spark, small_dir)) == bag(
-        *((i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, size, spans, kept in expected)
+        *((i, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, n, spans, kept in expected)
     )
