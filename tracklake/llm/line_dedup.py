@@ -89,7 +89,8 @@ def _without_frequent(documents: DataFrame, lines: DataFrame, frequent: DataFram
     lost = lines.join(materialize(frequent), "hash").where("NOT doc_id <=> owner")
     dropped = materialize(lost.groupBy("key").agg(F.collect_set("line").alias("dropped")))
     cut = F.arrow_udf(_cut_lines, "n_lines bigint, n_dropped bigint, text binary").asNondeterministic()
-    joined = keyed_rows(documents).join(dropped, "key", "left")
+    # The line numbers grow with the corpus but are a sliver of it, so they are hashed and no text is ever sorted.
+    joined = keyed_rows(documents).join(dropped.hint("shuffle_hash"), "key", "left")
     result = joined.select("document", cut(utf8("document.text"), "dropped").alias("cut"))
     return result.select("document", "cut.n_lines", "cut.n_dropped", F.col("cut.text").cast("string").alias("text"))
 
