@@ -51,7 +51,8 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 200, spaci
     ``spacing`` is the greatest distance between anchors. It changes the cost only; with 1 every byte is sorted.
     """
     sampling = _Sampling.of(min_bytes, spacing)
-    corpus = materialize(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", utf8().alias("text")))
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", utf8().alias("text"))
+    corpus = materialize(numbered, compression="zstd")
     texts = corpus.select("row", "text")
     covered = _repeated_windows(texts, _repeated_stems(texts, sampling), sampling)
     per_text = covered.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
@@ -99,7 +100,8 @@ def _rerank(pairs: DataFrame, level: int) -> tuple[DataFrame, int]:
 def _repeated_windows(texts: DataFrame, stems: DataFrame, sampling: _Sampling) -> DataFrame:
     """``row``, ``start`` and ``end`` of overlapping spans that together cover all repeated windows."""
     per_text = stems.groupBy("row").agg(F.collect_list(F.struct("place", "rank")).alias("stems"))
-    flanked = texts.join(per_text, "row").mapInArrow(
+    # Storing the texts that have survivors frees the shuffle of all texts before the flanks are sorted.
+    flanked = materialize(texts.join(per_text, "row"), compression="zstd").mapInArrow(
         partial(_flanks, sampling), "rank bigint, row bigint, start int, lead int, windows int, flanks binary"
     )
     ordered = flanked.repartitionByRange("rank", "row", "start").sortWithinPartitions("rank")
