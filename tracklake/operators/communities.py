@@ -20,7 +20,9 @@ from tracklake.operators.picking import top_per_key
 from tracklake.sources.scratch import ScratchTable, materialize
 
 # Once the moves on offer add less than this share of what a level has gained, they are left to later levels.
-_NEARLY_SETTLED = 0.02
+_NEARLY_SETTLED = 0.25
+# Only this share of the nodes may move at once, so that neighbours do not keep changing places.
+_MOVING = 0.8
 _ROUNDING = 1e-12
 
 
@@ -53,7 +55,7 @@ class _Graph:
             sent = lookup_join(members, labels, "node").groupBy("bundle", "label").agg(F.sum("times").alias("sent"))
             passed = lookup_join(links, sent.withColumnRenamed("bundle", "source"), "source")
             heard = passed.groupBy(F.expr("target AS bundle"), "label").agg(F.sum("sent").alias("heard"))
-            heaviest = top_per_key(heard, ["bundle"], [F.desc("heard"), F.xxhash64("label")], 2, "place")
+            heaviest = top_per_key(heard, ["bundle"], [F.desc("heard"), F.xxhash64("label").desc()], 2, "place")
             options = weights.drop("weight").union(lookup_join(members, heaviest, "bundle").select("node", "label"))
             implied = lookup_join(lookup_join(options.distinct(), members, "node"), heard, ["bundle", "label"])
             weights = weights.union(implied.selectExpr("node", "label", "double(times * heard)"))
@@ -87,8 +89,8 @@ def modularity_communities(edges: DataFrame, bundles: Bundles | None = None) ->
     nodes, total, steps = first.frame, float(first.aggregates["total"] or 1), []
     while (moved := _move_nodes(graph, nodes, total)) is not None:
         steps.append(moved.select("node", "label"))
-        graph = graph.contracted(moved)
-        nodes = graph.singletons().frame
+        merged = moved.groupBy("label").agg(F.sum("degree").alias("degree"), F.sum("inside").alias("inner"))
+        graph, nodes = graph.contracted(moved), merged.withColumn("node", F.col("label"))
     if len(steps) < 2:
         return (steps[0] if steps else nodes).select("node", "label")
     placed = materialize(first.frame.drop("label").join(follow_moves(steps), "node"))
@@ -103,7 +105,7 @@ def _move_nodes(graph: _Graph, nodes: DataFrame, total: float) -> DataFrame | No
     always including the one that gains most, so every sweep that stands raises the modularity.
     """
     start = best = _offers(graph, nodes, total)
-    share = 1.0
+    share = _MOVING
     for attempt in count():
         gained = best.aggregates["modularity"] - start.aggregates["modularity"]
         if best.aggregates["offered"] <= _NEARLY_SETTLED * gained:
@@ -123,24 +125,26 @@ def _move_nodes(graph: _Graph, nodes: DataFrame, total: float) -> DataFrame | No
 def _offers(graph: _Graph, nodes: DataFrame, total: float) -> ScratchTable:
     """The nodes with the label that each would ``wish`` for and its ``gain`` in modularity, null if there is none."""
     own = nodes.selectExpr("node", "label AS own", "degree", "inner")
-    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
     options = lookup_join(lookup_join(graph.pull(nodes), volumes, "label"), own, "node")
     appeal = f"weight - degree * volume / {total}d"
-    # Nodes that are alone would swap labels in pairs, so they only join a community that ranks above themselves.
-    ranks_above = "(volume, xxhash64(label)) > (degree, xxhash64(own))"
-    choice = f"max(struct({appeal} AS appeal, ~xxhash64(label) AS tie, label)) FILTER (WHERE label <> own AND {{}})"
+    # Two nodes that are alone would swap labels, so only one of them may join the other.
+    one_way = "(size > 1 OR (-volume, xxhash64(label)) > (-degree, xxhash64(own)))"
+    choice = f"max(struct({appeal} AS appeal, xxhash64(label) AS tie, label)) FILTER (WHERE label <> own AND {{}})"
     compared = options.groupBy("node", "own", "degree", "inner").agg(
         F.expr(f"max({appeal}) FILTER (WHERE label = own) AS at_home"),
-        F.expr("bool_or(label = own AND volume = degree) AS alone"),
+        F.expr("max(weight) FILTER (WHERE label = own) AS inside"),
+        F.expr("bool_or(label = own AND size = 1) AS alone"),
         F.expr(choice.format("true")).alias("any"),
-        F.expr(choice.format(ranks_above)).alias("above"),
+        F.expr(choice.format(one_way)).alias("allowed"),
     )
     gain = f"2 * (best.appeal - (at_home - inner + degree * degree / {total}d)) / {total}d"
-    offers = compared.withColumn("best", F.expr("IF(alone, above, any)")).selectExpr(
+    offers = compared.withColumn("best", F.expr("IF(alone, allowed, any)")).selectExpr(
         "node",
         "own AS label",
         "degree",
         "inner",
+        "inside",
         "at_home",
         "best.label AS wish",
         f"IF({gain} > {10 * _ROUNDING}, {gain}, NULL) AS gain",
