@@ -7,6 +7,7 @@ playlists to top tracks; a load works out again only the rows of those that it a
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from tracklake.layers import bronze
 from tracklake.layers.playlists import credited_artists, current_pages, usable_pages
 from tracklake.operators.joins import lookup_join
 from tracklake.plans.refresh import TableWrite, write_tables
+from tracklake.session import submit
 from tracklake.sources import responses as api
 from tracklake.sources.catalog import BRONZE, QUARANTINE, Catalog
 from tracklake.sources.keyed_table import KeyedTable
@@ -72,11 +74,15 @@ class _Chain:
     def advance(self, load: DataFrame) -> None:
         """Store the load's current responses and follow their effects down the chain."""
         searches = api.current_responses(load, api.SEARCH).withColumn("artist_id", bronze.first_hit()).drop("payload")
-        lists = bronze.track_lists(load, self._market).withColumnRenamed("artist_id", "id")
-        playlists = self.pages.commit(self._version, current_pages(load)).select("playlist_id")
-        artists = self.profiles.commit(self._version, bronze.current_profiles(load)).select("artist_id")
-        names = self.searches.commit(self._version, searches.withColumnRenamed("request_key", "name")).select("name")
-        listed = self.lists.commit(self._version, lists).select("id")
+        arrivals = [
+            (self.pages, current_pages(load)),
+            (self.profiles, bronze.current_profiles(load)),
+            (self.searches, searches.withColumnRenamed("request_key", "name")),
+            (self.lists, bronze.track_lists(load, self._market).withColumnRenamed("artist_id", "id")),
+        ]
+        with ThreadPoolExecutor(len(arrivals)) as pool:
+            commits = [submit(pool, load.sparkSession, self._store, *arrival) for arrival in arrivals]
+        playlists, artists, names, listed = (commit.result() for commit in commits)
 
         hits = self.found.read(before=self._version)
         for changed in (artists, listed):
@@ -85,6 +91,10 @@ class _Chain:
         with ScratchTable(names.dropna().distinct()) as affected:
             self._update_found(affected.frame)
 
+    def _store(self, table: KeyedTable, responses: DataFrame) -> DataFrame:
+        """Add decoded responses to their table and return what they are about."""
+        return table.commit(self._version, responses).select(table.keys[0])
+
     def _update_members(self, playlists: DataFrame, artists: DataFrame) -> DataFrame:
         """Put the given playlists together again, renew the given artists elsewhere and return the names involved."""
         former = self.members.read(before=self._version, only=playlists)
@@ -109,4 +119,4 @@ class _Chain:
         return lookup_join(rows, profiles, "artist_id", "left")
 
     def _now(self, table: KeyedTable, only: DataFrame | None = None) -> DataFrame:
-        return table.read(before=self._version + 1, only=None if only is None else only.distinct())
+        return table.read(before=self._version + 1, only=only)

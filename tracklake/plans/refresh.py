@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cache, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tracklake.layers import bronze, gold, silver
 from tracklake.layers.playlists import Crawl
 from tracklake.plans import load_reports
+from tracklake.session import submit
 from tracklake.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, Catalog
 from tracklake.sources.responses import AUDIO_FEATURES, rejected_responses
 from tracklake.sources.scratch import materialize
@@ -80,7 +80,6 @@ def write_tables(catalog: Catalog, writes: Sequence[TableWrite], run_id: str = "
     """
     outcomes: dict[str | None, Future[bool]] = {}
 
-    @inheritable_thread_target(catalog.spark)
     def keep_or_replace(write: TableWrite) -> bool:
         source_kept = write.source not in outcomes or outcomes[write.source].result()
         kept = bool(run_id) and source_kept and catalog.resume_table(write.layer, write.table, run_id)
@@ -91,7 +90,7 @@ def write_tables(catalog: Catalog, writes: Sequence[TableWrite], run_id: str = "
 
     with ThreadPoolExecutor(len(writes)) as pool:
         for write in writes:
-            outcomes[write.table] = pool.submit(keep_or_replace, write)
+            outcomes[write.table] = submit(pool, catalog.spark, keep_or_replace, write)
     for outcome in outcomes.values():
         outcome.result()
 

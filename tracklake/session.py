@@ -1,10 +1,12 @@
-"""The Spark session that the command line runs its jobs in, and settings that hold for one step only."""
+"""The Spark session that the command line runs its jobs in, and helpers for sharing one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Executor, Future
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -42,3 +44,8 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(name, previous)
+
+
+def submit[Result](pool: Executor, spark: SparkSession, work: Callable[..., Result], *args: object) -> Future[Result]:
+    """Run Spark work in a thread, under its own copy of the caller's job group, tags and other properties."""
+    return pool.submit(inheritable_thread_target(spark)(work), *args)

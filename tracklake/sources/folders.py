@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The JVM's file system and path objects for ``path``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Every dot in an attribute path would be a call to the JVM of its own.
+    jvm_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), jvm_path
 
 
