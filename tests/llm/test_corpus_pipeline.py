@@ -19,12 +19,12 @@ def run(spark, folder, texts, items):
 
 
 def test_each_kind_of_fault_is_removed(spark, tmp_path):
-    footer, item = prose(12, "footer"), prose(20, "item")
+    footer, item = prose(12, "footer"), "\n".join(prose(15, part) for part in ("question", "choices", "answer"))
     clean = {doc_id: prose(150, doc_id) for doc_id in range(100, 120)}
     texts = [
         *((doc_id, f"{text}\n{footer}") for doc_id, text in clean.items()),
         (50, "spam " * 200),
-        (51, f"{prose(100, 'before')} {item}"),
+        *((doc_id, f"{prose(50, doc_id)} {item} {prose(50, -doc_id)}") for doc_id in range(51, 60)),
         (200, f"{clean[100]} with a new end"),
         *odd_rows(),
     ]

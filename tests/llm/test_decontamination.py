@@ -71,18 +71,26 @@ def test_odd_documents_and_items(spark):
     assert_extras_unchanged(drop_contaminated(table, items))
 
 
+def test_a_long_line_of_an_item_counts_on_its_own(spark):
+    item = f"{ITEMS[1]}\nShort line.\n{ITEMS[2]}"
+    table = documents(spark, [(1, item), (2, f"{prose(30, 2)} {ITEMS[2]}"), (3, f"{prose(30, 3)} Short line.")])
+    leaks = find_contamination(table, benchmark(spark, [(7, item)])).selectExpr("doc_id", "inline(leaks)")
+    assert rows(leaks) == bag((1, 7, 0), (2, 7, 0))
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, [(1, ITEMS[0])]), benchmark(spark, [])).collect() == [(1, [])]
     assert find_contamination(documents(spark, []), benchmark(spark, enumerate(ITEMS))).collect() == []
 
 
 def test_the_report_flags_the_documents_that_quote_an_item(spark, medium_dir):
-    items = {row["item_id"]: normalise(row["text"].encode()) for row in stored_rows(medium_dir, "benchmark")}
+    passages = Contamination().passages
+    items = {row["item_id"]: passages(row["text"].encode()) for row in stored_rows(medium_dir, "benchmark")}
     texts = {row["doc_id"]: normalise(row["text"].encode()) for row in stored_rows(medium_dir)}
     report = benchmark_leaks(spark, medium_dir).collect()
     assert sorted(row.doc_id for row in report) == sorted(texts)
     for row in report:
         text, listed = texts[row.doc_id], [int(item) for item in row["items"].split(",") if item]
         assert row.contaminated == bool(listed)
-        assert {item for item, wanted in items.items() if wanted in text} <= set(listed)
-        assert all(table_distance(items[item], text) <= len(items[item]) // 10 for item in listed)
+        assert {item for item, sought in items.items() if any(wanted in text for wanted in sought)} <= set(listed)
+        assert all(any(table_distance(wanted, text) <= len(wanted) // 10 for wanted in items[item]) for item in listed)

@@ -30,24 +30,33 @@ class Contamination:
     """What counts as a copy of an item, and how surely it is found.
 
     A passage may need up to ``edit_percent`` of the item's length in edits. Items shorter than ``min_bytes``
-    prove nothing and are ignored. A verbatim copy is always found. Embeddings are added until copies with all
-    allowed edits, made at random from the items themselves, are found at the rate ``target_recall``. One
-    index holds about ``block_bytes`` of items; a larger benchmark takes several passes.
+    prove nothing and are ignored. A line of an item counts on its own from ``min_line_bytes`` on, since a question
+    leaks without its answer too, and line deduplication cuts quoted items apart.
+
+    A verbatim copy is always found. Embeddings are added until copies with all allowed edits, made at random
+    from the items themselves, are found at the rate ``target_recall``. One index holds about ``block_bytes`` of
+    items; a larger benchmark takes several passes.
     """
 
     edit_percent: int = 10
     min_bytes: int = 32
+    min_line_bytes: int = 40
     target_recall: float = 0.99
     block_bytes: int = 1 << 20
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 <= self.edit_percent <= 10 or self.min_bytes < 4 * OPENING_BYTES:
+        if not 0 <= self.edit_percent <= 10 or min(self.min_bytes, self.min_line_bytes) < 4 * OPENING_BYTES:
             raise ValueError(f"At most 10 percent may be edited, and items need {4 * OPENING_BYTES} bytes or more.")
 
+    def passages(self, item: bytes) -> list[bytes]:
+        """The normalised item and those of its lines that are long enough to count, each once."""
+        sought = [(item, self.min_bytes), *((line, self.min_line_bytes) for line in item.split(b"\n"))]
+        return sorted({passage for text, shortest in sought if len(passage := normalise(text)) >= shortest})
+
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
-    """One row per input row: ``doc_id`` and its ``leaks``, each an ``item_id`` with the ``edits`` of its passage.
+    """One row per input row: ``doc_id`` and its ``leaks``, each an ``item_id`` with its fewest ``edits``.
 
     ``benchmark`` has ``item_id`` and ``text``. Every leak is verified, so none is false. A null or empty text has
     no leaks, and with an empty benchmark no text has. A repeated item is listed once, and equal texts under
@@ -80,7 +89,7 @@ def _with_leaks(documents: DataFrame, benchmark: DataFrame, rule: Contamination)
 
 
 def _blocks(benchmark: DataFrame, rule: Contamination) -> Iterator[dict[bytes, list]]:
-    """Normalised items with their ids. The benchmark is measured first, and only one block is collected at a time."""
+    """Passages with their items' ids. The benchmark is measured first, and only one block is collected at a time."""
     items = benchmark.select("item_id", utf8().alias("text")).distinct()
     with ScratchTable(items, size=F.sum(F.length("text"))) as stored:
         blocks = -(-(stored.aggregates["size"] or 0) // rule.block_bytes)
@@ -88,8 +97,8 @@ def _blocks(benchmark: DataFrame, rule: Contamination) -> Iterator[dict[bytes, l
             chosen = stored.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
             block: dict[bytes, list] = {}
             for item_id, text in sorted(chosen.collect(), key=lambda row: row.text):
-                if len(item := normalise(text)) >= rule.min_bytes:
-                    block.setdefault(item, []).append(item_id)
+                for passage in rule.passages(text):
+                    block.setdefault(passage, []).append(item_id)
             if block:
                 yield block
 
@@ -126,5 +135,8 @@ def _edited(item: bytes, edits: int, chance: random.Random) -> bytes:
 
 
 def _search(index: EditIndex, ids: list[list], texts: list[bytes]) -> Columns:
-    found = index.search([normalise(text) for text in texts])
-    return {"leaks": [[(item_id, edits) for item, edits in hits.items() for item_id in ids[item]] for hits in found]}
+    def leaks(hits: dict[int, int]) -> list[tuple]:
+        closest_last = sorted(hits, key=hits.get, reverse=True)
+        return list({item_id: hits[passage] for passage in closest_last for item_id in ids[passage]}.items())
+
+    return {"leaks": [leaks(hits) for hits in index.search([normalise(text) for text in texts])]}
