@@ -223,8 +223,8 @@ def _with_bronze(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> C
 
 def _with_silver(spark: SparkSession, data_dir: str, dimensions: Sequence[silver.Dimension]) -> Catalog:
     catalog = Catalog.scratch(spark)
-    for dimension in dimensions:
-        catalog.replace_table(SILVER, dimension.table, _dimension_rows(spark, data_dir, dimension))
+    rows = partial(_dimension_rows, spark, data_dir)
+    refresh.write_tables(catalog, [refresh.TableWrite(SILVER, each.table, partial(rows, each)) for each in dimensions])
     return catalog
 
 
