@@ -72,3 +72,7 @@ def test_rewriting_drops_only_the_documents_that_were_emptied(spark, as_if_large
 
 def test_the_report_matches_its_sql(spark, medium_dir):
     assert_same_table(boilerplate_lines(spark, medium_dir).toArrow(), duck_documents(medium_dir, BOILERPLATE_LINES_SQL))
+
+
+def test_an_empty_table(spark):
+    assert dedupe_lines(documents(spark, []), batches=2).collect() == []
