@@ -32,11 +32,13 @@ _CHILDREN = f"""coalesce(
 # Each step lists one level and opens the next. A body has no more levels than opening brackets, and one besides.
 _VALUES = f"""aggregate(
     sequence(0, regexp_count(body, '[{{\\\\[]')),
-    named_struct('level', array({_node(f"'{_ROOT}'", "document")}), 'listed', array(array(array('')))),
+    named_struct(
+        'level', array({_node(f"'{_ROOT}'", "document")}),
+        'listed', CAST(array() AS array<array<array<string>>>)),
     (walk, step) -> IF(size(walk.level) = 0, walk, named_struct(
         'level', flatten(transform(walk.level, node -> {_CHILDREN})),
         'listed', array_append(walk.listed, transform(walk.level, node -> array(node.path, {_JSON_TYPE}))))),
-    walk -> flatten(slice(walk.listed, 2, size(walk.listed))))"""
+    walk -> flatten(walk.listed))"""
 
 
 def field_audit(responses: DataFrame) -> DataFrame:
