@@ -1,8 +1,9 @@
 """Mixing sources to target weights by repeating and thinning their documents.
 
 Sizes are summed per source, each source gets a target and so a repetition rate, and a document is emitted
-``floor(rate)`` times plus once more if its seeded hash falls below the rate's fraction. Only the table of
-sources is ever grouped, so neither a hot source nor a great many sources matter.
+``floor(rate)`` times plus once more if its seeded hash falls below the rate's fraction. A small source can miss
+its target widely by chance, so each source takes the first of a few seeds that brings it near (rejective sampling,
+Fuller, 2009). Sources are only ever summed, so neither a hot source nor a great many sources matter.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.corpus import word_count
 from tracklake.operators.ordering import SortedSlices
-from tracklake.sources.scratch import materialize
+from tracklake.sources.scratch import ScratchTable, materialize
 
 
 @dataclass(frozen=True)
@@ -25,17 +26,22 @@ class Mixture:
     ``weights`` either names sources, and then any other weighs nothing, or is a cycle that is dealt to the
     sources in order of code points, null last. The sources share ``budget`` times the size of the corpus by
     weight. No target exceeds ``max_repeats`` times its source; what is cut off goes to the others, by weight.
+
+    Of ``attempts`` draws, a source takes the first that misses its target by at most the share ``tolerance``, or
+    else the nearest. A large source passes at once; with one attempt all documents are drawn independently.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_repeats: float = 4.0
     seed: int = 0
+    attempts: int = 32
+    tolerance: float = 0.01
 
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
-        if not weights or min(*weights, self.budget, self.max_repeats) < 0:
-            raise ValueError("A mixture needs weights, and none of its numbers may be negative.")
+        if not weights or self.attempts < 1 or min(*weights, self.budget, self.max_repeats, self.tolerance) < 0:
+            raise ValueError("A mixture needs weights and an attempt, and none of its numbers may be negative.")
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
@@ -51,21 +57,22 @@ def allot_copies(documents: DataFrame, mixture: Mixture, size: Column | None = N
     """Per input row: the row as ``document``, ``size``, its source's ``source_size`` and ``target``, and ``copies``.
 
     ``size`` counts a document's tokens, by default its words; null is 0. Null is a source like any other, and
-    a source of size 0 gets no copies. Repeated rows each count. The draw depends on ``doc_id`` and the seed
-    alone, so reruns and retried tasks agree, and rows with the same id or none share one draw.
+    a source of size 0 gets no copies. Repeated rows each count. The draw is a hash of ``doc_id`` and the seeds,
+    so reruns and retried tasks agree, and a source's rows with the same id or none share one draw.
     """
     sized = documents.select(
         F.struct("*").alias("document"),
         F.col("source").cast("string"),
         F.coalesce(word_count("text") if size is None else size.cast("bigint"), F.lit(0)).alias("size"),
-        (F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id"), 11) / 2.0**53).alias("draw"),
+        F.xxhash64(F.lit(mixture.seed), "doc_id").alias("ticket"),
     )
-    sources = sized.groupBy(F.col("source").alias("name")).agg(F.sum("size").alias("source_size"))
-    targets = _with_targets(materialize(_with_weights(sources, mixture.weights)), mixture)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("bigint")
-    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("name")))
-    return joined.select("document", "size", "source_size", "target", copies.alias("copies"))
+    with ScratchTable(sized.drop("document")) as sizes:
+        sources = sizes.frame.groupBy(F.col("source").alias("name")).agg(F.sum("size").alias("source_size"))
+        targets = _with_targets(materialize(_with_weights(sources, mixture.weights)), mixture)
+        rates = targets.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
+        plan = materialize(_with_attempts(rates, sizes.frame, mixture))
+    copies = _copies(F.col("attempt")).alias("copies")
+    return sized.join(plan, F.expr("source <=> name")).select("document", "size", "source_size", "target", copies)
 
 
 def emit_copies(allotted: DataFrame) -> DataFrame:
@@ -73,6 +80,21 @@ def emit_copies(allotted: DataFrame) -> DataFrame:
     return allotted.where("copies > 0").withColumn("copy", F.expr("explode(sequence(1L, copies))"))
 
 
+def _copies(attempt: Column) -> Column:
+    """The whole part of ``rate``, and one more with the probability of its fraction."""
+    draw = F.shiftrightunsigned(F.xxhash64("ticket", attempt), 11) / 2.0**53
+    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("bigint")
+
+
+def _with_attempts(sources: DataFrame, sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source with the ``attempt`` that it takes. One aggregation sums what all attempts would take."""
+    target, attempts = F.col("target"), range(1, mixture.attempts + 1)
+    taken = F.array(*(F.sum(F.col("size") * _copies(F.lit(attempt))) for attempt in attempts))
+    tried = sizes.join(sources, F.expr("source <=> name")).groupBy(*sources.columns).agg(taken.alias("taken"))
+    misses = F.transform("taken", lambda total: F.greatest(F.abs(total - target), target * mixture.tolerance))
+    return tried.select(*sources.columns, F.array_position(misses, F.array_min(misses)).cast("int").alias("attempt"))
+
+
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = [F.when(F.col("name").eqNullSafe(name), float(weight)) for name, weight in weights.items()]

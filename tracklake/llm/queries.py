@@ -31,12 +31,13 @@ URL_RULES = (
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, next to its source's size and target."""
-    sized = materialize(_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
-    allotted = allot_copies(sized, MIXTURE, F.col("size")).select("document.doc_id", "*")
-    taken = emit_copies(allotted).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    reported = allotted.join(taken, "doc_id", "left").fillna(0, "taken")
-    return reported.select("doc_id", "size", "source_size", "target", "taken", "copies")
+    """How many words the mix takes from each row, whatever its id, next to its source's size and target."""
+    row, size = F.monotonically_increasing_id().alias("row"), word_count("text").alias("size")
+    sized = materialize(_documents(spark, data_dir).select(row, "doc_id", "source", size))
+    allotted = allot_copies(sized, MIXTURE, F.col("size")).select("document.row", "*")
+    taken = emit_copies(allotted).groupBy("row").agg(F.sum("size").alias("taken"))
+    reported = allotted.join(taken, "row", "left").fillna(0, "taken")
+    return reported.select("document.doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
