@@ -1,8 +1,10 @@
 """Benchmark leaks against the plain edit-distance table. The edited passages are corrupted on purpose."""
 
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +73,17 @@ def test_odd_documents_and_items(spark):
     assert_extras_unchanged(drop_contaminated(table, items))
 
 
+def test_a_benchmark_of_several_blocks_stores_hits_and_no_documents(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    quoting = [(None, " ".join(ITEMS)), (8, ITEMS[0]), (9, ITEMS[1]), (9, ITEMS[1])]
+    table, items = documents(spark, [*odd_rows(), *quoting]), benchmark(spark, enumerate(ITEMS))
+    found = find_contamination(table, items, Contamination(block_bytes=3000)).selectExpr("doc_id", "size(leaks)")
+    assert rows(found) == bag(*((doc_id, 0) for doc_id, _ in odd_rows()), (None, len(ITEMS)), (8, 1), (9, 1), (9, 1))
+    stored = {name for file in set(shared.rglob("*.parquet")) - before for name in pq.read_schema(file).names}
+    assert stored == {"key", "leak", "known"}
+
+
 def test_a_long_line_of_an_item_counts_on_its_own(spark):
     item = f"{ITEMS[1]}\nShort line.\n{ITEMS[2]}"
     table = documents(spark, [(1, item), (2, f"{prose(30, 2)} {ITEMS[2]}"), (3, f"{prose(30, 3)} Short line.")])

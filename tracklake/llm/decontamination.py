@@ -2,7 +2,8 @@
 
 Both sides are case-folded and stripped of ASCII white space and punctuation, and edits are counted in the UTF-8
 bytes that remain. The benchmark is cut into blocks of bounded size. Each block becomes an ``EditIndex`` that
-every task gets, so documents are searched where they lie and are never shuffled.
+every task gets, so documents are searched where they lie. Each block reads the corpus once and never writes it:
+all but the last store just their hits, which are joined to the documents at the end.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ import logging
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import ASCII_SEPARATORS, Columns, describe_texts, utf8
+from tracklake.llm.corpus import row_key
 from tracklake.llm.edit_search import OPENING_BYTES, EditIndex
-from tracklake.sources.scratch import ScratchTable
+from tracklake.sources.scratch import ScratchTable, materialize
 
 _TRIALS = 1000
 _MAX_WALKS = 16
@@ -72,20 +74,20 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Contamin
 
 def _with_leaks(documents: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
     leaks = f"array<struct<item_id: {benchmark.schema['item_id'].dataType.simpleString()}, edits: int>>"
-    rows = documents.select(F.struct("*").alias("document"), F.array().cast(leaks).alias("leaks"))
-    stored = None
+    found, earlier = F.array().cast(leaks), []
     for number, block in enumerate(_blocks(benchmark, rule)):
         if number:
-            # Storing what is known so far keeps one index at a time in a task's memory.
-            previous, stored = stored, ScratchTable(rows)
-            rows = stored.frame
-            if previous:
-                previous.discard()
+            # Finishing the previous block first keeps one index at a time in a task's memory.
+            hits = documents.select(row_key(), found.alias("found")).select("key", F.explode("found").alias("leak"))
+            earlier.append(materialize(hits))
         search = partial(_search, build_index(list(block), rule), list(block.values()))
         found = describe_texts(search, f"leaks {leaks}", _CHUNK_BYTES)["leaks"]
-        searched = rows.select("*", "document.text").withColumn("found", found)
-        rows = searched.select("document", F.sort_array(F.array_union("leaks", "found")).alias("leaks"))
-    return rows
+    rows = documents.select(row_key(), F.struct("*").alias("document"), found.alias("leaks"))
+    if earlier:
+        known = reduce(DataFrame.union, earlier).groupBy("key").agg(F.collect_set("leak").alias("known"))
+        rows = rows.join(materialize(known), "key", "left")
+        rows = rows.withColumn("leaks", F.array_union("leaks", F.coalesce("known", "leaks")))
+    return rows.select("document", F.sort_array("leaks").alias("leaks"))
 
 
 def _blocks(benchmark: DataFrame, rule: Contamination) -> Iterator[dict[bytes, list]]:
