@@ -21,7 +21,11 @@ PLAIN_PATTERNS = [
 
 
 def found(text):
-    return [(kind, text[start:end]) for kind, start, end, _ in find_secrets(text)]
+    return [(secret.kind, text[secret.value_start : secret.end]) for secret in find_secrets(text)]
+
+
+def test_a_pattern_spans_its_whole_match_and_marks_the_value():
+    assert find_secrets("é my Token = 'Qw8-zz.one'") == [("assign", 5, 24, 14, 1.0)]
 
 
 @pytest.mark.parametrize(
@@ -93,7 +97,7 @@ def test_the_report_counts_code_points_and_keeps_every_pattern_match(spark, medi
     assert len(report) == len(texts)
     for row in report:
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, shortest) in enumerate(PLAIN_PATTERNS)
             for match in re.finditer(pattern, texts[row.doc_id] or "")
             if len(match[group]) >= shortest

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -58,15 +59,26 @@ _INTERPOLATION = re.compile(r"\$?\{([\w.]++)\}|\$(\w++)")
 _WORDS_OR_CODE = re.compile(r"[^\W\d]++(?:\.[^\W\d]++)*+[.!?]?|[\w,.]++(?: [\w,.!?]++){4,}+")
 
 
+class Secret(NamedTuple):
+    """One finding; ``scan_secrets`` describes the fields."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+    score: float
+
+
 def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``secrets``, by start and then in the order of ``KINDS``.
 
-    A secret has a ``kind``, a ``start`` and exclusive ``end`` in code points, and a ``score``; the span is the
-    value without its name or quotes. The fixed patterns score 1. A ``literal`` is assigned to a sensitive name
-    directly and a ``propagated`` one through other names; these are listed from ``min_score`` on, unless a
-    pattern found as much of it. A null or empty text has no secrets. Null and repeated ids are passed on.
+    A secret has a ``kind``, a ``start`` and exclusive ``end`` in code points, a ``value_start`` and a ``score``.
+    The span of a fixed pattern is its whole match, which may open with a name, and scores 1; what must be hidden
+    runs from ``value_start`` to ``end``. A ``literal`` is assigned to a sensitive name directly and a ``propagated``
+    one through other names. These span the value without its quotes and are listed from ``min_score`` on, unless
+    a pattern found as much of it. A null or empty text has no secrets. Null and repeated ids are passed on.
     """
-    fields = "secrets array<struct<kind: string, start: int, end: int, score: double>>"
+    fields = "secrets array<struct<kind: string, start: int, end: int, value_start: int, score: double>>"
     return documents.select("doc_id", describe_texts(partial(_scan, min_score), fields)["secrets"].alias("secrets"))
 
 
@@ -76,13 +88,13 @@ def _scan(min_score: float, texts: list[bytes]) -> Columns:
     return {"secrets": [find_secrets(text, min_score) if text else [] for text in decoded]}
 
 
-def find_secrets(text: str, min_score: float = 0.5) -> list[tuple[str, int, int, float]]:
-    """The kind, start, end and score of each secret in one text."""
+def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:
+    """The secrets of one text."""
     found = []
     for kind, (pattern, shortest) in PATTERNS.items():
-        spans = (match.span(pattern.groups) for match in pattern.finditer(text))
-        found += [(kind, start, end, 1.0) for start, end in spans if end - start >= shortest]
-    reach = dict(sorted((start, end) for _, start, end, _ in found))
+        matches = (match for match in pattern.finditer(text) if len(match[pattern.groups]) >= shortest)
+        found += [Secret(kind, *match.span(), match.start(pattern.groups), 1.0) for match in matches]
+    reach = dict(sorted((secret.value_start, secret.end) for secret in found))
     # A name refers only to earlier assignments, so one pass from the end carries each weight to all its sources.
     for assignment in reversed(list(_assignments(text))):
         weight = max(assignment.own_weight, assignment.reached_weight)
@@ -93,8 +105,8 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[tuple[str, int, int,
             score = weight * _plausibility(text[start:end])
             if score >= min_score and end > reach.get(start, 0):
                 reach[start] = end
-                found.append((kind, start, end, score))
-    return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0]), secret[2]))
+                found.append(Secret(kind, start, end, start, score))
+    return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
 @dataclass(eq=False)
