@@ -1,6 +1,7 @@
 """Rules, features and held-out accuracy of the URL filter. Every address here is made up."""
 
 import random
+import re
 from math import log2
 
 import pytest
@@ -8,7 +9,15 @@ import pytest
 from tests.helpers import bag, frame, rows
 from tests.llm.corpora import prose, stored_rows, with_clashes
 from tracklake.llm.queries import URL_RULES, url_verdicts
-from tracklake.llm.url_filter import filter_urls, lexical_features, match_rules, train_url_model, url_parts
+from tracklake.llm.url_filter import (
+    UNWANTED_WORDS,
+    filter_urls,
+    lexical_features,
+    match_rules,
+    train_url_model,
+    url_parts,
+    weak_labels,
+)
 
 LABELLED = "url string, blocked boolean"
 CASES = {
@@ -60,6 +69,11 @@ def test_lexical_features(spark):
     assert features.host_entropy == pytest.approx(log2(4))
 
 
+def test_weak_labels_go_by_whole_words_of_the_host(spark):
+    expected = {"http://My-CASINO7.test/": True, "http://essex-roads.test/poker": False, "casino": None, None: None}
+    assert rows(weak_labels(pages(spark, expected))) == bag(*expected.items())
+
+
 def test_held_out_urls_are_judged_right(spark, model):
     scored = model.with_scores(frame(spark, LABELLED, list(labelled_urls(500, 2))))
     assert scored.where("blocked = (score > 0.5)").count() >= 490
@@ -82,3 +96,7 @@ def test_the_report_judges_every_page(spark, medium_dir):
     report = url_verdicts(spark, medium_dir).collect()
     assert sorted(row.page_id for row in report) == sorted(row["page_id"] for row in stored_rows(medium_dir, "pages"))
     assert {row.verdict for row in report} == {"allow", "block"}
+    unruled = [row for row in report if row.rule is None]
+    unwanted = {row.page_id for row in unruled if set(re.findall("[a-z]+", row.host)) & set(UNWANTED_WORDS)}
+    assert {row.page_id for row in unruled if row.verdict == "block"} == unwanted
+    assert 0 < len(unwanted) < 0.2 * len(unruled)

@@ -16,7 +16,7 @@ from tracklake.llm.near_dedup import near_duplicate_groups
 from tracklake.llm.repetition import assess_quality
 from tracklake.llm.secret_scan import PATTERNS, scan_secrets
 from tracklake.llm.substring_dedup import remove_repeated_substrings
-from tracklake.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, match_rules, train_url_model
+from tracklake.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, train_url_model, weak_labels
 from tracklake.sources.scratch import materialize
 
 MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_repeats=2)
@@ -121,10 +121,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page allowed or blocked: by the rules, or else by trees that learn from the URLs that the rules decide."""
+    """Each page allowed or blocked: by the rules, or else by trees that learn what unwanted hosts look like.
+
+    The rules choose sites and languages and say nothing of other pages, so the trees do not learn from them.
+    """
     pages = read_corpus_table(spark, data_dir, "pages")
-    labelled = match_rules(pages, URL_RULES).select("url", (F.col("verdict") == BLOCK).alias("blocked"))
-    judged = filter_urls(pages, URL_RULES, train_url_model(labelled))
+    judged = filter_urls(pages, URL_RULES, train_url_model(weak_labels(pages)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 

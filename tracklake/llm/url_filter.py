@@ -20,6 +20,15 @@ from tracklake.sources.scratch import ScratchTable, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark the hosts of unwanted sites: adult content, gambling, drug spam, advertising and abuse.
+UNWANTED_WORDS = (
+    *("adult", "escort", "hentai", "nsfw", "porn", "sex", "xxx"),
+    *("bet", "bets", "betting", "casino", "gambling", "jackpot", "poker", "slots"),
+    *("cialis", "pills", "steroids", "viagra"),
+    *("ads", "adserver", "popunder", "tracker"),
+    *("keygen", "malware", "phishing", "scam", "spam", "warez"),
+)
+
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _SUFFIXES = {"domain": ("host", r"\.([^.:]++)(?::\d*+)?\z"), "extension": ("path", r"\.(\w{1,5})\z")}
 
@@ -59,6 +68,15 @@ class UrlModel:
         return scored.select(row.alias("row")).select("row.*")
 
 
+def weak_labels(urls: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Each ``url`` with a label to learn from where nobody has judged any: ``blocked`` if its host has a word listed.
+
+    Words are whole runs of the letters a-z. A URL that is null or has no host gets a null label.
+    """
+    listed = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
+    return urls.select("url", *url_parts()).select("url", F.when(F.col("host") != "", listed).alias("blocked"))
+
+
 def train_url_model(
     labelled: DataFrame, max_examples: int = 100_000, trees: int = 15, depth: int = 4, seed: int = 0
 ) -> UrlModel:
