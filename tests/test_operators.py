@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, rows
 from tracklake.operators import cleaning, communities, graphs, joins, picking, sets
-from tracklake.operators.neighbours import nearest_neighbours
+from tracklake.operators.neighbours import curves_for, nearest_neighbours
 from tracklake.operators.ordering import SortedSlices, id_batches
 
 
@@ -198,6 +198,15 @@ def test_nearest_neighbours_are_mostly_the_true_ones(spark):
     assert hits >= 0.9 * 5 * len(vectors)
 
 
+def test_long_vectors_get_enough_curves(spark):
+    chance = np.random.default_rng(3)
+    vectors = np.repeat(chance.normal(size=(500, 32)), 6, axis=0) + chance.normal(size=(3000, 32)) / 2
+    found = neighbours_of(spark, vectors, stretch=128, curves=curves_for(32))
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors]
+    hits = sum(distance <= fifth[point] + 1e-12 for point in found for _, distance in found[point])
+    assert hits >= 0.97 * 5 * len(vectors)
+
+
 @pytest.mark.parametrize("points", [0, 1, 3, 6])
 def test_few_points_get_all_the_others(spark, points):
     found = neighbours_of(spark, np.random.default_rng(2).normal(size=(points, 2)))

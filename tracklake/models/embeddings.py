@@ -7,14 +7,12 @@ so no machine holds the vocabulary, as it would with word2vec.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.layers.playlists import current_pages, playlist_credits, usable_pages
 from tracklake.operators.joins import lookup_join
-from tracklake.operators.neighbours import nearest_neighbours
+from tracklake.operators.neighbours import curves_for, nearest_neighbours
 from tracklake.sources.scratch import ScratchTable, materialize
 
 # The part of its own vector that an artist keeps in a pass; its neighbours' parts add up to one.
@@ -49,8 +47,8 @@ def related_artists(embeddings: DataFrame, k: int = 5) -> DataFrame:
     """For each artist, ``k`` others whose embeddings are about the closest, with their cosine ``similarity``."""
     vectors = embeddings.selectExpr("artist_id AS id", "embedding AS vector")
     points = ScratchTable(vectors, dimensions=F.max(F.size("vector")))
-    spread = 1 / math.sqrt(points.aggregates["dimensions"] or 1)
-    return nearest_neighbours(points.frame, points.rows, k, spread).selectExpr(
+    dimensions = points.aggregates["dimensions"] or 1
+    return nearest_neighbours(points.frame, points.rows, k, dimensions**-0.5, curves_for(dimensions)).selectExpr(
         "id AS artist_id", "rank AS related_rank", "neighbour AS related_id", "1 - pow(distance, 2) / 2 AS similarity"
     )
 

@@ -23,13 +23,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A curve runs through nine axes of seven bits each, which fills a signed 64-bit position.
 _AXES, _BITS = 9, 7
+_CURVES = 6
 _MIN_STRETCHES_PER_TASK = 8
 # Distances are worked out for this many points at a time, which keeps them in the processor's cache.
 _POINTS_AT_ONCE = 64
 
 
+def curves_for(dimensions: int) -> int:
+    """How many curves to search. One sees only nine axes, so each nine dimensions need their own few."""
+    return _CURVES * math.ceil(dimensions / _AXES)
+
+
 def nearest_neighbours(
-    points: DataFrame, count: int, k: int, spread: float = 1.0, curves: int = 6, stretch: int = 2048
+    points: DataFrame, count: int, k: int, spread: float = 1.0, curves: int = _CURVES, stretch: int = 2048
 ) -> DataFrame:
     """``id``, ``rank`` from 1, ``neighbour`` and their true Euclidean ``distance``, ``k`` rows per point.
 
