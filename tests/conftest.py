@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -22,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -50,6 +54,33 @@ def as_if_large(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def losing_workers(spark, configure, as_if_large):
+    """Lose all shuffle files once in every job, after its first tasks began, so that the rest read recomputed ones."""
+    configure({"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 5)})
+    context, status, finished = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Event()
+    scheduler, host = context.dagScheduler(), context.env().blockManager().blockManagerId().host()
+    disturbed = set()
+
+    def jobs_under_way():
+        while not finished.wait(0.02):
+            for stage in map(status.getStageInfo, set(status.getActiveStageIds()) - disturbed):
+                if stage and stage.currentAttemptId == 0 and stage.numActiveTasks + stage.numCompletedTasks:
+                    disturbed.add(stage.stageId)
+                    yield scheduler.numTotalJobs()
+
+    def lose_one_per_job():
+        for _ in groupby(jobs_under_way()):
+            scheduler.workerRemoved("worker", host, "lost on purpose")
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_one_per_job)
+        yield
+        finished.set()
+        losses.result()
+    assert any(stage.currentAttemptId for stage in map(status.getStageInfo, disturbed) if stage), "nothing was retried"
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def any_ansi_mode(request, configure):
     configure({"spark.sql.ansi.enabled": request.param})

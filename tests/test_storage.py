@@ -3,6 +3,7 @@
 import json
 import os
 import shutil
+import time
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -176,6 +177,24 @@ def test_scratch_tables_live_in_the_shared_folder_until_discarded(spark):
     assert not folder.exists()
 
 
+def test_a_scratch_table_counts_each_row_once_when_workers_are_lost(spark, losing_workers):
+    slow = F.udf(lambda number: time.sleep(0.01) or number, "bigint")
+    table = scratch.ScratchTable(spark.range(400).repartition("id").select(slow("id").alias("id")), total=F.sum("id"))
+    assert (table.rows, table.aggregates["total"]) == (400, sum(range(400)))
+    assert rows(table.frame) == bag(*((number,) for number in range(400)))
+
+
+def test_a_step_leaves_only_its_result_and_a_failed_one_nothing(spark):
+    earlier, application = scratch.materialize(spark.range(3)), Path(scratch.new_folder(spark, "unused")).parent
+    before = set(application.iterdir())
+    with pytest.raises(AnalysisException, match="missing"):
+        scratch.store_step(lambda: scratch.materialize(earlier).select("missing"))
+    assert set(application.iterdir()) == before
+    stored = scratch.store_step(lambda: scratch.materialize(scratch.materialize(earlier).where("id > 0")))
+    assert len(set(application.iterdir()) - before) == 1
+    assert (rows(stored.frame), earlier.count()) == (bag((1,), (2,)), 3)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from tracklake.session import setting
 from tracklake.sources.folders import hadoop_path
 
+_folders_of_step: ContextVar[list[ScratchFolder]] = ContextVar("folders_of_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -34,9 +38,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tracklake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A new, empty folder for intermediate files. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.path = new_folder(spark, label)
+        self._file_system, self._made = hadoop_path(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+        _folders_of_step.get([]).append(self)
+
+    def discard(self) -> None:
+        """Delete the folder now. Doing so twice is harmless."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
+
+
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage. ``compression`` replaces the session's Parquet codec."""
-    return _store(frame, new_folder(frame.sparkSession, "table"), compression)
+    return _store(frame, ScratchFolder(frame.sparkSession, "table"), compression)
 
 
 class ScratchTable:
@@ -45,7 +65,7 @@ class ScratchTable:
     def __init__(self, frame: DataFrame, **aggregates: Column) -> None:
         observation = Observation()
         named = [column.alias(name) for name, column in aggregates.items()]
-        self._folder = new_folder(frame.sparkSession, "table")
+        self._folder = ScratchFolder(frame.sparkSession, "table")
         self.frame = _store(frame.observe(observation, F.count("*").alias("rows"), *named), self._folder)
         self.aggregates: dict[str, Any] = observation.get
         self.rows: int = self.aggregates["rows"]
@@ -58,17 +78,30 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Delete the files that this object wrote, once nothing will read ``frame`` again."""
-        file_system, folder = hadoop_path(self.frame.sparkSession, self._folder)
-        file_system.delete(folder, True)
-        file_system.cancelDeleteOnExit(folder)
+        self._folder.discard()
+
+
+def store_step(step: Callable[[], DataFrame]) -> ScratchTable:
+    """Store the result of one step of a longer job, and delete the intermediate tables that the step made.
+
+    They go even if the step fails, so a job needs the scratch space of its largest step and not that of all.
+    """
+    made: list[ScratchFolder] = []
+    outer = _folders_of_step.set(made)
+    try:
+        try:
+            result = step()
+        finally:
+            _folders_of_step.reset(outer)
+        return ScratchTable(result)
+    finally:
+        for folder in made:
+            folder.discard()
 
 
-def _store(frame: DataFrame, fresh_folder: str, compression: str | None = None) -> DataFrame:
-    """Write to a folder that must not exist yet and read it back. It is removed when the application ends."""
-    spark = frame.sparkSession
+def _store(frame: DataFrame, folder: ScratchFolder, compression: str | None = None) -> DataFrame:
+    spark, path = frame.sparkSession, f"{folder.path}/rows"
     # A stored table never needs its shuffles again, so they go at once and not at some later garbage collection.
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        frame.write.parquet(fresh_folder, mode="errorifexists", compression=compression)
-    file_system, written = hadoop_path(spark, fresh_folder)
-    file_system.deleteOnExit(written)
-    return spark.read.schema(frame.schema).parquet(fresh_folder)
+        frame.write.parquet(path, mode="errorifexists", compression=compression)
+    return spark.read.schema(frame.schema).parquet(path)
