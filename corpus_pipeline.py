@@ -1,11 +1,14 @@
 """From raw documents to a training mix: filter, remove boilerplate, near copies and benchmark leaks, then mix.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
-return the columns of ``documents``; the last adds the number of each ``copy``.
+return the columns of ``documents``; the last adds the number of each ``copy``. Texts of any length are read whole,
+further columns are passed on whatever their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,31 +20,40 @@ from tracklake.llm.mixing import mix_sources
 from tracklake.llm.near_dedup import drop_near_duplicates
 from tracklake.llm.queries import MIXTURE
 from tracklake.llm.repetition import keep_quality_documents
-from tracklake.sources.scratch import ScratchTable
+from tracklake.sources.scratch import store_step
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves."""
+    """Drop the documents that are too short or repeat themselves. A null or empty text is too short."""
     return keep_quality_documents(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that many documents share, and drop the documents that had no others."""
+    """Cut out the lines that many documents share, and drop the documents that had no others.
+
+    Null and empty texts stay as they are. ``n_chars`` is counted anew, and is null for a null text.
+    """
     return rewritten_documents(dedupe_lines(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies; a null id counts as the largest.
+
+    Texts without words are nobody's copies. Of rows equal in id and text, one stays.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay, as do all if there are no items."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents until each source has its share."""
+    """Repeat and thin the documents until each source has its share.
+
+    Null is a source like any other, repeated rows each count, and a source without words gives nothing.
+    """
     return mix_sources(docs, MIXTURE)
 
 
@@ -55,10 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read by the next."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read by the next.
+
+    Once a stage's result is stored, its intermediate tables and the result before it are deleted.
+    """
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        stored = ScratchTable(stage(spark, docs, sf_dir))
+        stored = store_step(partial(stage, spark, docs, sf_dir))
         if previous:
             previous.discard()
         docs, previous = stored.frame, stored
