@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.helpers import assert_same_table, bag, rows
+from tests.helpers import assert_same_table, bag, frame, rows
 from tests.llm.corpora import ascii_lower, assert_extras_unchanged, documents, duck_documents, odd_rows, prose
 from tracklake.llm.duckdb_sql import BOILERPLATE_LINES_SQL
 from tracklake.llm.line_dedup import dedupe_lines, dedupe_new_lines, rewritten_documents
@@ -62,6 +62,22 @@ def test_batches_go_on_from_stored_runs_through_compaction_and_a_replay(spark, t
         dedupe_new_lines(documents(spark, []), 6, runs)
 
 
+def test_a_batch_gets_only_its_own_frequent_lines_and_the_runs_are_not_shuffled(spark, tmp_path):
+    runs = LineRuns(spark, str(tmp_path), buckets=3)
+    lines = spark.range(500).selectExpr("binary(string(id % 100)) AS hash", "id AS doc_id")
+    runs.add(lines, 5)
+    own = runs.frequent_lines(5, among=lines.where("doc_id IN (7, 107)"))
+    plan = own._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+    assert rows(own) == bag((b"7", 407))
+
+
+def test_ids_may_be_text(spark):
+    records = [(f"page-{doc_id}", text) for doc_id, text in corpus()]
+    deduped = dedupe_lines(frame(spark, "doc_id string, text string", records), batches=2)
+    assert rows(deduped, *COLUMNS) == bag(*brute_force(records, records))
+
+
 def test_rewriting_drops_only_the_documents_that_were_emptied(spark, as_if_large):
     shared = prose(10, "shared")
     records = [(1, None), (2, ""), (3, f"own\n{shared}"), *((doc_id, f"{shared}\n") for doc_id in range(4, 3000))]

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from tracklake.llm.arrays import Columns, describe_texts, utf8
 from tracklake.llm.corpus import keyed_rows, row_key
 from tracklake.llm.line_runs import LineRuns
-from tracklake.sources.folders import hadoop_path
-from tracklake.sources.scratch import materialize, new_folder
+from tracklake.sources.scratch import ScratchFolder, materialize
 
 
 @dataclass(frozen=True)
@@ -39,27 +38,28 @@ def dedupe_lines(documents: DataFrame, rule: Boilerplate = Boilerplate(), batche
     A null or empty text is one empty line. Rows that share an id count as one document, and so do all rows
     without an id, which rank below every other.
     """
-    spark = documents.sparkSession
-    folder = new_folder(spark, "line-runs")
-    runs, lines = LineRuns(spark, folder), _hashed_lines(documents, rule)
+    if batches < 1:
+        raise ValueError("The corpus goes into the runs in at least one batch.")
+    spark, id_type = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
+    runs = LineRuns(spark, ScratchFolder(spark, "line-runs").path, id_type=id_type)
+    lines = _hashed_lines(documents, rule)
     for batch in range(batches):
         runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch), rule.min_documents)
-    file_system, own_folder = hadoop_path(spark, folder)
-    file_system.deleteOnExit(own_folder)
     return _without_frequent(documents, lines, runs.frequent_lines(rule.min_documents))
 
 
 def dedupe_new_lines(batch: DataFrame, number: int, runs: LineRuns, rule: Boilerplate = Boilerplate()) -> DataFrame:
     """Add a batch of new documents to lasting runs, and judge it like ``dedupe_lines`` by all batches so far.
 
-    Batches are numbered from 0. One that was added before is only judged, so a job can be run again.
+    Batches are numbered from 0. One that was added before is only judged, so a job can be run again. The runs
+    are read where they lie; all that is shuffled or staged is the batch's own lines.
     """
     if number > runs.batches():
         raise ValueError(f"Batch {runs.batches()} must be added before batch {number}.")
     lines = _hashed_lines(batch, rule)
     if number == runs.batches():
         runs.add(lines, rule.min_documents)
-    return _without_frequent(batch, lines, runs.frequent_lines(rule.min_documents))
+    return _without_frequent(batch, lines, runs.frequent_lines(rule.min_documents, among=lines))
 
 
 def rewritten_documents(deduped: DataFrame) -> DataFrame:

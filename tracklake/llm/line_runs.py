@@ -62,9 +62,16 @@ class LineRuns:
         """How many batches have been added."""
         return max((run.end for run in self._all_runs()), default=0)
 
-    def frequent_lines(self, min_documents: int) -> DataFrame:
-        """``hash`` and ``owner`` of the lines seen in at least so many documents. Needs one batch or more."""
-        return self._merged(self.live_runs()).where(F.col("documents") >= min_documents).drop("documents")
+    def frequent_lines(self, min_documents: int, among: DataFrame | None = None) -> DataFrame:
+        """``hash`` and ``owner`` of the lines seen in at least so many documents. Needs one batch or more.
+
+        ``among`` narrows them to its values of ``hash``, which are merged with the runs.
+        """
+        frequent = self._merged(self.live_runs()).where(F.col("documents") >= min_documents).drop("documents")
+        if among is None:
+            return frequent
+        wanted = among.select("hash").distinct().repartition(self._buckets, "hash")
+        return frequent.join(wanted.hint("merge"), "hash", "left_semi")
 
     def add(self, lines: DataFrame, min_documents: int) -> None:
         """Add a batch of ``hash`` and ``doc_id``, none of whose documents came in an earlier batch.
