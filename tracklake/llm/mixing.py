@@ -58,13 +58,15 @@ def allot_copies(documents: DataFrame, mixture: Mixture, size: Column | None = N
 
     ``size`` counts a document's tokens, by default its words; null is 0. Null is a source like any other, and
     a source of size 0 gets no copies. Repeated rows each count. The draw is a hash of ``doc_id`` and the seeds,
-    so reruns and retried tasks agree, and a source's rows with the same id or none share one draw.
+    so reruns and retried tasks agree and a source's rows with the same id share one draw. Rows without an id
+    are told apart by their size.
     """
+    size = F.coalesce(word_count("text") if size is None else size.cast("bigint"), F.lit(0))
     sized = documents.select(
         F.struct("*").alias("document"),
         F.col("source").cast("string"),
-        F.coalesce(word_count("text") if size is None else size.cast("bigint"), F.lit(0)).alias("size"),
-        F.xxhash64(F.lit(mixture.seed), "doc_id").alias("ticket"),
+        size.alias("size"),
+        F.xxhash64(F.lit(mixture.seed), "doc_id", F.when(F.isnull("doc_id"), size)).alias("ticket"),
     )
     with ScratchTable(sized.drop("document")) as sizes:
         sources = sizes.frame.groupBy(F.col("source").alias("name")).agg(F.sum("size").alias("source_size"))
