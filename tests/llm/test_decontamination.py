@@ -84,6 +84,14 @@ def test_a_benchmark_of_several_blocks_stores_hits_and_no_documents(spark):
     assert stored == {"key", "leak", "known"}
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 3000])
+def test_texts_that_share_an_id_are_one_leak_with_the_fewest_edits(spark, block_bytes):
+    quoted = " ".join([ITEMS[0], *(f"{item[:30]}q{item[30:]}" for item in ITEMS[1:])])
+    items = benchmark(spark, [(None, item) for item in ITEMS])
+    found = find_contamination(documents(spark, [(1, quoted)]), items, Contamination(block_bytes=block_bytes))
+    assert rows(found.selectExpr("inline(leaks)")) == bag((None, 0))
+
+
 def test_a_long_line_of_an_item_counts_on_its_own(spark):
     item = f"{ITEMS[1]}\nShort line.\n{ITEMS[2]}"
     table = documents(spark, [(1, item), (2, f"{prose(30, 2)} {ITEMS[2]}"), (3, f"{prose(30, 3)} Short line.")])

@@ -86,7 +86,10 @@ def _with_leaks(documents: DataFrame, benchmark: DataFrame, rule: Contamination)
     if earlier:
         known = reduce(DataFrame.union, earlier).groupBy("key").agg(F.collect_set("leak").alias("known"))
         rows = rows.join(materialize(known), "key", "left")
-        rows = rows.withColumn("leaks", F.array_union("leaks", F.coalesce("known", "leaks")))
+        rows = rows.withColumn("leaks", F.sort_array(F.array_union("leaks", F.coalesce("known", "leaks"))))
+        # Texts that share an id may lie in different blocks, and the closest of them sorts first.
+        closest = "filter(leaks, (leak, at) -> at = 0 OR NOT leak.item_id <=> get(leaks, at - 1).item_id)"
+        rows = rows.withColumn("leaks", F.expr(closest))
     return rows.select("document", F.sort_array("leaks").alias("leaks"))
 
 
