@@ -47,6 +47,11 @@ def test_no_link_is_lost_whatever_the_block_size(spark, similarity, block):
     assert rows(groups) == brute_force(texts, similarity)
 
 
+def test_lost_workers_change_no_group(spark, losing_workers):
+    texts = drifting_copies(100, 4)
+    assert rows(near_duplicate_groups(documents(spark, enumerate(texts)))) == brute_force(texts, Similarity())
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_below_are_not(spark):
     texts = []
     for pair in range(150):

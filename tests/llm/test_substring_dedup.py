@@ -50,6 +50,11 @@ def test_every_byte_is_judged_as_by_brute_force_across_tiny_batches(spark, confi
     assert deduped(spark, records, size, spacing) == Counter(brute_force(records, size))
 
 
+def test_lost_workers_change_no_byte(spark, losing_workers):
+    records = patchwork(200)
+    assert deduped(spark, records) == Counter(brute_force(records, 200))
+
+
 def test_a_passage_in_most_documents_goes_and_one_byte_less_stays(spark, as_if_large):
     hot, short = (prose(60, seed).replace("é", "e")[:size] for seed, size in (("hot", 200), ("short", 199)))
     records = [(n, f"{prose(9, n)}{hot}{prose(9, -n)}") for n in range(1500)] + [(-1, f"<{short}>"), (-2, f"[{short}]")]
