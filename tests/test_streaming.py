@@ -152,8 +152,8 @@ def test_a_batch_is_checked_against_its_own_days_only(spark, tmp_path):
 
 def test_a_date_that_is_exported_again_is_in_the_archive_once(spark, tmp_path):
     exports, day = str(tmp_path / "exports"), date(2025, 6, 30)
-    for name in ("First", "Second"):
-        exported = [("p", day, "pop", "a", name, 5)] * 2
+    for name, popularity, copies in (("First", 5, 2), ("Second", 5, 2), ("Gone", 5, 0), ("name", None, 1)):
+        exported = [("p", day, "pop", "a", name, popularity)] * copies
         write_export(frame(spark, "playlist_snapshots", exported), exports, day)
         archive = ingest.snapshot_archive(stream_exports(spark, exports), str(tmp_path / "archive")).run()
         assert rows(archive) == bag(*exported)

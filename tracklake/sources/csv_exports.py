@@ -56,10 +56,16 @@ def stream_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000
     """The rows of export files as they appear, with ``snapshot_date`` taken from each file's path.
 
     ``attempt`` is the id that Spark puts into the names of all files of one write, and is empty for other
-    names. ``exported_at`` is the time of the file.
+    names. ``exported_at`` is the time of the file. Each file's header comes as a row too, marked ``is_header``,
+    so that an export without rows is noticed.
     """
-    reader = spark.readStream.schema(_SCHEMA).options(**_READ_OPTIONS, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.schema(_SCHEMA.replace("bigint", "string")).options(**_READ_OPTIONS)
+    files = reader.options(header="false", maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch).csv(folder)
+    popularity = F.expr(
+        """CASE WHEN popularity <> 'popularity'
+                THEN coalesce(try_cast(popularity AS bigint), raise_error('Not a popularity: ' || popularity)) END"""
+    )
+    typed = files.withColumns({"is_header": F.expr("popularity <=> 'popularity'"), "popularity": popularity})
     attempt = F.regexp_extract("_metadata.file_name", r"^part-\d+-([0-9a-f-]{36})", 1).alias("attempt")
     exported_at = F.col("_metadata.file_modification_time").alias("exported_at")
-    files = reader.option("maxFilesPerTrigger", files_per_batch).csv(folder)
-    return files.select("snapshot_date", *EXPORT_COLUMNS, attempt, exported_at)
+    return typed.select("snapshot_date", *EXPORT_COLUMNS, attempt, exported_at, "is_header")

@@ -68,14 +68,14 @@ def snapshot_archive(exports: DataFrame, folder: str) -> StreamJob:
     """Append the rows of each export file, from ``csv_exports.stream_exports``, to one typed history table.
 
     A date that is exported again has new files. Each row keeps its attempt, and the history shows the latest
-    attempt that has rows.
+    attempt, even if that has no rows.
     """
     stored = StreamJob.appending(exports, folder)
 
     def read() -> DataFrame:
         rows = stored.read()
         latest = last_per_key(rows, ["snapshot_date"], ["exported_at", "attempt"], ["attempt"])
-        history = lookup_join(rows, latest, ["snapshot_date", "attempt"], "left_semi")
+        history = lookup_join(rows.where("is_header IS NOT TRUE"), latest, ["snapshot_date", "attempt"], "left_semi")
         return history.select("playlist_id", "snapshot_date", "genres", "id", "name", "popularity")
 
     return StreamJob(stored.writer, read)
