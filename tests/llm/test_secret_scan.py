@@ -18,6 +18,28 @@ PLAIN_PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
+SYNTAXES = [
+    'const dbPass = "v9!Lq#27xZ";',
+    "export SIGNING_KEY=v9!Lq#27xZ",
+    '{"client_secret": "v9!Lq#27xZ"}',
+    "auth:\n  passphrase: 'v9!Lq#27xZ'",
+    "<privateKey>v9!Lq#27xZ</privateKey>",
+    "settings['pwd'] = 'v9!Lq#27xZ'",
+    'credentials: str = "v9!Lq#27xZ"',
+    "'access_key' => `v9!Lq#27xZ`",
+    "run --db-pass=v9!Lq#27xZ now",
+    "url = postgres://app:v9!Lq#27xZ@db.invalid/main",
+    '<add key="ReportingDatabasePassword" value="v9!Lq#27xZ"/>',
+    "<name>store.access.key</name>\n<value>v9!Lq#27xZ</value>",
+    "env:\n- name: DB_PASS\n  value: v9!Lq#27xZ",
+    '{"name": "DB_PASS", "value": "v9!Lq#27xZ"}',
+    'source.setPassword("v9!Lq#27xZ");',
+    'builder().with_api_key(\n    "v9!Lq#27xZ")',
+    "define('DB_PASS', 'v9!Lq#27xZ');",
+    'os.getenv("DB_PASS", "v9!Lq#27xZ")',
+    '#define WIFI_PASS "v9!Lq#27xZ"',
+    "FROM base\nENV DB_PASS v9!Lq#27xZ",
+]
 
 
 def found(text):
@@ -28,23 +50,41 @@ def test_a_pattern_spans_its_whole_match_and_marks_the_value():
     assert find_secrets("é my Token = 'Qw8-zz.one'") == [("assign", 5, 24, 14, 1.0)]
 
 
+@pytest.mark.parametrize("text", SYNTAXES)
+def test_literals_are_read_in_every_syntax(text):
+    assert found(text) == [("literal", "v9!Lq#27xZ")]
+
+
+def test_the_scan_skips_no_text_that_has_an_assignment(spark):
+    scanned = scan_secrets(documents(spark, enumerate(SYNTAXES))).selectExpr("doc_id", "inline(secrets)")
+    assert rows(scanned, "doc_id", "start") == bag(*enumerate(text.index("v9!") for text in SYNTAXES))
+
+
 @pytest.mark.parametrize(
     "text",
     [
-        'const dbPass = "v9!Lq#27xZ";',
-        "export SIGNING_KEY=v9!Lq#27xZ",
-        '{"client_secret": "v9!Lq#27xZ"}',
-        "auth:\n  passphrase: 'v9!Lq#27xZ'",
-        "<privateKey>v9!Lq#27xZ</privateKey>",
-        "settings['pwd'] = 'v9!Lq#27xZ'",
-        'credentials: str = "v9!Lq#27xZ"',
-        "'access_key' => `v9!Lq#27xZ`",
-        "run --db-pass=v9!Lq#27xZ now",
-        "url = postgres://app:v9!Lq#27xZ@db.invalid/main",
+        'db_pass = (\n    "Qw8#zz-one"\n    "Rt5!yy-two"\n)\n"unused-9#x"',
+        'dbPass = "Qw8#zz-one" +\n    "Rt5!yy-two";',
+        'dbPass = "Qw8#zz-one"\n    + "Rt5!yy-two";',
+        'db_pass = "Qw8#zz-one" \\\n    "Rt5!yy-two"\n"unused-9#x"',
     ],
 )
-def test_literals_are_read_in_every_syntax(text):
-    assert found(text) == [("literal", "v9!Lq#27xZ")]
+def test_a_concatenation_goes_on_in_the_next_line(text):
+    assert found(text) == [("literal", "Qw8#zz-one"), ("literal", "Rt5!yy-two")]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'private_key = """{}"""',
+        "const privateKey = `{}`;",
+        "private_key: |\n    {}\nport: 5432",
+        "settings.yaml: |\n  private_key: >-\n    {}\n  port: 5432",
+    ],
+)
+def test_a_literal_may_span_lines(text):
+    value = "Qw8#zz-one\n    Rt5!yy-two"
+    assert found(text.format(value)) == [("literal", value)]
 
 
 def test_constants_are_followed_through_names_sums_and_templates():
@@ -65,13 +105,24 @@ def test_constants_are_followed_through_names_sums_and_templates():
         'password_hint = "v9!Lq#27xZ"',
         'auth = "Please sign in to go on"',
         "The key: patience.",
+        'fields("password", "v9!Lq#27xZ")',
+        'check_password("v9!Lq#27xZ")',
+        "source.setPassword(typed)",
+        "- name: COLOUR\n  value: v9!Lq#27xZ",
+        "- name: DB_PASS\n  valueFrom: vault",
     ],
 )
 def test_harmless_assignments(text):
     assert found(text) == []
 
 
-@pytest.mark.parametrize("piece", ["a", "a=", 'a="', "a = b + ", "pwd:", "<a>", "-", "://a:", "a ", "a=${", "a=b+"])
+@pytest.mark.parametrize(
+    "piece",
+    [
+        *("a", "a=", 'a="', "a = b + ", "pwd:", "<a>", "-", "://a:", "a ", "a=${", "a=b+"),
+        *(" pwd: |\n", 'a="""', "a=(", "a=`", "a(", 'set("a",', "name: a ", "\nENV ", " ", "\n", "a=('' \""),
+    ],
+)
 def test_hostile_text_takes_linear_time(piece):
     start = time.process_time()
     find_secrets("=" + piece * 50_000)

@@ -10,8 +10,6 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
@@ -20,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tracklake.llm.arrays import Columns, describe_texts
+from tracklake.llm.assignments import ASSIGNMENT_MARK, WORDS_OR_CODE, Assignment, read_assignments
 
 _ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -42,21 +41,7 @@ PLACEHOLDER = re.compile(r"(?i)change_?me|example|placeholder|redacted|dummy|^yo
 _MIN_LITERAL = 6
 _STRONG_BITS = 64
 
-_WORTH_READING = "[:=]|</|AKIA|[0-9a-f]{24}"
-_NAME = r"[A-Za-z_][\w.-]*+"
-_TARGET = re.compile(
-    rf"""<(?P<tag>{_NAME})>(?P<content>[^<\n]++)</
-    | (?<![\w.-]) -*+ (?P<name>{_NAME}) ["']?\]? [ \t]*+ (?: :[ \t]*+\w++[ \t]++= | := | => | =(?!=) | :(?![:/]) )
-    | ://[^\s:/@]++:(?P<url_password>[^\s/@]++)@""",
-    re.VERBOSE,
-)
-_OPERAND = re.compile(
-    r"""[ \t]*+ (?: [bfru]? (?P<quote>["'`]) (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
-    | (?P<bare>(?:\$\{[\w.]++\}|[^\s"'`,;:=&<>(){}\[\]])++=*+) (?![(\[]) ) (?P<more>[ \t]*+(?:\+|\|\|))?""",
-    re.VERBOSE,
-)
-_INTERPOLATION = re.compile(r"\$?\{([\w.]++)\}|\$(\w++)")
-_WORDS_OR_CODE = re.compile(r"[^\W\d]++(?:\.[^\W\d]++)*+[.!?]?|[\w,.]++(?: [\w,.!?]++){4,}+")
+_WORTH_READING = ASSIGNMENT_MARK + "|AKIA|[0-9a-f]{24}"
 
 
 class Secret(NamedTuple):
@@ -94,59 +79,23 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:
     for kind, (pattern, shortest) in PATTERNS.items():
         matches = (match for match in pattern.finditer(text) if len(match[pattern.groups]) >= shortest)
         found += [Secret(kind, *match.span(), match.start(pattern.groups), 1.0) for match in matches]
-    reach = dict(sorted((secret.value_start, secret.end) for secret in found))
+    known_ends = dict(sorted((secret.value_start, secret.end) for secret in found))
+    reached: dict[Assignment, float] = {}
     # A name refers only to earlier assignments, so one pass from the end carries each weight to all its sources.
-    for assignment in reversed(list(_assignments(text))):
-        weight = max(assignment.own_weight, assignment.reached_weight)
-        kind = "literal" if weight == assignment.own_weight else "propagated"
+    for assignment in reversed(list(read_assignments(text))):
+        own_weight = _name_weight(assignment.name)
+        weight = max(own_weight, reached.get(assignment, 0.0))
+        kind = "literal" if weight == own_weight else "propagated"
         for source in assignment.sources:
-            source.reached_weight = max(source.reached_weight, weight)
+            reached[source] = max(reached.get(source, 0.0), weight)
         for start, end in assignment.literals if weight else ():
             score = weight * _plausibility(text[start:end])
-            if score >= min_score and end > reach.get(start, 0):
-                reach[start] = end
+            if score >= min_score and end > known_ends.get(start, 0):
+                known_ends[start] = end
                 found.append(Secret(kind, start, end, start, score))
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
-@dataclass(eq=False)
-class _Assignment:
-    own_weight: float
-    literals: list[tuple[int, int]] = field(default_factory=list)
-    sources: list[_Assignment] = field(default_factory=list)
-    reached_weight: float = 0.0
-
-
-def _assignments(text: str) -> Iterator[_Assignment]:
-    """Assignments of code, shell, INI, YAML, JSON and XML, and passwords in URLs, in order."""
-    constants: dict[str, _Assignment] = {}
-    for target in _TARGET.finditer(text):
-        if target["url_password"]:
-            yield _Assignment(1.0, [target.span("url_password")])
-        elif target["tag"]:
-            yield _Assignment(_name_weight(target["tag"]), [target.span("content")])
-        else:
-            assignment = _Assignment(_name_weight(target["name"]))
-            operand = _OPERAND.match(text, target.end())
-            while operand:
-                _read_operand(operand, constants, assignment)
-                operand = _OPERAND.match(text, operand.end()) if operand["more"] else None
-            constants[target["name"]] = assignment
-            yield assignment
-
-
-def _read_operand(operand: re.Match[str], constants: dict[str, _Assignment], into: _Assignment) -> None:
-    """An operand refers to constants, or else is a literal. An unquoted plain word is taken for prose or code."""
-    group = "string" if operand["quote"] else "bare"
-    value = operand[group]
-    names = [braced or plain for braced, plain in _INTERPOLATION.findall(value)]
-    sources = [constants[name] for name in (names if operand["quote"] else [value, *names]) if name in constants]
-    if sources:
-        into.sources += sources
-    elif operand["quote"] or not (_WORDS_OR_CODE.fullmatch(value) or _INTERPOLATION.fullmatch(value)):
-        into.literals.append(operand.span(group))
-
-
 def _name_weight(name: str) -> float:
     words = re.sub(r"(?<=[a-z])(?=[A-Z])|[.-]", "_", name).lower().rstrip("_0123456789")
     return next((weight for ending, weight in NAME_WEIGHTS if ending.search(words)), 0.0)
@@ -154,7 +103,7 @@ def _name_weight(name: str) -> float:
 
 def _plausibility(value: str) -> float:
     """0 for short values, placeholders and sentences; else from 0.5 to 1 by the entropy of the characters."""
-    if len(value) < _MIN_LITERAL or PLACEHOLDER.search(value) or (" " in value and _WORDS_OR_CODE.fullmatch(value)):
+    if len(value) < _MIN_LITERAL or PLACEHOLDER.search(value) or (" " in value and WORDS_OR_CODE.fullmatch(value)):
         return 0.0
     bits = -sum(count * math.log2(count / len(value)) for count in Counter(value).values())
     return 0.5 + 0.5 * min(bits / _STRONG_BITS, 1.0)
