@@ -63,6 +63,14 @@ def test_a_passage_in_most_documents_goes_and_one_byte_less_stays(spark, as_if_l
     assert (-1, 201, (), f"<{short}>".encode()) in result
 
 
+def test_a_character_that_is_partly_repeated_can_go_whole(spark):
+    shared = prose(60, "shared")
+    # The two letters before the passage end in the same byte, and the two signs after it begin with the same three.
+    table = documents(spark, [(1, f"aé{shared}😀b"), (2, f"cĩ{shared}😁"), (3, "é")])
+    result = remove_repeated_substrings(table, whole_characters=True)
+    assert rows(result, "doc_id", "kept") == bag((1, b"ab"), (2, b"c"), (3, "é".encode()))
+
+
 @pytest.mark.parametrize("records", [odd_rows(), [], [(1, "short")]], ids=["odd", "empty", "short"])
 def test_odd_tables(spark, records):
     assert deduped(spark, records) == Counter(brute_force(records, 200))

@@ -39,13 +39,16 @@ _POSITION = "row bigint, place int, stem int"
 _CHUNK_BYTES = 1 << 16
 
 
-def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 200, spacing: int | None = None) -> DataFrame:
+def remove_repeated_substrings(
+    documents: DataFrame, min_bytes: int = 200, spacing: int | None = None, whole_characters: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in
     the same document or another; so every occurrence goes. Occurrences may overlap but never cross documents,
     and are judged on the input. ``spans`` are the maximal removed runs as ``start`` and exclusive ``end``.
-    ``kept`` is binary, since a run can end inside a character.
+    ``kept`` is binary, since a run can end inside a character. With ``whole_characters`` such a character goes
+    entirely, so that ``kept`` can be cast to a string and trained on.
 
     Null, empty and short texts lose nothing. Ids play no part: a repeated row is a copy like any other.
     ``spacing`` is the greatest distance between anchors. It changes the cost only; with 1 every byte is sorted.
@@ -56,7 +59,8 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 200, spaci
     texts = corpus.select("row", "text")
     covered = _repeated_windows(texts, _repeated_stems(texts, sampling), sampling)
     per_text = covered.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    cut = F.arrow_udf(_cut_spans, "spans array<struct<start: int, end: int>>, kept binary")("text", "starts", "ends")
+    cut_spans = F.arrow_udf(_cut_spans, "spans array<struct<start: int, end: int>>, kept binary")
+    cut = cut_spans("text", "starts", "ends", F.lit(whole_characters))
     result = corpus.join(per_text, "row", "left").select("doc_id", F.length("text").alias("n_bytes"), cut.alias("cut"))
     return result.select("doc_id", F.col("n_bytes").cast("bigint"), "cut.*")
 
@@ -276,13 +280,16 @@ def _flank_hashes(batch: pa.RecordBatch, anchor: np.ndarray, shift: np.ndarray)
     return (sums[begin + widths[anchor]] - sums[begin]) * rescale[anchor]
 
 
-def _cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+def _cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array, whole_characters: pa.Array) -> pa.Array:
     """Unite each text's spans and cut them out."""
     spans, kept = [], []
-    for boxed, its_starts, its_ends in zip(texts, starts, ends, strict=True):
+    for boxed, its_starts, its_ends, widen in zip(texts, starts, ends, whole_characters.to_pylist(), strict=True):
         text, united = boxed.as_py(), []
         if its_starts.is_valid:
             begin, end = np.sort(its_starts.values.to_numpy()), np.sort(its_ends.values.to_numpy())
+            if widen:
+                borders = np.flatnonzero(np.frombuffer(text + b"\0", np.uint8) >> 6 != 0b10)
+                begin, end = borders[borders.searchsorted(begin, "right") - 1], borders[borders.searchsorted(end)]
             gaps = begin[1:] > end[:-1]
             begin, end = begin[np.append(True, gaps)].tolist(), end[np.append(gaps, True)].tolist()
             united = list(zip(begin, end, strict=True))
