@@ -81,6 +81,20 @@ def rows(result: DataFrame, *columns: str) -> Counter:
     return Counter(_tuples((result.select(*columns) if columns else result).toArrow()))
 
 
+def executed_steps(result: DataFrame) -> list:
+    """Run a query and return the operators of its final physical plan."""
+    result.collect()
+    steps = [result._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps.extend(step.children().apply(place) for place in range(step.children().size()))
+    return steps
+
+
 def bag(*expected: tuple) -> Counter:
     return Counter(expected)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, duck, frame, rows
+from tests.helpers import bag, duck, executed_steps, frame, rows
 from tracklake.analytics.duckdb_sql import ENTITIES
 from tracklake.analytics.entities import MEASURES
 from tracklake.models import exits, genres, popularity, queries, recommendations, sound
@@ -124,6 +124,15 @@ def test_every_learned_genre_can_be_suggested(spark):
     assert genres.suggest_genres(artists, tracks, audio).where("artist_id = suggested_genre").count() == 400
 
 
+def test_the_genre_model_is_not_sorted_along_with_every_artist(spark):
+    artists = frame(spark, "raw_artists", [{"id": "ax", "genres": "pop, rock"}])
+    tracks = frame(spark, "raw_tracks", [{"artist_id": artist, "track_id": "t"} for artist in ("ax", "ay")])
+    steps = executed_steps(genres.suggest_genres(artists, tracks, frame(spark, "track_audio", [{"track_id": "t"}])))
+    held = [step.schema().catalogString() for step in steps if step.nodeName() in ("Sort", "Exchange")]
+    assert held
+    assert not [schema for schema in held if "artist_id" in schema and "variances" in schema]
+
+
 def test_exit_probabilities_rank_dropped_artists_higher_and_ignore_the_future(spark, medium_dir):
     key = ["playlist_id", "snapshot_date", "artist_id"]
     result = queries.playlist_exit_model(spark, medium_dir).toPandas().set_index(key).sort_index()

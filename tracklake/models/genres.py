@@ -51,6 +51,8 @@ def suggest_genres(artists: DataFrame, tracks: DataFrame, audio: DataFrame) -> D
     by_block = learned.frame.groupBy(F.expr(f"pmod(hash(genre), {blocks}) AS block"))
     model = by_block.agg(F.collect_list(F.struct("genre", "rarity", "means", "variances")).alias("genres"))
     distance = " + ".join(f"pow(sound[{axis}] - g.means[{axis}], 2) / g.variances[{axis}]" for axis in axes)
-    best = F.expr(f"min(array_min(transform(genres, g -> struct(g.rarity + {distance} AS cost, g.genre AS g)))).g")
-    scored = lookup_join(points.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block"), model, "block", "left")
-    return scored.groupBy("artist_id", "split").agg(best.alias("suggested_genre"))
+    best = F.expr(f"array_min(transform(genres, g -> struct(g.rarity + {distance} AS cost, g.genre AS genre)))")
+    paired = lookup_join(points.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block"), model, "block", "left")
+    # The aggregation sorts its input, which must therefore no longer hold a copy of the model for every artist.
+    scored = paired.select("artist_id", "split", best.alias("best"))
+    return scored.groupBy("artist_id", "split").agg(F.expr("min(best).genre AS suggested_genre"))
