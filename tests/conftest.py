@@ -12,6 +12,7 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tracklake.session import build_session
+from tracklake.sources import scratch
 from tracklake.sources.catalog import Catalog
 
 
@@ -86,6 +87,19 @@ def any_ansi_mode(request, configure):
     configure({"spark.sql.ansi.enabled": request.param})
 
 
+@pytest.fixture
+def stored_frames(monkeypatch):
+    """The frames that are written as intermediate tables during one test, each as its schema and its plan."""
+    stored, store = [], scratch._store
+
+    def record(frame, *arguments):
+        stored.append((frame.schema, frame._jdf.queryExecution().executedPlan().toString()))
+        return store(frame, *arguments)
+
+    monkeypatch.setattr(scratch, "_store", record)
+    return stored
+
+
 @pytest.fixture
 def catalog(spark):
     return Catalog.scratch(spark)

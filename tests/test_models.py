@@ -1,5 +1,6 @@
 """Models against held-out data and against direct NumPy calculations."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -196,6 +197,18 @@ def test_recommendations_equal_the_full_sum_over_neighbourhoods(spark, medium_di
     assert rows(recommendations.recommend_artists(memberships)) == expected
 
 
+def test_recommendations_broadcast_no_rankings_however_deep_they_read(spark, stored_frames, monkeypatch):
+    random = np.random.default_rng(3)
+    carried = {(f"p{playlist}", f"a{artist}") for playlist in range(40) for artist in random.integers(0, 60, 6)}
+    memberships = frame(spark, "playlist_id string, artist_id string", sorted(carried))
+    at_once = rows(recommendations.recommend_artists(memberships))
+    monkeypatch.setattr(recommendations, "_PAGE", 2)
+    assert rows(recommendations.recommend_artists(memberships)) == at_once
+    broadcasts = [line for _, plan in stored_frames for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    # What remains is one carry per slice and one grid per hot page.
+    assert not [line for line in broadcasts if not re.search(r"(_part|address)#.*LeftOuter, BuildRight", line)]
+
+
 def test_recommendations_end_when_candidates_run_out(spark):
     memberships = frame(spark, "playlist_id string, artist_id string", [("", "a"), ("q", "b"), ("q", "c"), ("r", "c")])
     result = recommendations.recommend_artists(recommendations.hide_one_artist(memberships).where("NOT hidden"))

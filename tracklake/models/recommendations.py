@@ -9,19 +9,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import lookup_join
-from tracklake.operators.ordering import SortedSlices
+from tracklake.operators.joins import shuffled_join, tiled_join
+from tracklake.operators.ordering import SortedSlices, number_ids
 from tracklake.operators.picking import top_per_key
 from tracklake.sources.scratch import ScratchTable, materialize
 
 # A neighbourhood's ranking is joined in pages of this many artists, so a playlist reads only those it needs.
-_PAGE = 16
+_PAGE = 256
 # Shares are whole multiples of one over this, so their sums are exact in any order.
 SCORE_UNIT = 10**9
 
+_ENTRIES = "inline(arrays_zip(artists, scores)) AS (artist, score)"
+
 
 def hide_one_artist(memberships: DataFrame, min_artists: int = 5) -> DataFrame:
     """Add ``hidden``, true for one artist of every playlist with ``min_artists``, to measure a recommender on.
@@ -29,7 +31,7 @@ def hide_one_artist(memberships: DataFrame, min_artists: int = 5) -> DataFrame:
     The last character of the playlist's id chooses the artist, so the choice is the same in every run.
     """
     numbered = SortedSlices.of(memberships, ["playlist_id"], ["artist_id"]).with_row_number("place").frame
-    return lookup_join(numbered, memberships.groupBy("playlist_id").count(), "playlist_id").selectExpr(
+    return shuffled_join(numbered, memberships.groupBy("playlist_id").count(), "playlist_id").selectExpr(
         "playlist_id",
         "artist_id",
         f"count >= {min_artists} AND place - 1 = ascii(right(playlist_id, 1)) % count AS hidden",
@@ -44,22 +46,30 @@ def recommend_artists(memberships: DataFrame, size: int = 10, hashes: int = 6) -
     best (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2003).
     """
     memberships = materialize(memberships.select("playlist_id", "artist_id"))
-    homes = materialize(neighbourhoods(memberships, hashes))
-    carriers = lookup_join(memberships, homes, "playlist_id").groupBy("neighbourhood", "artist_id")
-    scores = carriers.agg(F.expr(f"count(*) * {SCORE_UNIT} DIV (max(playlists) + 1) AS score"))
-    ranked = SortedSlices.of(scores, ["neighbourhood"], [F.desc("score"), "artist_id"]).with_row_number("place").frame
-    rankings = materialize(ranked.selectExpr("*", f"(place - 1) DIV {_PAGE} AS page"))
+    artists = number_ids(memberships.select("artist_id").distinct(), "artist_id", "artist")
+    playlists = number_ids(memberships.select("playlist_id").distinct(), "playlist_id", "playlist")
+    housed = shuffled_join(neighbourhoods(memberships, hashes), playlists, "playlist_id")
+    homes = materialize(housed.drop("playlist_id"))
+    numbered = shuffled_join(shuffled_join(memberships, playlists, "playlist_id"), artists, "artist_id")
+    carried = materialize(numbered.select("playlist", "artist"))
+    rankings = materialize(_rankings(carried, homes))
 
     # The first ``artists + size`` places hold ``size`` new artists even if the playlist's own all come first.
-    reading = homes.selectExpr("playlist_id", "neighbourhood", f"(artists + {size}) DIV {_PAGE} + 1 AS pages")
+    depths = homes.selectExpr("playlist", "neighbourhood", f"(artists + {size}) DIV {_PAGE} + 1 AS pages")
     settled = []
     while True:
-        best = materialize(_best_so_far(reading, rankings, memberships, size))
-        unsettled = ScratchTable(_unsettled(reading, rankings, best.where(F.col("suggestion_rank") == size)))
-        settled.append(best.join(unsettled.frame, "playlist_id", "left_anti"))
+        with (
+            ScratchTable(_with_ceilings(depths, rankings)) as reading,
+            ScratchTable(_contenders(reading.frame, rankings, carried, size)) as contenders,
+        ):
+            best = materialize(_best_of(contenders.frame, reading.frame, rankings, size))
+            unsettled = ScratchTable(_unsettled(reading.frame, best.where(F.col("suggestion_rank") == size)))
+        settled.append(shuffled_join(best, unsettled.frame, "playlist", "left_anti"))
         if not unsettled.rows:
-            return reduce(DataFrame.union, settled).select("playlist_id", "suggestion_rank", "artist_id")
-        reading = unsettled.frame.withColumn("pages", F.col("pages") * 4)
+            break
+        depths = unsettled.frame.withColumn("pages", F.col("pages") * 4)
+    named = shuffled_join(shuffled_join(reduce(DataFrame.union, settled), artists, "artist"), playlists, "playlist")
+    return named.select("playlist_id", "suggestion_rank", "artist_id")
 
 
 def neighbourhoods(memberships: DataFrame, hashes: int) -> DataFrame:
@@ -74,26 +84,80 @@ def neighbourhoods(memberships: DataFrame, hashes: int) -> DataFrame:
         .selectExpr("playlist_id", "artists", "explode(neighbourhoods) AS neighbourhood")
     )
     shared = homes.groupBy("neighbourhood").agg(F.count("*").alias("playlists")).where("playlists > 1")
-    return lookup_join(homes, shared, "neighbourhood")
+    return shuffled_join(homes, shared, "neighbourhood")
+
+
+def _rankings(carried: DataFrame, homes: DataFrame) -> DataFrame:
+    """One row per ``neighbourhood`` and ``page``, with its ``artists`` and their ``scores``, best first."""
+    carriers = shuffled_join(carried, homes, "playlist").groupBy("neighbourhood", "artist")
+    scores = carriers.agg(F.expr(f"count(*) * {SCORE_UNIT} DIV (max(playlists) + 1) AS score"))
+    ranked = SortedSlices.of(scores, ["neighbourhood"], [F.desc("score"), "artist"]).with_row_number("place").frame
+    return (
+        ranked.groupBy("neighbourhood", F.expr(f"(place - 1) DIV {_PAGE} AS page"))
+        .agg(F.expr("sort_array(collect_list(struct(place, artist, score))) AS entries"))
+        .selectExpr("neighbourhood", "page", "entries.artist AS artists", "entries.score AS scores")
+    )
+
+
+def _with_ceilings(depths: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Add each ranking's first unread entry, as ``rival`` and ``ceiling``; a playlist's ceilings sum to ``slack``.
+
+    A ranking that is read to its end has no rival and a ceiling of 0.
+    """
+    tops = rankings.selectExpr("neighbourhood", "page AS pages", "artists[0] AS rival", "scores[0] AS ceiling")
+    reading = shuffled_join(depths, tops.where("pages > 0"), ["neighbourhood", "pages"], "left").fillna({"ceiling": 0})
+    return reading.withColumn("slack", F.sum("ceiling").over(Window.partitionBy("playlist")))
+
+
+def _contenders(reading: DataFrame, rankings: DataFrame, carried: DataFrame, size: int) -> DataFrame:
+    """The new artists on the pages read that can be among the best, with their ``score`` on those pages.
+
+    ``doubt`` is the most that an artist can gain from the rankings in which it has not come up yet.
+    """
+    requests = reading.selectExpr("*", "explode(sequence(0, pages - 1)) AS page")
+    address = F.struct("neighbourhood", "page").alias("address")
+    pages = rankings.select(address, "artists", "scores")
+    read = tiled_join(requests.select(address, "playlist", "ceiling", "slack"), pages, "address")
+    own = shuffled_join(carried, reading, "playlist", "left_semi").selectExpr(
+        "playlist", "array(artist) AS artists", "array(bigint(NULL)) AS scores"
+    )
+    # Pages travel whole and are opened only where their playlist is added up.
+    partitions = int(reading.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sums = (
+        read.unionByName(own, allowMissingColumns=True)
+        .repartition(partitions, "playlist")
+        .selectExpr("playlist", "ceiling", "slack", _ENTRIES)
+        .groupBy("playlist", "artist")
+        .agg(
+            F.expr("sum(score) AS score"),
+            F.expr("max(slack) - sum(ceiling) AS doubt"),
+            F.expr("bool_or(score IS NULL) AS is_own"),
+        )
+        .where("NOT is_own")
+    )
+    playlist = Window.partitionBy("playlist")
+    placed = sums.withColumn("place", F.row_number().over(playlist.orderBy(F.desc("score"))))
+    barred = placed.withColumn("bar", F.max(F.expr(f"IF(place = {size}, score, 0)")).over(playlist))
+    return barred.where("score + doubt >= bar").select("playlist", "artist", "score", "doubt")
 
 
-def _best_so_far(reading: DataFrame, rankings: DataFrame, memberships: DataFrame, size: int) -> DataFrame:
-    """The best new artists on the pages read, each scored in all of the playlist's neighbourhoods."""
-    requests = reading.selectExpr("playlist_id", "neighbourhood", "explode(sequence(0, pages - 1)) AS page")
-    read = lookup_join(requests, rankings, ["neighbourhood", "page"]).select("playlist_id", "artist_id").distinct()
-    new = lookup_join(read.join(memberships, ["playlist_id", "artist_id"], "left_anti"), reading, "playlist_id")
-    parts = lookup_join(new, rankings, ["neighbourhood", "artist_id"])
-    totals = parts.groupBy("playlist_id", "artist_id").agg(F.sum("score").alias("score"))
-    return top_per_key(totals, ["playlist_id"], [F.desc("score"), "artist_id"], size, "suggestion_rank")
+def _best_of(contenders: DataFrame, reading: DataFrame, rankings: DataFrame, size: int) -> DataFrame:
+    """The best contenders, each scored in all of the playlist's neighbourhoods."""
+    unfinished = reading.where("rival IS NOT NULL").select("playlist", "neighbourhood", "pages")
+    tails = shuffled_join(rankings.where("page > 0"), unfinished.select("neighbourhood").distinct(), "neighbourhood")
+    sought = shuffled_join(contenders.where("doubt > 0").select("playlist", "artist"), unfinished, "playlist")
+    found = shuffled_join(sought, tails.selectExpr("neighbourhood", "page", _ENTRIES), ["neighbourhood", "artist"])
+    parts = contenders.drop("doubt").union(found.where("page >= pages").select("playlist", "artist", "score"))
+    totals = parts.groupBy("playlist", "artist").agg(F.sum("score").alias("score"))
+    return top_per_key(totals, ["playlist"], [F.desc("score"), "artist"], size, "suggestion_rank")
 
 
-def _unsettled(reading: DataFrame, rankings: DataFrame, last: DataFrame) -> DataFrame:
-    """The rows of ``reading`` for the playlists whose ``last`` suggestion an unread artist could still beat.
+def _unsettled(reading: DataFrame, last: DataFrame) -> DataFrame:
+    """The ``pages`` read per neighbourhood, for the playlists whose ``last`` suggestion an unread artist could beat.
 
     At best such an artist has the score of the first unread entry in every ranking, and then no smaller id.
     """
-    page_tops = rankings.where(f"(place - 1) % {_PAGE} = 0").withColumnRenamed("page", "pages")
-    unread = lookup_join(reading, page_tops, ["neighbourhood", "pages"]).groupBy("playlist_id")
-    rivals = unread.agg(F.sum("score").alias("rival_score"), F.max("artist_id").alias("rival_id"))
-    beaten = rivals.join(last, "playlist_id").where("(-rival_score, rival_id) < (-score, artist_id)")
-    return reading.join(beaten, "playlist_id", "left_semi")
+    unread = reading.where("rival IS NOT NULL").groupBy("playlist")
+    rivals = unread.agg(F.max("slack").alias("slack"), F.max("rival").alias("rival"))
+    beaten = shuffled_join(rivals, last, "playlist").where("(-slack, rival) < (-score, artist)")
+    return shuffled_join(reading, beaten, "playlist", "left_semi").select("playlist", "neighbourhood", "pages")
