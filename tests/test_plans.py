@@ -4,13 +4,14 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.helpers import at, bag, call, frame, page, profile, responses, rows, search, track_list
+from tests.helpers import at, bag, call, executed_steps, frame, page, profile, responses, rows, search, track_list
 from tracklake.layers import bronze, gold, silver
 from tracklake.layers.playlists import Crawl
 from tracklake.plans import audio, compaction, export, history, increments, merges, refresh, worklists
 from tracklake.quality import tables
 from tracklake.sources.catalog import Catalog
 from tracklake.sources.csv_exports import read_exports
+from tracklake.sources.keyed_table import ClusteredTable
 
 AS_OF = date(2025, 6, 30)
 RECENT = gold.recent_releases().name
@@ -113,6 +114,49 @@ def test_every_load_leaves_the_rows_of_a_full_refresh(spark, catalog):
     assert rows(catalog.read("bronze", "df_top_tracks"), "artist_id", "track_id") == bag(("c", "new"))
 
 
+def artist_load(artist, name, minute=0):
+    listed = page(f"list of {artist}", 0, 1, {"Song": [artist]}, minute=minute)
+    found = [profile(artist, name, minute=minute), search(name, artist, minute=minute)]
+    return [listed, *found, track_list(artist, {f"{artist}{minute}": 1}, minute=minute)]
+
+
+def test_increments_shuffle_no_stored_lists_and_rewrite_nothing_for_a_repeat(spark, catalog, as_if_large):
+    first, second = (responses(spark, *artist_load("a", "Ana", minute)) for minute in (0, 1))
+    for load in (first, second, first):
+        increments.apply_load(load, catalog)
+    assert rows(catalog.read("bronze", "df_top_tracks"), "track_id") == bag(("a1",))
+    assert [len(catalog.superseded_folders("bronze", table)) for table in bronze.TABLES] == [1, 1, 1]
+    lists = increments._Chain(catalog, "BR").lists.read()
+    assert "Exchange" not in [step.nodeName() for step in executed_steps(lists)]
+
+
+def test_clustered_state_keeps_its_rows_through_compaction(spark, tmp_path):
+    schema = "key string, value int"
+    table = ClusteredTable(spark, str(tmp_path / "with space"), schema, ["key"], compact_every=3)
+    table.commit(0, frame(spark, schema, [("a", 0), ("b", 0), ("c", 0)]))
+    for version in (1, 2, 3):
+        table.commit(version, frame(spark, schema, [("a", version)]), frame(spark, "key string", [("b",)]))
+        assert rows(table.read()) == bag(("a", version), ("c", 0))
+    assert len(table.superseded_folders()) == 3
+
+
+def test_a_repeated_load_finishes_the_tables_of_a_run_that_died(spark, catalog):
+    load = responses(spark, *artist_load("a", "Ana"))
+    increments._Chain(catalog, "BR").advance(load)
+    increments.apply_load(load, catalog)
+    assert rows(catalog.read("bronze", "df_top_tracks"), "track_id") == bag(("a0",))
+
+
+def test_increments_take_over_responses_from_unclustered_state(spark, catalog):
+    earlier = increments._Chain(Catalog.scratch(spark), "BR")
+    earlier.advance(responses(spark, *artist_load("a", "Ana")))
+    for name in ("pages", "profiles", "searches", "lists", "found"):
+        plain = increments._unclustered(getattr(increments._Chain(catalog, "BR"), name))
+        plain.commit(0, getattr(earlier, name).read())
+    increments.apply_load(responses(spark, *artist_load("b", "Bia")), catalog)
+    assert rows(catalog.read("bronze", "df_top_tracks"), "track_id") == bag(("a0",), ("b0",))
+
+
 def test_compaction_keeps_what_is_needed_and_can_be_repeated(spark, catalog, landed):
     outdated = [profile("a1", "Old", minute=-1), profile("a1", "Failed", status=500)]
     compaction.compact_responses(landed.union(responses(spark, *outdated, *outdated)), catalog)

@@ -2,7 +2,8 @@
 
 The decoded current response of every request is kept, so a body is parsed once in its life, and a late page, a
 new name or another search hit can bring earlier responses into use. Two more tables hold the chain from
-playlists to top tracks; a load works out again only the rows of those that it affects.
+playlists to top tracks; a load works out again only the rows of those that it affects. All are
+stored in buckets by their keys, so that pages and track lists are shuffled only when they arrive.
 """
 
 from __future__ import annotations
@@ -15,18 +16,21 @@ from pyspark.sql import functions as F
 
 from tracklake.layers import bronze
 from tracklake.layers.playlists import credited_artists, current_pages, usable_pages
-from tracklake.operators.joins import lookup_join
+from tracklake.operators.joins import shuffled_join
+from tracklake.operators.picking import last_per_key
 from tracklake.plans.refresh import TableWrite, write_tables
 from tracklake.session import submit
 from tracklake.sources import responses as api
 from tracklake.sources.catalog import BRONZE, QUARANTINE, Catalog
-from tracklake.sources.keyed_table import KeyedTable
+from tracklake.sources.keyed_table import ClusteredTable, KeyedTable
 from tracklake.sources.scratch import ScratchTable
 
 REJECTED_IN_LOAD_TABLE = "rejected_in_load"
 
 _PAGE, _PROFILE = (f"payload struct<{api.PAYLOADS[endpoint]}>" for endpoint in (api.PLAYLIST_TRACKS, api.ARTIST))
+_LISTED_PROFILE = "payload struct<id string, name string, popularity bigint, genres array<string>>"
 _MEMBER = ["playlist_id", "artist_id"]
+_CLUSTERED = "_clustered"
 
 
 def apply_load(load: DataFrame, catalog: Catalog, market: str = bronze.HOME_MARKET) -> DataFrame:
@@ -38,16 +42,17 @@ def apply_load(load: DataFrame, catalog: Catalog, market: str = bronze.HOME_MARK
     chain = _Chain(catalog, market)
     chain.advance(load)
     members, found = chain.members.read().where("payload IS NOT NULL"), chain.found.read().where("payload IS NOT NULL")
-    lists = found.selectExpr("id AS artist_id", "tracks")
     write_tables(
         catalog,
         [
             TableWrite(BRONZE, bronze.PLAYLIST_ARTISTS_TABLE, lambda: bronze.playlist_artist_rows(members)),
             TableWrite(BRONZE, bronze.ARTIST_DETAILS_TABLE, lambda: bronze.artist_detail_rows(found)),
-            TableWrite(BRONZE, bronze.TOP_TRACKS_TABLE, lambda: bronze.top_track_rows(lists)),
-            TableWrite(QUARANTINE, REJECTED_IN_LOAD_TABLE, lambda: api.rejected_responses(load)),
+            TableWrite(BRONZE, bronze.TOP_TRACKS_TABLE, lambda: bronze.top_track_rows(chain.lists_of(found))),
         ],
+        # Tables that were written from this very state are kept.
+        run_id=chain.found.latest_write(),
     )
+    write_tables(catalog, [TableWrite(QUARANTINE, REJECTED_IN_LOAD_TABLE, lambda: api.rejected_responses(load))])
     return catalog.read(QUARANTINE, REJECTED_IN_LOAD_TABLE)
 
 
@@ -55,10 +60,11 @@ class _Chain:
     """The stored state. All tables move to one new version, which counts once ``found``, the last, has it."""
 
     def __init__(self, catalog: Catalog, market: str) -> None:
-        def table(name: str, schema: str, *keys: str) -> KeyedTable:
-            return KeyedTable(catalog.spark, f"{catalog.location}/increments/{market}/{name}", schema, keys)
+        def table(name: str, schema: str, *keys: str) -> ClusteredTable:
+            folder = f"{catalog.location}/increments/{market}/{name}{_CLUSTERED}"
+            return ClusteredTable(catalog.spark, folder, schema, keys)
 
-        def responses(name: str, schema: str, *keys: str) -> KeyedTable:
+        def responses(name: str, schema: str, *keys: str) -> ClusteredTable:
             return replace(table(name, f"{schema}, {api.RECENCY_FIELDS}", *keys), precedence=api.RECENCY)
 
         self.pages = responses("pages", f"playlist_id string, page_offset int, {_PAGE}", "playlist_id", "page_offset")
@@ -67,56 +73,79 @@ class _Chain:
         self.lists = responses("lists", f"id string, {api.PAYLOADS[api.TOP_TRACKS]}", "id")
         # Credits and search hits are kept without a profile too, so that one that lands later finds them.
         credit = "playlist_id string, artist_id string, track_name string"
-        self.members = table("members", f"{credit}, {_PROFILE}", *_MEMBER)
-        self.found = table("found", f"name string, artist_id string, {_PROFILE}, {self.lists.schema}", "name")
+        self.members = replace(table("members", f"{credit}, {_LISTED_PROFILE}", *_MEMBER), cluster_by=["playlist_id"])
+        self.found = table("found", f"name string, artist_id string, {_PROFILE}", "name")
         self._market, self._version = market, self.found.next_version()
 
     def advance(self, load: DataFrame) -> None:
-        """Store the load's current responses and follow their effects down the chain."""
+        """Store those of the load's responses that are now current and follow their effects down the chain."""
         searches = api.current_responses(load, api.SEARCH).withColumn("artist_id", bronze.first_hit()).drop("payload")
         arrivals = [
-            (self.pages, current_pages(load)),
+            (self.pages, current_pages(load).where("page_offset IS NOT NULL")),
             (self.profiles, bronze.current_profiles(load)),
             (self.searches, searches.withColumnRenamed("request_key", "name")),
             (self.lists, bronze.track_lists(load, self._market).withColumnRenamed("artist_id", "id")),
         ]
         with ThreadPoolExecutor(len(arrivals)) as pool:
             commits = [submit(pool, load.sparkSession, self._store, *arrival) for arrival in arrivals]
-        playlists, artists, names, listed = (commit.result() for commit in commits)
-
-        hits = self.found.read(before=self._version)
-        for changed in (artists, listed):
-            names = names.union(lookup_join(hits, changed, changed.columns, "left_semi").select("name"))
-        names = names.union(self._update_members(playlists, artists))
-        with ScratchTable(names.dropna().distinct()) as affected:
-            self._update_found(affected.frame)
-
-    def _store(self, table: KeyedTable, responses: DataFrame) -> DataFrame:
-        """Add decoded responses to their table and return what they are about."""
-        return table.commit(self._version, responses).select(table.keys[0])
-
-    def _update_members(self, playlists: DataFrame, artists: DataFrame) -> DataFrame:
-        """Put the given playlists together again, renew the given artists elsewhere and return the names involved."""
-        former = self.members.read(before=self._version, only=playlists)
-        renewed = self.members.read(before=self._version, only=artists)
-        elsewhere = lookup_join(renewed, playlists, "playlist_id", "left_anti").select(*_MEMBER, "track_name")
-        assembled = credited_artists(usable_pages(self._now(self.pages, playlists))).select(*_MEMBER, "track_name")
-        with ScratchTable(assembled.union(elsewhere)) as credits:
-            gone = former.join(credits.frame, _MEMBER, "left_anti")
-            stored = self.members.commit(self._version, self._with_profiles(credits.frame), gone)
-        return former.union(renewed).union(stored).select("payload.name")
-
-    def _update_found(self, names: DataFrame) -> None:
-        """Resolve the given names again; one that no playlist artist bears any more is removed."""
-        borne = self._now(self.members).select("payload.name").distinct()
-        searched = self._now(self.searches, names).select("name", "artist_id").join(borne, "name", "left_semi")
-        with ScratchTable(self._with_profiles(searched).withColumn("id", F.col("payload.id"))) as hits:
-            rows = lookup_join(hits.frame, self._now(self.lists, hits.frame.select("id")), "id", "left")
-            self.found.commit(self._version, rows, names.join(hits.frame, "name", "left_anti"))
-
-    def _with_profiles(self, rows: DataFrame) -> DataFrame:
-        profiles = self._now(self.profiles, rows.select("artist_id")).select("artist_id", "payload")
-        return lookup_join(rows, profiles, "artist_id", "left")
-
-    def _now(self, table: KeyedTable, only: DataFrame | None = None) -> DataFrame:
+        pages, profiles, searches, lists = (commit.result() for commit in commits)
+        if all(stored.isEmpty() for stored in (pages, profiles, searches, lists)):
+            return
+        self._update_members(pages.select("playlist_id").distinct(), profiles)
+        self._update_found(searches.select("name"), profiles.select("artist_id"))
+
+    def lists_of(self, found: DataFrame) -> DataFrame:
+        """``artist_id`` and the stored ``tracks``, once for each row of ``found`` that leads to them."""
+        wanted = found.groupBy("payload.id").agg(F.count("*").alias("names"))
+        lists = self._now(self.lists).join(wanted.hint("shuffle_hash"), "id")
+        return lists.selectExpr("id AS artist_id", "tracks", "explode(sequence(1, names)) AS copy").drop("copy")
+
+    def _store(self, table: ClusteredTable, responses: DataFrame) -> DataFrame:
+        """Add the decoded responses that are newer than the stored ones to their table, and return them."""
+        if self._version == 0 and (versions := _unclustered(self.found).next_version()):
+            inherited = _unclustered(table).read(before=versions)
+            responses = last_per_key(responses.unionByName(inherited), table.keys, api.RECENCY)
+        return table.commit(self._version, table.newer(self._version, responses))
+
+    def _update_members(self, playlists: DataFrame, profiles: DataFrame) -> None:
+        """Put the given playlists together again, and renew the given profiles in the others."""
+        members = self.members.read(before=self._version).select(*_MEMBER, "track_name")
+        former, elsewhere = (members.join(playlists.hint("merge"), "playlist_id", how) for how in ("semi", "anti"))
+        wanted = shuffled_join(self._now(self.pages).select(*self.pages.keys), playlists, "playlist_id", "left_semi")
+        assembled = credited_artists(usable_pages(self._now(self.pages, wanted))).select(*_MEMBER, "track_name")
+        with ScratchTable(assembled) as credits:
+            rebuilt = shuffled_join(credits.frame, _as_listed(self._now(self.profiles)), "artist_id", "left")
+            renewed = shuffled_join(elsewhere, _as_listed(profiles), "artist_id")
+            gone = former.join(credits.frame.hint("merge"), _MEMBER, "left_anti")
+            self.members.commit(self._version, rebuilt.unionByName(renewed), gone)
+
+    def _update_found(self, searched: DataFrame, artists: DataFrame) -> None:
+        """Resolve the names that are new, were ``searched`` again or lead to one of ``artists``.
+
+        A name that no playlist artist bears any more is removed.
+        """
+        hits = self.found.read(before=self._version).select("name", "artist_id")
+        stale = searched.union(shuffled_join(hits, artists, "artist_id", "left_semi").select("name"))
+        borne = self._now(self.members).select("payload.name").dropna().distinct()
+        pending = _other_names(borne, _other_names(hits, stale))
+        resolved = self._now(self.searches, pending).select("name", "artist_id")
+        rows = shuffled_join(resolved, self._now(self.profiles).select("artist_id", "payload"), "artist_id", "left")
+        self.found.commit(self._version, rows, _other_names(hits, borne))
+
+    def _now(self, table: ClusteredTable, only: DataFrame | None = None) -> DataFrame:
         return table.read(before=self._version + 1, only=only)
+
+
+def _as_listed(profiles: DataFrame) -> DataFrame:
+    """Profiles cut down to what a playlist shows of them."""
+    listed = F.struct("payload.id", "payload.name", "payload.popularity", "payload.genres")
+    return profiles.select("artist_id", listed.alias("payload"))
+
+
+def _other_names(rows: DataFrame, names: DataFrame) -> DataFrame:
+    return rows.join(names.select("name").hint("merge"), "name", "left_anti")
+
+
+def _unclustered(table: ClusteredTable) -> KeyedTable:
+    """The table as catalogs with plain keyed state hold it. Their responses are taken over by the next load."""
+    return KeyedTable(table.spark, table.folder.removesuffix(_CLUSTERED), table.schema, table.keys, table.precedence)
