@@ -95,6 +95,12 @@ def executed_steps(result: DataFrame) -> list:
     return steps
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a query and return the size of the rows that it shuffles, before compression."""
+    shuffles = (step for step in executed_steps(result) if step.nodeName() == "Exchange")
+    return sum(shuffle.metrics().apply("dataSize").value() for shuffle in shuffles)
+
+
 def bag(*expected: tuple) -> Counter:
     return Counter(expected)
 

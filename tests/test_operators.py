@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, frame, rows
+from tests.helpers import bag, frame, rows, shuffled_bytes
 from tracklake.operators import cleaning, communities, graphs, joins, picking, sets
 from tracklake.operators.neighbours import curves_for, nearest_neighbours
 from tracklake.operators.ordering import SortedSlices, id_batches
@@ -185,6 +185,12 @@ def neighbours_of(spark, vectors, **options):
     return found
 
 
+def test_ids_and_exact_vectors_do_not_travel_once_per_curve(spark):
+    vectors = np.random.default_rng(1).normal(size=(200, 128))
+    points = frame(spark, "id string, vector array<double>", [(f"{i:0256d}", list(v)) for i, v in enumerate(vectors)])
+    assert shuffled_bytes(nearest_neighbours(points, 200, 5, curves=48)) < 200 * 48 * (256 + 128 * 8)
+
+
 def test_nearest_neighbours_are_mostly_the_true_ones(spark):
     vectors = np.random.default_rng(1).normal(size=(4000, 9))
     vectors[:1300] = vectors[0]

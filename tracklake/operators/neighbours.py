@@ -3,6 +3,9 @@
 Points are sorted along a space-filling curve and compared only within short stretches of it. A curve has
 seams, so several randomly turned and shifted curves are used. Stretches have a fixed length, so a dense
 region or a mass of equal points costs no more than any other.
+
+A point travels once per curve, so it does so as a number and in single precision. Ids and exact distances are
+looked up for the chosen neighbours only.
 """
 
 from __future__ import annotations
@@ -18,6 +21,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.operators.joins import shuffled_join
+from tracklake.operators.ordering import number_ids
+from tracklake.operators.picking import top_per_key
+
 # Tasks receive the functions below as code, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,25 +49,33 @@ def nearest_neighbours(
     ``points`` has a text ``id`` and a ``vector`` of doubles, ``count`` rows, and coordinates that lie around
     zero with a deviation of about ``spread``. More ``curves`` find more of the true neighbours.
     """
-    placed = points.select("id", "vector").mapInArrow(
+    points = number_ids(points.select("id", "vector"), "id", "point")
+    placed = points.mapInArrow(
         partial(_place_on_curves, curves=curves, spread=spread),
-        "id string, vector array<double>, curve int, position bigint",
-    )
+        "id string, point bigint, vector array<float>, curve int, position bigint",
+    ).selectExpr("point", "vector", "curve", "position", "xxhash64(curve, id) AS tie")
     most = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(1, min(most, math.ceil(count * curves / (stretch * _MIN_STRETCHES_PER_TASK))))
-    order = ["curve", "position", F.xxhash64("curve", "id")]
+    order = ["curve", "position", "tie"]
     found = (
         placed.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(
-            partial(_search_stretches, k=k, stretch=stretch),
-            "id string, found array<struct<distance double, neighbour string>>",
+            partial(_search_stretches, k=k, stretch=stretch), "point bigint, gaps array<float>, others array<bigint>"
         )
     )
-    # A point has one list of ``k`` from each curve.
-    closest = F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(found)))), 1, {k}) AS closest")
-    ranked = found.groupBy("id").agg(closest).selectExpr("id", "posexplode(closest) AS (place, match)")
-    return ranked.selectExpr("id", "place + 1 AS rank", "match.neighbour", "match.distance")
+    # A point has one list of ``k`` from each curve. They lie in different tasks, so none is merged before the shuffle.
+    closest = f"slice(sort_array(array_distinct(flatten(collect_list(arrays_zip(gaps, others))))), 1, {k})"
+    merged = found.repartition("point").groupBy("point").agg(F.expr(f"{closest}.others AS others"))
+    pairs = shuffled_join(
+        merged.selectExpr("point", "explode(others) AS other"), points.toDF("neighbour", "its_vector", "other"), "other"
+    ).join(points.hint("merge"), "point")
+    squares = "zip_with(vector, its_vector, (x, y) -> (x - y) * (x - y))"
+    measured = pairs.selectExpr(
+        "point", "id", "neighbour", f"sqrt(aggregate({squares}, 0d, (sum, square) -> sum + square)) AS distance"
+    )
+    ranked = top_per_key(measured, ["point"], ["distance", "neighbour"], k, "rank")
+    return ranked.select("id", "rank", "neighbour", "distance")
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
@@ -71,6 +86,7 @@ def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int, spread: flo
     """Each point once per curve, with its Z-order position on a grid that covers four deviations each way."""
     for batch in batches:
         vectors = _matrix(batch) / (4 * spread)
+        carried = [batch["id"], batch["point"], batch["vector"].cast(pa.list_(pa.float32()))]
         for curve in range(curves):
             random = np.random.default_rng(curve)
             axes = np.linalg.qr(random.normal(size=(vectors.shape[1], _AXES)))[0]
@@ -80,23 +96,23 @@ def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int, spread: flo
             for bit in reversed(range(_BITS)):
                 for axis in cells.T:
                     position = position << 1 | axis >> bit & 1
-            columns = [*batch.columns, pa.array(np.full(len(cells), curve, np.int32)), pa.array(position)]
-            yield pa.record_batch(columns, names=["id", "vector", "curve", "position"])
+            columns = [*carried, pa.array(np.full(len(cells), curve, np.int32)), pa.array(position)]
+            yield pa.record_batch(columns, names=["id", "point", "vector", "curve", "position"])
 
 
 def _search_stretches(batches: Iterator[pa.RecordBatch], k: int, stretch: int) -> Iterator[pa.RecordBatch]:
     """Each point with its ``k`` nearest in its stretch."""
     for rows in _stretches(batches, stretch):
-        vectors = _matrix(rows)
+        vectors = _matrix(rows).astype(np.float64)
         wanted = min(k, len(vectors) - 1)
         if wanted == 0:
             continue
         nearest = _nearest_rows(vectors, wanted)
-        distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
-        neighbours = rows["id"].take(nearest.ravel())
-        pairs = pa.StructArray.from_arrays([distances.ravel(), neighbours], ["distance", "neighbour"])
+        gaps = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2).astype(np.float32)
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * wanted
-        yield pa.record_batch([rows["id"], pa.ListArray.from_arrays(offsets, pairs)], names=["id", "found"])
+        others = rows["point"].take(nearest.ravel())
+        lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (gaps.ravel(), others)]
+        yield pa.record_batch([rows["point"], *lists], names=["point", "gaps", "others"])
 
 
 def _nearest_rows(vectors: np.ndarray, k: int) -> np.ndarray:
