@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, duck, executed_steps, frame, rows
+from tests.helpers import bag, duck, executed_steps, frame, page, responses, rows
 from tracklake.analytics.duckdb_sql import ENTITIES
 from tracklake.analytics.entities import MEASURES
-from tracklake.models import exits, genres, popularity, queries, recommendations, sound
+from tracklake.models import embeddings, exits, genres, popularity, queries, recommendations, sound
 from tracklake.sources.tables import read_table, read_tables
 
 CUTOFF = date(2025, 6, 21)
@@ -215,6 +215,31 @@ def test_recommendations_end_when_candidates_run_out(spark):
     assert rows(result) == bag(("", 1, "c"), ("", 2, "b"), ("q", 1, "a"), ("r", 1, "b"), ("r", 2, "a"))
 
 
+def test_embeddings_equal_the_pairwise_average_without_listing_pairs(spark, stored_frames):
+    random = np.random.default_rng(5)
+    long = [random.integers(0, 30, random.integers(0, 3)).tolist() for _ in range(600)]
+    playlists = {"long": long, "short": [[1], [1, 30], [2]], "alone": [[31], [31]], "duet": [[32, 33]]}
+    pages = [
+        page(name, at, len(items), {f"t{n}": [f"{a:02d}" for a in ids] for n, ids in enumerate(items[at : at + 100])})
+        for name, items in playlists.items()
+        for at in range(0, len(items), 100)
+    ]
+    learned = (embeddings.artist_embeddings(responses(spark, *pages), passes=passes) for passes in (0, 2))
+    start, result = (np.stack(table.sort("artist_id").toPandas().embedding) for table in learned)
+    credits = [(name, place, a) for name, items in playlists.items() for place, ids in enumerate(items) for a in ids]
+    counts, weights = Counter(artist for *_, artist in credits), np.zeros((34, 34))
+    for name, place, artist in credits:
+        for its_name, its_place, other in credits:
+            if name == its_name and artist != other and 0 < abs(place - its_place) <= 3:
+                weights[artist, other] += 1 / abs(place - its_place) / counts[other] ** 0.5
+    step = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1e-9) + 0.25 * np.eye(34)
+    for _ in range(2):
+        start = step @ start
+        start /= np.linalg.norm(start, axis=1, keepdims=True)
+    assert result == pytest.approx(start, abs=1e-12)
+    assert not [schema for schema, _ in stored_frames if "neighbour" in schema.names]
+
+
 def test_related_artists_share_genres_that_the_embeddings_never_saw(spark, medium_dir):
     embedded = queries.artist_embeddings(spark, medium_dir).toPandas().set_index("artist_id")
     credits = fetch(medium_dir, "SELECT artist_id, count(*) FROM credits GROUP BY ALL")

@@ -1,46 +1,80 @@
 """A vector per artist, learned from which artists follow each other in playlists.
 
 Every artist starts with a random vector, which is then repeatedly averaged with those of the artists heard
-near it and scaled back to length one (Rychalska et al., "Cleora", 2021). Each pass is one join and one sum,
-so no machine holds the vocabulary, as it would with word2vec.
+near it and scaled back to length one (Rychalska et al., "Cleora", 2021). No machine holds the vocabulary, as it
+would with word2vec, and pairs of artists are never listed. Playlists are cut into passages, which are dealt into
+blocks. In a pass, a vector goes once to each block that credits its artist, and one sum comes back.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.layers.playlists import current_pages, playlist_credits, usable_pages
-from tracklake.operators.joins import lookup_join
 from tracklake.operators.neighbours import curves_for, nearest_neighbours
 from tracklake.sources.scratch import ScratchTable, materialize
 
+# Tasks receive the functions below as code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The part of its own vector that an artist keeps in a pass; its neighbours' parts add up to one.
 _INERTIA = 0.25
+# A passage has this many places, so a long playlist is spread over many blocks.
+_PASSAGE = 500
+# A task holds one block at a time. There are as many blocks as it takes to stay at about this size or below.
+_CREDITS_PER_BLOCK = 500_000
 
 
 def artist_embeddings(responses: DataFrame, window: int = 3, passes: int = 4, dimensions: int = 32) -> DataFrame:
     """Per credited ``artist_id``: its ``credits`` and an ``embedding`` of length one.
 
-    Two artists are heard near each other if their items are at most ``window`` places apart.
+    Two artists are heard near each other if their items are at most ``window`` places apart. Closer items weigh
+    more. Much-credited artists weigh less, since being heard near them says little.
     """
-    credits = materialize(
+    credits = ScratchTable(
         playlist_credits(usable_pages(current_pages(responses))).selectExpr(
             "playlist_id", "bigint(position.page_offset) + position.item_place AS place", "artist_id"
         )
     )
-    artists = credits.groupBy("artist_id").agg(F.count("*").alias("credits"))
-    loops = artists.selectExpr("artist_id", "artist_id", f"{_INERTIA}d")
-    weights = materialize(_neighbour_weights(credits, artists, window).union(loops))
+    blocks = max(2 * responses.sparkSession.sparkContext.defaultParallelism, credits.rows // _CREDITS_PER_BLOCK + 1)
+    # A credit near the border of its own passage is also heard in the next.
+    within_reach = f"sequence(greatest(place - {window}, 0) DIV {_PASSAGE}, (place + {window}) DIV {_PASSAGE})"
+    passages = credits.frame.selectExpr("*", f"explode({within_reach}) AS passage").selectExpr(
+        "*", f"passage = place DIV {_PASSAGE} AS own", f"int(pmod(xxhash64(playlist_id, passage), {blocks})) AS block"
+    )
+    artists = materialize(
+        passages.groupBy("artist_id").agg(F.expr("count_if(own) AS credits"), F.collect_set("block").alias("blocks"))
+    )
 
     axes = [f"v{axis}" for axis in range(dimensions)]
-    vectors = artists.selectExpr("artist_id", *(f"xxhash64('{axis}', artist_id) / {2**63}d AS {axis}" for axis in axes))
+    seeds = {axis: f"xxhash64('{axis}', artist_id) / {2**63}d" for axis in axes}
+    seed = F.expr(f"array({', '.join(seeds.values())}) AS embedding")
+    route = [F.explode("blocks").alias("block"), "artist_id", "credits"]
+    # The first vectors follow from the ids, so they are made where they are needed.
+    vectors, sent = artists.select("*", seed), artists.select(route).repartition(blocks, "block").select("*", seed)
     for _ in range(passes):
-        heard = lookup_join(weights, vectors.withColumnRenamed("artist_id", "neighbour"), "neighbour")
-        sums = heard.groupBy("artist_id").agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
-        measured = sums.selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length")
-        vectors = measured.selectExpr("artist_id", *(f"{axis} / length AS {axis}" for axis in axes))
-    return artists.join(vectors, "artist_id").select("artist_id", "credits", F.array(*axes).alias("embedding"))
+        heard = (
+            passages.repartition(blocks, "block")
+            .groupBy("block")
+            .cogroup(sent.groupBy("block"))
+            .applyInArrow(lambda rows, known: _heard(rows, known, window), "artist_id string, heard array<double>")
+        )
+        sums = heard.groupBy("artist_id").agg(*(F.expr(f"sum(heard[{at}]) AS {axis}") for at, axis in enumerate(axes)))
+        moved = artists.join(sums.hint("merge"), "artist_id", "left").selectExpr(
+            *artists.columns, *(f"coalesce({axis}, {seeds[axis]}) AS {axis}" for axis in axes)
+        )
+        measured = moved.selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length")
+        scaled = F.array(*(F.expr(f"{axis} / length") for axis in axes))
+        vectors = measured.select(*artists.columns, scaled.alias("embedding"))
+        sent = vectors.select(*route, "embedding").repartition(blocks, "block")
+    return vectors.drop("blocks")
 
 
 def related_artists(embeddings: DataFrame, k: int = 5) -> DataFrame:
@@ -53,25 +87,46 @@ def related_artists(embeddings: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _neighbour_weights(credits: DataFrame, artists: DataFrame, window: int) -> DataFrame:
-    """``artist_id``, ``neighbour`` and a ``weight``; an artist's weights add up to one.
+def _heard(credits: pa.Table, artists: pa.Table, window: int) -> pa.Table:
+    """For each artist that hears another in one block: the weighted sum of their vectors, and of its own.
 
-    Closer items weigh more. Much-credited artists weigh less, since being heard near them says little.
+    Its own counts ``_INERTIA`` times as much as the others together, so the blocks' sums need only be added.
     """
-    gaps = [gap for gap in range(-window, window + 1) if gap]
-    around = credits.withColumn("gap", F.explode(F.lit(gaps))).selectExpr(
-        "playlist_id", "place + gap AS place", "artist_id AS neighbour", "1 / abs(gap) AS closeness"
-    )
-    pairs = (
-        credits.join(around, ["playlist_id", "place"])
-        .where("artist_id <> neighbour")
-        .groupBy("artist_id", "neighbour")
-        .agg(F.sum("closeness").alias("closeness"))
-    )
-    damped = materialize(
-        lookup_join(pairs, artists.toDF("neighbour", "credits"), "neighbour").selectExpr(
-            "artist_id", "neighbour", "closeness / sqrt(credits) AS weight"
-        )
-    )
-    totals = damped.groupBy("artist_id").agg(F.sum("weight").alias("total"))
-    return lookup_join(damped, totals, "artist_id").selectExpr("artist_id", "neighbour", "weight / total AS weight")
+    credits = credits.sort_by([(name, "ascending") for name in ("playlist_id", "passage", "place")])
+    slots = _slots(credits, window)
+    who = pc.index_in(credits["artist_id"], value_set=artists["artist_id"].combine_chunks()).to_numpy()
+    gaps = np.arange(-window, window + 1)
+    closeness = (gaps != 0) / np.maximum(np.abs(gaps), 1)
+
+    def around(values: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+        return np.convolve(np.bincount(slots, values), kernel)[slots + window]
+
+    # An artist is not its own neighbour, so what its other credits add to a sum is taken out again.
+    marks = who.astype(np.int64) * (slots[-1] + window + 1) + slots
+    distinct, mark_of, times = np.unique(marks, return_inverse=True, return_counts=True)
+    repeats, echo = np.zeros(len(marks)), np.zeros(len(marks))
+    for gap in gaps[gaps != 0]:
+        at = np.searchsorted(distinct, distinct + gap) % len(distinct)
+        found = np.where(distinct[at] == distinct + gap, times[at], 0)[mark_of]
+        repeats += found
+        echo += found / abs(gap)
+    listens = credits["own"].to_numpy() & (around(np.ones(len(slots)), gaps != 0) > repeats)
+
+    def from_others(per_artist: np.ndarray) -> np.ndarray:
+        values = per_artist[who]
+        return np.bincount(who, (around(values, closeness) - echo * values) * listens, artists.num_rows)
+
+    weights = artists["credits"].to_numpy() ** -0.5
+    vectors = artists["embedding"].combine_chunks().flatten().to_numpy().reshape(artists.num_rows, -1)
+    kept, listeners = _INERTIA * from_others(weights), np.unique(who[listens])
+    sums = np.column_stack([(from_others(weights * axis) + kept * axis)[listeners] for axis in vectors.T])
+    heard = pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * vectors.shape[1], sums.ravel())
+    return pa.table({"artist_id": artists["artist_id"].take(listeners), "heard": heard})
+
+
+def _slots(credits: pa.Table, window: int) -> np.ndarray:
+    """The places of sorted credits on one line, on which different passages are out of each other's reach."""
+    playlists = credits["playlist_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    continues = (np.diff(playlists) == 0) & (np.diff(credits["passage"].to_numpy()) == 0)
+    steps = np.where(continues, np.minimum(np.diff(credits["place"].to_numpy()), window + 1), window + 1)
+    return np.concatenate([[0], np.cumsum(steps)])
