@@ -177,6 +177,14 @@ def test_communities_find_cliques_in_a_ring(spark):
     assert sorted(map(sorted, found.values())) == [list(clique) for clique in cliques]
 
 
+def test_community_sweeps_pass_no_table_through_the_driver(spark, stored_frames):
+    ring = [(node, (node + step) % 12) for node in range(12) for step in (1, -1)]
+    edges = frame(spark, "source int, target int", ring).withColumn("weight", F.lit(1.0))
+    assert communities.modularity_communities(edges).count() == 12
+    assert stored_frames
+    assert not any("Broadcast" in plan for _, plan in stored_frames)
+
+
 def neighbours_of(spark, vectors, **options):
     points = frame(spark, "id string, vector array<double>", [(str(i), list(v)) for i, v in enumerate(vectors)])
     found = defaultdict(list)
