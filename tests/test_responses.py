@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.helpers import bag, call, profile, responses, rows, search, track_list
@@ -99,3 +101,12 @@ def test_the_field_audit_lists_every_value_of_whole_objects(spark, any_ansi_mode
         ("$.b", "object", 1, 1 / 3),
         ("$.b.c", "boolean", 2, 2 / 3),
     )
+
+
+def test_the_field_audit_keeps_no_count_per_response_and_path(spark, stored_frames):
+    calls = [call("artist", "key", {"a b": [1, 2, 3]}) for _ in range(2)]
+    audit = field_audit(responses(spark, *calls, calls[0], calls[0]))
+    assert rows(audit, "path", "occurrences", "responses") == bag(("$.a b", 2, 2), ("$.a b[]", 6, 2))
+    groupings = [keys for _, plan in stored_frames for keys in re.findall(r"Aggregate\(keys?=\[(.*?)]", plan)]
+    assert groupings
+    assert not [keys for keys in groupings if "response_id" in keys and "," in keys]

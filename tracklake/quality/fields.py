@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.operators.joins import lookup_join
 from tracklake.session import setting
 from tracklake.sources.responses import END_MARK
 from tracklake.sources.scratch import materialize
@@ -30,14 +31,15 @@ _CHILDREN = f"""coalesce(
     array())"""
 
 # Each step lists one level and opens the next. A body has no more levels than opening brackets, and one besides.
+# A value is listed as its type, a space and its path.
 _VALUES = f"""aggregate(
     sequence(0, regexp_count(body, '[{{\\\\[]')),
     named_struct(
         'level', array({_node(f"'{_ROOT}'", "document")}),
-        'listed', CAST(array() AS array<array<array<string>>>)),
+        'listed', CAST(array() AS array<array<string>>)),
     (walk, step) -> IF(size(walk.level) = 0, walk, named_struct(
         'level', flatten(transform(walk.level, node -> {_CHILDREN})),
-        'listed', array_append(walk.listed, transform(walk.level, node -> array(node.path, {_JSON_TYPE}))))),
+        'listed', array_append(walk.listed, transform(walk.level, node -> concat({_JSON_TYPE}, ' ', node.path))))),
     walk -> flatten(walk.listed))"""
 
 
@@ -59,22 +61,33 @@ def _counted_values(responses: DataFrame) -> DataFrame:
     calls = responses.where("status = 200").select("response_id", "endpoint", "fetched_at", "body")
     # The end mark comes second only if nothing follows the body's first value.
     wrapped = f"""try_cast(try_parse_json(concat('[', body, ',"{END_MARK}"]')) AS array<variant>)"""
+    # A body's values are listed in full and then once each, so no task keeps a count for every response and path.
     values = (
-        calls.dropDuplicates(["response_id"])
+        _without_copies(calls)
         .selectExpr("*", f"explode(array({wrapped})) AS wrapped")
         .where(f"string(get(wrapped, 1)) = '{END_MARK}' AND {_MEMBERS.format('get(wrapped, 0)')} IS NOT NULL")
         .withColumn("document", F.get("wrapped", 0))
-        .selectExpr("response_id", "endpoint", "fetched_at", f"explode({_VALUES}) AS value")
-        .selectExpr("response_id", "endpoint", "fetched_at", "value[0] AS path", "value[1] AS json_type")
+        .selectExpr("endpoint", "fetched_at", f"explode(array({_VALUES})) AS listed")
+        .selectExpr("endpoint", "fetched_at", "stack(2, false, listed, true, array_distinct(listed)) AS (once, list)")
+        .selectExpr("endpoint", "fetched_at", "once", "explode(list) AS value")
     )
-    return (
-        values.groupBy(values.columns)
-        .count()
-        .groupBy("endpoint", "path", "json_type")
-        .agg(
-            F.sum("count").alias("occurrences"),
-            F.count("*").alias("responses"),
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
-        )
+    counted = values.groupBy("endpoint", "value").agg(
+        F.expr("count_if(NOT once) AS occurrences"),
+        F.expr("count_if(once) AS responses"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
     )
+    return counted.selectExpr(
+        "endpoint",
+        "substr(value, instr(value, ' ') + 1) AS path",
+        "substring_index(value, ' ', 1) AS json_type",
+        *counted.columns[2:],
+    )
+
+
+def _without_copies(calls: DataFrame) -> DataFrame:
+    """One row per ``response_id``. Copies are found by their ids alone, so only their bodies are ever sorted."""
+    repeated = calls.groupBy("response_id").count().where("count > 1")
+    marked = lookup_join(calls, repeated.hint("shuffle_hash"), "response_id", "left")
+    single = F.expr("coalesce(count, IF(response_id IS NULL, 0, 1)) = 1")
+    return marked.where(single).unionByName(marked.where(~single).dropDuplicates(["response_id"])).drop("count")
