@@ -132,6 +132,16 @@ def test_contained_sets_equal_brute_force(spark, as_if_large, family, share, min
     assert rows(sets.contained_sets(memberships(spark, family), "name", "element", share, min_shared)) == bag(*expected)
 
 
+def test_candidate_pairs_do_not_carry_their_ids(spark, as_if_large):
+    def shuffled(width):
+        chance = random.Random(4)
+        members = [(f"{s:0{width}d}", f"{e:0{width}d}") for s in range(300) for e in chance.sample(range(60), 10)]
+        table = frame(spark, "name string, element string", members)
+        return shuffled_bytes(sets.contained_sets(table, "name", "element", 0.6, 5))
+
+    assert shuffled(200) < 1.5 * shuffled(8)
+
+
 def test_common_elements_lose_no_pair(spark, family, monkeypatch):
     table = memberships(spark, family)
 
