@@ -10,6 +10,7 @@ from itertools import count
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -101,6 +102,18 @@ def shuffled_bytes(result: DataFrame) -> int:
     return sum(shuffle.metrics().apply("dataSize").value() for shuffle in shuffles)
 
 
+def counting_reads(source: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them all jobs together have read."""
+    read = source.sparkSession.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return source.mapInArrow(count_rows, source.schema), read
+
+
 def bag(*expected: tuple) -> Counter:
     return Counter(expected)
 

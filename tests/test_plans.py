@@ -4,7 +4,20 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.helpers import at, bag, call, executed_steps, frame, page, profile, responses, rows, search, track_list
+from tests.helpers import (
+    at,
+    bag,
+    call,
+    counting_reads,
+    executed_steps,
+    frame,
+    page,
+    profile,
+    responses,
+    rows,
+    search,
+    track_list,
+)
 from tracklake.layers import bronze, gold, silver
 from tracklake.layers.playlists import Crawl
 from tracklake.plans import audio, compaction, export, history, increments, merges, refresh, worklists
@@ -130,6 +143,23 @@ def test_increments_shuffle_no_stored_lists_and_rewrite_nothing_for_a_repeat(spa
     assert "Exchange" not in [step.nodeName() for step in executed_steps(lists)]
 
 
+def test_a_load_is_read_once_for_its_tables_and_its_failures(spark, catalog):
+    calls = [*artist_load("a", "Ana"), profile("b", "Bia", status=500)]
+    load, read = counting_reads(responses(spark, *calls))
+    assert rows(increments.apply_load(load, catalog), "request_key", "reason") == bag(("b", "http_error"))
+    assert rows(catalog.read("bronze", "df_top_tracks"), "track_id") == bag(("a0",))
+    assert read.value == len(calls)
+
+
+def test_an_empty_load_changes_nothing_and_an_empty_search_displaces_a_hit(spark, catalog):
+    increments.apply_load(responses(spark, *artist_load("a", "Ana")), catalog)
+    assert rows(increments.apply_load(responses(spark), catalog)) == bag()
+    assert rows(catalog.read("bronze", "df_artist_details"), "id") == bag(("a",))
+    nobody = search("Ana", minute=1)
+    assert rows(increments.apply_load(responses(spark, nobody, nobody), catalog), "reason") == bag(("no_search_hit",))
+    assert rows(catalog.read("bronze", "df_artist_details")) == bag()
+
+
 def test_clustered_state_keeps_its_rows_through_compaction(spark, tmp_path):
     schema = "key string, value int"
     table = ClusteredTable(spark, str(tmp_path / "with space"), schema, ["key"], compact_every=3)

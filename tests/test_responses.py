@@ -1,10 +1,13 @@
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.helpers import bag, call, profile, responses, rows, search, track_list
+from tests.helpers import bag, call, executed_steps, page, profile, responses, rows, search, track_list
+from tracklake.layers.bronze import wanted_responses
 from tracklake.quality.fields import field_audit
-from tracklake.sources.responses import current_responses, ok_responses, rejected_responses
+from tracklake.sources.responses import current_responses, decoded_once, ok_responses, rejected_responses
 
 # These bodies are made up for the test, and broken on purpose.
 MALFORMED = [
@@ -89,6 +92,40 @@ def test_markets_are_separate_requests(spark):
     assert rows(current_responses(landed, "top_tracks"), "market") == bag(("BR",), ("US",))
 
 
+def test_decoding_once_gives_the_same_current_and_rejected_responses(spark, any_ansi_mode):
+    wanted = wanted_responses("BR")
+    endpoints = [*wanted, "audio_features", "albums", "ARTIST", "", None]
+    calls = [
+        *(call(endpoint, repr(body), body, market="BR") for endpoint in endpoints for body in MALFORMED + WELL_FORMED),
+        *(page("p", offset, None, {"Song": ["a", None, ""]}) for offset in (0, None)),
+        *(profile(key, None, status=status) for key in ("a", "", None) for status in (200, 500, None)),
+        *(track_list("a", {"t": score}, market=market) for market in ("BR", "US", None) for score in (1, "high")),
+        search("Ana", "a"),
+        search("Ana", minute=1),
+    ]
+    landed = responses(spark, *calls, *calls[::3])
+    with decoded_once(landed, wanted) as decoded:
+        assert rejected_responses(decoded).dtypes == rejected_responses(landed).dtypes
+        assert rows(rejected_responses(decoded)) == rows(rejected_responses(landed))
+        for endpoint, condition in wanted.items():
+            stored, direct = (current_responses(source, endpoint) for source in (decoded, landed.where(condition)))
+            assert sorted(map(repr, stored.collect())) == sorted(map(repr, direct.collect()))
+
+
+def test_decoded_responses_are_read_by_partition_and_split_and_then_removed(spark):
+    splits = 2 * spark.sparkContext.defaultParallelism
+    calls = [*(profile(f"a{number}", "Ana") for number in range(8 * splits)), search("Ana", "a0"), search("Bia")]
+    with decoded_once(responses(spark, *calls).repartition(splits), wanted_responses("BR")) as decoded:
+        for reader, expected in [(ok_responses(decoded, "search"), 2), (rejected_responses(decoded), 1)]:
+            scans = [step for step in executed_steps(reader) if step.nodeName().startswith("Scan")]
+            assert [scan.metrics().apply("numOutputRows").value() for scan in scans] == [expected]
+            assert "from_json" not in reader._jdf.queryExecution().executedPlan().toString()
+        files = [Path(urlparse(name).path) for name in decoded.inputFiles()]
+        assert all(file.exists() for file in files)
+        assert ok_responses(decoded, "artist").rdd.getNumPartitions() == sum("=artist" in str(file) for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_the_field_audit_lists_every_value_of_whole_objects(spark, any_ansi_mode):
     objects = ['{"a": 1, "a": [[null, 2.5, {}], "1"], "\\u0062.c": true}', '{"b": {"c": false}}', "{}"]
     calls = [call("artist", "key", body) for body in [*objects, "{} x", "{},1", "[]", None]]

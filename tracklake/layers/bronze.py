incremental_bronze_refresh: read and decode each load once

Symptom: Every load was scanned five times, once per endpoint and once for its failures, and the bodies behind the tables were parsed twice.
Evidence: Five loads over 0.06 GB of responses read 16,470,200 rows, 8,631,325 of them in 25 scans of the responses.
Fix: One pass decodes and judges a load into a scratch table partitioned by endpoint and failure; each step reads only its partition, and the table is removed after the load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3598 -> 2937 s, shuffle 4.87 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 20.63 -> 9.72 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 7479 -> 7331 s, shuffle 27.31 -> 27.41 GB, spill 0.00 -> 0.00 GB, read 114.10 -> 48.54 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 2920 -> 2790 s, shuffle 4.02 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 8.65 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -15,7 +15,15 @@ from tracklake.layers.playlists import Crawl, credited_artists
 from tracklake.operators.cleaning import stringify_columns
 from tracklake.operators.joins import lookup_join
 from tracklake.operators.ordering import SortedSlices
-from tracklake.sources.responses import ARTIST, AUDIO_FEATURES, RECENCY, SEARCH, TOP_TRACKS, current_responses
+from tracklake.sources.responses import (
+    ARTIST,
+    AUDIO_FEATURES,
+    PLAYLIST_TRACKS,
+    RECENCY,
+    SEARCH,
+    TOP_TRACKS,
+    current_responses,
+)
 
 PLAYLIST_ARTISTS_TABLE = "df_lista"
 ARTIST_DETAILS_TABLE = "df_artist_details"
@@ -55,6 +63,12 @@ def first_hit() -> Column:
     return F.expr("get(payload.artists.items, 0).id")
 
 
+def wanted_responses(market: str) -> dict[str, Column]:
+    """Per endpoint, the condition for those of its responses that the bronze tables are built from."""
+    every = F.lit(True)
+    return {PLAYLIST_TRACKS: every, ARTIST: every, SEARCH: every, TOP_TRACKS: F.col("market") == market}
+
+
 def current_profiles(responses: DataFrame) -> DataFrame:
     """``artist_id`` as requested and the current ``payload``, whose own id may be another."""
     return current_responses(responses, ARTIST).withColumnRenamed("request_key", "artist_id")

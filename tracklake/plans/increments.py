@@ -40,7 +40,9 @@ def apply_load(load: DataFrame, catalog: Catalog, market: str = bronze.HOME_MARK
     except that the tables themselves may be a load behind until then.
     """
     chain = _Chain(catalog, market)
-    chain.advance(load)
+    with api.decoded_once(load, bronze.wanted_responses(market)) as decoded:
+        chain.advance(decoded)
+        write_tables(catalog, [TableWrite(QUARANTINE, REJECTED_IN_LOAD_TABLE, lambda: api.rejected_responses(decoded))])
     members, found = chain.members.read().where("payload IS NOT NULL"), chain.found.read().where("payload IS NOT NULL")
     write_tables(
         catalog,
@@ -52,7 +54,6 @@ def apply_load(load: DataFrame, catalog: Catalog, market: str = bronze.HOME_MARK
         # Tables that were written from this very state are kept.
         run_id=chain.found.latest_write(),
     )
-    write_tables(catalog, [TableWrite(QUARANTINE, REJECTED_IN_LOAD_TABLE, lambda: api.rejected_responses(load))])
     return catalog.read(QUARANTINE, REJECTED_IN_LOAD_TABLE)
 
 

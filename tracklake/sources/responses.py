@@ -7,12 +7,16 @@ schema. A request's *current* response is its latest ok one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
 from tracklake.operators.picking import last_per_key
+from tracklake.session import setting
+from tracklake.sources.scratch import ScratchFolder
 from tracklake.sources.tables import AUDIO_FIELDS
 
 PLAYLIST_TRACKS = "playlist_tracks"
@@ -51,6 +55,10 @@ _STRICT_JSON = (
 # A name that no body can know, and so cannot forge.
 END_MARK = f"end_{uuid.uuid4().hex}"
 
+# What ``decoded_once`` adds: a payload column per endpoint, and the two columns that its table is partitioned by.
+_PAYLOAD_COLUMNS = {endpoint: f"_{endpoint}_payload" for endpoint in PAYLOADS}
+_PAYLOAD_OF, _IS_REJECTED = "_payload_of", "_is_rejected"
+
 
 def _decoded(fields: str) -> str:
     """SQL for an array whose only entry is the body's payload, which is null unless the response is ok.
@@ -91,15 +99,22 @@ def _is_text(value: str, declared: DataType) -> list[str]:
     return []
 
 
+def _payload(responses: DataFrame, endpoint: str) -> str:
+    """As ``_decoded`` for one endpoint, but without parsing if the responses carry that payload already."""
+    column = _PAYLOAD_COLUMNS[endpoint]
+    return f"array({column})" if column in responses.columns else _decoded(PAYLOADS[endpoint])
+
+
 def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """All responses of one endpoint, with the decoded body as ``payload``; it is null unless they are ok."""
     calls = responses.where(f"endpoint = '{endpoint}' AND request_key IS NOT NULL")
-    return calls.selectExpr("*", f"explode({_decoded(PAYLOADS[endpoint])}) AS payload")
+    return calls.selectExpr("*", f"explode({_payload(responses, endpoint)}) AS payload")
 
 
 def ok_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """The ok responses of one endpoint, with ``payload`` in place of ``body``."""
-    return parse_responses(responses.where("status = 200"), endpoint).where("payload IS NOT NULL").drop("body")
+    candidates = f"{_PAYLOAD_OF} = '{endpoint}'" if _PAYLOAD_OF in responses.columns else "status = 200"
+    return parse_responses(responses.where(candidates), endpoint).where("payload IS NOT NULL").drop("body")
 
 
 def current_responses(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -128,16 +143,52 @@ def failure_reason(body_fault: str = "IF(payload IS NULL, 'malformed_body', NULL
 def with_rejection_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: why a response of any endpoint yields no data, or null if it does. One pass, no shuffle."""
 
-    def fault(fields: str, if_sound: str = "NULL") -> str:
-        return f"transform({_decoded(fields)}, payload -> IF(payload IS NULL, 'malformed_body', {if_sound}))[0]"
+    def fault(decoded: str, if_sound: str = "NULL") -> str:
+        return f"transform({decoded}, payload -> IF(payload IS NULL, 'malformed_body', {if_sound}))[0]"
 
-    faults = {endpoint: fault(fields) for endpoint, fields in PAYLOADS.items()}
-    faults[SEARCH] = fault(PAYLOADS[SEARCH], "IF(size(payload.artists.items) > 0, NULL, 'no_search_hit')")
+    faults = {endpoint: fault(_payload(responses, endpoint)) for endpoint in PAYLOADS}
+    faults[SEARCH] = fault(_payload(responses, SEARCH), "IF(size(payload.artists.items) > 0, NULL, 'no_search_hit')")
     by_endpoint = " ".join(f"WHEN '{endpoint}' THEN {sql}" for endpoint, sql in faults.items())
-    any_object = fault(f"not_{END_MARK} boolean")
+    any_object = fault(_decoded(f"not_{END_MARK} boolean"))
     return responses.withColumn("reason", failure_reason(f"CASE endpoint {by_endpoint} ELSE {any_object} END"))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Failed calls, broken bodies and empty searches, each once, with their body and a ``reason``."""
-    return with_rejection_reason(responses).where("reason IS NOT NULL").dropDuplicates(["response_id"])
+    if _IS_REJECTED in responses.columns:
+        rejected = responses.where(_IS_REJECTED).drop(_PAYLOAD_OF, _IS_REJECTED, *_PAYLOAD_COLUMNS.values())
+    else:
+        rejected = with_rejection_reason(responses).where("reason IS NOT NULL")
+    return rejected.dropDuplicates(["response_id"])
+
+
+@contextmanager
+def decoded_once(responses: DataFrame, wanted: Mapping[str, Column]) -> Iterator[DataFrame]:
+    """Decode and judge all responses in one scan, into an intermediate table that lasts as long as the block.
+
+    ``ok_responses``, ``current_responses`` and ``rejected_responses`` take it in place of the responses, and
+    read only their own partitions of it. ``wanted`` says, per endpoint, which of its ok responses will be asked
+    for; the payloads of all others are left out. Every rejected response is kept whole.
+    """
+    payloads = {
+        _PAYLOAD_COLUMNS[endpoint]: F.when(F.col("endpoint") == endpoint, F.expr(_decoded(PAYLOADS[endpoint]))[0])
+        for endpoint in wanted
+    }
+    kept = {column: F.when(condition, F.col(column)) for column, condition in zip(payloads, wanted.values())}
+    payload_of = F.coalesce(*(F.when(F.isnotnull(payload), F.col("endpoint")) for payload in kept.values()))
+    is_rejected = F.isnotnull("reason")
+    decoded = with_rejection_reason(responses.withColumns(payloads)).withColumns(
+        {**kept, "body": F.when(is_rejected, F.col("body")), _PAYLOAD_OF: payload_of, _IS_REJECTED: is_rejected}
+    )
+    spark = responses.sparkSession
+    folder = ScratchFolder(spark, "responses")
+    try:
+        path, partitions = f"{folder.path}/rows", 2 * (len(wanted) + 1)
+        # With a file open for every partition, a task need not sort its payloads before it writes them.
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(partitions + 1)):
+            decoded.write.parquet(path, partitionBy=[_PAYLOAD_OF, _IS_REJECTED], compression="zstd")
+        # Readers do sort them. One file each keeps a task to the payloads of one split of the responses.
+        with setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")):
+            yield spark.read.schema(decoded.schema).parquet(path)
+    finally:
+        folder.discard()
