@@ -2,10 +2,12 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 
-from tests.helpers import bag, call, executed_steps, page, profile, responses, rows, search, track_list
+from tests.helpers import at, bag, call, executed_steps, page, profile, responses, rows, search, track_list
 from tracklake.layers.bronze import wanted_responses
+from tracklake.quality import fields
 from tracklake.quality.fields import field_audit
 from tracklake.sources.responses import current_responses, decoded_once, ok_responses, rejected_responses
 
@@ -147,3 +149,54 @@ def test_the_field_audit_keeps_no_count_per_response_and_path(spark, stored_fram
     groupings = [keys for _, plan in stored_frames for keys in re.findall(r"Aggregate\(keys?=\[(.*?)]", plan)]
     assert groupings
     assert not [keys for keys in groupings if "response_id" in keys and "," in keys]
+
+
+def test_the_field_audit_makes_no_row_per_value(spark, stored_frames):
+    audit = field_audit(responses(spark, call("artist", "key", {"a": [{"b": 1}, {"b": 2.5}]})))
+    assert rows(audit.where("json_type = 'number'"), "path", "occurrences", "responses") == bag(("$.a[].b", 2, 1))
+    assert ["Generate" in plan for _, plan in stored_frames] == [False]
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "100"])
+def test_the_field_audit_adds_up_over_batches_with_nulls_and_copies(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    calls = [
+        call("artist", "key", {"a": 1}, minute=1),
+        call("artist", None, {"a": 2}, minute=3, response_id=None),
+        call("artist", "key", {"a": 3, "b": 4}, fetched_at=None),
+        call("artist", "key", {}, minute=4),
+        call("artist", "key", None, minute=5),
+        call("search", "key", {"a": 5}, minute=6),
+        call(None, "key", {"a": 6}),
+    ]
+    assert rows(field_audit(responses(spark, *calls, *calls[1:]))) == bag(
+        ("artist", "$.a", "number", 3, 3, at(1), at(3), 3 / 4),
+        ("artist", "$.b", "number", 1, 1, None, None, 1 / 4),
+        ("search", "$.a", "number", 1, 1, at(6), at(6), 1.0),
+    )
+    assert rows(field_audit(responses(spark))) == bag()
+
+
+def test_the_field_audit_takes_large_bodies_a_few_at_a_time(spark, configure, monkeypatch):
+    def report_batch_sizes(batches):
+        for batch in batches:
+            counts = [("artist", path, "object", 1, 1, 0, 0) for path in ("$", str(batch.num_rows))]
+            yield pa.record_batch(list(zip(*counts, strict=True)), schema)
+
+    schema = fields._BATCH_COUNTS
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(fields, "_count_batches", report_batch_sizes)
+    audit = field_audit(responses(spark, *(call("artist", "key", {"a": "x" * 2**20}) for _ in range(12))))
+    assert max(int(row.path) for row in audit.collect()) <= 4
+
+
+def test_the_field_audit_reads_the_bodies_that_spark_reads(spark):
+    def nested(depth):
+        return '{"a":' * depth + "1" + "}" * depth
+
+    # These bodies are made up for the test, and broken or oversized on purpose.
+    unreadable = ["", '{"a": NaN}', "{'a': 1}", '{"a": "\t"}', "\ufeff{}", "{}]", nested(1000), f'{{"a":{"1" * 1001}}}']
+    calls = [call("artist", "key", body) for body in [*unreadable, '{"\\ud800": 1e999, "": 0}']]
+    audit = field_audit(responses(spark, *calls, call("search", "key", nested(999))))
+    assert rows(audit.where("endpoint = 'artist'"), "path", "response_share") == bag(("$.?", 1.0), ("$.", 1.0))
+    assert audit.where("endpoint = 'search'").count() == 999

response_field_audit: walk each body once and count per batch

Symptom: The audit took 1,744 CPU seconds per GB of responses.
Evidence: One stage used 94 of 97 JVM CPU seconds on 0.06 GB; it copied every nested value again at each level in interpreted expressions and made a row per value.
Fix: Bodies are parsed and walked once in Arrow batches of about 4 MB, and each batch gives one row per endpoint, path and type; Spark's parser still decides which bodies are readable.
Effect: at 1 GB of input CPU 1249 -> 411 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 72 -> 20 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 6916 -> 1591 s, shuffle 6.16 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 74 -> 18 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 1279 -> 373 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 79 -> 16 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -2,45 +2,44 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tracklake.operators.joins import lookup_join
 from tracklake.session import setting
-from tracklake.sources.responses import END_MARK
 from tracklake.sources.scratch import materialize
 
 _ROOT = "$"
 
-_MEMBERS, _ENTRIES = "try_cast({} AS map<string, variant>)", "try_cast({} AS array<variant>)"
-
-
-def _node(path: str, value: str) -> str:
-    """SQL for a value at a path, opened one level deep if it is an object or an array."""
-    opened = f"'members', {_MEMBERS.format(value)}, 'entries', {_ENTRIES.format(value)}"
-    return f"named_struct('path', {path}, 'value', {value}, {opened})"
-
-
-_JSON_TYPE = """CASE WHEN node.members IS NOT NULL THEN 'object' WHEN node.entries IS NOT NULL THEN 'array'
-    ELSE decode(schema_of_variant(node.value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number')
-    END"""
-
-_CHILDREN = f"""coalesce(
-    transform(map_entries(node.members), member -> {_node("concat(node.path, '.', member.key)", "member.value")}),
-    transform(node.entries, entry -> {_node("concat(node.path, '[]')", "entry")}),
-    array())"""
-
-# Each step lists one level and opens the next. A body has no more levels than opening brackets, and one besides.
-# A value is listed as its type, a space and its path.
-_VALUES = f"""aggregate(
-    sequence(0, regexp_count(body, '[{{\\\\[]')),
-    named_struct(
-        'level', array({_node(f"'{_ROOT}'", "document")}),
-        'listed', CAST(array() AS array<array<string>>)),
-    (walk, step) -> IF(size(walk.level) = 0, walk, named_struct(
-        'level', flatten(transform(walk.level, node -> {_CHILDREN})),
-        'listed', array_append(walk.listed, transform(walk.level, node -> concat({_JSON_TYPE}, ' ', node.path))))),
-    walk -> flatten(walk.listed))"""
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+
+# A body that Spark cannot read, such as one nested a thousand deep, is broken here as in every other job.
+# Skimming it tests all of Spark's limits but that on the length of a text, which only a huge body can exceed.
+_LONGEST_TEXT = 20_000_000
+_IS_READABLE = f"""json_array_length(concat('[', body, ']')) = 1
+    AND (octet_length(body) <= {_LONGEST_TEXT} OR try_parse_json(body) IS NOT NULL)"""
+
+# Times are in microseconds.
+_BATCH_COUNTS = pa.schema(
+    [
+        *((name, pa.string()) for name in ("endpoint", "path", "json_type")),
+        *((name, pa.int64()) for name in ("occurrences", "responses", "first_fetch", "last_fetch")),
+    ]
+)
 
 
 def field_audit(responses: DataFrame) -> DataFrame:
@@ -49,7 +48,11 @@ def field_audit(responses: DataFrame) -> DataFrame:
     Every successful response whose body is exactly one JSON object counts once, whether or not it fits the
     endpoint's schema. A path is like ``$.items[].track.name``; of a key that repeats, the last counts.
     """
-    with setting(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+    with (
+        setting(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"),
+        # A task holds one batch of bodies at a time, so batches are bounded by size and not only by rows.
+        setting(responses.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"),
+    ):
         fields = materialize(_counted_values(responses))
     read = fields.where(F.col("path") == _ROOT).select("endpoint", F.col("responses").alias("read"))
     shared = fields.where(F.col("path") != _ROOT).join(read, "endpoint")
@@ -57,34 +60,72 @@ def field_audit(responses: DataFrame) -> DataFrame:
 
 
 def _counted_values(responses: DataFrame) -> DataFrame:
-    """The audit without its shares, and with a row for the bodies themselves."""
+    """The audit without its shares, and with a row for the bodies themselves.
+
+    The bodies are walked in Python. A variant is copied whenever it is opened, so SQL pays for each level anew.
+    """
     calls = responses.where("status = 200").select("response_id", "endpoint", "fetched_at", "body")
-    # The end mark comes second only if nothing follows the body's first value.
-    wrapped = f"""try_cast(try_parse_json(concat('[', body, ',"{END_MARK}"]')) AS array<variant>)"""
-    # A body's values are listed in full and then once each, so no task keeps a count for every response and path.
-    values = (
-        _without_copies(calls)
-        .selectExpr("*", f"explode(array({wrapped})) AS wrapped")
-        .where(f"string(get(wrapped, 1)) = '{END_MARK}' AND {_MEMBERS.format('get(wrapped, 0)')} IS NOT NULL")
-        .withColumn("document", F.get("wrapped", 0))
-        .selectExpr("endpoint", "fetched_at", f"explode(array({_VALUES})) AS listed")
-        .selectExpr("endpoint", "fetched_at", "stack(2, false, listed, true, array_distinct(listed)) AS (once, list)")
-        .selectExpr("endpoint", "fetched_at", "once", "explode(list) AS value")
+    bodies = _without_copies(calls).selectExpr(
+        "endpoint", "unix_micros(fetched_at) AS fetched", f"IF({_IS_READABLE}, binary(body), NULL) AS body"
     )
-    counted = values.groupBy("endpoint", "value").agg(
-        F.expr("count_if(NOT once) AS occurrences"),
-        F.expr("count_if(once) AS responses"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    )
-    return counted.selectExpr(
-        "endpoint",
-        "substr(value, instr(value, ' ') + 1) AS path",
-        "substring_index(value, ' ', 1) AS json_type",
-        *counted.columns[2:],
+    counts = bodies.mapInArrow(_count_batches, from_arrow_schema(_BATCH_COUNTS))
+    return counts.groupBy("endpoint", "path", "json_type").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("responses").alias("responses"),
+        F.timestamp_micros(F.min("first_fetch")).alias("first_fetched_at"),
+        F.timestamp_micros(F.max("last_fetch")).alias("last_fetched_at"),
     )
 
 
+def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch of distinct responses, one row per endpoint, path and type that occurs in it."""
+    for batch in batches:
+        fetches, counts = batch["fetched"].to_pylist(), []
+        for field, rows in _rows_per_field(batch).items():
+            distinct = set(rows)
+            times = [fetches[row] for row in distinct if fetches[row] is not None]
+            counts.append((*field, len(rows), len(distinct), min(times, default=None), max(times, default=None)))
+        if counts:
+            yield pa.record_batch(list(zip(*counts, strict=True)), _BATCH_COUNTS)
+
+
+def _rows_per_field(batch: pa.RecordBatch) -> dict[tuple, list[int]]:
+    """Per endpoint, path and JSON type: the numbers of the batch's rows that have it, once for every value."""
+    found = defaultdict(lambda: defaultdict(list))
+    for row, (endpoint, body) in enumerate(zip(batch["endpoint"].to_pylist(), batch["body"].to_pylist(), strict=True)):
+        if (document := _json_object(body)) is not None:
+            _note_values(document, row, found[endpoint])
+    fields = defaultdict(list)
+    for endpoint, values in found.items():
+        for (path, kind), rows in values.items():
+            # An escape in a key may stand for half a character, which UTF-8 cannot hold.
+            fields[endpoint, path.encode(errors="replace"), _JSON_TYPES[kind]] += rows
+    return fields
+
+
+def _json_object(body: bytes | None) -> dict | None:
+    """The body, if it is exactly one JSON object."""
+    try:
+        document = json.loads(body.decode(errors="replace")) if body else None
+    except json.JSONDecodeError:
+        return None
+    return document if isinstance(document, dict) else None
+
+
+def _note_values(document: dict, row: int, found: dict[tuple[str, type], list[int]]) -> None:
+    """Add ``row`` to ``found`` under the path and type of the document and of every value inside it."""
+    found[_ROOT, dict].append(row)
+    unopened = [(_ROOT, document)]
+    while unopened:
+        parent, container = unopened.pop()
+        is_object = type(container) is dict
+        for key, value in container.items() if is_object else enumerate(container):
+            path, kind = f"{parent}.{key}" if is_object else f"{parent}[]", type(value)
+            found[path, kind].append(row)
+            if kind is dict or kind is list:
+                unopened.append((path, value))
+
+
 def _without_copies(calls: DataFrame) -> DataFrame:
     """One row per ``response_id``. Copies are found by their ids alone, so only their bodies are ever sorted."""
     repeated = calls.groupBy("response_id").count().where("count > 1")
