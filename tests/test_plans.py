@@ -56,6 +56,37 @@ def test_a_second_refresh_replaces_the_first(spark, catalog, landed):
     assert rows(refresh.refresh_all(responses(spark), catalog), "row_count") == {(0,): 10}
 
 
+def test_the_bronze_job_reads_the_responses_once(catalog, landed):
+    counted, read = counting_reads(landed)
+    report = refresh.refresh_bronze(counted, catalog)
+    assert rows(report, "table_name", "row_count") == bag(*zip(bronze.TABLES, (3, 2, 2)))
+    assert read.value == landed.count()
+
+
+def test_the_bronze_job_keeps_null_repeated_and_broken_responses_as_a_full_refresh_does(spark, catalog, landed):
+    # The cut-off body is made up for the test.
+    odd = responses(
+        spark,
+        call("artist", "a1", '{"id": "a1"', minute=1),
+        call("audio_features", "t1", None),
+        call(None, "a1", {}, status=None),
+        page("q", 0, None, {None: ["a5", None, ""]}),
+        page("q", None, 1, {"Nowhere": ["a1"]}),
+        profile("a5", None),
+        profile(None, "Ana"),
+        search("Bia", "a1"),
+        search("Duda", minute=1),
+        track_list("a1", {"t4": 1}, market=None, minute=1),
+    )
+    everything, whole = landed.union(odd).union(odd), Catalog.scratch(spark)
+    refresh.write_tables(whole, refresh.bronze_writes(everything, whole))
+    report = refresh.refresh_bronze(everything, catalog)
+    assert rows(report, "row_count", "distinct_rows") == bag((4, 4), (2, 1), (4, 2))
+    for stored in [("quarantine", refresh.REJECTED_TABLE), *(("bronze", table) for table in bronze.TABLES)]:
+        assert catalog.read(*stored).dtypes == whole.read(*stored).dtypes
+        assert rows(catalog.read(*stored)) == rows(whole.read(*stored))
+
+
 @pytest.mark.parametrize("dies_at", ["df_artist_details", "dim_artista"])
 def test_a_restart_rebuilds_only_what_its_run_did_not_finish(catalog, landed, monkeypatch, dies_at):
     refresh.refresh_all(landed, catalog, market="US", run_id="yesterday")

@@ -16,7 +16,7 @@ from tracklake.layers.playlists import Crawl
 from tracklake.plans import load_reports
 from tracklake.session import submit
 from tracklake.sources.catalog import BRONZE, GOLD, QUARANTINE, SILVER, Catalog
-from tracklake.sources.responses import AUDIO_FEATURES, rejected_responses
+from tracklake.sources.responses import AUDIO_FEATURES, decoded_once, rejected_responses
 from tracklake.sources.scratch import materialize
 
 REJECTED_TABLE = "rejected_responses"
@@ -104,7 +104,8 @@ def refresh_bronze(
     responses: DataFrame, catalog: Catalog, market: str = bronze.HOME_MARKET, crawl: Crawl = Crawl()
 ) -> DataFrame:
     """Replace the bronze tables, quarantine the responses that gave no data and report what was stored."""
-    write_tables(catalog, bronze_writes(responses, catalog, market, crawl))
+    with decoded_once(responses, bronze.wanted_responses(market, crawl)) as decoded:
+        write_tables(catalog, bronze_writes(decoded, catalog, market, crawl))
     return load_reports.bronze_report(catalog)
 
 

@@ -184,9 +184,11 @@ def decoded_once(responses: DataFrame, wanted: Mapping[str, Column]) -> Iterator
     folder = ScratchFolder(spark, "responses")
     try:
         path, partitions = f"{folder.path}/rows", 2 * (len(wanted) + 1)
+        # Ids, names and links seldom repeat, so dictionaries of them would cost time and memory for nothing.
+        writer = decoded.write.option("parquet.enable.dictionary", "false")
         # With a file open for every partition, a task need not sort its payloads before it writes them.
         with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(partitions + 1)):
-            decoded.write.parquet(path, partitionBy=[_PAYLOAD_OF, _IS_REJECTED], compression="zstd")
+            writer.parquet(path, partitionBy=[_PAYLOAD_OF, _IS_REJECTED], compression="zstd")
         # Readers do sort them. One file each keeps a task to the payloads of one split of the responses.
         with setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")):
             yield spark.read.schema(decoded.schema).parquet(path)
